@@ -15,25 +15,23 @@ from duebook.functions.money import or_zero
 from duebook.functions.text import or_empty
 from duebook.operators.joins import skew_join
 from duebook.sources.books import Books
-from duebook.sources.schemas import ACCOUNT, ADDRESS_FIELDS, ATTRIBUTES
+from duebook.sources.schemas import ACCOUNT, ADDRESS_FIELDS, ATTRIBUTES, INT, PAYMENT_FIGURES, TEXT
 
 # What the report prints for a missing date, and between the pieces of a description.
 MISSING_DATE = "19000101"
 SEPARATOR = " - "
 
 ATTRIBUTE_COLUMNS = ("at_att01", "at_att02", "at_att03", "at_att04", "at_att05")
-ACCOUNT_DETAILS = (
-    "payment_term",
-    "average_day_debit",
-    "average_due_date_debit",
-    "sales_channel_code",
-    "salesperson_code",
-    "salesperson_full_name",
-    "customer_type_code",
-    "customer_type_description",
-    *ADDRESS_FIELDS,
-    *ATTRIBUTE_COLUMNS,
-)
+ACCOUNT_DETAILS = {
+    "payment_term": INT,
+    **PAYMENT_FIGURES,
+    "sales_channel_code": TEXT,
+    "salesperson_code": TEXT,
+    "salesperson_full_name": TEXT,
+    "customer_type_code": INT,
+    "customer_type_description": TEXT,
+    **dict.fromkeys(ADDRESS_FIELDS + ATTRIBUTE_COLUMNS, TEXT),
+}
 
 
 def code_set(books: Books, name: str) -> DataFrame:

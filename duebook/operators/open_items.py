@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_customer, is_vendor
-from duebook.functions.money import as_total
+from duebook.functions.money import TOTAL, as_total
 from duebook.operators.balances import customer_balances
+from duebook.operators.changes import changes_between
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.ordered import Groups, running_sum
 from duebook.sources.books import Books
-from duebook.sources.schemas import ACCOUNT
+from duebook.sources.schemas import ACCOUNT, DOCUMENTS, INT, TEXT, Table
+from duebook.sources.workspace import materialize
 
 OWN_SECTION = 1
 RELATED_SECTION = 2
@@ -25,6 +27,18 @@ DOCUMENT_ORDER = ("transaction_date", "reference_number")
 
 ITEM_KEY = ("customer_code", "section_no", "transaction_id")
 CANDIDATE_COLUMNS = (*ITEM_KEY, *DOCUMENT_ORDER, "current_balance", "total_balance")
+OPEN_ITEMS = Table(
+    "open_items",
+    {
+        "customer_code": TEXT,
+        "section_no": INT,
+        **DOCUMENTS.types_of("transaction_id", *DOCUMENT_ORDER, "current_balance"),
+        "total_balance": TOTAL,
+        "running_balance": TOTAL,
+        "remaining_invoice_balance": TOTAL,
+    },
+    ITEM_KEY,
+)
 
 
 def _relations_by_account(relations: DataFrame) -> DataFrame:
@@ -127,3 +141,22 @@ def find_open_items(
         .withColumn("remaining_invoice_balance", open_part())
         .where(F.col("remaining_invoice_balance").isNotNull())
     )
+
+
+def open_item_changes(
+    books: Books, items: DataFrame, touched: DataFrame, balances: DataFrame | None = None
+) -> DataFrame:
+    """The change set that brings the open ``items`` of an earlier state up to ``books``.
+
+    ``touched`` lists each ``account_id`` whose documents or balance may differ since then. Only
+    the customers that these accounts appear under are worked out again.
+    """
+    customers = materialize(
+        document_routes(books)
+        .join(touched.distinct(), "account_id", "left_semi")
+        .select("customer_code")
+        .distinct()
+    )
+    routes = indebted_routes(books, balances).join(customers, "customer_code", "left_semi")
+    stale = items.join(customers, "customer_code", "left_semi")
+    return changes_between(stale, find_open_items(books, routes=routes), ITEM_KEY)

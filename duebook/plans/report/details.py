@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.aging import days_overdue
 from duebook.functions.dates import DEFAULT_BALANCE_DATE, DateLike, day
+from duebook.functions.money import AMOUNT, TOTAL
 from duebook.operators.joins import skew_join
 from duebook.operators.lookups import (
     ACCOUNT_DETAILS,
@@ -14,28 +15,40 @@ from duebook.operators.lookups import (
 )
 from duebook.operators.open_items import OWN_SECTION, find_open_items, indebted_routes
 from duebook.sources.books import Source, open_books
-from duebook.sources.schemas import ACCOUNT, CUSTOMER, DEFAULT_LANGUAGE, VENDOR
+from duebook.sources.schemas import (
+    ACCOUNT,
+    CUSTOMER,
+    DATE,
+    DEFAULT_LANGUAGE,
+    INT,
+    TEXT,
+    VENDOR,
+    Table,
+)
 
 # The report's columns, in the order in which it delivers them.
-REPORT_COLUMNS = (
-    "customer_code",
-    "customer_description",
-    "company_code",
-    "office_code",
-    "transaction_date",
-    "reference_number",
-    "ref_number",
-    "payment_due_date",
-    "days_overdue",
-    "description",
-    "amount_debit",
-    "current_balance",
-    "total_balance",
-    *ACCOUNT_DETAILS,
-    "application_code",
-    "application_description",
-    "running_balance",
-    "remaining_invoice_balance",
+REPORT = Table(
+    "aging_report",
+    {
+        "customer_code": TEXT,
+        "customer_description": TEXT,
+        "company_code": TEXT,
+        "office_code": TEXT,
+        "transaction_date": DATE,
+        "reference_number": TEXT,
+        "ref_number": TEXT,
+        "payment_due_date": DATE,
+        "days_overdue": INT,
+        "description": TEXT,
+        "amount_debit": AMOUNT,
+        "current_balance": AMOUNT,
+        "total_balance": TOTAL,
+        **ACCOUNT_DETAILS,
+        "application_code": TEXT,
+        "application_description": TEXT,
+        "running_balance": TOTAL,
+        "remaining_invoice_balance": TOTAL,
+    },
 )
 
 _DOCUMENT_DETAILS = (
@@ -75,9 +88,8 @@ def aging_report(
     described = with_descriptions(items, books, language).withColumns(
         {"account_type_code": described_as, "days_overdue": days_overdue(day(balance_date))}
     )
-    return skew_join(described, account_details(books, language), ACCOUNT, "left").select(
-        *REPORT_COLUMNS
-    )
+    detailed = skew_join(described, account_details(books, language), ACCOUNT, "left")
+    return detailed.select(*REPORT.columns)
 
 
 def account_enrichment(

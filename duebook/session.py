@@ -1,7 +1,9 @@
 """The Spark session that the library's jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only decide how well the work is spread.
@@ -14,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+TASK_ROWS_SETTING = "spark.duebook.maxRowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 
 def build_session(name: str = "duebook", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -21,10 +26,6 @@ def build_session(name: str = "duebook", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
-TASK_ROWS_SETTING = "spark.duebook.maxRowsPerTask"
-DEFAULT_TASK_ROWS = 500_000
-
-
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one group a single task may take before the group is split."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
@@ -34,3 +35,10 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that short ones fill the gaps that long ones leave."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -53,6 +53,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])
 
+    def types_of(self, *names: str) -> dict[str, DataType]:
+        """Some of the columns, for declaring a table that shares them."""
+        return {name: self.columns[name] for name in names}
+
 
 def _code(column: str, code_set: str) -> ForeignKey:
     return ForeignKey((column,), "code_definitions", code_set)
@@ -128,6 +132,8 @@ HEADERS = Table(
     foreign_keys=(_code("process_code", "process"),),
 )
 
+# The feed's change types: a new document without an id, a full new row, and a deletion.
+INSERT, UPDATE, DELETE = "I", "U", "D"
 FEED = Table(
     "transaction_feed",
     {
