@@ -35,8 +35,7 @@ WITH checked AS (
         ) OR debit_reason_code IS NOT NULL AND debit_reason_code NOT IN (
             SELECT code FROM code_definitions WHERE code_set = 'debit_reason'
         ) THEN 'unknown_code'
-        ELSE 'ok' END AS verdict,
-        verdict = 'ok' AND change_type <> 'D' AS has_values
+        ELSE 'ok' END AS verdict
     FROM checked c
 )
 SELECT * EXCLUDE (changed_at, received_at, has_values) REPLACE (
@@ -46,4 +45,4 @@ SELECT * EXCLUDE (changed_at, received_at, has_values) REPLACE (
     if(has_values, amount_credit, NULL)::DECIMAL(18, 2) AS amount_credit,
     if(has_values, current_balance, NULL)::DECIMAL(18, 2) AS current_balance
 )
-FROM judged
+FROM (SELECT *, verdict = 'ok' AND change_type <> 'D' AS has_values FROM judged)
