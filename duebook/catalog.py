@@ -5,9 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from duebook import jobs, streaming
-from duebook.plans import activity, aging, audit, ledger, quality, report, settlement
+from duebook.plans import (
+    activity,
+    aging,
+    audit,
+    ledger,
+    models,
+    network,
+    quality,
+    report,
+    settlement,
+)
 
-PACKAGES = (report, ledger, aging, settlement, activity, audit, quality, jobs, streaming)
+REPORTS = (report, ledger, aging, settlement, activity, audit, quality, network, models)
+PACKAGES = (*REPORTS, jobs, streaming)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name) for package in PACKAGES for name in package.__all__

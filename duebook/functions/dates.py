@@ -33,6 +33,14 @@ def month_end(year: int, month: int) -> date:
     return date(year + years, index + 1, calendar.monthrange(year + years, index + 1)[1])
 
 
+def months_from(start: DateLike, months: int) -> date:
+    """The same day ``months`` later, or earlier if negative. A month's last day stays the last."""
+    start = as_date(start)
+    end = month_end(start.year, start.month + months)
+    is_last_day = start == month_end(start.year, start.month)
+    return end if is_last_day else end.replace(day=min(start.day, end.day))
+
+
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """How many calendar months lie between two dates, whatever their days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -127,21 +127,26 @@ def with_process_text(rows: DataFrame, books: Books, language: str) -> DataFrame
     return _with_text(rows, _translated(books, "process", language), "process_code", "process_text")
 
 
-def with_descriptions(documents: DataFrame, books: Books, language: str) -> DataFrame:
-    """Add each document's display ``description`` and its ``application_description``."""
+def with_header(documents: DataFrame, books: Books, *columns: str) -> DataFrame:
+    """Add ``columns`` of each invoice's header, null for other documents and without a header."""
     # Only an invoice's application_id names a header. Other documents keep theirs as the join
     # key, or borrow their own id, because a null key would send them all to one partition.
     names_header = is_invoice() & F.col("application_id").isNotNull()
     header_id = F.coalesce("application_id", "transaction_id")
-    described = documents.join(
-        books.headers.select("invoice_header_id", "process_code"),
+    return documents.join(
+        books.headers.select("invoice_header_id", *columns),
         names_header & (header_id == F.col("invoice_header_id")),
         "left",
     )
+
+
+def with_descriptions(documents: DataFrame, books: Books, language: str) -> DataFrame:
+    """Add each document's display ``description`` and its ``application_description``."""
     reasons = _translated(books, "debit_reason", language)
     sources = _translated(books, "source", language)
     return (
-        with_process_text(described, books, language)
+        with_header(documents, books, "process_code")
+        .transform(with_process_text, books, language)
         .transform(_with_text, reasons, "debit_reason_code", "reason_text")
         .transform(_with_text, sources, "application_code", "application_description")
         .select(*documents.columns, _description().alias("description"), "application_description")

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_customer, is_vendor
+from duebook.functions.aging import aging_bucket, days_late
+from duebook.functions.dates import DateLike, day
 from duebook.functions.money import TOTAL, as_total
 from duebook.operators.balances import customer_balances
 from duebook.operators.changes import changes_between
@@ -143,6 +145,19 @@ def find_open_items(
     )
 
 
+def aged_items(books: Books, balance_date: DateLike, *carry: str) -> DataFrame:
+    """Open items as ``open_amount`` with ``days_late``, ``bucket`` and the ``carry`` columns."""
+    on = day(balance_date)
+    return find_open_items(books, ["payment_due_date", *carry]).select(
+        "customer_code",
+        "payment_due_date",
+        *carry,
+        F.col("remaining_invoice_balance").alias("open_amount"),
+        days_late(on).alias("days_late"),
+        aging_bucket(on).alias("bucket"),
+    )
+
+
 def open_item_changes(
     books: Books, items: DataFrame, touched: DataFrame, balances: DataFrame | None = None
 ) -> DataFrame:

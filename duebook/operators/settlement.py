@@ -77,11 +77,15 @@ def left_after(covered: Column | str) -> Column:
 
 
 class Settlement:
-    """The settlement of ``entries``, which have the columns of ``debts_and_credits``."""
+    """The settlement of ``entries``, which have the columns of ``debts_and_credits``.
 
-    def __init__(self, entries: DataFrame):
+    A credit pays only debts with the same values in the columns ``within``.
+    """
+
+    def __init__(self, entries: DataFrame, within: Sequence[str] = ("account_id",)):
         self._entries = entries
-        self._accounts = Groups.of(entries, ["account_id"], "entry_id")
+        self._within = within
+        self._accounts = Groups.of(entries, within, "entry_id")
 
     @classmethod
     def of(cls, books: Books, through: DateLike | None = None) -> Settlement:
@@ -122,7 +126,7 @@ class Settlement:
             self.end_points()
             .where(F.col("allocated_amount").isNotNull())
             .select(
-                "account_id",
+                *self._within,
                 F.col("debt.entry_id").alias("transaction_id"),
                 F.col("debt.payment_due_date").alias("payment_due_date"),
                 F.col("credit.entry_kind").alias("credit_kind"),
@@ -163,10 +167,18 @@ class Settlement:
 
     def unused_credits(self) -> DataFrame:
         """The credits that reach beyond all of their account's debts, by ``unapplied_amount``."""
-        owed = self._entries.where("is_debt").groupBy("account_id").agg(F.sum("amount").alias("owed"))
+        debts = self._entries.where("is_debt")
+        owed = debts.groupBy(*self._within).agg(F.sum("amount").alias("owed"))
         return (
-            skew_join(self.line_up(~F.col("is_debt")), owed, ["account_id"], "left")
-            .withColumn("unapplied_amount", left_after("owed"))
+            skew_join(self.line_up(~F.col("is_debt")), owed, self._within, "left")
+            .select(
+                F.col("entry_kind").alias("credit_kind"),
+                F.col("entry_id").alias("credit_id"),
+                *self._within,
+                F.col("entry_date").alias("credit_date"),
+                F.col("amount").alias("credit_amount"),
+                left_after("owed").alias("unapplied_amount"),
+            )
             .where(F.col("unapplied_amount") > 0)
         )
 
@@ -181,7 +193,7 @@ class Settlement:
         credited = {each: f"credited_{each:%Y%m%d}" for pair in pairs for each in pair}
         credits = (
             self._entries.where(~F.col("is_debt"))
-            .groupBy("account_id")
+            .groupBy(*self._within)
             .agg(
                 *(
                     F.sum(F.when(F.col("entry_date") <= day(each), F.col("amount"))).alias(name)
@@ -196,7 +208,7 @@ class Settlement:
             for value in (day(first), credited[first], day(second), credited[second])
         ]
         return (
-            skew_join(debts, credits, ["account_id"], "left")
+            skew_join(debts, credits, self._within, "left")
             .where(F.col("ends_at") > or_zero(credited[min(days)]))
             .select(
                 *debts.columns,

@@ -7,13 +7,13 @@ weight of the largest customers out of those joins.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.aging import aging_bucket, bucket_totals, days_late
+from duebook.functions.aging import bucket_totals
 from duebook.functions.dates import DEFAULT_BALANCE_DATE, DateLike, day
 from duebook.functions.money import as_total, total
 from duebook.operators.joins import skew_join
 from duebook.operators.lookups import by_customer_code, latest_assignments, profiles_with_address
-from duebook.operators.open_items import find_open_items
-from duebook.sources.books import Books, Source, open_books
+from duebook.operators.open_items import aged_items
+from duebook.sources.books import Source, open_books
 from duebook.sources.workspace import materialize
 
 PLACE = ("country_code", "state_code", "city_code")
@@ -23,19 +23,6 @@ LATENESS_PERCENTS = (50, 75, 90, 99)
 QUANTILE_ACCURACY = 10_000
 
 
-def aged_items(books: Books, balance_date: DateLike, *carry: str) -> DataFrame:
-    """Open items as ``open_amount`` with ``days_late``, ``bucket`` and the ``carry`` columns."""
-    on = day(balance_date)
-    return find_open_items(books, ["payment_due_date", *carry]).select(
-        "customer_code",
-        "payment_due_date",
-        *carry,
-        F.col("remaining_invoice_balance").alias("open_amount"),
-        days_late(on).alias("days_late"),
-        aging_bucket(on).alias("bucket"),
-    )
-
-
 def aging_buckets_by_customer(
     spark: SparkSession, source: Source, *, balance_date: DateLike = DEFAULT_BALANCE_DATE
 ) -> DataFrame:

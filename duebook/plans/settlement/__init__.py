@@ -6,10 +6,12 @@ from duebook.plans.settlement.fifo import (
     invoice_settlement,
     unapplied_credits,
 )
+from duebook.plans.settlement.matching import match_payments_by_amount
 
 __all__ = [
     "collection_curve",
     "fifo_payment_allocation",
     "invoice_settlement",
+    "match_payments_by_amount",
     "unapplied_credits",
 ]

@@ -33,15 +33,7 @@ def invoice_settlement(spark: SparkSession, source: Source) -> DataFrame:
 
 def unapplied_credits(spark: SparkSession, source: Source) -> DataFrame:
     """The payments and credit notes that are left over once all of a customer's debts are paid."""
-    credits = Settlement.of(open_books(spark, source)).unused_credits()
-    return credits.select(
-        F.col("entry_kind").alias("credit_kind"),
-        F.col("entry_id").alias("credit_id"),
-        "account_id",
-        F.col("entry_date").alias("credit_date"),
-        F.col("amount").alias("credit_amount"),
-        "unapplied_amount",
-    )
+    return Settlement.of(open_books(spark, source)).unused_credits()
 
 
 def collection_curve(spark: SparkSession, source: Source, *, months: int = 12) -> DataFrame:
