@@ -16,87 +16,110 @@ from duebook.sources.books import Books, Source, open_books
 from duebook.sources.database import DATABASE, database_books, offered_rows
 from duebook.sources.schemas import ID, TEXT, Table
 from duebook.sources.stored import StoredTable
-from duebook.sources.workspace import new_folder
+from duebook.sources.workspace import materialize, new_folder, scratch_scope
 
-# A rejected row is kept as JSON, exactly as it was offered.
-QUARANTINE_COLUMNS = {"broken_rule": TEXT, "copies": ID, "offered_row": TEXT}
+# Each distinct row that was refused or came more than once, as JSON and exactly as it was offered.
+# A row without a broken rule was loaded, and only its further copies were held back.
+QUARANTINE = Table(
+    "quarantine", {"table_name": TEXT, "broken_rule": TEXT, "copies": ID, "offered_row": TEXT}
+)
+ROW_COUNTS = ("source_rows", "repeated_rows", "rejected_rows", "loaded_rows")
 
 
 class ReceivablesDatabase:
-    """The 17 stored tables in ``folder``, each with a quarantine for the rows it refused."""
+    """The 17 stored tables in ``folder``, and a ``quarantine`` for the rows that they refused."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self.quarantine = StoredTable(spark, folder, QUARANTINE)
 
     def table(self, name: str) -> StoredTable:
         """The loaded rows of a table."""
-        return StoredTable(self._spark, f"{self._folder}/tables", DATABASE[name])
-
-    def quarantine(self, name: str) -> StoredTable:
-        """The distinct rows that a table refused, each with the first rule it broke."""
-        return StoredTable(self._spark, f"{self._folder}/quarantine", Table(name, QUARANTINE_COLUMNS))
+        return StoredTable(self._spark, self._folder, DATABASE[name])
 
     def books(self) -> Books:
         """The loaded tables as a source for any report."""
         return database_books(lambda table: self.table(table.name).read())
 
-    def load(self, books: Books) -> DataFrame:
-        """Replace all tables, parents before children, and return each one's row counts."""
+    def load(self, books: Books) -> None:
+        """Replace all tables, parents before children."""
         order = TopologicalSorter(
             {name: [key.parent for key in table.foreign_keys] for name, table in DATABASE.items()}
         )
         order.prepare()
-        counts = []
-        while ready := order.get_ready():
-            loads = [partial(self._load_table, books, DATABASE[name]) for name in ready]
-            counts += side_by_side(self._spark, *loads)
-            order.done(*ready)
-        return stack(*counts)
+        held_back = []
+        with scratch_scope():
+            while ready := order.get_ready():
+                loads = [partial(self._load_table, books, DATABASE[name]) for name in ready]
+                held_back += side_by_side(self._spark, *loads)
+                order.done(*ready)
+            self.quarantine.replace(stack(*held_back))
+
+    def row_counts(self, books: Books) -> DataFrame:
+        """Each table's ``ROW_COUNTS``, counted in the source, the quarantine and the table itself."""
+
+        def counted(rows: DataFrame, name: str, figure: str) -> DataFrame:
+            return rows.select(F.lit(name).alias("table_name"), F.lit(1).alias(figure))
+
+        offered = [counted(offered_rows(books, DATABASE[name]), name, "source_rows") for name in DATABASE]
+        loaded = [counted(self.table(name).read(), name, "loaded_rows") for name in DATABASE]
+        held_back = self.quarantine.read().select(
+            "table_name",
+            (F.col("copies") - 1).alias("repeated_rows"),
+            F.col("broken_rule").isNotNull().cast("int").alias("rejected_rows"),
+        )
+        every_table = self._spark.tvf.explode(F.lit(list(DATABASE))).toDF("table_name")
+        return (
+            stack(every_table, stack(*offered), held_back, stack(*loaded))
+            .groupBy("table_name")
+            .agg(*(or_zero(F.sum(figure)).alias(figure) for figure in ROW_COUNTS))
+        )
 
     def _load_table(self, books: Books, table: Table) -> DataFrame:
-        checked = self._checked(offered_rows(books, table), table).persist()
-        try:
-            counts = checked.agg(
-                or_zero(F.sum("copies")).alias("source_rows"),
-                or_zero(F.sum(F.col("copies") - 1)).alias("repeated_rows"),
-                F.count("broken_rule").alias("rejected_rows"),
-            ).first()
-            rejected = checked.where(F.col("broken_rule").isNotNull())
-            self.quarantine(table.name).replace(
-                rejected.withColumn("offered_row", F.to_json(F.struct(*table.columns)))
-            )
-            self.table(table.name).replace(checked.where(F.col("broken_rule").isNull()))
-        finally:
-            checked.unpersist()
-        loaded = self.table(table.name).read()
-        return loaded.agg(
+        """Replace one table, and return its rows for the quarantine."""
+        offered = offered_rows(books, table)
+        suspects = materialize(self._suspects(offered, table))
+        clean = skew_join(offered, suspects.select(*table.key), table.key, "left_anti")
+        self.table(table.name).replace(stack(clean, suspects.where(F.col("broken_rule").isNull())))
+        return suspects.select(
             F.lit(table.name).alias("table_name"),
-            *(F.lit(count).cast(ID).alias(name) for name, count in counts.asDict().items()),
-            F.count("*").alias("loaded_rows"),
+            "broken_rule",
+            "copies",
+            F.to_json(F.struct(*table.columns)).alias("offered_row"),
         )
 
-    def _checked(self, offered: DataFrame, table: Table) -> DataFrame:
-        """The distinct rows with their ``copies`` and their ``broken_rule``, null if none.
+    def _suspects(self, offered: DataFrame, table: Table) -> DataFrame:
+        """The distinct rows that repeat or break a rule, with their ``copies`` and ``broken_rule``.
 
-        Different rows under one key are all refused, since nothing tells which one is right.
+        The checks shuffle only key columns. Different rows under one key are all refused, since
+        nothing tells which one is right.
         """
-        rows = offered.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        versions = rows.groupBy(*table.key).agg(F.count("copies").alias("versions"))
-        rows = skew_join(rows, versions.where(F.col("versions") > 1), table.key, "left")
         key_fits = all_of(
             F.col(name).try_cast(table.columns[name]).cast(TEXT) == F.col(name).cast(TEXT)
             for name in table.key
         )
-        rule = F.when(~F.coalesce(key_fits, F.lit(False)), "missing or malformed key")
-        rule = rule.when(F.col("versions").isNotNull(), "key held by different rows")
+        rules = {"missing or malformed key": ~F.coalesce(key_fits, F.lit(False))}
+        checked = offered
         for foreign_key in table.foreign_keys:
             parent = DATABASE[foreign_key.parent]
             keys = self.table(parent.name).read().select(*parent.key).toDF(*foreign_key.columns)
             flag = f"not_in_{parent.name}"
-            rows = flag_orphans(rows, keys, flag)
-            rule = rule.when(F.col(flag), f"{foreign_key.columns[-1]} not in {parent.name}")
-        return rows.select(*table.columns, "copies", rule.alias("broken_rule"))
+            checked = flag_orphans(checked, keys, flag)
+            rules[f"{foreign_key.columns[-1]} not in {parent.name}"] = F.col(flag)
+        first_broken = F.coalesce(*(F.when(F.some(broken), rule) for rule, broken in rules.items()))
+        findings = (
+            checked.groupBy(*table.key)
+            .agg(F.count("*").alias("key_holders"), first_broken.alias("broken_rule"))
+            .where((F.col("key_holders") > 1) | F.col("broken_rule").isNotNull())
+        )
+        conflict = F.when(F.col("copies") < F.col("key_holders"), "key held by different rows")
+        return (
+            skew_join(offered, findings, table.key)
+            .groupBy(*table.columns, "key_holders", "broken_rule")
+            .agg(F.count("*").alias("copies"))
+            .withColumn("broken_rule", F.coalesce("broken_rule", conflict))
+        )
 
 
 def load_receivables_database(
@@ -106,8 +129,10 @@ def load_receivables_database(
 
     Copies load once. A row that points to no loaded parent is quarantined, so refusals cascade.
     """
+    books = open_books(spark, source)
     database = ReceivablesDatabase(spark, target or new_folder(spark, "database"))
-    return database.load(open_books(spark, source))
+    database.load(books)
+    return database.row_counts(books)
 
 
 def aging_report_from_database(

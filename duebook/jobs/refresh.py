@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions.accounts import is_customer
 from duebook.functions.money import TOTAL, floor_divide
 from duebook.jobs.feed import FeedIntake
+from duebook.operators.balances import customer_balances
 from duebook.operators.changes import DELETED, apply_changes
 from duebook.operators.joins import stack
 from duebook.operators.open_items import ITEM_KEY, OPEN_ITEMS, find_open_items, open_item_changes
@@ -53,7 +54,8 @@ def _changes_after(corrections: DataFrame, books: Books, items: DataFrame) -> Da
     replaced = books.documents.join(corrections, "transaction_id", "left_semi")
     touched = stack(replaced.select("account_id"), corrections.select("account_id"))
     corrected = apply_changes(books.documents, corrections, DOCUMENTS.key)
-    return open_item_changes(books.replacing({DOCUMENTS.name: corrected}), items, touched)
+    balances = customer_balances(books.ledger, books.relations)
+    return open_item_changes(books.replacing({DOCUMENTS.name: corrected}), balances, items, touched)
 
 
 def _movements(changes: DataFrame) -> DataFrame:

@@ -10,9 +10,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,27 +24,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every pass merges neighbours into a leader and keeps only the edges between leaders. That
     shrinks the graph by a steady factor, so passes grow with the logarithm of its size. ``trail``
-    lists a node's leaders from the last pass to the first; sorting by it keeps neighbours close.
+    holds a node's places in the walks of all passes; sorted by it, a chain stays in one piece.
     """
     merges: list[DataFrame] = []
     while True:
         edges = materialize(edges)
         blocks = _block_count(edges)
-        arcs = _both_ways(edges).repartitionByRange(blocks, "a", "b")
-        proposals = _merge_within_blocks(arcs)
+        walked = _walk_blocks(_both_ways(edges).repartitionByRange(blocks, "a", "b"))
         if blocks == 1:
             break
         # A node in several blocks follows a random leader: by name, a chain could shrink slowly.
-        chosen = F.min_by("leader", F.xxhash64("leader", F.lit(len(merges))))
-        merges.append(materialize(proposals.groupBy("node").agg(chosen.alias("leader"))))
-        edges = _between_leaders(edges, merges[-1])
+        chosen = F.min_by(F.struct("leader", "place"), F.xxhash64("leader", F.lit(len(merges))))
+        merged = walked.groupBy("node").agg(chosen.alias("chosen")).select("node", "chosen.*")
+        merges.append(materialize(merged))
+        edges = _between_leaders(edges, merges[-1].drop("place"))
 
-    trails = materialize(proposals.select("node", F.array("leader").alias("trail")))
-    for leaders in reversed(merges):
-        trail = F.coalesce(F.array_append("trail", F.col("leader")), F.array("leader"))
-        followed = leaders.join(trails.withColumnRenamed("node", "leader"), "leader", "left")
-        trails = materialize(followed.select("node", trail.alias("trail")))
-    return trails.withColumn("component", F.col("trail")[0])
+    components = materialize(
+        walked.select("node", F.col("leader").alias("component"), F.array("place").alias("trail"))
+    )
+    for merged in reversed(merges):
+        components = materialize(
+            merged.join(components.withColumnRenamed("node", "leader"), "leader", "left").select(
+                "node",
+                F.coalesce("component", "leader").alias("component"),
+                F.coalesce(F.array_append("trail", F.col("place")), F.array("place")).alias("trail"),
+            )
+        )
+    return components
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -56,10 +60,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     A pass is repeated only as often as a shortest chain crosses from one block to another.
     """
     blocks = _block_count(edges)
-    trails = connected_components(edges).select(F.col("node").alias("a"), "trail")
     edges = materialize(
-        edges.join(trails, "a")
-        .repartitionByRange(blocks, "trail", "a", "b")
+        edges.join(connected_components(edges).withColumnRenamed("node", "a"), "a")
+        .repartitionByRange(blocks, "component", "trail", "a", "b")
         .select("a", "b", F.spark_partition_id().alias("block"))
     )
     members = edges.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct()
@@ -69,7 +72,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     reached = materialize(flagged(sources.withColumn("hops", F.lit(0)), True))
     while True:
-        found = _search_within_blocks(edges, members.join(reached.where("is_news"), "node"))
+        found = _search_blocks(edges, members.join(reached.where("is_news"), "node"))
         reached = materialize(
             stack(flagged(reached, False), flagged(found, True))
             .groupBy("node")
@@ -99,46 +102,45 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _merge_within_blocks(arcs: DataFrame) -> DataFrame:
-    """Each ``node`` of a partition with the least one connected to it there, as ``leader``."""
+def _walk_blocks(arcs: DataFrame) -> DataFrame:
+    """Walk each partition depth first: every ``node``, its walk's ``leader`` and its ``place``."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        block = pa.Table.from_batches(received)
-        nodes = pa.chunked_array(block["a"].chunks + block["b"].chunks).unique().sort()
-        a, b = (pc.index_in(block[end], nodes).to_numpy() for end in ("a", "b"))
-        leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            lesser, greater = np.sort([leader[a], leader[b]], axis=0)
-            np.minimum.at(leader, greater, lesser)
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unvisited = defaultdict(list)
+        for batch in batches:
+            for a, b in zip(batch["a"], batch["b"]):
+                unvisited[a].append(b)
+                unvisited[b].append(a)
+        visits = []
+        for leader in sorted(unvisited):
+            pending = [leader]
+            while pending:
+                if (node := pending.pop()) in unvisited:
+                    visits.append((node, leader, len(visits)))
+                    pending += unvisited.pop(node)
+        if visits:
+            yield pd.DataFrame(visits, columns=["node", "leader", "place"])
 
-    return arcs.mapInArrow(merge, "node string, leader string")
+    return arcs.mapInPandas(walk, "node string, leader string, place int")
 
 
-def _search_within_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def _search_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The best ``hops`` and ``origin`` that each ``node`` gets from the ``starts`` in its block."""
-
-    def search(block: pa.Table, entries: pa.Table) -> pa.Table:
-        neighbours = defaultdict(list)
-        for a, b in zip(block["a"].to_pylist(), block["b"].to_pylist()):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-        entries = entries.select(["hops", "origin", "node"])
-        queue = sorted(zip(*entries.to_pydict().values()))
-        best = {}
+    columns = ["hops", "origin", "node"]
+
+    def search(block: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        unvisited = defaultdict(list)
+        for a, b in zip(block["a"], block["b"]):
+            unvisited[a].append(b)
+            unvisited[b].append(a)
+        queue, visits = sorted(entries[columns].itertuples(index=False, name=None)), []
         while queue:
             hops, origin, node = heapq.heappop(queue)
-            if node not in best:
-                best[node] = {"hops": hops, "origin": origin, "node": node}
-                for neighbour in neighbours[node]:
-                    if neighbour not in best:
-                        heapq.heappush(queue, (hops + 1, origin, neighbour))
-        return pa.Table.from_pylist(list(best.values()), entries.schema)
+            if node in unvisited:
+                visits.append((hops, origin, node))
+                for neighbour in unvisited.pop(node):
+                    heapq.heappush(queue, (hops + 1, origin, neighbour))
+        return pd.DataFrame(visits, columns=columns)
 
     starts = starts.withColumnRenamed("block", "entered")
     entered = starts.select("entered").distinct()
@@ -146,5 +148,5 @@ def _search_within_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:
         edges.join(entered, F.col("block") == F.col("entered"), "left_semi")
         .groupBy(F.col("block"))
         .cogroup(starts.groupBy(F.col("entered")))
-        .applyInArrow(search, "hops int, origin string, node string")
+        .applyInPandas(search, "hops int, origin string, node string")
     )

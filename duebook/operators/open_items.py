@@ -17,6 +17,7 @@ from duebook.operators.balances import customer_balances
 from duebook.operators.changes import changes_between
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.ordered import Groups, running_sum
+from duebook.session import fits_one_task
 from duebook.sources.books import Books
 from duebook.sources.schemas import ACCOUNT, DOCUMENTS, INT, TEXT, Table
 from duebook.sources.workspace import materialize
@@ -97,6 +98,8 @@ def indebted_routes(
 def customer_groups(books: Books) -> Groups:
     """Documents grouped by the customers they may appear under, sized without the ledger."""
     documents = books.documents.select("transaction_id", *ACCOUNT)
+    if fits_one_task(documents):
+        return Groups(("customer_code",), "transaction_id")
     own = documents.where(is_customer()).withColumn("customer_code", F.col("account_id"))
     related = documents.join(_relations_by_account(books.relations).distinct(), list(ACCOUNT))
     return Groups.of(stack(own, related), ["customer_code"], "transaction_id")
@@ -111,14 +114,19 @@ def running_balances(
     """
     if routes is None:
         routes = indebted_routes(books)
-    candidates = books.documents.join(routes, list(ACCOUNT)).select(*CANDIDATE_COLUMNS, *carry)
     customers = customer_groups(books)
-    return customers.accumulate(
-        customers.staged(candidates),
-        DOCUMENT_ORDER,
-        descending=True,
-        running_balance=running_sum("current_balance"),
-    ).withColumn("running_balance", as_total("running_balance"))
+    return _newest_to_oldest(customers.staged(_candidates(books, routes, carry)), customers)
+
+
+def _candidates(books: Books, routes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    return books.documents.join(routes, list(ACCOUNT)).select(*CANDIDATE_COLUMNS, *carry)
+
+
+def _newest_to_oldest(candidates: DataFrame, customers: Groups) -> DataFrame:
+    walked = customers.accumulate(
+        candidates, DOCUMENT_ORDER, descending=True, running_balance=running_sum("current_balance")
+    )
+    return walked.withColumn("running_balance", as_total("running_balance"))
 
 
 def open_part(
@@ -138,11 +146,12 @@ def find_open_items(
 
     Every document is judged by itself: after a credit note, an older one can be open again.
     """
-    return (
-        running_balances(books, carry, routes)
-        .withColumn("remaining_invoice_balance", open_part())
-        .where(F.col("remaining_invoice_balance").isNotNull())
-    )
+    return _still_open(running_balances(books, carry, routes))
+
+
+def _still_open(walked: DataFrame) -> DataFrame:
+    judged = walked.withColumn("remaining_invoice_balance", open_part())
+    return judged.where(F.col("remaining_invoice_balance").isNotNull())
 
 
 def aged_items(books: Books, balance_date: DateLike, *carry: str) -> DataFrame:
@@ -159,19 +168,22 @@ def aged_items(books: Books, balance_date: DateLike, *carry: str) -> DataFrame:
 
 
 def open_item_changes(
-    books: Books, items: DataFrame, touched: DataFrame, balances: DataFrame | None = None
+    books: Books, balances: DataFrame, items: DataFrame, touched: DataFrame
 ) -> DataFrame:
-    """The change set that brings the open ``items`` of an earlier state up to ``books``.
+    """The change set that brings earlier open ``items`` up to ``books`` and their ``balances``.
 
     ``touched`` lists each ``account_id`` whose documents or balance may differ since then. Only
-    the customers that these accounts appear under are worked out again.
+    the customers that these accounts appear under are worked out again. Their routes are stored,
+    so that Spark knows when they are few and then picks out the documents without a shuffle.
     """
-    customers = materialize(
-        document_routes(books)
-        .join(touched.distinct(), "account_id", "left_semi")
-        .select("customer_code")
-        .distinct()
+    all_routes = document_routes(books)
+    customers = all_routes.join(touched.distinct(), "account_id").select("customer_code").distinct()
+    routes = materialize(
+        all_routes.transform(skew_join, customers, ["customer_code"], "left_semi").transform(
+            skew_join, debit_balances(balances, "account_id"), ["account_id"], "left"
+        )
     )
-    routes = indebted_routes(books, balances).join(customers, "customer_code", "left_semi")
-    stale = items.join(customers, "customer_code", "left_semi")
-    return changes_between(stale, find_open_items(books, routes=routes), ITEM_KEY)
+    candidates = materialize(_candidates(books, routes.where(F.col("total_balance").isNotNull())))
+    walked = _newest_to_oldest(candidates, Groups.of(candidates, ["customer_code"], "transaction_id"))
+    stale = skew_join(items, routes.select("customer_code").distinct(), ["customer_code"], "left_semi")
+    return changes_between(stale, _still_open(walked), ITEM_KEY)

@@ -23,15 +23,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from duebook.operators.joins import skew_join
-from duebook.session import rows_per_task, shuffle_width
+from duebook.operators.joins import skew_join, stack
+from duebook.session import fits_one_task, rows_per_task, shuffle_width
 from duebook.sources.workspace import materialize
 
 SAMPLES_PER_SLICE = 32
 SLICES_PER_PARTITION = 8
 
 # Bounds the oversized groups and the cut points, and with them all that is collected or broadcast.
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 
 
 class Reach(Enum):
@@ -97,27 +97,15 @@ class Groups:
 
     keys: tuple[str, ...]
     row_id: str
-    oversized: Column | None
-    oversized_rows: float
+    oversized: Column | None = None
+    oversized_rows: float = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str) -> Groups:
         """Size up the groups of ``rows``. The result serves any rows with groups of like sizes."""
-        limit = rows_per_task(rows.sparkSession)
-        rate = min(1.0, SAMPLES_PER_SLICE / limit)
-        group_hash = F.xxhash64(*keys)
-        # A group beyond the largest ones is no larger than one of their slices.
-        largest = dict(
-            rows.where(_sampled(row_id, rate))
-            .groupBy(group_hash)
-            .count()
-            .where(F.col("count") > limit * rate)
-            .orderBy(F.desc("count"))
-            .limit(_slice_count(rows))
-            .collect()
-        )
-        oversized = group_hash.isin(list(largest)) if largest else None
-        return cls(tuple(keys), row_id, oversized, sum(largest.values()) / rate)
+        sizes = {} if fits_one_task(rows) else _oversized_groups(rows, keys, row_id)
+        oversized = F.xxhash64(*keys).isin(list(sizes)) if sizes else None
+        return cls(tuple(keys), row_id, oversized, sum(sizes.values()))
 
     @classmethod
     def single(cls, rows: DataFrame, row_id: str) -> Groups:
@@ -131,6 +119,16 @@ class Groups:
         """
         return rows if self.oversized is None else materialize(rows)
 
+    def apart(self, rows: DataFrame, work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Do ``work`` of several passes separately on the ordinary and the oversized groups.
+
+        The ordinary ones then share a single shuffle, and only the others are staged in between.
+        """
+        if self.oversized is None:
+            return work(rows, self)
+        ordinary = work(rows.where(~self.oversized), Groups(self.keys, self.row_id))
+        return stack(ordinary, work(rows.where(self.oversized), self))
+
     def accumulate(
         self,
         rows: DataFrame,
@@ -150,9 +148,10 @@ class Groups:
 
         sliced = self._slice(rows, order)
         starts = materialize(self._slice_starts(sliced, direction, measures))
-        salt = F.when(_is_tie_slice(), F.pmod(F.xxhash64(self.row_id), _slice_count(rows)))
+        # Leading with a hash also speeds up the sort, which compares the first column on its own.
+        salt = F.xxhash64(*self.keys, "_slice", F.when(_is_tie_slice(), F.col(self.row_id)))
         within = sliced.withColumn("_salt", salt).withColumns(
-            _over(ordered.partitionBy(*self.keys, "_slice", "_salt"), measures)
+            _over(ordered.partitionBy("_salt", *self.keys, "_slice"), measures)
         )
         return (
             skew_join(within, F.broadcast(starts), [*self.keys, "_slice"], "left")
@@ -162,23 +161,16 @@ class Groups:
 
     def _slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Number the slices along the order: even between two cut points, odd on one."""
-        position = F.col("_position")
+        position, below = F.col("_position"), F.col("_cuts_below")
         placed = rows.withColumn("_position", F.when(self.oversized, F.struct(*self.keys, *order)))
         cuts, cut_count = self._cut_points(placed.where(self.oversized))
-        steps = [2**power for power in reversed(range(max(cut_count, 1).bit_length()))]
-        binary_search = F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda below, step: below
-            + F.when(F.get(cuts, below + step - 1) < position, step).otherwise(0),
-        )
-        cuts_below = F.col("_cuts_below")
-        on_cut = F.get(cuts, cuts_below).eqNullSafe(position)
-        return (
-            placed.withColumn("_cuts_below", F.when(position.isNotNull(), binary_search))
-            .withColumn("_slice", cuts_below * 2 + on_cut.cast("int"))
-            .drop("_position", "_cuts_below")
-        )
+        placed = placed.withColumns({"_cuts": cuts, "_cuts_below": F.when(position.isNotNull(), 0)})
+        # A binary search with a projection per step, since a lambda function would be interpreted.
+        for power in reversed(range(cut_count.bit_length())):
+            is_beyond = F.get("_cuts", below + (2**power - 1)) < position
+            placed = placed.withColumn("_cuts_below", below + F.when(is_beyond, 2**power).otherwise(0))
+        on_cut = F.get("_cuts", below).eqNullSafe(position)
+        return placed.select(*rows.columns, (below * 2 + on_cut.cast("int")).alias("_slice"))
 
     def _cut_points(self, placed: DataFrame) -> tuple[Column, int]:
         """Evenly spaced positions as a sorted array literal, and how many there are."""
@@ -215,6 +207,27 @@ class Groups:
         return totals.select(*self.keys, "_slice", starts.alias("_start"))
 
 
+def _oversized_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> dict[int, float]:
+    """The estimated rows, by hash of the keys, of each group that would hold up its stage.
+
+    That takes more rows than a task should have, and more than half of a mean shuffle partition.
+    """
+    limit, width = rows_per_task(rows.sparkSession), shuffle_width(rows.sparkSession)
+    rate = min(1.0, SAMPLES_PER_SLICE / limit)
+    sizes = dict(
+        rows.where(_sampled(row_id, rate))
+        .select(F.xxhash64(*keys).alias("group"))
+        .rollup("group")
+        .agg((F.count("*") / rate).alias("size"))
+        .where(F.col("size") > limit)
+        .orderBy(F.desc("size"), "group")
+        .limit(_slice_count(rows))
+        .collect()
+    )
+    all_rows = sizes.pop(None, 0)
+    return {group: size for group, size in sizes.items() if size > all_rows / width / 2}
+
+
 def _slice_count(rows: DataFrame) -> int:
     return min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(rows.sparkSession))
 

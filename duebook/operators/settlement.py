@@ -18,7 +18,7 @@ from duebook.functions.accounts import is_identified_customer
 from duebook.functions.dates import DateLike, day
 from duebook.functions.money import AMOUNT, clamp, or_zero
 from duebook.operators.joins import skew_join, stack
-from duebook.operators.ordered import Groups, group_sum, running_min, running_sum
+from duebook.operators.ordered import Groups, Measure, group_sum, running_min, running_sum
 from duebook.sources.books import Books
 
 DOCUMENT = "document"
@@ -104,10 +104,7 @@ class Settlement:
         """
         is_debt, ends_at = F.col("is_debt"), F.col("ends_at")
         shared = ("ends_at", "amount", "entry_id", "entry_date")
-        points = self._accounts.accumulate(
-            self._accounts.staged(self._both_sides()),
-            ["ends_at"],
-            descending=True,
+        points = self._walk_back(
             debt=running_min(F.when(is_debt, F.struct(*shared, "payment_due_date"))),
             credit=running_min(F.when(~is_debt, F.struct(*shared, "entry_kind"))),
         )
@@ -143,10 +140,7 @@ class Settlement:
         That is the date of the credit that completes it, or its own if it was paid in advance.
         """
         is_credit = ~F.col("is_debt")
-        points = self._accounts.accumulate(
-            self._accounts.staged(self._both_sides()),
-            ["ends_at"],
-            descending=True,
+        points = self._walk_back(
             completed_on=running_min(F.when(is_credit, F.col("entry_date"))),
             credited=group_sum(F.when(is_credit, F.col("amount"))),
         )
@@ -223,13 +217,19 @@ class Settlement:
             .drop("credited", "credited_later")
         )
 
-    def _both_sides(self) -> DataFrame:
+    def _walk_back(self, **measures: Measure) -> DataFrame:
+        """Both sides with the points they end at, and ``measures`` taken from the line's far end."""
         is_debt, amount = F.col("is_debt"), F.col("amount")
-        lined_up = self._accounts.accumulate(
-            self._entries,
-            ENTRY_ORDER,
-            owed=running_sum(F.when(is_debt, amount)),
-            credited=running_sum(F.when(~is_debt, amount)),
-        )
-        ends_at = F.when(is_debt, F.col("owed")).otherwise(F.col("credited"))
-        return lined_up.withColumn("ends_at", ends_at).drop("owed", "credited", "same_day_order")
+        ends_at = F.when(is_debt, F.col("owed")).otherwise(F.col("received"))
+
+        def walk(entries: DataFrame, accounts: Groups) -> DataFrame:
+            lined_up = accounts.accumulate(
+                entries,
+                ENTRY_ORDER,
+                owed=running_sum(F.when(is_debt, amount)),
+                received=running_sum(F.when(~is_debt, amount)),
+            ).withColumn("ends_at", ends_at)
+            points = accounts.staged(lined_up.drop("owed", "received", "same_day_order"))
+            return accounts.accumulate(points, ["ends_at"], descending=True, **measures)
+
+        return self._accounts.apart(self._entries, walk)

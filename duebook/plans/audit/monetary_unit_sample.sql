@@ -1,13 +1,11 @@
--- Lists every selection point, then finds the charge that holds it.
-WITH charges AS (
-    SELECT transaction_id, account_id, amount_debit,
-           sum(amount_debit) OVER (ORDER BY transaction_id) AS cumulative_amount
-    FROM account_transactions WHERE account_type_code = 3 AND amount_debit > 0
-), points AS (
-    SELECT unnest(generate_series(125000, floor(sum(amount_debit))::BIGINT, 250000))::DECIMAL(38, 2)
-        AS point
-    FROM charges
+-- In cents, the points lie at the odd multiples of 12,500,000.
+SELECT transaction_id, account_id, amount_debit, cumulative_amount,
+       (((cumulative_amount * 100)::HUGEINT + 12500000) // 25000000
+        - (((cumulative_amount - amount_debit) * 100)::HUGEINT + 12500000) // 25000000)::BIGINT
+           AS hit_count
+FROM (
+    SELECT *, sum(amount_debit) OVER (ORDER BY transaction_id) AS cumulative_amount
+    FROM account_transactions
+    WHERE account_type_code = 3 AND amount_debit > 0
 )
-SELECT charges.*, count(*) AS hit_count
-FROM points ASOF JOIN charges ON point <= cumulative_amount
-GROUP BY ALL
+WHERE hit_count > 0

@@ -82,15 +82,16 @@ def monetary_unit_sample(
         .documents.where(is_customer() & (F.col("amount_debit") > 0))
         .select("transaction_id", "account_id", "amount_debit")
     )
+    through, amount = F.col("cumulative_amount"), F.col("amount_debit")
+    since_point = (through - F.lit(start)) % F.lit(interval)
 
-    def points_up_to(amount: Column) -> Column:
-        return F.greatest(floor_divide(amount - F.lit(start), F.lit(interval)) + 1, F.lit(0))
+    def points_up_to(point: Column) -> Column:
+        return F.greatest(floor_divide(point - F.lit(start), F.lit(interval)) + 1, F.lit(0))
 
-    through = F.col("cumulative_amount")
-    hit_count = points_up_to(through) - points_up_to(through - F.col("amount_debit"))
+    hit_count = points_up_to(through) - points_up_to(through - amount)
     return (
         Groups.single(charges, "transaction_id")
-        .accumulate(charges, ["transaction_id"], cumulative_amount=running_sum("amount_debit"))
+        .accumulate(charges, ["transaction_id"], cumulative_amount=running_sum(amount))
+        .where((through >= F.lit(start)) & (since_point < amount))
         .withColumns({"cumulative_amount": as_total(through), "hit_count": hit_count})
-        .where(F.col("hit_count") > 0)
     )

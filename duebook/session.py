@@ -2,15 +2,20 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only decide how well the work is spread.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,6 +23,7 @@ RECOMMENDED_SETTINGS = {
 
 TASK_ROWS_SETTING = "spark.duebook.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 500_000
+LEAST_BYTES_PER_ROW = 8
 
 
 def build_session(name: str = "duebook", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,6 +37,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate, which costs no job, already shows ``rows`` to be few."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows_per_task(rows.sparkSession) * LEAST_BYTES_PER_ROW
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -39,6 +51,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that short ones fill the gaps that long ones leave."""
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -34,16 +39,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table in the shared folder and return that table.
 
     The result has no lineage, survives the loss of any executor and tells the optimizer its true
-    size. The scratch table, and nothing else, is removed when the application ends.
+    size. It is removed when the enclosing ``scratch_scope`` ends, or else the application.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within the block at its end, for jobs that never stop."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself, since Spark reads every path as a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -63,7 +63,7 @@ def stream_open_items(
             balances.written(tag).select(F.col("customer_code").alias("account_id")),
         )
         so_far = books.replacing({DOCUMENTS.name: documents.read()})
-        items.merge(open_item_changes(so_far, items.read(), touched, balances.read()), tag)
+        items.merge(open_item_changes(so_far, balances.read(), items.read(), touched), tag)
 
     job.run(job.read_together(DOCUMENTS, LEDGER), handle)
     return items.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import stack
 from duebook.sources.schemas import Table
 from duebook.sources.stored import StoredTable
-from duebook.sources.workspace import escape_glob, new_folder
+from duebook.sources.workspace import escape_glob, new_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -62,12 +62,17 @@ class StreamJob:
         After a stop, Spark delivers the last batch again with the same rows and so the same tag.
         The tables that already have the tag skip their write, and the others catch up.
         """
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                handle(batch, f"batch{number}")
+
         every = self._pace.every
         (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self._target}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
+            .foreachBatch(handle_batch)
             .start()
             .awaitTermination()
         )

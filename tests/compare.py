@@ -45,7 +45,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
     """``result`` equals what the library's SQL called ``name`` gives for ``folder``."""
-    assert_same_table(result.toArrow(), run_sql(folder, sql_for(name)))
+    expected = run_sql(folder, sql_for(name))
+    assert expected.num_rows, "these books give the job nothing to find"
+    assert_same_table(result.toArrow(), expected)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
