@@ -54,7 +54,7 @@ def judge_changes(changes: DataFrame, books: Books) -> DataFrame:
     """
     kind, has_id = F.col("change_type"), F.col("transaction_id").isNotNull()
     is_well_formed = F.when(has_id, kind.isin(UPDATE, DELETE)).otherwise(kind == INSERT)
-    too_long = any_of(F.length(name) > most for name, most in schemas.DOCUMENT_TEXT_LIMITS.items())
+    too_long = any_of(F.length(name) > most for name, most in DOCUMENTS.text_limits.items())
     verdict = (
         F.when(kind.isNull() | ~is_well_formed, "bad_change")
         .when(kind == DELETE, ACCEPTED)

@@ -18,6 +18,9 @@ from duebook.operators.joins import stack
 from duebook.session import rows_per_task
 from duebook.sources.workspace import materialize
 
+# An edge is walked in both directions and in Python, so it weighs as much as this many rows.
+ROWS_PER_EDGE = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after any one of its nodes.
@@ -84,7 +87,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _block_count(edges: DataFrame) -> int:
-    return 2 * edges.count() // rows_per_task(edges.sparkSession) + 1
+    """One block if it can hold all edges, or else enough blocks to keep every core busy too."""
+    spark = edges.sparkSession
+    needed = ROWS_PER_EDGE * edges.count() // rows_per_task(spark) + 1
+    return needed if needed == 1 else max(needed, spark.sparkContext.defaultParallelism)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

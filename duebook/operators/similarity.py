@@ -7,7 +7,7 @@ crowd a bucket; there the shared segment is cut out and the rule applied again t
 Nothing is capped: a bucket stays large only if its texts really are all close to each other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import skew_join, stack
@@ -87,11 +87,10 @@ def _buckets(texts: DataFrame, max_edits: int, crowded: int) -> DataFrame:
             "is_pattern": surplus == 0,
         }
     ).where(F.length("text") >= surplus)
-    cuts = _cuts(max_edits)
     divisible = (F.col("patterns") >= crowded) & (F.length("rest") - surplus > max_edits)
     settled = []
     while True:
-        rows = rows.select("text", "surplus", F.inline(cuts)).where(F.col("bucket").isNotNull())
+        rows = _divide(rows, max_edits)
         shared = (
             rows.groupBy("bucket")
             .agg(F.count_if("is_pattern").alias("patterns"), F.count("*").alias("size"))
@@ -99,36 +98,36 @@ def _buckets(texts: DataFrame, max_edits: int, crowded: int) -> DataFrame:
         )
         rows = materialize(skew_join(rows, shared.drop("size"), ["bucket"]))
         settled.append(rows.where(~divisible))
-        rows = rows.where(divisible)
-        if rows.isEmpty():
+        if rows.where(divisible).isEmpty():
             return stack(*settled)
+        # A run of one letter gives the same segment at several shifts.
+        rows = rows.where(divisible).distinct()
 
 
-def _cuts(max_edits: int) -> Column:
-    """Every way to take from ``rest`` what may be an unedited segment of the shorter text."""
-    rest, surplus = F.col("rest"), F.col("surplus")
-    length = F.length(rest)
-    borders = [
-        ((length - surplus) * index / (max_edits + 1)).cast("int") for index in range(max_edits + 2)
-    ]
-
-    def cut(index: int, shift: int) -> Column:
-        start, end = borders[index] + shift, borders[index + 1] + shift
-        # The edits before the segment make its shift, and those after it the rest of the surplus.
-        is_possible = (F.abs(surplus - shift) <= max_edits - index) & (start >= 0) & (end <= length)
-        segment = rest.substr(start + 1, end - start)
-        return F.when(
-            is_possible,
-            F.struct(
-                F.xxhash64("bucket", F.lit(index), segment).alias("bucket"),
-                F.concat(F.left(rest, start), F.right(rest, length - end)).alias("rest"),
-                (F.col("is_pattern") & (shift == 0)).alias("is_pattern"),
-            ),
-        )
+def _divide(rows: DataFrame, max_edits: int) -> DataFrame:
+    """A row for each way to take from ``rest`` what may be an unedited segment of the pattern.
 
-    places = [
-        (index, shift)
-        for index in range(max_edits + 1)
-        for shift in range(max(-index, index - max_edits), index + 1)
-    ]
-    return F.array_distinct(F.array(*(cut(*place) for place in places)))
+    The edits before a segment make its ``shift``, and those after it the rest of the surplus.
+    """
+    rest, surplus, index, shift = map(F.col, ("rest", "surplus", "index", "shift"))
+    length, edits_after = F.col("length"), max_edits - index
+    shifts = F.sequence(
+        F.greatest(-index, surplus - edits_after), F.least(index, surplus + edits_after)
+    )
+    start, end = (
+        ((length - surplus) * border / (max_edits + 1)).cast("int") + shift
+        for border in (index, index + 1)
+    )
+    return (
+        rows.withColumn("length", F.length(rest))
+        .withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("shift", F.explode(shifts))
+        .where((start >= 0) & (end <= length))
+        .select(
+            "text",
+            "surplus",
+            F.xxhash64("bucket", index, rest.substr(start + 1, end - start)).alias("bucket"),
+            F.overlay(rest, F.lit(""), start + 1, end - start).alias("rest"),
+            (F.col("is_pattern") & (shift == 0)).alias("is_pattern"),
+        )
+    )

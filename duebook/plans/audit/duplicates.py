@@ -13,13 +13,13 @@ from duebook.sources.workspace import materialize
 def double_posted_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The documents that repeat an earlier one in everything but the id.
 
-    The whole table is shuffled only as 8-byte hashes. Documents with a repeated hash, which are
-    few, are then compared column by column, so a collision cannot make a false copy.
+    Repeats are first found among 8-byte hashes. Only the documents with a repeated hash are then
+    compared column by column, so a collision cannot make a false copy.
     """
     content = [name for name in DOCUMENTS.columns if name != "transaction_id"]
     documents = open_books(spark, source).documents.withColumn("hash", F.xxhash64(*content))
     repeated = materialize(documents.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
-    suspects = documents.join(repeated, "hash", "left_semi")
+    suspects = materialize(documents.join(repeated, "hash", "left_semi"))
     originals = suspects.groupBy(*content).agg(
         F.min("transaction_id").alias("original_id"), F.count("*").alias("copy_count")
     )

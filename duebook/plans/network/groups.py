@@ -13,6 +13,7 @@ from duebook.operators.lookups import profiles_with_address
 from duebook.operators.open_items import aged_items
 from duebook.sources.books import Books, Source, open_books
 from duebook.sources.schemas import ACCOUNT, CUSTOMER
+from duebook.sources.workspace import materialize
 
 
 def relation_edges(books: Books) -> DataFrame:
@@ -44,7 +45,7 @@ def group_credit_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """The net ledger balance of each group of known accounts tied by relations or tax numbers.
 
     Unlike customer balances, these count a shared vendor once. A group is named after its least
-    account. A tax number is a node of the graph, so its accounts are linked without being paired.
+    account. The holders of a tax number are linked to the first of them, and not to each other.
     """
     books = open_books(spark, source)
     accounts = books.master.select(*ACCOUNT, account_label().alias("node"))
@@ -52,12 +53,16 @@ def group_credit_exposure(spark: SparkSession, source: Source) -> DataFrame:
     def known(edges: DataFrame, end: str) -> DataFrame:
         return edges.join(accounts.select(F.col("node").alias(end)), end, "left_semi")
 
-    taxed = (
+    taxed = materialize(
         profiles_with_address(books, ["tax_number"])
         .where(F.col("tax_number") != "")
-        .select(account_label().alias("a"), F.concat(F.lit("tax:"), "tax_number").alias("b"))
+        .select(account_label().alias("a"), "tax_number")
+        .transform(known, "a")
     )
-    components = connected_components(known(stack(known(relation_edges(books), "b"), taxed), "a"))
+    first_holders = taxed.groupBy("tax_number").agg(F.min("a").alias("b"))
+    same_number = skew_join(taxed, first_holders, ["tax_number"]).where(F.col("a") != F.col("b"))
+    related = relation_edges(books).transform(known, "a").transform(known, "b")
+    components = connected_components(stack(related, same_number.drop("tax_number")))
     nets = books.ledger.groupBy(*ACCOUNT).agg(F.sum(net_debit()).alias("net"))
     least = F.struct(
         F.col("account_id").alias("group_account_id"),

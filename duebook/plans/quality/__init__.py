@@ -1,6 +1,16 @@
 """Data quality: the keys, foreign keys and texts that the reports depend on."""
 
-from duebook.plans.quality.contents import approx_column_profile, missing_translations
+from duebook.plans.quality.contents import (
+    approx_column_profile,
+    missing_translations,
+    overlong_texts,
+)
 from duebook.plans.quality.keys import duplicate_keys, orphan_rows
 
-__all__ = ["approx_column_profile", "duplicate_keys", "missing_translations", "orphan_rows"]
+__all__ = [
+    "approx_column_profile",
+    "duplicate_keys",
+    "missing_translations",
+    "orphan_rows",
+    "overlong_texts",
+]

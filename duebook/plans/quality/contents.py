@@ -1,4 +1,6 @@
-"""What the extracts hold, and which texts they lack."""
+"""What the extracts hold, which texts they lack and which are too long."""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +8,11 @@ from pyspark.sql import functions as F
 from duebook.functions.accounts import is_customer
 from duebook.functions.sketches import distinct_sketch
 from duebook.operators.joins import stack
-from duebook.sources.books import Source, open_books
+from duebook.sources.books import Books, Source, open_books
 from duebook.sources.schemas import (
     DEFAULT_LANGUAGE,
     DOCUMENTS,
+    EXTRACTS,
     HEADERS,
     LEDGER,
     PAYMENTS,
@@ -72,21 +75,49 @@ def missing_translations(
 
 def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, empty texts and estimated distinct values per column, in one scan of each fact."""
+
+    def figures(table: Table, name: str) -> dict[str, Column]:
+        is_empty = F.col(name) == "" if table.columns[name] == TEXT else F.lit(False)
+        return {
+            "row_count": F.count("*"),
+            "null_count": F.count("*") - F.count(name),
+            "empty_count": F.count_if(is_empty),
+            "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(name)),
+        }
+
     books = open_books(spark, source)
-    return stack(*(_profile(books.read(table), table) for table in PROFILED_TABLES))
+    return stack(*(_per_column(books, table, table.columns, figures) for table in PROFILED_TABLES))
 
 
-def _profile(rows: DataFrame, table: Table) -> DataFrame:
-    def figures(name: str) -> Column:
-        is_empty = F.col(name) == "" if table.columns[name] == TEXT else F.lit(False)
-        return F.struct(
+def overlong_texts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each text column's declared and greatest length, and how many values a database would refuse."""
+
+    def figures(table: Table, name: str) -> dict[str, Column]:
+        limit = table.text_limits[name]
+        return {
+            "declared_length": F.lit(limit),
+            "greatest_length": F.max(F.length(name)),
+            "overlong_count": F.count_if(F.length(name) > limit),
+        }
+
+    books, tables = open_books(spark, source), EXTRACTS.values()
+    lengths = stack(*(_per_column(books, table, table.text_limits, figures) for table in tables))
+    return lengths.where(F.col("greatest_length").isNotNull())
+
+
+def _per_column(
+    books: Books,
+    table: Table,
+    names: Iterable[str],
+    figures: Callable[[Table, str], dict[str, Column]],
+) -> DataFrame:
+    """One row of aggregate ``figures`` for each named column, from a single scan of the table."""
+    rows = [
+        F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_if(is_empty).alias("empty_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            *(figure.alias(label) for label, figure in figures(table, name).items()),
         )
-
-    profile = rows.agg(F.array(*map(figures, table.columns)).alias("columns"))
-    return profile.select(F.inline("columns"))
+        for name in names
+    ]
+    return books.read(table).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -19,6 +19,7 @@ from duebook.plans.report.items import (
     running_balance,
 )
 from duebook.plans.report.variants import (
+    aging_report_as_of,
     open_items_as_of,
     open_items_collated,
     open_items_customer_balance,
@@ -28,6 +29,7 @@ from duebook.plans.report.variants import (
 __all__ = [
     "account_enrichment",
     "aging_report",
+    "aging_report_as_of",
     "balance_key_impact",
     "current_salesperson",
     "customer_documents",

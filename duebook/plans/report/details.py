@@ -76,9 +76,9 @@ def aging_report(
     """Every open item with its open amount, days to the due date, texts and account details.
 
     ``balance_date`` (``yyyyMMdd``) only sets ``days_overdue``; to leave out later rows as well,
-    pass ``books_as_of`` as the source. A vendor's document is listed under the related customer's
-    code, but with the vendor's name and details. With ``balance_of="customer_code"`` it is also
-    measured against that customer's balance.
+    use ``aging_report_as_of``. A vendor's document is listed under the related customer's code,
+    but with the vendor's name and details. With ``balance_of="customer_code"`` it is also measured
+    against that customer's balance.
 
     Details are joined last, so that they meet only open documents and stay out of the sort.
     """

@@ -12,8 +12,17 @@ from duebook.operators.balances import vendor_balances
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.open_items import DOCUMENT_ORDER, find_open_items, indebted_routes, open_part
 from duebook.operators.ordered import Groups, running_sum
+from duebook.plans.report.details import aging_report
 from duebook.sources.books import Books, Source, open_books
-from duebook.sources.schemas import ACCOUNT, DOCUMENTS, LEDGER, MASTER, PAYMENTS, RELATIONS
+from duebook.sources.schemas import (
+    ACCOUNT,
+    DEFAULT_LANGUAGE,
+    DOCUMENTS,
+    LEDGER,
+    MASTER,
+    PAYMENTS,
+    RELATIONS,
+)
 
 
 def open_items_customer_balance(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,6 +63,18 @@ def open_items_as_of(
     return find_open_items(books_as_of(open_books(spark, source), balance_date))
 
 
+def aging_report_as_of(
+    spark: SparkSession,
+    source: Source,
+    *,
+    balance_date: DateLike = DEFAULT_BALANCE_DATE,
+    language: str = DEFAULT_LANGUAGE,
+) -> DataFrame:
+    """The full report for a period's close: nothing dated after ``balance_date`` counts."""
+    books = books_as_of(open_books(spark, source), balance_date)
+    return aging_report(spark, books, balance_date=balance_date, language=language)
+
+
 def open_items_collated(spark: SparkSession, source: Source) -> DataFrame:
     """Open items with account codes and document numbers blind to case and trailing spaces.
 

@@ -81,8 +81,17 @@ def offered_rows(books: Books, table: Table) -> DataFrame:
     return books.read(extract).select(*table.columns)
 
 
-def database_books(read: Callable[[Table], DataFrame]) -> Books:
-    """Books over the 17 tables, each of which ``read`` returns: from files, a catalog or JDBC."""
+def database_books(open_table: Callable[[Table], DataFrame]) -> Books:
+    """Books over the 17 tables, each of which ``open_table`` returns, from wherever it is kept.
+
+    Columns are found whatever their case and underscores, so ``AccountID`` serves as well.
+    """
+
+    def read(table: Table) -> DataFrame:
+        rows = open_table(table)
+        found = {_letters(name): rows[name] for name in rows.columns}
+        typed = {name: found[_letters(name)].cast(kind) for name, kind in table.columns.items()}
+        return rows.select(*(column.alias(name) for name, column in typed.items()))
 
     def entries(code_set: str, dictionary: Table) -> DataFrame:
         names = {own: shared for shared, own in _entry_columns(dictionary).items()}
@@ -103,3 +112,7 @@ def database_books(read: Callable[[Table], DataFrame]) -> Books:
         return rows.select(*extract.columns)
 
     return Books(open_extract)
+
+
+def _letters(name: str) -> str:
+    return name.replace("_", "").lower()

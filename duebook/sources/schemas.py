@@ -53,6 +53,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])
 
+    @property
+    def text_limits(self) -> dict[str, int]:
+        return {name: TEXT_LIMITS[name] for name in self.columns if name in TEXT_LIMITS}
+
     def types_of(self, *names: str) -> dict[str, DataType]:
         """Some of the columns, for declaring a table that shares them."""
         return {name: self.columns[name] for name in names}
@@ -94,18 +98,6 @@ DOCUMENTS = Table(
 DOCUMENT_DATES = ("transaction_date", "payment_due_date")
 DOCUMENT_AMOUNTS = ("amount_debit", "amount_credit", "current_balance")
 
-# The most characters that each text column of a document may hold.
-DOCUMENT_TEXT_LIMITS = {
-    "account_id": 50,
-    "company_code": 10,
-    "office_code": 10,
-    "reference_number": 50,
-    "ref_number": 50,
-    "application_code": 50,
-    "debit_reason_code": 50,
-    "line_description": 255,
-}
-
 LEDGER = Table(
     "general_ledger",
     {"ledger_id": ID, **ACCOUNT_COLUMNS, "amount_debit": AMOUNT, "amount_credit": AMOUNT},
@@ -176,23 +168,25 @@ PROFILES = Table(
     foreign_keys=(KNOWN_ACCOUNT, KNOWN_ADDRESS),
 )
 
-ADDRESS_FIELDS = (
-    "address_type_code",
-    "address_type_description",
-    "address",
-    "zip_code",
-    "district_code",
-    "district_description",
-    "city_code",
-    "city_description",
-    "state_code",
-    "state_description",
-    "country_code",
-    "country_description",
-    "tax_office_code",
-    "tax_office_description",
-    "tax_number",
-)
+# The fields of an address, with the most characters that each may hold.
+ADDRESS_LIMITS = {
+    "address_type_code": 10,
+    "address_type_description": 100,
+    "address": 255,
+    "zip_code": 10,
+    "district_code": 50,
+    "district_description": 100,
+    "city_code": 50,
+    "city_description": 100,
+    "state_code": 50,
+    "state_description": 100,
+    "country_code": 50,
+    "country_description": 100,
+    "tax_office_code": 50,
+    "tax_office_description": 100,
+    "tax_number": 50,
+}
+ADDRESS_FIELDS = tuple(ADDRESS_LIMITS)
 ADDRESSES = Table(
     "account_addresses",
     {"address_link_id": ID, **dict.fromkeys(ADDRESS_FIELDS, TEXT)},
@@ -212,6 +206,29 @@ CODES = Table(
     key=("code_set", "code"),
 )
 
+# The most characters that a text column may hold, in whichever table it stands.
+TEXT_LIMITS = {
+    "account_id": 50,
+    "company_code": 10,
+    "office_code": 10,
+    "reference_number": 50,
+    "ref_number": 50,
+    "application_code": 50,
+    "debit_reason_code": 50,
+    "line_description": 255,
+    "process_code": 50,
+    "process_description": 255,
+    "sales_channel_code": 50,
+    "vendor_code": 50,
+    "lang_code": 10,
+    "account_name": 255,
+    **dict.fromkeys(ATTRIBUTES, 100),
+    **ADDRESS_LIMITS,
+    "representative_id": 50,
+    "code": 50,
+    "description": 255,
+}
+
 EXTRACTS = {
     table.name: table
     for table in (

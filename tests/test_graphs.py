@@ -45,7 +45,7 @@ def hops_from(edges, start):
     return hops
 
 
-@pytest.mark.parametrize("task_rows", [100, 100_000])
+@pytest.mark.parametrize("task_rows", [500, 100_000])
 def test_components_are_the_sets_of_connected_nodes(spark, configure, edges, task_rows):
     configure(TASK_ROWS_SETTING, task_rows)
     found = rows_of(connected_components(spark.createDataFrame(edges, ["a", "b"])), "node", "component")
@@ -57,7 +57,7 @@ def test_components_are_the_sets_of_connected_nodes(spark, configure, edges, tas
         assert nodes == hops_from(edges, component).keys()
 
 
-@pytest.mark.parametrize("task_rows", [1_500, 100_000])
+@pytest.mark.parametrize("task_rows", [3_000, 100_000])
 def test_every_node_gets_its_nearest_source(spark, configure, edges, task_rows):
     configure(TASK_ROWS_SETTING, task_rows)
     starts = ["start", "spoke7", "spoke3", "alone", "", *(f"n{number}" for number in range(12))]

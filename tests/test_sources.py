@@ -11,9 +11,11 @@ from duebook import Books
 from duebook.jobs import load_csv_documents
 from duebook.operators.changes import DELETED
 from duebook.plans.ledger import balance_rollup
+from duebook.plans.report import aging_report
 from duebook.session import side_by_side
 from duebook.sources import stored
 from duebook.sources.csv_files import write_csv
+from duebook.sources.database import DATABASE, database_books, offered_rows
 from duebook.sources.schemas import DOCUMENTS, INT, LEDGER, RELATIONS, TEXT, Table
 from duebook.sources.stored import StoredTable
 from duebook.sources.workspace import materialize, scratch_scope, shared_folder
@@ -88,6 +90,17 @@ def test_books_come_from_other_formats_and_from_a_catalog(spark, awkward_books,
         assert_matches_sql(balance_rollup(spark, books), "balance_rollup", awkward_books)
 
 
+def test_the_report_runs_on_seventeen_tables_with_capitalised_columns(spark, awkward_books):
+    extracts = Books.from_folder(spark, awkward_books)
+
+    def open_table(table):
+        rows = offered_rows(extracts, table)
+        return rows.toDF(*(name.title().replace("_", "") for name in rows.columns))
+
+    assert len(DATABASE) == 17
+    assert_matches_sql(aging_report(spark, database_books(open_table)), "aging_report", awkward_books)
+
+
 def test_documents_survive_csv_value_for_value(spark, awkward_books, make_books, tmp_path):
     rows = read_tables(awkward_books, DOCUMENTS.name)[DOCUMENTS.name]
     rows += [document(text, None, line_description=text) for text in FRAGILE_TEXTS]
