@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("source", help="the folder that holds the input tables")
-        command.add_argument("--output", help="a new folder for the result; default: show some rows")
+        command.add_argument("--output", help="a new folder for the result; default: show it")
         command.add_argument("--format", default="parquet", help="of the output; default: parquet")
         _add_job_options(command, job)
     return parser
@@ -30,7 +30,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         flag, options = f"--{name.replace('_', '-')}", {"help": f"default: {default}"}
         if isinstance(default, Pace):
             flag = "--every"
-            options = {"type": lambda text: Pace(every=text), "help": "keep running, e.g. '1 minute'"}
+            options = {"type": lambda text: Pace(every=text), "help": "keep running: '1 minute'"}
         elif isinstance(default, tuple):
             options["nargs"] = "+"
         elif isinstance(default, int | float | Decimal):

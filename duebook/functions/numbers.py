@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def clip(value: Column, lowest: float, highest: float) -> Column:
-    """The value, kept between two bounds. Unlike with ``least`` and ``greatest``, null stays null."""
+    """The value, kept between two bounds. Null stays null."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)))
 
 

@@ -57,12 +57,15 @@ class ReceivablesDatabase:
             self.quarantine.replace(stack(*held_back))
 
     def row_counts(self, books: Books) -> DataFrame:
-        """Each table's ``ROW_COUNTS``, counted in the source, the quarantine and the table itself."""
+        """Each table's ``ROW_COUNTS``, counted in the source, the quarantine and the table."""
 
         def counted(rows: DataFrame, name: str, figure: str) -> DataFrame:
             return rows.select(F.lit(name).alias("table_name"), F.lit(1).alias(figure))
 
-        offered = [counted(offered_rows(books, DATABASE[name]), name, "source_rows") for name in DATABASE]
+        offered = [
+            counted(offered_rows(books, table), name, "source_rows")
+            for name, table in DATABASE.items()
+        ]
         loaded = [counted(self.table(name).read(), name, "loaded_rows") for name in DATABASE]
         held_back = self.quarantine.read().select(
             "table_name",

@@ -80,11 +80,13 @@ class FeedIntake:
 
     def take(self, books: Books) -> None:
         """Judge and store the changes in the books' feed that were not received before."""
-        seen = stack(*(table.read().select("change_id") for table in (self.accepted, self.rejected)))
+        seen = stack(*(each.read().select("change_id") for each in (self.accepted, self.rejected)))
         unseen = books.feed.distinct().join(seen, "change_id", "left_anti")
         judged = materialize(judge_changes(unseen, books))
         has_values = F.col("change_type") != DELETE
-        typed = {name: F.when(has_values, _typed(name)) for name in DOCUMENT_DATES + DOCUMENT_AMOUNTS}
+        typed = {
+            name: F.when(has_values, _typed(name)) for name in DOCUMENT_DATES + DOCUMENT_AMOUNTS
+        }
         is_accepted = F.col("verdict") == ACCEPTED
         side_by_side(
             self._spark,

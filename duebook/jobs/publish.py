@@ -21,7 +21,7 @@ PUBLISHED = Table("aging_reports", {"balance_date": DATE, **REPORT.columns})
 
 
 class PublishedReports:
-    """The table of published reports in ``folder``; each date is replaced as a whole or not at all."""
+    """The published reports in ``folder``; each date is replaced as a whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark

@@ -45,14 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = materialize(
         walked.select("node", F.col("leader").alias("component"), F.array("place").alias("trail"))
     )
+    component = F.coalesce("component", "leader").alias("component")
+    trail = F.coalesce(F.array_append("trail", F.col("place")), F.array("place")).alias("trail")
     for merged in reversed(merges):
-        components = materialize(
-            merged.join(components.withColumnRenamed("node", "leader"), "leader", "left").select(
-                "node",
-                F.coalesce("component", "leader").alias("component"),
-                F.coalesce(F.array_append("trail", F.col("place")), F.array("place")).alias("trail"),
-            )
-        )
+        followed = merged.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        components = materialize(followed.select("node", component, trail))
     return components
 
 

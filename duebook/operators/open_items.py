@@ -4,154 +4,58 @@ What is still owed must consist of the newest documents. So a customer's documen
 from newest to oldest, and each one is open as far as the newer ones leave room in the balance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.accounts import is_customer, is_vendor
+from duebook.functions.accounts import is_customer
 from duebook.functions.aging import aging_bucket, days_late
 from duebook.functions.dates import DateLike, day
-from duebook.functions.money import TOTAL, as_total
-from duebook.operators.balances import customer_balances
+from duebook.functions.money import TOTAL, as_total, or_zero
+from duebook.operators.balances import debit_balances
 from duebook.operators.changes import changes_between
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.ordered import Groups, running_sum
-from duebook.session import fits_one_task
+from duebook.operators.routes import customer_groups, document_routes, indebted_routes
 from duebook.sources.books import Books
 from duebook.sources.schemas import ACCOUNT, DOCUMENTS, INT, TEXT, Table
 from duebook.sources.workspace import materialize
 
-OWN_SECTION = 1
-RELATED_SECTION = 2
-
 # Documents are walked by these columns, descending. Equal documents share one running total.
 DOCUMENT_ORDER = ("transaction_date", "reference_number")
+WALKED_COLUMNS = ("transaction_id", *ACCOUNT, *DOCUMENT_ORDER, "current_balance")
 
 ITEM_KEY = ("customer_code", "section_no", "transaction_id")
-CANDIDATE_COLUMNS = (*ITEM_KEY, *DOCUMENT_ORDER, "current_balance", "total_balance")
-OPEN_ITEMS = Table(
-    "open_items",
-    {
-        "customer_code": TEXT,
-        "section_no": INT,
-        **DOCUMENTS.types_of("transaction_id", *DOCUMENT_ORDER, "current_balance"),
-        "total_balance": TOTAL,
-        "running_balance": TOTAL,
-        "remaining_invoice_balance": TOTAL,
-    },
-    ITEM_KEY,
-)
-
-
-def _relations_by_account(relations: DataFrame) -> DataFrame:
-    return relations.select(
-        F.col("vendor_type_code").alias("account_type_code"),
-        F.col("vendor_code").alias("account_id"),
-        F.col("account_id").alias("customer_code"),
-    )
-
-
-def document_routes(books: Books) -> DataFrame:
-    """For each account, the ``customer_code`` and ``section_no`` that its documents appear under.
-
-    A customer's documents appear in its own section. An account that a relation names also
-    appears in the related section of that relation's customer, if its id is a known vendor's;
-    ``payment_term`` is then the vendor's. Accounts with the empty id appear nowhere.
-    """
-    master = books.master.where(F.col("account_id") != "")
-    own = master.where(is_customer()).select(
-        *ACCOUNT, F.col("account_id").alias("customer_code"), "payment_term"
-    )
-    related = (
-        _relations_by_account(books.relations)
-        .distinct()
-        .join(master.where(is_vendor()).select("account_id", "payment_term"), "account_id")
-    )
-    return stack(
-        own.withColumn("section_no", F.lit(OWN_SECTION)),
-        related.withColumn("section_no", F.lit(RELATED_SECTION)),
-    )
-
-
-def debit_balances(balances: DataFrame, code: str, name: str = "total_balance") -> DataFrame:
-    """The balances above 0, as the two columns ``code`` and ``name``."""
-    return balances.where(F.col("total_balance") > 0).select(
-        F.col("customer_code").alias(code), F.col("total_balance").alias(name)
-    )
-
+RUNNING_COLUMNS = {
+    "customer_code": TEXT,
+    "section_no": INT,
+    **DOCUMENTS.types_of("transaction_id", *DOCUMENT_ORDER, "current_balance"),
+    "total_balance": TOTAL,
+    "running_balance": TOTAL,
+}
+OPEN_ITEMS = Table("open_items", {**RUNNING_COLUMNS, "remaining_invoice_balance": TOTAL}, ITEM_KEY)
 
-def indebted_routes(
-    books: Books, balances: DataFrame | None = None, balance_of: str = "account_id"
-) -> DataFrame:
-    """The routes that have a ``total_balance`` above 0 to be measured against.
 
-    ``balance_of`` names the code whose balance counts. By default it is the id of the document's
-    own account, also for a vendor's document; ``customer_code`` takes the related customer's.
-    ``balances`` default to those of the books' ledger.
-    """
-    if balances is None:
-        balances = customer_balances(books.ledger, books.relations)
-    return skew_join(document_routes(books), debit_balances(balances, balance_of), [balance_of])
+def running_balances(books: Books) -> DataFrame:
+    """Each document that is weighed, with its customer's ``running_balance`` from the newest."""
+    documents = books.documents.select(*WALKED_COLUMNS)
+    walked = walk_customers(documents, indebted_routes(books), customer_groups(books), _running)
+    return walked.select(*RUNNING_COLUMNS)
 
 
-def customer_groups(books: Books) -> Groups:
-    """Documents grouped by the customers they may appear under, sized without the ledger."""
-    documents = books.documents.select("transaction_id", *ACCOUNT)
-    if fits_one_task(documents):
-        return Groups(("customer_code",), "transaction_id")
-    own = documents.where(is_customer()).withColumn("customer_code", F.col("account_id"))
-    related = documents.join(_relations_by_account(books.relations).distinct(), list(ACCOUNT))
-    return Groups.of(stack(own, related), ["customer_code"], "transaction_id")
-
-
-def running_balances(
+def find_open_items(
     books: Books, carry: Sequence[str] = (), routes: DataFrame | None = None
 ) -> DataFrame:
-    """Each routed document with its customer's ``running_balance`` from newest to oldest.
+    """The rows of ``running_balances`` that are open, with their ``remaining_invoice_balance``.
 
     ``carry`` names further document columns to keep. ``routes`` default to ``indebted_routes``.
     """
     if routes is None:
         routes = indebted_routes(books)
-    customers = customer_groups(books)
-    return _newest_to_oldest(customers.staged(_candidates(books, routes, carry)), customers)
-
-
-def _candidates(books: Books, routes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    return books.documents.join(routes, list(ACCOUNT)).select(*CANDIDATE_COLUMNS, *carry)
-
-
-def _newest_to_oldest(candidates: DataFrame, customers: Groups) -> DataFrame:
-    walked = customers.accumulate(
-        candidates, DOCUMENT_ORDER, descending=True, running_balance=running_sum("current_balance")
-    )
-    return walked.withColumn("running_balance", as_total("running_balance"))
-
-
-def open_part(
-    amount: str = "current_balance",
-    running: str = "running_balance",
-    balance: str = "total_balance",
-) -> Column:
-    """How much of a document is open, or null if the others already fill the balance."""
-    room = F.col(balance) - (F.col(running) - F.col(amount))
-    return as_total(F.when(room > 0, F.least(room, F.col(amount))))
-
-
-def find_open_items(
-    books: Books, carry: Sequence[str] = (), routes: DataFrame | None = None
-) -> DataFrame:
-    """The rows of ``running_balances`` that are open, with their ``remaining_invoice_balance``.
-
-    Every document is judged by itself: after a credit note, an older one can be open again.
-    """
-    return _still_open(running_balances(books, carry, routes))
-
-
-def _still_open(walked: DataFrame) -> DataFrame:
-    judged = walked.withColumn("remaining_invoice_balance", open_part())
-    return judged.where(F.col("remaining_invoice_balance").isNotNull())
+    documents = books.documents.select(*dict.fromkeys([*WALKED_COLUMNS, *carry]))
+    items = open_documents(documents, routes, customer_groups(books))
+    return items.select(*OPEN_ITEMS.columns, *carry)
 
 
 def aged_items(books: Books, balance_date: DateLike, *carry: str) -> DataFrame:
@@ -173,17 +77,106 @@ def open_item_changes(
     """The change set that brings earlier open ``items`` up to ``books`` and their ``balances``.
 
     ``touched`` lists each ``account_id`` whose documents or balance may differ since then. Only
-    the customers that these accounts appear under are worked out again. Their routes are stored,
-    so that Spark knows when they are few and then picks out the documents without a shuffle.
+    the customers that these accounts appear under are worked out again, and only as far back as
+    they may have open items.
+    """
+    key, all_routes = ["customer_code"], document_routes(books)
+    customers = all_routes.join(touched.distinct(), "account_id").select(*key).distinct()
+    routes = skew_join(all_routes, customers, key, "left_semi")
+    debits = debit_balances(balances, "account_id")
+    routes = materialize(skew_join(routes, debits, ["account_id"], "left"))
+
+    indebted = routes.where(F.col("total_balance").isNotNull())
+    recent = materialize(_possibly_open(books.documents.select(*WALKED_COLUMNS), indebted))
+    current = _open(recent, Groups.of(recent, key, "transaction_id"))
+    stale = skew_join(items, routes.select(*key).distinct(), key, "left_semi")
+    return changes_between(stale, current.select(*OPEN_ITEMS.columns), ITEM_KEY)
+
+
+def open_documents(documents: DataFrame, routes: DataFrame, customers: Groups) -> DataFrame:
+    """The ``documents`` that make up the ``total_balance`` of their ``routes``."""
+    return walk_customers(documents, routes, customers, _open, skip_closed=True)
+
+
+def walk_customers(
+    documents: DataFrame,
+    routes: DataFrame,
+    customers: Groups,
+    walk: Callable[[DataFrame, Groups], DataFrame],
+    *,
+    skip_closed: bool = False,
+) -> DataFrame:
+    """Join ``documents`` to their ``routes`` and ``walk`` them by customer.
+
+    Oversized customers go their own way. Their routes are stored, so that Spark knows if they are
+    few and then picks out their documents without a shuffle. With ``skip_closed``, the long past
+    in which such a customer can have no open item is not even sorted.
+    """
+    account = list(ACCOUNT)
+    if not customers.oversized:
+        return walk(documents.join(routes, account), customers)
+
+    routes = materialize(routes)
+    large_routes = materialize(routes.where(customers.is_oversized()))
+    if skip_closed:
+        large = materialize(_possibly_open(documents, large_routes))
+    else:
+        large = materialize(documents.join(large_routes, account))
+
+    other_routes = routes.where(~customers.is_oversized())
+    is_large_account = is_customer() & customers.is_oversized("account_id")
+    if other_routes.where(is_large_account).isEmpty():
+        documents = documents.where(~is_large_account)
+    return stack(
+        walk(documents.join(other_routes, account), customers.ordinary()),
+        walk(large, Groups.of(large, customers.keys, customers.row_id)),
+    )
+
+
+def open_part(running: str = "running_balance", balance: str = "total_balance") -> Column:
+    """How much of a document is open, or null if the others already fill the balance."""
+    amount = F.col("current_balance")
+    room = F.col(balance) - (F.col(running) - amount)
+    return as_total(F.when(room > 0, F.least(room, amount)))
+
+
+def _running(routed: DataFrame, customers: Groups) -> DataFrame:
+    walked = customers.accumulate(
+        routed, DOCUMENT_ORDER, descending=True, running_balance=running_sum("current_balance")
+    )
+    return walked.withColumn("running_balance", as_total("running_balance"))
+
+
+def _open(routed: DataFrame, customers: Groups) -> DataFrame:
+    """Every document is judged by itself: after a credit note, an older one can be open again."""
+    judged = _running(routed, customers).withColumn("remaining_invoice_balance", open_part())
+    return judged.where(F.col("remaining_invoice_balance").isNotNull())
+
+
+def _possibly_open(documents: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each customer's routed documents back to the oldest day that may hold an open one.
+
+    Ahead of a document stand all newer days and, at the very least, its own day's credit notes.
+    Where that much fills the balance, the whole day is closed. Daily sums are enough to tell.
     """
-    all_routes = document_routes(books)
-    customers = all_routes.join(touched.distinct(), "account_id").select("customer_code").distinct()
-    routes = materialize(
-        all_routes.transform(skew_join, customers, ["customer_code"], "left_semi").transform(
-            skew_join, debit_balances(balances, "account_id"), ["account_id"], "left"
+    amount, dated = F.col("current_balance"), F.col("transaction_date")
+    days = Window.partitionBy("customer_code").orderBy(dated.desc())
+    newer = or_zero(F.sum("net").over(days.rowsBetween(Window.unboundedPreceding, -1)))
+    horizons = (
+        documents.join(routes, list(ACCOUNT))
+        .groupBy("customer_code", dated)
+        .agg(
+            F.sum(amount).alias("net"),
+            F.sum(F.least(amount, F.lit(0))).alias("credited"),
+            F.max("total_balance").alias("balance"),
         )
+        .withColumn("least_ahead", newer + F.col("credited"))
+        .where(F.col("least_ahead") < F.col("balance"))
+        .groupBy("customer_code")
+        .agg(F.when(F.every(dated.isNotNull()), F.min(dated)).alias("horizon"))
     )
-    candidates = materialize(_candidates(books, routes.where(F.col("total_balance").isNotNull())))
-    walked = _newest_to_oldest(candidates, Groups.of(candidates, ["customer_code"], "transaction_id"))
-    stale = skew_join(items, routes.select("customer_code").distinct(), ["customer_code"], "left_semi")
-    return changes_between(stale, _still_open(walked), ITEM_KEY)
+    # Joined after the routes, the horizons would draw all documents into a shuffle by customer.
+    bounded_routes = materialize(skew_join(routes, horizons, ["customer_code"]))
+    horizon = F.col("horizon")
+    routed = documents.join(bounded_routes, list(ACCOUNT))
+    return routed.where(horizon.isNull() | (dated >= horizon)).drop("horizon")

@@ -16,7 +16,7 @@ the rows are shuffled once, and the samples decide only the spread of the work,
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -93,41 +93,51 @@ class Groups:
 
     ``row_id`` names a column with a different value in nearly every row. Samples and salts are
     hashes of it, so a task that is run again after an executor is lost makes the same choices.
+    ``oversized`` holds the estimated rows of each such group, by the hash of its keys.
     """
 
     keys: tuple[str, ...]
     row_id: str
-    oversized: Column | None = None
-    oversized_rows: float = 0
+    oversized: Mapping[int, float] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str) -> Groups:
         """Size up the groups of ``rows``. The result serves any rows with groups of like sizes."""
-        sizes = {} if fits_one_task(rows) else _oversized_groups(rows, keys, row_id)
-        oversized = F.xxhash64(*keys).isin(list(sizes)) if sizes else None
-        return cls(tuple(keys), row_id, oversized, sum(sizes.values()))
+        oversized = {} if fits_one_task(rows) else _oversized_groups(rows, keys, row_id)
+        return cls(tuple(keys), row_id, oversized)
 
     @classmethod
     def single(cls, rows: DataFrame, row_id: str) -> Groups:
         """All of ``rows`` as one group, for ranks and totals across a whole table."""
-        return cls((), row_id, F.lit(True), rows.count())
+        return cls((), row_id, {0: rows.count()})
+
+    def is_oversized(self, *columns: str) -> Column:
+        """True where the keys, or ``columns`` in their place, name an oversized group."""
+        if not self.keys:
+            return F.lit(True)
+        return F.xxhash64(*(columns or self.keys)).isin(list(self.oversized))
+
+    def ordinary(self) -> Groups:
+        """The grouping for rows that hold none of the oversized groups."""
+        return Groups(self.keys, self.row_id)
 
     def staged(self, rows: DataFrame) -> DataFrame:
         """``rows``, stored first if ``accumulate`` will read them more than once.
 
         Use it for rows that cost a shuffle to compute; a plain scan is cheaper to repeat.
         """
-        return rows if self.oversized is None else materialize(rows)
+        return materialize(rows) if self.oversized else rows
 
     def apart(self, rows: DataFrame, work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Do ``work`` of several passes separately on the ordinary and the oversized groups.
 
         The ordinary ones then share a single shuffle, and only the others are staged in between.
         """
-        if self.oversized is None:
+        if not self.oversized:
             return work(rows, self)
-        ordinary = work(rows.where(~self.oversized), Groups(self.keys, self.row_id))
-        return stack(ordinary, work(rows.where(self.oversized), self))
+        is_oversized = self.is_oversized()
+        ordinary = work(rows.where(~is_oversized), self.ordinary())
+        return stack(ordinary, work(rows.where(is_oversized), self))
 
     def accumulate(
         self,
@@ -143,7 +153,7 @@ class Groups:
         """
         direction = F.desc if descending else F.asc
         ordered = Window.orderBy(*map(direction, order))
-        if self.oversized is None:
+        if not self.oversized:
             return rows.withColumns(_over(ordered.partitionBy(*self.keys), measures))
 
         sliced = self._slice(rows, order)
@@ -162,19 +172,21 @@ class Groups:
     def _slice(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Number the slices along the order: even between two cut points, odd on one."""
         position, below = F.col("_position"), F.col("_cuts_below")
-        placed = rows.withColumn("_position", F.when(self.oversized, F.struct(*self.keys, *order)))
-        cuts, cut_count = self._cut_points(placed.where(self.oversized))
+        is_oversized = self.is_oversized()
+        placed = rows.withColumn("_position", F.when(is_oversized, F.struct(*self.keys, *order)))
+        cuts, cut_count = self._cut_points(placed.where(is_oversized))
         placed = placed.withColumns({"_cuts": cuts, "_cuts_below": F.when(position.isNotNull(), 0)})
         # A binary search with a projection per step, since a lambda function would be interpreted.
         for power in reversed(range(cut_count.bit_length())):
-            is_beyond = F.get("_cuts", below + (2**power - 1)) < position
-            placed = placed.withColumn("_cuts_below", below + F.when(is_beyond, 2**power).otherwise(0))
+            step = F.when(F.get("_cuts", below + (2**power - 1)) < position, 2**power).otherwise(0)
+            placed = placed.withColumn("_cuts_below", below + step)
         on_cut = F.get("_cuts", below).eqNullSafe(position)
         return placed.select(*rows.columns, (below * 2 + on_cut.cast("int")).alias("_slice"))
 
     def _cut_points(self, placed: DataFrame) -> tuple[Column, int]:
         """Evenly spaced positions as a sorted array literal, and how many there are."""
-        rate = min(1.0, SAMPLES_PER_SLICE * _slice_count(placed) / max(self.oversized_rows, 1))
+        sample_size = SAMPLES_PER_SLICE * _slice_count(placed)
+        rate = sample_size / max(sum(self.oversized.values()), sample_size)
         sample = placed.where(_sampled(self.row_id, rate)).agg(
             F.sort_array(F.collect_list("_position")).alias("positions")
         )
@@ -192,7 +204,7 @@ class Groups:
     ) -> DataFrame:
         """One row per slice of an oversized group, with what its own window cannot see."""
         totals = (
-            sliced.where(self.oversized)
+            sliced.where(self.is_oversized())
             .groupBy(*self.keys, "_slice")
             .agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
         )

@@ -66,7 +66,8 @@ def debts_and_credits(documents: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         customer_entries(documents, payments)
         .where(F.col("entry_date").isNotNull() & (is_debt | (signed < 0)))
-        .withColumns({"is_debt": is_debt, "same_day_order": same_day_order, "amount": F.abs(signed)})
+        .withColumns({"is_debt": is_debt, "same_day_order": same_day_order})
+        .withColumn("amount", F.abs(signed))
         .drop("entry_amount", "reference_number")
     )
 
@@ -218,7 +219,7 @@ class Settlement:
         )
 
     def _walk_back(self, **measures: Measure) -> DataFrame:
-        """Both sides with the points they end at, and ``measures`` taken from the line's far end."""
+        """Both sides with the points they end at, and ``measures`` from the line's far end."""
         is_debt, amount = F.col("is_debt"), F.col("amount")
         ends_at = F.when(is_debt, F.col("owed")).otherwise(F.col("received"))
 

@@ -18,7 +18,7 @@ def double_posted_documents(spark: SparkSession, source: Source) -> DataFrame:
     """
     content = [name for name in DOCUMENTS.columns if name != "transaction_id"]
     documents = open_books(spark, source).documents.withColumn("hash", F.xxhash64(*content))
-    repeated = materialize(documents.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
+    repeated = materialize(documents.groupBy("hash").count().where(F.col("count") > 1))
     suspects = materialize(documents.join(repeated, "hash", "left_semi"))
     originals = suspects.groupBy(*content).agg(
         F.min("transaction_id").alias("original_id"), F.count("*").alias("copy_count")

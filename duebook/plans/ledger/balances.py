@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_customer, is_vendor
 from duebook.functions.money import as_total, net_debit, ratio, total
-from duebook.operators.balances import customer_balances, vendor_links
+from duebook.operators.balances import customer_balances, debit_balances, vendor_links
 from duebook.operators.joins import stack
-from duebook.operators.open_items import debit_balances
 from duebook.operators.ordered import Groups, group_sum, running_count, running_sum
 from duebook.sources.books import Source, open_books
 from duebook.sources.schemas import ACCOUNT, LEDGER

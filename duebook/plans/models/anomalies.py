@@ -68,20 +68,19 @@ def posting_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
 def _traits() -> dict[str, tuple[Column, str]]:
     """Each trait's value, and the column that tells which documents are comparable in it."""
     amount, text = F.col("current_balance"), F.col("line_description")
-    extra_days = F.datediff("payment_due_date", "transaction_date").cast("bigint") - F.col(
-        "payment_term"
-    )
+    granted_days = F.datediff("payment_due_date", "transaction_date").cast("bigint")
+    side, source = "account_type_code", "application_code"
     return {
-        "account": (F.col("is_known"), "account_type_code"),
-        "source": (F.col("application_code"), "account_type_code"),
-        "office": (F.struct("company_code", "office_code"), "account_type_code"),
-        "size": (F.round(F.log2(F.abs(amount)) - F.col("usual_size")), "account_type_code"),
-        "sign": (F.signum(amount), "account_type_code"),
-        "amounts_agree": (amount == net_debit(), "application_code"),
-        "weekday": (F.dayofweek("transaction_date"), "application_code"),
-        "due_date": (magnitude(extra_days), "application_code"),
-        "header_date": (magnitude(F.datediff("invoice_date", "transaction_date")), "application_code"),
-        "text": (F.struct(magnitude(F.length(text)), text.rlike(ODD_CHARACTER)), "application_code"),
+        "account": (F.col("is_known"), side),
+        "source": (F.col(source), side),
+        "office": (F.struct("company_code", "office_code"), side),
+        "size": (F.rint(F.log2(F.abs(amount)) - F.col("usual_size")).cast("int"), side),
+        "sign": (F.signum(amount), side),
+        "amounts_agree": (amount == net_debit(), source),
+        "weekday": (F.dayofweek("transaction_date"), source),
+        "due_date": (magnitude(granted_days - F.col("payment_term")), source),
+        "header_date": (magnitude(F.datediff("invoice_date", "transaction_date")), source),
+        "text": (F.struct(magnitude(F.length(text)), text.rlike(ODD_CHARACTER)), source),
     }
 
 

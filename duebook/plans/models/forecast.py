@@ -19,6 +19,9 @@ QUARTER_WEEKS = 13
 # What falls due in one week comes in over about this many.
 PAYING_WEEKS = 4
 
+# The weekly amounts whose departure from the usual week the model weighs.
+SIGNS = ("lately_paid", "lately_billed", "falling_due", "year_before")
+
 # The model learns from the forecasts that could have been made this many weeks earlier.
 TRAINING_ORIGINS = range(-6, -66, -6)
 
@@ -40,7 +43,7 @@ def collections_forecast(
 
     correction = learn_value(
         outlooks.where((F.col("target") < 0) & (usual > 0)),
-        [deviation(name) for name in ("lately_paid", "lately_billed", "falling_due", "year_before")],
+        [deviation(name) for name in SIGNS],
         deviation("actual_amount"),
         untrained=F.lit(0.0),
         shrinkage=0.1,

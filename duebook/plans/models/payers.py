@@ -71,7 +71,8 @@ def credit_risk_scores(
         F.log1p("days_without_settling"),
         F.col("term_days"),
     ]
-    risk = learn_probability(customers.where(is_past), features, F.col("delinquent"), shrinkage=0.01)
+    examples = customers.where(is_past)
+    risk = learn_probability(examples, features, F.col("delinquent"), shrinkage=0.01)
     return customers.where(~is_past).select("account_id", "delinquent", risk.alias("risk_score"))
 
 
@@ -109,7 +110,7 @@ def predict_days_to_settle(
         F.col("usual_days_to_settle").isNull(),
         or_zero("open_count") == 0,
         F.log1p(or_zero("recent_debts")),
-        or_zero(F.log(F.col("amount") / F.col("usual_amount"))),
+        or_zero(F.log(F.try_divide("amount", "usual_amount"))),
     ]
     actual_days = F.datediff("settled_date", dated)
     root = learn_value(

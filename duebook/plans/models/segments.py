@@ -17,7 +17,9 @@ from duebook.sources.workspace import materialize
 SETTLED_SHIFT = 0.02
 
 
-def customer_payment_segments(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
+def customer_payment_segments(
+    spark: SparkSession, source: Source, *, segments: int = 5
+) -> DataFrame:
     """Each billed customer's k-means segment by activity, size and how fully it pays.
 
     Segments are numbered from 0 by rising size, so a number keeps its meaning from run to run.

@@ -90,7 +90,7 @@ def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def overlong_texts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each text column's declared and greatest length, and how many values a database would refuse."""
+    """Each filled text column's declared and greatest length, and how many values are too long."""
 
     def figures(table: Table, name: str) -> dict[str, Column]:
         limit = table.text_limits[name]

@@ -13,7 +13,8 @@ from duebook.operators.lookups import (
     latest_assignments,
     with_descriptions,
 )
-from duebook.operators.open_items import OWN_SECTION, find_open_items, indebted_routes
+from duebook.operators.open_items import find_open_items
+from duebook.operators.routes import OWN_SECTION, indebted_routes
 from duebook.sources.books import Source, open_books
 from duebook.sources.schemas import (
     ACCOUNT,

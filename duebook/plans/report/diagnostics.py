@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.money import as_total, total
-from duebook.operators.balances import customer_balances
+from duebook.operators.balances import customer_balances, debit_balances
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.open_items import (
     DOCUMENT_ORDER,
-    customer_groups,
-    debit_balances,
-    document_routes,
+    WALKED_COLUMNS,
     find_open_items,
-    indebted_routes,
     open_part,
     running_balances,
+    walk_customers,
 )
-from duebook.operators.ordered import running_sum
+from duebook.operators.ordered import Groups, running_sum
+from duebook.operators.routes import customer_groups, document_routes, indebted_routes
 from duebook.sources.books import Source, open_books
-from duebook.sources.schemas import ACCOUNT
 
 
 def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,26 +77,18 @@ def balance_key_impact(spark: SparkSession, source: Source) -> DataFrame:
     for side, code in balance_of.items():
         routes = skew_join(routes, debit_balances(balances, code, f"{side}_total"), [code], "left")
     routes = routes.where(F.coalesce("report_total", "variant_total").isNotNull())
-    candidates = books.documents.join(routes, list(ACCOUNT)).select(
-        "customer_code",
-        "transaction_id",
-        *DOCUMENT_ORDER,
-        "current_balance",
-        "report_total",
-        "variant_total",
-    )
 
-    customers = customer_groups(books)
-    amount = F.col("current_balance")
-    walked = customers.accumulate(
-        customers.staged(candidates),
-        DOCUMENT_ORDER,
-        descending=True,
-        report_running=running_sum(F.when(F.col("report_total").isNotNull(), amount)),
-        variant_running=running_sum(F.when(F.col("variant_total").isNotNull(), amount)),
-    ).withColumns(
-        {side: open_part(running=f"{side}_running", balance=f"{side}_total") for side in balance_of}
-    )
+    def walk(routed: DataFrame, customers: Groups) -> DataFrame:
+        amount = F.col("current_balance")
+        sums = {
+            side: running_sum(F.when(F.col(f"{side}_total").isNotNull(), amount))
+            for side in balance_of
+        }
+        running = customers.accumulate(routed, DOCUMENT_ORDER, descending=True, **sums)
+        return running.withColumns({side: open_part(side, f"{side}_total") for side in balance_of})
+
+    documents = books.documents.select(*WALKED_COLUMNS)
+    walked = walk_customers(documents, routes, customer_groups(books), walk)
     report, variant = F.col("report"), F.col("variant")
     return (
         walked.groupBy("customer_code")

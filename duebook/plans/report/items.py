@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from duebook.functions.aging import days_overdue
 from duebook.functions.dates import DEFAULT_BALANCE_DATE, DateLike, day
 from duebook.functions.money import as_total, ratio
-from duebook.operators.open_items import (
-    ITEM_KEY,
-    OWN_SECTION,
-    RELATED_SECTION,
-    find_open_items,
-    indebted_routes,
-    running_balances,
-)
+from duebook.operators.open_items import ITEM_KEY, find_open_items, running_balances
+from duebook.operators.routes import OWN_SECTION, RELATED_SECTION, indebted_routes
 from duebook.sources.books import Books, Source, open_books
 from duebook.sources.schemas import ACCOUNT
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from duebook.functions.accounts import is_vendor
 from duebook.functions.aging import days_overdue
 from duebook.functions.dates import DEFAULT_BALANCE_DATE, DateLike, day
-from duebook.functions.money import as_total
 from duebook.functions.text import fold_code
 from duebook.operators.balances import vendor_balances
-from duebook.operators.joins import skew_join, stack
-from duebook.operators.open_items import DOCUMENT_ORDER, find_open_items, indebted_routes, open_part
-from duebook.operators.ordered import Groups, running_sum
+from duebook.operators.joins import stack
+from duebook.operators.open_items import WALKED_COLUMNS, find_open_items, open_documents
+from duebook.operators.ordered import Groups
+from duebook.operators.routes import indebted_routes
 from duebook.plans.report.details import aging_report
 from duebook.sources.books import Books, Source, open_books
 from duebook.sources.schemas import (
@@ -98,34 +98,32 @@ def open_items_collated(spark: SparkSession, source: Source) -> DataFrame:
 def vendor_open_items(
     spark: SparkSession, source: Source, *, balance_date: DateLike = DEFAULT_BALANCE_DATE
 ) -> DataFrame:
-    """The payables side: the newest documents that make up what is owed to each vendor."""
+    """The payables side: the newest documents that make up what is owed to each vendor.
+
+    With all signs reversed, each vendor is walked as a customer of its own.
+    """
     books = open_books(spark, source)
-    vendor_code = F.col("account_id").alias("vendor_code")
-    known = books.master.where(is_vendor() & (F.col("account_id") != "")).select(vendor_code)
-    creditors = (
-        vendor_balances(books.ledger)
-        .select("vendor_code", (-F.col("total_balance")).alias("payable_balance"))
-        .where(F.col("payable_balance") > 0)
-        .join(known, "vendor_code")
+    code = F.col("account_id")
+    routes = (
+        books.master.where(is_vendor() & (code != ""))
+        .join(vendor_balances(books.ledger), code == F.col("vendor_code"))
+        .select(*ACCOUNT, "total_balance")
+        .withColumns({"customer_code": code, "total_balance": -F.col("total_balance")})
+        .where(F.col("total_balance") > 0)
+    )
+    documents = (
+        books.documents.where(is_vendor())
+        .select(*WALKED_COLUMNS, "payment_due_date")
+        .withColumn("current_balance", -F.col("current_balance"))
     )
-    documents = books.documents.where(is_vendor() & F.col("current_balance").isNotNull()).select(
+    by_vendor = documents.withColumn("customer_code", code)
+    vendors = Groups.of(by_vendor, ["customer_code"], "transaction_id")
+    return open_documents(documents, routes, vendors).select(
         "transaction_id",
-        vendor_code,
-        *DOCUMENT_ORDER,
+        code.alias("vendor_code"),
         days_overdue(day(balance_date)).alias("days_overdue"),
-        (-F.col("current_balance")).alias("payable_amount"),
-    )
-    vendors = Groups.of(documents, ["vendor_code"], "transaction_id")
-    walked = vendors.accumulate(
-        vendors.staged(skew_join(documents, creditors, ["vendor_code"])),
-        DOCUMENT_ORDER,
-        descending=True,
-        running_payable=running_sum("payable_amount"),
-    )
-    remaining = open_part("payable_amount", "running_payable", "payable_balance")
-    return (
-        walked.withColumn("running_payable", as_total("running_payable"))
-        .withColumn("remaining_payable", remaining)
-        .where(F.col("remaining_payable").isNotNull())
-        .drop(*DOCUMENT_ORDER)
+        F.col("current_balance").alias("payable_amount"),
+        F.col("total_balance").alias("payable_balance"),
+        F.col("running_balance").alias("running_payable"),
+        F.col("remaining_invoice_balance").alias("remaining_payable"),
     )

@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -50,7 +53,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent Spark actions at once, so that short ones fill the gaps that long ones leave."""
+    """Run independent Spark actions at once, so that short ones fill the gaps in long ones."""
     targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, target) for target in targets]

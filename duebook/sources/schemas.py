@@ -163,7 +163,12 @@ ATTRIBUTES = ("attribute01", "attribute02", "attribute03", "attribute04", "attri
 PAYMENT_FIGURES = {"average_day_debit": INT, "average_due_date_debit": DATE}
 PROFILES = Table(
     "account_profiles",
-    {**ACCOUNT_COLUMNS, "address_link_id": ID, **dict.fromkeys(ATTRIBUTES, TEXT), **PAYMENT_FIGURES},
+    {
+        **ACCOUNT_COLUMNS,
+        "address_link_id": ID,
+        **dict.fromkeys(ATTRIBUTES, TEXT),
+        **PAYMENT_FIGURES,
+    },
     key=ACCOUNT,
     foreign_keys=(KNOWN_ACCOUNT, KNOWN_ADDRESS),
 )

@@ -7,8 +7,9 @@ no watermarks. ``pace`` sets the size of the batches and whether the job keeps r
 """
 
 from duebook.streaming.balances import stream_ledger_balances, stream_open_items
+from duebook.streaming.debts import stream_unsettled_invoices
 from duebook.streaming.feed import stream_hourly_feed_control, stream_latest_document_change
-from duebook.streaming.invoices import stream_invoice_header_match, stream_unsettled_invoices
+from duebook.streaming.invoices import stream_invoice_header_match
 
 __all__ = [
     "stream_hourly_feed_control",

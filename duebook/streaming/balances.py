@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from duebook.functions.money import TOTAL
 from duebook.operators.balances import add_up, customer_balances
 from duebook.operators.joins import skew_join, stack
-from duebook.operators.open_items import DOCUMENT_ORDER, OPEN_ITEMS, open_item_changes
+from duebook.operators.open_items import OPEN_ITEMS, WALKED_COLUMNS, open_item_changes
 from duebook.session import side_by_side
 from duebook.sources.books import Books
-from duebook.sources.schemas import ACCOUNT, DOCUMENTS, ID, LEDGER, TEXT, Table
+from duebook.sources.schemas import DOCUMENTS, ID, LEDGER, TEXT, Table
 from duebook.sources.stored import StoredTable
 from duebook.streaming.runner import CATCH_UP, Pace, StreamJob, rows_of
 
@@ -24,11 +24,7 @@ BALANCES = Table(
     },
     key=("customer_code",),
 )
-RECEIVED_DOCUMENTS = Table(
-    "received_documents",
-    DOCUMENTS.types_of("transaction_id", *ACCOUNT, *DOCUMENT_ORDER, "current_balance"),
-    DOCUMENTS.key,
-)
+RECEIVED_DOCUMENTS = Table("received_documents", DOCUMENTS.types_of(*WALKED_COLUMNS), DOCUMENTS.key)
 
 
 def stream_ledger_balances(

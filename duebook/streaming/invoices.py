@@ -1,27 +1,13 @@
-"""Invoices as they meet their headers and their payments, in whatever order these arrive."""
+"""Invoices as they meet their headers, in whatever order the two arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_invoice
-from duebook.functions.money import AMOUNT, TOTAL, total
-from duebook.operators.changes import changes_between
-from duebook.operators.joins import skew_join, stack
+from duebook.operators.joins import stack
 from duebook.operators.lookups import with_process_text
-from duebook.operators.ordered import Groups, running_sum
-from duebook.operators.settlement import ENTRY_ORDER, debts_and_credits, left_after
-from duebook.session import side_by_side
 from duebook.sources.books import Books
-from duebook.sources.schemas import (
-    DATE,
-    DEFAULT_LANGUAGE,
-    DOCUMENTS,
-    HEADERS,
-    ID,
-    PAYMENTS,
-    TEXT,
-    Table,
-)
+from duebook.sources.schemas import DATE, DEFAULT_LANGUAGE, DOCUMENTS, HEADERS, ID, TEXT, Table
 from duebook.streaming.runner import CATCH_UP, Pace, StreamJob, rows_of
 
 RECEIVED_HEADERS = Table(
@@ -40,21 +26,6 @@ MATCHED_INVOICES = Table(
     DOCUMENTS.key,
 )
 
-RECEIVED_DEBTS = Table(
-    "received_debts",
-    {"entry_id": ID, "account_id": TEXT, "entry_date": DATE, "same_day_order": TEXT, "amount": AMOUNT},
-    key=("entry_id",),
-)
-CREDIT_TOTALS = Table("credit_totals", {"account_id": TEXT, "credited": TOTAL}, ("account_id",))
-UNSETTLED_INVOICES = Table(
-    "unsettled_invoices",
-    {
-        **DOCUMENTS.types_of("transaction_id", "account_id", "transaction_date", "current_balance"),
-        "open_amount": AMOUNT,
-    },
-    DOCUMENTS.key,
-)
-
 
 def stream_invoice_header_match(
     spark: SparkSession,
@@ -83,58 +54,8 @@ def stream_invoice_header_match(
         )
         invoices = stack(waiting.read(), arrived.select(*WAITING_INVOICES.columns))
         pairs = invoices.join(headers.read(), "invoice_header_id")
-        # Pairs go first: were the waiting list ahead, a replay would miss those that just left it.
         matched.append(with_process_text(pairs, books, language), tag)
-        waiting.replace(invoices.join(headers.read(), "invoice_header_id", "left_anti"), tag)
+        waiting.replace(invoices.join(matched.written(tag), "transaction_id", "left_anti"), tag)
 
     job.run(job.read_together(DOCUMENTS, HEADERS), handle)
     return matched.read()
-
-
-def stream_unsettled_invoices(
-    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep the list of debts that the credits received so far, applied oldest first, leave open.
-
-    What is open depends only on the sum of an account's credits, so just that sum is kept. Debts
-    are all kept, because a late, older one takes credits away from those that were closed.
-    """
-    job = StreamJob(spark, source, target, pace)
-    debts, credits, unsettled = map(job.stored, (RECEIVED_DEBTS, CREDIT_TOTALS, UNSETTLED_INVOICES))
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        entries = debts_and_credits(rows_of(batch, DOCUMENTS), rows_of(batch, PAYMENTS))
-        added = entries.groupBy("account_id").agg(total("amount", ~F.col("is_debt")).alias("credited"))
-        totals = (
-            stack(credits.read().join(added, "account_id", "left_semi"), added)
-            .groupBy("account_id")
-            .agg(total("credited").alias("credited"))
-        )
-        side_by_side(
-            spark,
-            lambda: debts.append(entries.where("is_debt"), tag),
-            lambda: credits.upsert(totals, tag),
-        )
-        touched = credits.written(tag)
-        before = unsettled.read().join(touched, "account_id", "left_semi")
-        unsettled.merge(changes_between(before, _unsettled(debts.read(), touched), DOCUMENTS.key), tag)
-
-    job.run(job.read_together(DOCUMENTS, PAYMENTS), handle)
-    return unsettled.read()
-
-
-def _unsettled(debts: DataFrame, credit_totals: DataFrame) -> DataFrame:
-    """The open debts of the accounts in ``credit_totals``."""
-    accounts = Groups.of(debts, ["account_id"], "entry_id")
-    lined_up = accounts.accumulate(
-        accounts.staged(skew_join(debts, credit_totals, ["account_id"])),
-        ENTRY_ORDER,
-        ends_at=running_sum("amount"),
-    )
-    return lined_up.select(
-        F.col("entry_id").alias("transaction_id"),
-        "account_id",
-        F.col("entry_date").alias("transaction_date"),
-        F.col("amount").alias("current_balance"),
-        left_after("credited").alias("open_amount"),
-    ).where(F.col("open_amount") > 0)

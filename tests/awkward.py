@@ -19,8 +19,8 @@ TEXTS = [None, "", " ", "NULL", "x", ' "a", b ', "a\\", "one\ntwo", "one\r\ntwo\
 SOURCES = ["Invoi"] * 6 + ["Bank", "Cash", "INVOI", "", None]
 REASONS = ["", "", "DR1", "DR2", "DR3", " ", None]
 HEADER_IDS = range(2**40, 2**40 + 60)
-BAD_DATES = ["20250230", "00000101", "2025-1-1", "2025010", "20250101\n", "２0250101", "", "15821010"]
-BAD_AMOUNTS = ["1,5", "1.", ".5", "+1", "1e3", " 1", "1\n", "1.234", "1" * 17, "", "-0.0", LARGEST]
+ODD_DATES = ["20250230", "00000101", "2025-1-1", "202501", "20250101\n", "２0250101", "", "15821010"]
+ODD_AMOUNTS = ["1,5", "1.", ".5", "+1", "1e3", " 1", "1\n", "1.234", "1" * 17, "", "-0.0", LARGEST]
 
 CODES = [
     code("source", "Invoi", "Fatura"),
@@ -130,7 +130,8 @@ def _account_tables(draw: Random) -> dict[str, list[Row]]:
 def _owner(draw: Random) -> Row:
     if draw.random() < 1 / 3:
         return account("HOT")
-    return account(draw.choice([*ACCOUNT_IDS, "HOT", None]), draw.choice([3] * 7 + [1] * 3 + [2, None]))
+    account_id = draw.choice([*ACCOUNT_IDS, "HOT", None])
+    return account(account_id, draw.choice([3] * 7 + [1] * 3 + [2, None]))
 
 
 def _amount(draw: Random) -> object:
@@ -167,13 +168,13 @@ def _document(draw: Random) -> Row:
 
 def _change(draw: Random, change_id: int) -> Row:
     row = _document(draw)
-    for names, malformed in ((DOCUMENT_DATES, BAD_DATES), (DOCUMENT_AMOUNTS, BAD_AMOUNTS)):
+    for names, odd_texts in ((DOCUMENT_DATES, ODD_DATES), (DOCUMENT_AMOUNTS, ODD_AMOUNTS)):
         for name in names:
             value = row[name]
             text = value.isoformat().replace("-", "") if isinstance(value, date) else str(value)
             row[name] = None if value is None else text
             if draw.random() < 0.05:
-                row[name] = draw.choice(malformed)
+                row[name] = draw.choice(odd_texts)
     row["office_code"] = draw.choice([row["office_code"]] * 12 + ["😀" * 10, "x" * 10 + " "])
     kind = draw.choice(["I"] * 4 + ["U"] * 6 + ["D", "D", "u", None])
     has_id = (kind != "I") != (draw.random() < 0.05)

@@ -39,10 +39,13 @@ def document(
 
 def payment(account_id: str, amount: object, on: object, **columns: object) -> Row:
     """Money received from a customer."""
-    return account(account_id, amount=amount, payment_date=on, **{"payment_id": next(_ids), **columns})
+    columns.setdefault("payment_id", next(_ids))
+    return account(account_id, amount=amount, payment_date=on, **columns)
 
 
-def posting(account_id: str, debit: object, credit: object = None, type_code: int = CUSTOMER) -> Row:
+def posting(
+    account_id: str, debit: object, credit: object = None, type_code: int = CUSTOMER
+) -> Row:
     """A row of the general ledger."""
     amounts = {"amount_debit": debit, "amount_credit": credit}
     return account(account_id, type_code, ledger_id=next(_ids), **amounts)

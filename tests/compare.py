@@ -17,7 +17,8 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in EXTRACTS:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

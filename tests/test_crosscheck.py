@@ -10,6 +10,7 @@ STATED = [name for name in JOBS if has_sql(name)]
 
 # One job for each way in which the library walks a group or a graph that is too large for a task.
 SPLITTING = [
+    "aging_report",
     "append_new_documents",
     "backdated_postings",
     "balance_key_impact",
@@ -21,7 +22,9 @@ SPLITTING = [
     "invoice_number_gaps",
     "invoice_settlement",
     "month_end_aging_history",
+    "refresh_open_items",
     "running_balance",
+    "stream_unsettled_invoices",
     "suspected_duplicate_payments",
     "unapplied_credits",
     "vendor_open_items",

@@ -53,7 +53,8 @@ def test_active_customers_are_close_to_the_distinct_counts(spark, books):
 
 
 def test_the_profile_counts_exactly_and_estimates_closely(spark, books):
-    tables = read_tables(books, "account_transactions", "general_ledger", "payments", "invoice_headers")
+    facts = ("account_transactions", "general_ledger", "payments", "invoice_headers")
+    tables = read_tables(books, *facts)
     profile = rows_of(quality.approx_column_profile(spark, books))
     assert len(profile) == 30
     for table, column, *counts in profile:

@@ -92,7 +92,9 @@ def test_accounts_are_linked_by_agreeing_traits_and_kept_apart_by_conflicts(spar
             account(key, kind, lang_code="TR", account_name=name)
             for key, (kind, name, *_) in accounts.items()
         ],
-        account_profiles=[account(key, row[0], address_link_id=link) for link, (key, row) in numbered],
+        account_profiles=[
+            account(key, row[0], address_link_id=link) for link, (key, row) in numbered
+        ],
         account_addresses=[
             {"address_link_id": link, "tax_number": row[2], "address": row[3]}
             for link, (_, row) in numbered

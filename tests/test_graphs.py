@@ -48,7 +48,8 @@ def hops_from(edges, start):
 @pytest.mark.parametrize("task_rows", [500, 100_000])
 def test_components_are_the_sets_of_connected_nodes(spark, configure, edges, task_rows):
     configure(TASK_ROWS_SETTING, task_rows)
-    found = rows_of(connected_components(spark.createDataFrame(edges, ["a", "b"])), "node", "component")
+    components = connected_components(spark.createDataFrame(edges, ["a", "b"]))
+    found = rows_of(components, "node", "component")
     assert [node for node, _ in found] == sorted({node for edge in edges for node in edge})
     members = defaultdict(set)
     for node, component in found:

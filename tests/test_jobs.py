@@ -30,7 +30,8 @@ def run_after_a_stop(spark, awkward_books, target, stop_before_writing):
         with pytest.raises(InterruptedError):
             job(spark, awkward_books, target=target)
         for _ in range(2):
-            assert_matches_sql(job(spark, awkward_books, target=target), job.__name__, awkward_books)
+            result = job(spark, awkward_books, target=target)
+            assert_matches_sql(result, job.__name__, awkward_books)
 
     return run
 
@@ -80,7 +81,8 @@ def test_refreshed_items_equal_a_full_run_on_the_corrected_documents(
 ):
     run_after_a_stop(jobs.refresh_open_items, "open_item_movements")
     corrected = {DOCUMENTS.name: jobs.merge_transaction_changes(spark, awkward_books)}
-    expected = report.open_items(spark, Books.from_folder(spark, awkward_books).replacing(corrected))
+    books = Books.from_folder(spark, awkward_books).replacing(corrected)
+    expected = report.open_items(spark, books)
     assert rows_of(StoredTable(spark, target, OPEN_ITEMS).read()) == rows_of(expected)
 
 
@@ -137,7 +139,7 @@ def test_the_loaded_database_has_no_orphans_and_serves_the_report(
 
 def test_the_quarantine_names_the_rule_that_each_row_broke(spark, make_books, target):
     books = make_books(
-        code_definitions=[code("customer_type", "1", "fine"), code("customer_type", "01", "padded")],
+        code_definitions=[code("customer_type", digits, "Bayi") for digits in ("1", "01")],
         account_master=[
             *[account("twice", customer_type_code=1)] * 2,
             account("untyped", customer_type_code=2),

@@ -73,7 +73,8 @@ def test_the_forecast_keeps_up_with_the_mean_week(spark, sample_books):
     weeks = run_sql(sample_books, sql_for("weekly_receipts")).to_pylist()
     baseline_error = sum(abs(float(week["actual_amount"]) - week["usual_amount"]) for week in weeks)
     forecast = rows_of(models.collections_forecast(spark, sample_books))
-    assert sum(abs(float(actual) - expected) for *_, actual, expected in forecast) < 1.1 * baseline_error
+    error = sum(abs(float(actual) - expected) for *_, actual, expected in forecast)
+    assert error < 1.1 * baseline_error
 
 
 def test_segments_are_tight_and_numbered_by_size(spark, sample_books):
@@ -128,7 +129,8 @@ def test_planted_anomalies_rank_first_and_name_their_trait(spark, make_books):
         "account": document("STRANGER", 100, amount_debit=100),
     }
     usual = [document("A", 100, amount_debit=100) for _ in range(200)]
-    books = make_books(account_master=[account("A")], account_transactions=[*usual, *planted.values()])
+    documents = [*usual, *planted.values()]
+    books = make_books(account_master=[account("A")], account_transactions=documents)
     ranking = models.posting_anomaly_scores(spark, books).orderBy("rank_no").collect()
     assert [row.rank_no for row in ranking] == list(range(1, 207))
     assert {row.rarest_trait: row.transaction_id for row in ranking[:6]} == {
@@ -138,7 +140,8 @@ def test_planted_anomalies_rank_first_and_name_their_trait(spark, make_books):
 
 
 def test_every_awkward_document_gets_one_score(spark, awkward_books):
-    scores = rows_of(models.posting_anomaly_scores(spark, awkward_books), "transaction_id", "anomaly_score")
+    ranking = models.posting_anomaly_scores(spark, awkward_books)
+    scores = rows_of(ranking, "transaction_id", "anomaly_score")
     documents = read_tables(awkward_books, "account_transactions")["account_transactions"]
     assert [key for key, _ in scores] == sorted(row["transaction_id"] for row in documents)
     assert all(0 <= score < math.inf for _, score in scores)

@@ -30,7 +30,7 @@ CASES = {
         80,
         [(DECEMBER, "I3", 100, 80), (NOVEMBER, "P1", -50, None), (OCTOBER, "I1", 100, 30)],
     ),
-    "a new credit note is an open item": (50, [(DECEMBER, "P", -50, -50), (OCTOBER, "I", 100, 100)]),
+    "a new credit note is an item": (50, [(DECEMBER, "P", -50, -50), (OCTOBER, "I", 100, 100)]),
     "the balance exceeds all documents": (500, [(DECEMBER, "I2", 100, 100)]),
     "a settled account has no items": (0, [(DECEMBER, "P", -50, None), (OCTOBER, "I", 50, None)]),
     "a credit balance has no items": (-10, [(DECEMBER, "P", -90, None), (OCTOBER, "I", 50, None)]),
@@ -108,7 +108,10 @@ def test_a_related_customer_lends_its_documents_but_not_its_ledger(spark, make_b
         account_master=[account("A"), account("X"), account("X", 1)],
         account_relations=[relation("X", "A", type_code=3)],
         general_ledger=[posting("A", 15), posting("X", 100)],
-        account_transactions=[document("X", 10, DECEMBER, "of X"), document("A", 50, OCTOBER, "own")],
+        account_transactions=[
+            document("X", 10, DECEMBER, "of X"),
+            document("A", 50, OCTOBER, "own"),
+        ],
     )
     assert rows_of(report.open_items(spark, books), *ITEM) == [
         ("A", "of X", 100, 10),
@@ -121,7 +124,10 @@ def test_items_as_of_a_date_ignore_later_documents_and_payments(spark, make_book
     books = make_books(
         account_master=[account("A")],
         general_ledger=[posting("A", 170, 100)],
-        account_transactions=[document("A", 100, OCTOBER, "old"), document("A", 70, DECEMBER, "new")],
+        account_transactions=[
+            document("A", 100, OCTOBER, "old"),
+            document("A", 70, DECEMBER, "new"),
+        ],
         payments=[payment("A", 40, NOVEMBER), payment("A", 60, "2025-11-11")],
     )
     items = report.open_items_as_of(spark, books, balance_date="20251110")

@@ -19,6 +19,7 @@ from duebook.session import TASK_ROWS_SETTING
 from tests.compare import rows_of
 
 SCHEMA = "id long, key string, day date, text string, value decimal(18,2)"
+ODD_DAYS = [None, date(1, 1, 2), date(1582, 10, 10)]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def rows():
         (
             number,
             draw.choice(["hot"] * 4 + [None] * 2 + ["", f"small{number // 9}"]),
-            draw.choice([None, date(1, 1, 2), date(1582, 10, 10), date(2025, 1, draw.randint(1, 4))]),
+            draw.choice([*ODD_DAYS, date(2025, 1, draw.randint(1, 4))]),
             draw.choice([None, "", 'a"\\\n\0', "😀", "￮"]),
             draw.choice([None, None, Decimal(draw.randint(-900, 900)) / 100]),
         )
@@ -49,7 +50,7 @@ def over(aggregate, group):
 def test_sliced_totals_equal_brute_force_with_ties_and_nulls(spark, rows, tiny_tasks, descending):
     frame = spark.createDataFrame(rows, SCHEMA)
     groups = Groups.of(frame, ["key"], "id")
-    assert groups.oversized is not None
+    assert len(groups.oversized) == 3
     measures = {
         "count": running_count(),
         "sum": running_sum("value"),

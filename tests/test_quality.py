@@ -17,7 +17,8 @@ def test_the_database_declares_every_key():
 
 
 def test_every_table_reports_a_repeated_key_and_a_missing_one(spark, make_books):
-    books = make_books(**{name: [sevens(table, table.key)] * 2 + [{}] for name, table in EXTRACTS.items()})
+    tables = {name: [sevens(table, table.key)] * 2 + [{}] for name, table in EXTRACTS.items()}
+    books = make_books(**tables)
     found = rows_of(quality.duplicate_keys(spark, books), "table_name", "key_1", "row_count")
     assert found == [row for name in sorted(EXTRACTS) for row in ((name, "7", 2), (name, None, 1))]
 
@@ -25,7 +26,8 @@ def test_every_table_reports_a_repeated_key_and_a_missing_one(spark, make_books)
 def test_versions_tell_contradictions_from_copies(spark, make_books):
     versions = [{"attribute01": "x"}, {"attribute02": "x"}, {"attribute01": "x", "attribute02": ""}]
     books = make_books(account_profiles=[account("A", **columns) for columns in versions * 2])
-    assert rows_of(quality.duplicate_keys(spark, books)) == [("account_profiles", "3", "A", None, 6, 3)]
+    found = rows_of(quality.duplicate_keys(spark, books))
+    assert found == [("account_profiles", "3", "A", None, 6, 3)]
 
 
 def test_every_foreign_key_reports_an_orphan(spark, make_books):
@@ -40,7 +42,8 @@ def test_every_foreign_key_reports_an_orphan(spark, make_books):
 
 def test_lengths_count_characters_and_not_bytes(spark, make_books):
     offices = ["ğ" * 10, "😀" * 10, "x" * 10 + " ", "x" * 12, None]
-    books = make_books(account_transactions=[document("A", 1, office_code=each) for each in offices])
+    documents = [document("A", 1, office_code=office) for office in offices]
+    books = make_books(account_transactions=documents)
     assert [row[1:] for row in rows_of(quality.overlong_texts(spark, books))] == [
         ("account_id", 50, 1, 0),
         ("application_code", 50, 5, 0),

@@ -19,11 +19,12 @@ def customer_rows(books, table, dated_by):
 def test_allocation_equals_paying_off_a_queue(spark, awkward_books):
     debts, credits = defaultdict(list), defaultdict(list)
     for row in customer_rows(awkward_books, "account_transactions", "transaction_date"):
-        amount, number, on = row["current_balance"] or 0, row["reference_number"], row["transaction_date"]
+        key, on, number = row["transaction_id"], row["transaction_date"], row["reference_number"]
+        amount = row["current_balance"] or 0
         if amount > 0:
-            debts[row["account_id"]].append([on, number is not None, number, row["transaction_id"], amount])
+            debts[row["account_id"]].append([on, number is not None, number, key, amount])
         elif amount < 0:
-            credits[row["account_id"]].append((on, "document", row["transaction_id"], -amount))
+            credits[row["account_id"]].append((on, "document", key, -amount))
     for row in customer_rows(awkward_books, "payments", "payment_date"):
         credit = (row["payment_date"], "payment", row["payment_id"], row["amount"] or 0)
         credits[row["account_id"]].append(credit)
@@ -94,11 +95,13 @@ def test_matching_finds_what_was_meant_where_oldest_first_does_not(spark, make_b
     for customer in map(str, range(30)):
         for week in range(20):
             on = date(2025, 1, 1) + timedelta(weeks=week)
-            amounts = [Decimal(draw.randint(1_000, 900_000)) / 100 for _ in range(draw.randint(1, 4))]
+            count = draw.randint(1, 4)
+            amounts = [Decimal(draw.randint(1_000, 900_000)) / 100 for _ in range(count)]
             delivery = [document(customer, amount, on) for amount in amounts]
             documents += delivery
             if draw.random() < 0.85:
-                payments.append(payment(customer, sum(amounts), on + timedelta(draw.randint(0, 60))))
+                paid_on = on + timedelta(draw.randint(0, 60))
+                payments.append(payment(customer, sum(amounts), paid_on))
                 meant |= {(payments[-1]["payment_id"], each["transaction_id"]) for each in delivery}
     books = make_books(account_transactions=documents, payments=payments)
 
@@ -121,6 +124,7 @@ def test_matching_accounts_for_every_cent_once(spark, awkward_books, tiny_tasks)
         paid[payment_id] += amount
         received[transaction_id] += amount
     payments = customer_rows(awkward_books, "payments", "payment_date")
-    assert paid == {row["payment_id"]: row["amount"] for row in payments if (row["amount"] or 0) > 0}
+    amounts = {row["payment_id"]: row["amount"] or 0 for row in payments}
+    assert paid == {key: amount for key, amount in amounts.items() if amount > 0}
     for row in customer_rows(awkward_books, "account_transactions", "transaction_date"):
         assert received[row["transaction_id"]] <= max(row["current_balance"] or 0, 0)

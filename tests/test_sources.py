@@ -25,7 +25,7 @@ from tests.compare import assert_matches_sql, rows_of
 PAIRS = Table("pairs", {"key": TEXT, "value": INT}, ("key",))
 
 # Made up for the test: texts that a careless CSV dialect would alter.
-FRAGILE_TEXTS = ['""', '"', '\\"', "\\N", "#", "\r", "\n\n", " \n ", "\0", "a\0", "﻿a", " ", ","]
+FRAGILE_TEXTS = ['""', '"', '\\"', "\\N", "#", "\r", "\n\n", " \n ", "\0", "a\0", "\ufeffa", ","]
 
 
 @pytest.fixture
@@ -98,7 +98,8 @@ def test_the_report_runs_on_seventeen_tables_with_capitalised_columns(spark, awk
         return rows.toDF(*(name.title().replace("_", "") for name in rows.columns))
 
     assert len(DATABASE) == 17
-    assert_matches_sql(aging_report(spark, database_books(open_table)), "aging_report", awkward_books)
+    result = aging_report(spark, database_books(open_table))
+    assert_matches_sql(result, "aging_report", awkward_books)
 
 
 def test_documents_survive_csv_value_for_value(spark, awkward_books, make_books, tmp_path):

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook import streaming
+from duebook.sources.schemas import DOCUMENTS, FEED, HEADERS, LEDGER, PAYMENTS
 from duebook.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.builders import account, document, payment, posting, relation, write_books
 from tests.compare import assert_matches_sql, rows_of
 
-STREAMED = ("account_transactions", "general_ledger", "payments", "invoice_headers", "transaction_feed")
+STREAMED = [table.name for table in (DOCUMENTS, LEDGER, PAYMENTS, HEADERS, FEED)]
 
 # Each stream with the table that it writes last in a batch.
 LAST_WRITES = {
@@ -25,7 +26,7 @@ LAST_WRITES = {
 
 
 @pytest.mark.parametrize("stream", LAST_WRITES)
-def test_shuffled_deliveries_and_a_stop_change_nothing(spark, tmp_path, stop_before_writing, stream):
+def test_shuffled_files_and_a_stop_change_nothing(spark, tmp_path, stop_before_writing, stream):
     tables, folder = awkward_tables(), tmp_path / "books"
     for name in STREAMED:
         Random(name).shuffle(tables[name])
