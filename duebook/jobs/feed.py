@@ -79,7 +79,7 @@ class FeedIntake:
         self.rejected = StoredTable(spark, folder, REJECTED_CHANGES)
 
     def take(self, books: Books) -> None:
-        """Judge and store the changes in the books' feed that were not received before."""
+        """Check and store the changes in the books' feed that were not received before."""
         seen = stack(*(each.read().select("change_id") for each in (self.accepted, self.rejected)))
         unseen = books.feed.distinct().join(seen, "change_id", "left_anti")
         judged = materialize(judge_changes(unseen, books))

@@ -5,16 +5,18 @@ Rules are tried from the surest to the vaguest, each on the entries that those b
 ``same_amount``   one payment equals one invoice;
 ``same_total``    a payment, or one made in parts, equals documents that fall due one after the
                   other, less the credit notes among them;
-``earliest_due``  all other payments, such as round sums on account, pay what falls due first.
+``earliest_due``  all other payments, such as lump sums on account, pay what falls due first.
 
-Amounts meet by grouping, so no payment is ever tried against all of its account's invoices.
+Amounts meet as join keys, so no payment is ever tried against all of its account's invoices.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import stack
-from duebook.operators.ordered import Groups, running_count
+from duebook.operators.joins import skew_join, stack
+from duebook.operators.ordered import Groups, running_count, running_sum
 from duebook.operators.settlement import DOCUMENT, PAYMENT, Settlement, is_document
 from duebook.sources.workspace import materialize
 
@@ -26,92 +28,108 @@ MAX_DAYS_AFTER = 366
 # is not lost: being consecutive, it is just what earliest_due allocates.
 LONGEST_RUN = {DOCUMENT: 6, PAYMENT: 2}
 
+# Runs are added up in pages of this many entries, so that no account's list is in one window.
+PAGE = 4096
+
 DUE_ORDER = ("due_on", "entry_id")
 SIDE = ("account_id", "entry_kind")
+MATCH = ("account_id", "match_id")
 
 
 def clear_by_amount(entries: DataFrame) -> Settlement:
     """The settlement of ``debts_and_credits`` within each match, which names its ``rule``."""
     due_on = F.greatest("payment_due_date", "entry_date")
-    singles = materialize(_match_same_amount(entries.withColumn("due_on", due_on)))
+    entries = entries.withColumn("due_on", due_on).drop("same_day_order")
+    singles = materialize(_match_same_amount(entries))
     is_matched = F.col("match_id").isNotNull()
     others = _match_same_total(singles.where(~is_matched).drop("match_id"))
     matched = stack(
         singles.where(is_matched).withColumn("rule", F.lit("same_amount")),
-        materialize(others).withColumn(
-            "rule", F.when(is_matched, "same_total").otherwise("earliest_due")
-        ),
+        others.withColumn("rule", F.when(is_matched, "same_total").otherwise("earliest_due")),
     )
-    by_due_date = matched.withColumn("entry_date", F.col("due_on")).drop("due_on")
-    return Settlement(by_due_date, ("account_id", "rule", "match_id"))
+    by_due_date = materialize(matched.drop("entry_date").withColumnRenamed("due_on", "entry_date"))
+    by_due_date = by_due_date.withColumn("same_day_order", F.col("entry_kind"))
+    return Settlement(by_due_date, (*MATCH, "rule"))
 
 
-def _is_timely(paid_on: Column, billed_on: Column) -> Column:
-    return F.datediff(paid_on, billed_on).between(-MAX_DAYS_AHEAD, MAX_DAYS_AFTER)
+def _is_timely(days_after: Column) -> Column:
+    return days_after.between(-MAX_DAYS_AHEAD, MAX_DAYS_AFTER)
 
 
 def _match_same_amount(entries: DataFrame) -> DataFrame:
     """Give the n-th payment and the n-th invoice of an amount the payment's id as ``match_id``."""
-    alike = Groups.of(entries, [*SIDE, "is_debt", "amount"], "entry_id")
     is_debt, is_payment = F.col("is_debt"), ~is_document()
+    counted = Groups.of(entries, ["account_id", "amount"], "entry_id").accumulate(
+        entries,
+        DUE_ORDER,
+        debts=running_sum(is_debt.cast("int")),
+        payments=running_sum(is_payment.cast("int")),
+        entries=running_count(),
+    )
+    # A credit note gets a negative turn, which it shares with nothing.
+    turn = F.coalesce(
+        F.when(is_debt, F.col("debts")), F.when(is_payment, F.col("payments")), -F.col("entries")
+    )
 
     def of_partner(side: Column, name: str) -> Column:
-        same_turn = Window.partitionBy("account_id", "amount", "turn")
+        same_turn = Window.partitionBy("account_id", "amount", turn)
         return F.max(F.when(side, F.col(name))).over(same_turn)
 
-    timely = _is_timely(of_partner(is_payment, "entry_date"), of_partner(is_debt, "entry_date"))
-    match_id = F.when(timely & (is_debt | is_payment), of_partner(is_payment, "entry_id"))
-    in_turn = alike.accumulate(entries, DUE_ORDER, turn=running_count())
-    return in_turn.withColumn("match_id", match_id).drop("turn")
+    days_after = F.datediff(of_partner(is_payment, "entry_date"), of_partner(is_debt, "entry_date"))
+    match_id = F.when(_is_timely(days_after), of_partner(is_payment, "entry_id"))
+    return counted.select(*entries.columns, match_id.alias("match_id"))
 
 
 def _match_same_total(entries: DataFrame) -> DataFrame:
-    """Give runs of payments and of documents with equal totals a payment's id as ``match_id``.
+    """Give runs of payments and of documents with equal totals that total as ``match_id``.
 
     Where such matches overlap, one stands only if none of its entries is in a better one: one with
     fewer entries or, failing that, fewer days between billing and paying.
     """
     sides = Groups.of(entries, SIDE, "entry_id")
     lined_up = materialize(sides.accumulate(entries, DUE_ORDER, place=running_count()))
+    payment_runs = _runs(lined_up, PAYMENT).groupBy(*MATCH).agg(F.min(PAYMENT).alias(PAYMENT))
 
     billed, paid = F.col(DOCUMENT), F.col(PAYMENT)
-    shortest = [
-        F.min(F.when(F.col("entry_kind") == kind, F.col("run"))).alias(kind) for kind in LONGEST_RUN
-    ]
-    doubt = F.struct(
-        billed["size"] + paid["size"], F.abs(F.datediff(paid["dated"], billed["dated"])), "total"
+    days_after = F.datediff(paid["dated"], billed["dated"])
+    doubt = F.struct(billed["size"] + paid["size"], F.abs(days_after), "match_id").alias("doubt")
+    matches = (
+        skew_join(_runs(lined_up, DOCUMENT), payment_runs, MATCH)
+        .where(_is_timely(days_after))
+        .groupBy(*MATCH)
+        .agg(F.min(F.struct(doubt, billed, paid)).alias("best"))
+        .select(*MATCH, "best.*")
     )
-    places = F.sequence("run.first", F.col("run.first") + F.col("run.size") - 1)
-    is_best = F.col("doubt") == F.min("doubt").over(Window.partitionBy(*SIDE, "place"))
+    entry = [*SIDE, "place"]
+    places = F.sequence(F.col("run.last") - F.col("run.size") + 1, "run.last")
     members = (
-        _runs(lined_up)
-        .groupBy("account_id", "total")
-        .agg(*shortest)
-        .where(_is_timely(paid["dated"], billed["dated"]))
-        .withColumns({"doubt": doubt, "match_id": paid["entry_id"]})
-        .unpivot(["account_id", "doubt", "match_id"], list(LONGEST_RUN), "entry_kind", "run")
+        matches.unpivot([*MATCH, "doubt"], [DOCUMENT, PAYMENT], "entry_kind", "run")
         .withColumn("place", F.explode(places))
-        .withColumn("is_best", is_best)
-        .withColumn("stands", F.every("is_best").over(Window.partitionBy("account_id", "doubt")))
+        .withColumn("is_best", F.col("doubt") == F.min("doubt").over(Window.partitionBy(entry)))
+        .withColumn("stands", F.every("is_best").over(Window.partitionBy(*MATCH)))
         .where("stands")
     )
-    place = [*SIDE, "place"]
-    return lined_up.join(members.select(*place, "match_id"), place, "left").drop("place")
-
-
-def _runs(lined_up: DataFrame) -> DataFrame:
-    """Every short ``run`` of consecutive entries of one kind whose ``total`` is above 0."""
-    place, first, amount = F.col("place"), F.col("first"), F.col("amount")
-    longest = F.when(is_document(), LONGEST_RUN[DOCUMENT]).otherwise(LONGEST_RUN[PAYMENT])
-    firsts = F.sequence(F.greatest(place - longest + 1, F.lit(1)), place)
-    since_first = Window.partitionBy(*SIDE, "first").orderBy("place")
-    net = F.when(is_document() & ~F.col("is_debt"), -amount).otherwise(amount)
-    run = F.struct((place - first + 1).alias("size"), "first", "dated", "entry_id")
+    return lined_up.join(members.select(*entry, "match_id"), entry, "left").drop("place")
+
+
+def _runs(lined_up: DataFrame, kind: str) -> DataFrame:
+    """Every short run of consecutive entries of one ``kind``, with its cents as ``match_id``."""
+    place, page, longest = F.col("place"), F.col("page"), LONGEST_RUN[kind]
+    cents = (F.col("amount") * 100).cast("bigint")
+    own_page, last_page = F.floor(place / PAGE), F.floor((place + longest) / PAGE)
+    on_page = Window.partitionBy("account_id", page).orderBy(place)
+    lags = {f"cents_{back}": F.lag("cents", back).over(on_page) for back in range(longest)}
+    totals = F.array(*accumulate(map(F.col, lags)))
+    run = F.struct(
+        (F.col("back") + 1).alias("size"), place.alias("last"), F.col("entry_date").alias("dated")
+    )
     return (
-        lined_up.withColumn("first", F.explode(firsts))
-        .withColumns(
-            {"total": F.sum(net).over(since_first), "dated": F.max("entry_date").over(since_first)}
-        )
-        .where(F.col("total") > 0)
-        .select(*SIDE, "total", run.alias("run"))
+        lined_up.where(F.col("entry_kind") == kind)
+        .withColumn("cents", F.when(is_document() & ~F.col("is_debt"), -cents).otherwise(cents))
+        .withColumn("page", F.explode(F.sequence(own_page, last_page)))
+        .withColumns(lags)
+        .where(page == own_page)
+        .select("*", F.posexplode(totals).alias("back", "match_id"))
+        .where(F.col("match_id") > 0)
+        .select(*MATCH, run.alias(kind))
     )

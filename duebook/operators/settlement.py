@@ -154,27 +154,29 @@ class Settlement:
             .drop("completed_on", "credited")
         )
 
-    def line_up(self, side: Column) -> DataFrame:
-        """The entries of one ``side``, debts or credits, each with the point it ``ends_at``."""
-        return self._accounts.accumulate(
-            self._entries.where(side), ENTRY_ORDER, ends_at=running_sum("amount")
-        )
-
     def unused_credits(self) -> DataFrame:
-        """The credits that reach beyond all of their account's debts, by ``unapplied_amount``."""
-        debts = self._entries.where("is_debt")
-        owed = debts.groupBy(*self._within).agg(F.sum("amount").alias("owed"))
-        return (
-            skew_join(self.line_up(~F.col("is_debt")), owed, self._within, "left")
-            .select(
-                F.col("entry_kind").alias("credit_kind"),
-                F.col("entry_id").alias("credit_id"),
-                *self._within,
-                F.col("entry_date").alias("credit_date"),
-                F.col("amount").alias("credit_amount"),
-                left_after("owed").alias("unapplied_amount"),
-            )
-            .where(F.col("unapplied_amount") > 0)
+        """The credits that reach beyond all of their account's debts, by ``unapplied_amount``.
+
+        They are the newest ones that make up the surplus, so only accounts with one are sorted.
+        """
+        amount, accounts = F.col("amount"), self._accounts
+        surpluses = (
+            self._entries.groupBy(*self._within)
+            .agg(F.sum(F.when(F.col("is_debt"), -amount).otherwise(amount)).alias("surplus"))
+            .where(F.col("surplus") > 0)
+        )
+        credits = skew_join(self._entries.where(~F.col("is_debt")), surpluses, self._within)
+        walked = accounts.accumulate(
+            accounts.staged(credits), ENTRY_ORDER, descending=True, with_newer=running_sum(amount)
+        )
+        room = F.col("surplus") - F.col("with_newer") + amount
+        return walked.where(room > 0).select(
+            F.col("entry_kind").alias("credit_kind"),
+            F.col("entry_id").alias("credit_id"),
+            *self._within,
+            F.col("entry_date").alias("credit_date"),
+            amount.alias("credit_amount"),
+            F.least(room, amount).cast(AMOUNT).alias("unapplied_amount"),
         )
 
     def open_on(self, days: Sequence[date], follow_ups: Sequence[date] | None = None) -> DataFrame:
@@ -186,27 +188,31 @@ class Settlement:
         """
         pairs = list(zip(days, follow_ups or days, strict=True))
         credited = {each: f"credited_{each:%Y%m%d}" for pair in pairs for each in pair}
-        credits = (
-            self._entries.where(~F.col("is_debt"))
-            .groupBy(*self._within)
-            .agg(
-                *(
-                    F.sum(F.when(F.col("entry_date") <= day(each), F.col("amount"))).alias(name)
-                    for each, name in credited.items()
-                )
+        is_debt, dated = F.col("is_debt"), F.col("entry_date")
+        sums = [
+            F.sum(F.when(dated <= day(each), F.col("amount"))).alias(name)
+            for each, name in credited.items()
+        ]
+
+        def with_credits(entries: DataFrame, accounts: Groups) -> DataFrame:
+            debts = entries.where(is_debt & (dated <= day(max(days))))
+            credits = entries.where(~is_debt).groupBy(*self._within).agg(*sums)
+            # The oversized accounts are a bounded number, and the others share the sort's shuffle.
+            return accounts.accumulate(debts, ENTRY_ORDER, ends_at=running_sum("amount")).join(
+                F.broadcast(credits) if accounts.oversized else credits, list(self._within), "left"
             )
-        )
-        debts = self.line_up(F.col("is_debt") & (F.col("entry_date") <= day(max(days))))
+
         snapshots = [
             value
             for first, second in pairs
             for value in (day(first), credited[first], day(second), credited[second])
         ]
         return (
-            skew_join(debts, credits, self._within, "left")
+            self._accounts.apart(self._entries, with_credits)
             .where(F.col("ends_at") > or_zero(credited[min(days)]))
             .select(
-                *debts.columns,
+                *self._entries.columns,
+                "ends_at",
                 F.stack(F.lit(len(pairs)), *snapshots).alias(
                     "open_on", "credited", "follow_up_on", "credited_later"
                 ),

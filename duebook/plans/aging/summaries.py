@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from duebook.functions.aging import bucket_totals
 from duebook.functions.dates import DEFAULT_BALANCE_DATE, DateLike, day
 from duebook.functions.money import as_total, total
-from duebook.operators.joins import skew_join
 from duebook.operators.lookups import by_customer_code, latest_assignments, profiles_with_address
 from duebook.operators.open_items import aged_items
 from duebook.sources.books import Source, open_books

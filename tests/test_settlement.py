@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
+from duebook.operators import clearing
 from duebook.plans import settlement
 from tests.builders import document, payment, read_tables
 from tests.compare import rows_of
@@ -63,7 +64,8 @@ def test_an_invoice_paid_in_advance_closes_on_its_own_date(spark, make_books):
     ]
 
 
-def test_each_matching_rule(spark, make_books):
+def test_each_matching_rule_also_across_pages(spark, make_books, monkeypatch):
+    monkeypatch.setattr(clearing, "PAGE", 2)
     amounts = {1: "900.01", 2: "20.02", 3: "30.03", 4: "-5.50", 5: "70.07", 6: "11.11"}
     books = make_books(
         account_transactions=[
