@@ -59,7 +59,7 @@ def append_new_documents(
     for tag in issued.tags():
         if tag not in appended:
             documents.append(issued.written(tag).join(inserts, "change_id"), tag)
-    stored = issued.read().join(documents.read(), "transaction_id")
+    stored = issued.read().join(documents.written(*issued.tags()), "transaction_id")
     return stored.select("change_id", *DOCUMENTS.columns)
 
 

@@ -63,9 +63,9 @@ class StoredTable:
             changes = latest_per_key(changes, self._table.key, "_metadata.file_path")
         return apply_changes(rows, changes.fillna(False, DELETED), self._table.key)
 
-    def written(self, tag: str) -> DataFrame:
-        """The rows of the one write with this tag."""
-        return self._scan([each for each in self._versions() if each.tag == tag]).drop(DELETED)
+    def written(self, *tags: str) -> DataFrame:
+        """The rows of the writes with these tags."""
+        return self._scan([each for each in self._versions() if each.tag in tags]).drop(DELETED)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table."""

@@ -11,7 +11,7 @@ from duebook.session import side_by_side
 from duebook.sources.books import Books
 from duebook.sources.schemas import DOCUMENTS, ID, LEDGER, TEXT, Table
 from duebook.sources.stored import StoredTable
-from duebook.streaming.runner import CATCH_UP, Pace, StreamJob, rows_of
+from duebook.streaming.runner import CATCH_UP, Pace, StreamJob
 
 BALANCES = Table(
     "customer_balances",
@@ -49,10 +49,11 @@ def stream_open_items(
     documents, balances, items = map(job.stored, (RECEIVED_DOCUMENTS, BALANCES, OPEN_ITEMS))
 
     def handle(batch: DataFrame, tag: str) -> None:
+        is_document = F.col("transaction_id").isNotNull()
         side_by_side(
             spark,
-            lambda: documents.append(rows_of(batch, DOCUMENTS), tag),
-            lambda: _post(balances, rows_of(batch, LEDGER), books, tag),
+            lambda: documents.append(batch.where(is_document), tag),
+            lambda: _post(balances, batch.where(~is_document), books, tag),
         )
         touched = stack(
             documents.written(tag).select("account_id"),
@@ -61,7 +62,7 @@ def stream_open_items(
         so_far = books.replacing({DOCUMENTS.name: documents.read()})
         items.merge(open_item_changes(so_far, balances.read(), items.read(), touched), tag)
 
-    job.run(job.read_together(DOCUMENTS, LEDGER), handle)
+    job.run(stack(job.read(DOCUMENTS).select(*WALKED_COLUMNS), job.read(LEDGER)), handle)
     return items.read()
 
 

@@ -11,7 +11,7 @@ from duebook.operators.settlement import debts_and_credits
 from duebook.session import side_by_side
 from duebook.sources.schemas import DATE, DOCUMENTS, PAYMENTS, TEXT, Table
 from duebook.sources.workspace import materialize
-from duebook.streaming.runner import CATCH_UP, Pace, StreamJob, rows_of
+from duebook.streaming.runner import CATCH_UP, Pace, StreamJob
 
 # The columns of a debt as an entry, and as the document that it is.
 DEBT_COLUMNS = {
@@ -41,8 +41,7 @@ def stream_unsettled_invoices(
     job = StreamJob(spark, source, target, pace)
     debts, totals, unsettled = map(job.stored, (DEBTS, ACCOUNT_TOTALS, UNSETTLED))
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        entries = debts_and_credits(rows_of(batch, DOCUMENTS), rows_of(batch, PAYMENTS))
+    def handle(entries: DataFrame, tag: str) -> None:
         side_by_side(
             spark,
             lambda: debts.append(entries.where("is_debt").withColumnsRenamed(DEBT_COLUMNS), tag),
@@ -50,7 +49,7 @@ def stream_unsettled_invoices(
         )
         unsettled.merge(_changes(unsettled.read(), debts.read(), totals.written(tag)), tag)
 
-    job.run(job.read_together(DOCUMENTS, PAYMENTS), handle)
+    job.run(debts_and_credits(job.read(DOCUMENTS), job.read(PAYMENTS)), handle)
     return unsettled.read().drop("reference_number")
 
 

@@ -8,7 +8,8 @@ from duebook.operators.joins import stack
 from duebook.operators.lookups import with_process_text
 from duebook.sources.books import Books
 from duebook.sources.schemas import DATE, DEFAULT_LANGUAGE, DOCUMENTS, HEADERS, ID, TEXT, Table
-from duebook.streaming.runner import CATCH_UP, Pace, StreamJob, rows_of
+from duebook.sources.workspace import materialize
+from duebook.streaming.runner import CATCH_UP, Pace, StreamJob
 
 RECEIVED_HEADERS = Table(
     "received_headers",
@@ -44,18 +45,22 @@ def stream_invoice_header_match(
     headers, waiting, matched = map(
         job.stored, (RECEIVED_HEADERS, WAITING_INVOICES, MATCHED_INVOICES)
     )
+    linked_invoices = (
+        job.read(DOCUMENTS)
+        .where(is_invoice() & F.col("application_id").isNotNull())
+        .withColumnRenamed("application_id", "invoice_header_id")
+        .select(*WAITING_INVOICES.columns)
+    )
 
     def handle(batch: DataFrame, tag: str) -> None:
-        headers.append(rows_of(batch, HEADERS), tag)
-        arrived = (
-            rows_of(batch, DOCUMENTS)
-            .where(is_invoice() & F.col("application_id").isNotNull())
-            .withColumnRenamed("application_id", "invoice_header_id")
-        )
-        invoices = stack(waiting.read(), arrived.select(*WAITING_INVOICES.columns))
+        is_header = F.col("transaction_id").isNull()
+        headers.append(batch.where(is_header), tag)
+        arrived = batch.where(~is_header).select(*WAITING_INVOICES.columns)
+        # Stored, a small batch is known to be small, and meets the headers without their shuffle.
+        invoices = materialize(stack(waiting.read(), arrived))
         pairs = invoices.join(headers.read(), "invoice_header_id")
         matched.append(with_process_text(pairs, books, language), tag)
         waiting.replace(invoices.join(matched.written(tag), "transaction_id", "left_anti"), tag)
 
-    job.run(job.read_together(DOCUMENTS, HEADERS), handle)
+    job.run(stack(linked_invoices, job.read(HEADERS).select(*RECEIVED_HEADERS.columns)), handle)
     return matched.read()

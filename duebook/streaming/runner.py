@@ -4,12 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from duebook.operators.joins import stack
 from duebook.sources.schemas import Table
 from duebook.sources.stored import StoredTable
-from duebook.sources.workspace import escape_glob, new_folder, scratch_scope
+from duebook.sources.workspace import escape_glob, find_paths, new_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -42,15 +40,14 @@ class StreamJob:
 
     def read(self, table: Table) -> DataFrame:
         """The extract as a stream with its declared schema."""
+        name = f"{table.name}.parquet"
+        if not find_paths(self._spark, self._source, name):
+            raise FileNotFoundError(f"{self._source} holds no {name}")
         # Written as a glob, the path may be a single file as well as a folder of files.
-        path = f"{escape_glob(self._source)}/{{{table.name}.parquet}}"
+        path = f"{escape_glob(self._source)}/{{{name}}}"
         reader = self._spark.readStream.option("maxFilesPerTrigger", self._pace.files_per_batch)
         return reader.option("maxFileAge", "36500d").schema(table.schema).parquet(path)
 
-    def read_together(self, *tables: Table) -> DataFrame:
-        """Several extracts as one stream, so that one checkpoint covers all; see ``rows_of``."""
-        return stack(*(self.read(each).withColumn("_table", F.lit(each.name)) for each in tables))
-
     def run(
         self,
         stream: DataFrame,
@@ -61,6 +58,8 @@ class StreamJob:
 
         After a stop, Spark delivers the last batch again with the same rows and so the same tag.
         The tables that already have the tag skip their write, and the others catch up.
+
+        Filter and prune ``stream`` itself: nothing that ``handle`` does reaches the file scan.
         """
 
         def handle_batch(batch: DataFrame, number: int) -> None:
@@ -76,8 +75,3 @@ class StreamJob:
             .start()
             .awaitTermination()
         )
-
-
-def rows_of(batch: DataFrame, table: Table) -> DataFrame:
-    """One extract's rows in a micro-batch of ``read_together``."""
-    return batch.where(F.col("_table") == table.name).select(*table.columns)

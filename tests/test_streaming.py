@@ -70,3 +70,8 @@ def test_a_late_older_debt_reopens_a_settled_one(spark, tmp_path):
     assert deliver(payments=[payment("A", 100, "2025-01-01")]) == []
     assert deliver(account_transactions=[document("A", 100, "2025-06-01")]) == []
     assert deliver(account_transactions=[document("A", 40, "2025-05-01")]) == [(100, 40)]
+
+
+def test_a_stream_refuses_a_source_without_its_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="general_ledger"):
+        streaming.stream_ledger_balances(spark, str(tmp_path))
