@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 # 2**14 registers estimate a distinct count with a standard error below 1%.
 SKETCH_PRECISION = 14
 
+MERGE_GROUPS = 1024
+
+
+def merge_group() -> Column:
+    """A grouping key for merging the sketches of a whole table in two steps.
+
+    Without a key, one task would have to fetch and merge the sketches of all tasks of the scan.
+    """
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a HyperLogLog sketch of the column's non-null values.

@@ -1,16 +1,28 @@
 """How many documents and customers each salesperson, office and account stands for."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.accounts import is_customer, is_identified_customer, is_invoice
+from duebook.functions.accounts import (
+    account_label,
+    is_customer,
+    is_identified_customer,
+    is_invoice,
+    labelled_account,
+)
 from duebook.functions.money import total
-from duebook.functions.sketches import distinct_sketch
+from duebook.functions.sketches import distinct_sketch, merge_group
 from duebook.functions.text import or_empty
 from duebook.operators.joins import stack
 from duebook.operators.lookups import known_assignments
 from duebook.sources.books import Source, open_books
 from duebook.sources.schemas import ACCOUNT
+from duebook.sources.workspace import materialize
+
+# A heavy account's count is off by at most about the least heavy count divided by this.
+HEAVY_ACCURACY = 8
 
 
 def invoiced_by_salesperson_at_date(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,15 +89,24 @@ def approx_active_customers(
 def approx_heavy_accounts(
     spark: SparkSession, source: Source, *, min_share: float = 0.0015
 ) -> DataFrame:
-    """The few accounts that hold at least ``min_share`` of all documents.
+    """The few accounts that hold about ``min_share`` of all documents or more.
 
-    Counts are combined in each task before the shuffle, which is cheap enough to keep them exact.
+    One scan fills frequent-item sketches of a fixed size, so the other accounts are never shuffled.
     """
-    documents = open_books(spark, source).documents.select(*ACCOUNT).dropna()
-    document_count = documents.count()
+    listed = math.ceil(HEAVY_ACCURACY / min_share)
+    heaviest = F.call_function("approx_top_k", account_label(), F.lit(listed), F.lit(3 * listed))
+    parts = materialize(
+        open_books(spark, source)
+        .documents.dropna(subset=ACCOUNT)
+        .groupBy(merge_group())
+        .agg(heaviest.alias("heaviest"), F.count("*").alias("documents"))
+    )
     return (
-        documents.groupBy(*ACCOUNT)
-        .agg(F.count("*").alias("estimated_documents"))
-        .where(F.col("estimated_documents") >= min_share * document_count)
-        .withColumn("total_documents", F.lit(document_count).cast("bigint"))
+        parts.select(F.inline("heaviest"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimated_documents"))
+        .withColumn("total_documents", parts.agg(F.sum("documents")).scalar())
+        .where(F.col("estimated_documents") >= min_share * F.col("total_documents"))
+        .withColumns(labelled_account("item"))
+        .select(*ACCOUNT, "estimated_documents", "total_documents")
     )

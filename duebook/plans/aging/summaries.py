@@ -18,9 +18,6 @@ from duebook.sources.workspace import materialize
 PLACE = ("country_code", "state_code", "city_code")
 LATENESS_PERCENTS = (50, 75, 90, 99)
 
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 10_000
-
 
 def aging_buckets_by_customer(
     spark: SparkSession, source: Source, *, balance_date: DateLike = DEFAULT_BALANCE_DATE
@@ -153,18 +150,21 @@ def due_date_schedule(
 def approx_days_late_quantiles(
     spark: SparkSession, source: Source, *, balance_date: DateLike = DEFAULT_BALANCE_DATE
 ) -> DataFrame:
-    """The median and the tail of how late each office's unpaid items are, from a sketch."""
-    shares = [percent / 100 for percent in LATENESS_PERCENTS]
-    offices = (
+    """The median and the tail of how late each office's unpaid items are.
+
+    Items are counted per day late. The calendar keeps that histogram as small as a sketch would be,
+    and its quantiles are exact.
+    """
+    office = Window.partitionBy("office_code")
+    return (
         aged_items(open_books(spark, source), balance_date, "office_code")
         .where((F.col("open_amount") > 0) & F.col("days_late").isNotNull())
-        .groupBy("office_code")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.percentile_approx("days_late", shares, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-    )
-    by_percent = F.map_from_arrays(F.lit(list(LATENESS_PERCENTS)), "quantiles")
-    return offices.select("*", F.explode(by_percent).alias("percent_no", "days_late")).select(
-        "office_code", "percent_no", "item_count", "days_late"
+        .groupBy("office_code", "days_late")
+        .count()
+        .withColumn("item_count", F.sum("count").over(office))
+        .withColumn("rank", F.sum("count").over(office.orderBy("days_late")))
+        .withColumn("percent_no", F.explode(F.lit(list(LATENESS_PERCENTS))))
+        .where(F.col("rank") * 100 >= F.col("percent_no") * F.col("item_count"))
+        .groupBy("office_code", "percent_no", "item_count")
+        .agg(F.min("days_late").alias("days_late"))
     )

@@ -81,22 +81,23 @@ def _outlooks(books: Books, first_week: Column, weeks: int) -> DataFrame:
             week_of(F.greatest("payment_due_date", "entry_date")).alias("due_week"),
         )
         .agg(
-            total(amount, is_document()).alias("billed"),
-            total(-amount, ~is_document()).alias("paid"),
+            total(amount, is_document()).cast("double").alias("billed"),
+            total(-amount, ~is_document()).alias("exactly_paid"),
         )
+        .withColumn("paid", F.col("exactly_paid").cast("double"))
     )
     week, origin, target = F.col("week"), F.col("origin"), F.col("target")
 
     def known_mean(name: str, by: Column, last: Column, count: int) -> Column:
         counted = (week < origin) & by.between(last - count + 1, last)
-        return ratio(total(name, counted), F.lit(count))
+        return or_zero(F.sum(F.when(counted, F.col(name)))) / count
 
     return (
         flows.withColumn("origin", F.explode(F.lit([0, *TRAINING_ORIGINS])))
         .withColumn("target", F.explode(F.sequence(origin, origin + weeks - 1)))
         .groupBy("sales_channel_code", "origin", "target")
         .agg(
-            total("paid", week == target).alias("actual_amount"),
+            total("exactly_paid", week == target).alias("actual_amount"),
             known_mean("paid", week, origin - 1, YEAR_WEEKS).alias("usual"),
             known_mean("paid", week, origin - 1, QUARTER_WEEKS).alias("lately_paid"),
             known_mean("billed", week, origin - 1, QUARTER_WEEKS).alias("lately_billed"),

@@ -1,14 +1,15 @@
 """What the extracts hold, which texts they lack and which are too long."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_customer
-from duebook.functions.sketches import distinct_sketch
+from duebook.functions.money import or_zero
+from duebook.functions.sketches import distinct_sketch, merge_group
 from duebook.operators.joins import stack
-from duebook.sources.books import Books, Source, open_books
+from duebook.sources.books import Source, open_books
 from duebook.sources.schemas import (
     DEFAULT_LANGUAGE,
     DOCUMENTS,
@@ -75,49 +76,60 @@ def missing_translations(
 
 def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, empty texts and estimated distinct values per column, in one scan of each fact."""
-
-    def figures(table: Table, name: str) -> dict[str, Column]:
-        is_empty = F.col(name) == "" if table.columns[name] == TEXT else F.lit(False)
-        return {
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(name),
-            "empty_count": F.count_if(is_empty),
-            "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(name)),
-        }
-
     books = open_books(spark, source)
-    return stack(*(_per_column(books, table, table.columns, figures) for table in PROFILED_TABLES))
+    return stack(*(_profile(books.read(table), table) for table in PROFILED_TABLES))
 
 
 def overlong_texts(spark: SparkSession, source: Source) -> DataFrame:
     """Each filled text column's declared and greatest length, and how many values are too long."""
+    books = open_books(spark, source)
+    lengths = stack(*(_lengths(books.read(table), table) for table in EXTRACTS.values()))
+    return lengths.where(F.col("greatest_length").isNotNull())
+
 
-    def figures(table: Table, name: str) -> dict[str, Column]:
-        limit = table.text_limits[name]
+def _profile(rows: DataFrame, table: Table) -> DataFrame:
+    def summary(name: str) -> Column:
+        is_empty = F.col(name) == "" if table.columns[name] == TEXT else F.lit(False)
+        return F.struct(
+            F.count(name).alias("filled"),
+            F.count_if(is_empty).alias("empty"),
+            distinct_sketch(name).alias("sketch"),
+        ).alias(name)
+
+    def figures(name: str) -> dict[str, Column]:
         return {
+            "row_count": or_zero(F.sum("rows")),
+            "null_count": or_zero(F.sum("rows") - F.sum(f"{name}.filled")),
+            "empty_count": or_zero(F.sum(f"{name}.empty")),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")),
+        }
+
+    parts = rows.groupBy(merge_group()).agg(F.count("*").alias("rows"), *map(summary, rows.columns))
+    return _row_per_column(parts, table, {name: figures(name) for name in table.columns})
+
+
+def _lengths(rows: DataFrame, table: Table) -> DataFrame:
+    figures = {
+        name: {
             "declared_length": F.lit(limit),
             "greatest_length": F.max(F.length(name)),
             "overlong_count": F.count_if(F.length(name) > limit),
         }
-
-    books, tables = open_books(spark, source), EXTRACTS.values()
-    lengths = stack(*(_per_column(books, table, table.text_limits, figures) for table in tables))
-    return lengths.where(F.col("greatest_length").isNotNull())
+        for name, limit in table.text_limits.items()
+    }
+    return _row_per_column(rows, table, figures)
 
 
-def _per_column(
-    books: Books,
-    table: Table,
-    names: Iterable[str],
-    figures: Callable[[Table, str], dict[str, Column]],
+def _row_per_column(
+    rows: DataFrame, table: Table, figures: Mapping[str, Mapping[str, Column]]
 ) -> DataFrame:
-    """One row of aggregate ``figures`` for each named column, from a single scan of the table."""
-    rows = [
+    """Work out the aggregate ``figures`` of all columns at once, and give each column a row."""
+    records = [
         F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            *(figure.alias(label) for label, figure in figures(table, name).items()),
+            *(figure.alias(label) for label, figure in own_figures.items()),
         )
-        for name in names
+        for name, own_figures in figures.items()
     ]
-    return books.read(table).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))

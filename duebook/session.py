@@ -26,7 +26,9 @@ RECOMMENDED_SETTINGS = {
 
 TASK_ROWS_SETTING = "spark.duebook.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 500_000
-LEAST_BYTES_PER_ROW = 8
+
+# A low guess at what the few columns that a job reads of one row take up in a compressed file.
+STORED_BYTES_PER_ROW = 8
 
 
 def build_session(name: str = "duebook", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,7 +45,7 @@ def rows_per_task(spark: SparkSession) -> int:
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate, which costs no job, already shows ``rows`` to be few."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows_per_task(rows.sparkSession) * LEAST_BYTES_PER_ROW
+    return int(str(estimate)) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -5,11 +5,13 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from duebook import Books
 from duebook.crosscheck import sql_for
 from duebook.plans import activity, aging, quality
 from tests.builders import read_tables
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_matches_sql, rows_of, run_sql
 
 
 @pytest.fixture(params=["awkward_books", "sample_books"])
@@ -61,3 +63,22 @@ def test_the_profile_counts_exactly_and_estimates_closely(spark, books):
         values = [row[column] for row in tables[table]]
         distinct = about(len(set(values) - {None}))
         assert counts == [len(values), values.count(None), values.count(""), distinct]
+
+
+def test_heavy_accounts_are_exact_while_the_sketch_holds_all_accounts(spark, books):
+    assert_matches_sql(activity.approx_heavy_accounts(spark, books), "exact_heavy_accounts", books)
+
+
+def test_heavy_accounts_stand_out_among_more_accounts_than_the_sketch_holds(spark):
+    # Of every 10,000 documents, 3,000, 20 and 9 go to three accounts and the rest to one each.
+    number = F.col("id")
+    place = number % 10_000
+    owner = F.when(place < 3_000, "").when(place < 3_020, "a:b").when(place < 3_029, "light")
+    documents = spark.range(500_000).select(
+        F.lit(3).alias("account_type_code"),
+        owner.otherwise(number.cast("string")).alias("account_id"),
+    )
+    assert rows_of(activity.approx_heavy_accounts(spark, Books(lambda _: documents))) == [
+        (3, "", pytest.approx(150_000, abs=100), 500_000),
+        (3, "a:b", pytest.approx(1_000, abs=100), 500_000),
+    ]
