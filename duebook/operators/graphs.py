@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every pass merges neighbours into a leader and keeps only the edges between leaders. That
     shrinks the graph by a steady factor, so passes grow with the logarithm of its size. ``trail``
-    holds a node's places in the walks of all passes; sorted by it, a chain stays in one piece.
+    holds a node's places in the walks of all passes; sorting by it keeps neighbours close.
     """
     merges: list[DataFrame] = []
     while True:
@@ -84,10 +84,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _block_count(edges: DataFrame) -> int:
-    """One block if it can hold all edges, or else enough blocks to keep every core busy too."""
-    spark = edges.sparkSession
-    needed = ROWS_PER_EDGE * edges.count() // rows_per_task(spark) + 1
-    return needed if needed == 1 else max(needed, spark.sparkContext.defaultParallelism)
+    return ROWS_PER_EDGE * edges.count() // rows_per_task(edges.sparkSession) + 1
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -106,7 +103,7 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _walk_blocks(arcs: DataFrame) -> DataFrame:
-    """Walk each partition depth first: every ``node``, its walk's ``leader`` and its ``place``."""
+    """Walk each partition breadth first: each ``node``, its walk's ``leader`` and its ``place``."""
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unvisited = defaultdict(list)
@@ -117,8 +114,8 @@ def _walk_blocks(arcs: DataFrame) -> DataFrame:
         visits = []
         for leader in sorted(unvisited):
             pending = [leader]
-            while pending:
-                if (node := pending.pop()) in unvisited:
+            for node in pending:
+                if node in unvisited:
                     visits.append((node, leader, len(visits)))
                     pending += unvisited.pop(node)
         if visits:

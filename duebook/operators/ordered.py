@@ -15,6 +15,7 @@ the rows are shuffled once, and the samples decide only the spread of the work,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
@@ -28,7 +29,9 @@ from duebook.session import fits_one_task, rows_per_task, shuffle_width
 from duebook.sources.workspace import materialize
 
 SAMPLES_PER_SLICE = 32
-SLICES_PER_PARTITION = 8
+
+# Slices are dealt to tasks by hash, and several per task even out the luck of the draw.
+SLICES_PER_TASK = 8
 
 # Bounds the oversized groups and the cut points, and with them all that is collected or broadcast.
 MAX_SLICES = 16_384
@@ -185,13 +188,15 @@ class Groups:
 
     def _cut_points(self, placed: DataFrame) -> tuple[Column, int]:
         """Evenly spaced positions as a sorted array literal, and how many there are."""
-        sample_size = SAMPLES_PER_SLICE * _slice_count(placed)
-        rate = sample_size / max(sum(self.oversized.values()), sample_size)
+        spark, row_count = placed.sparkSession, max(sum(self.oversized.values()), 1)
+        tasks = min(shuffle_width(spark), math.ceil(row_count / rows_per_task(spark)))
+        slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
+        rate = SAMPLES_PER_SLICE * slices / row_count
         sample = placed.where(_sampled(self.row_id, rate)).agg(
             F.sort_array(F.collect_list("_position")).alias("positions")
         )
-        spacing = F.ceil(F.size("positions") / _slice_count(placed))
-        cuts = F.array_distinct(F.filter("positions", lambda _, index: index % spacing == 0))
+        spacing = F.ceil(F.size("positions") / slices)
+        cuts = F.filter("positions", lambda _, index: index % spacing == 0)
         text, count = sample.select(F.to_json(cuts), F.size(cuts)).first()
         array_type = ArrayType(placed.schema["_position"].dataType)
         return F.sort_array(F.from_json(F.lit(text), array_type)), count
@@ -222,7 +227,7 @@ class Groups:
 def _oversized_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> dict[int, float]:
     """The estimated rows, by hash of the keys, of each group that would hold up its stage.
 
-    That takes more rows than a task should have, and more than half of a mean shuffle partition.
+    That takes more rows than a task should have, and more than a mean shuffle partition.
     """
     limit, width = rows_per_task(rows.sparkSession), shuffle_width(rows.sparkSession)
     rate = min(1.0, SAMPLES_PER_SLICE / limit)
@@ -233,15 +238,11 @@ def _oversized_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> dict
         .agg((F.count("*") / rate).alias("size"))
         .where(F.col("size") > limit)
         .orderBy(F.desc("size"), "group")
-        .limit(_slice_count(rows))
+        .limit(min(width, MAX_SLICES))
         .collect()
     )
     all_rows = sizes.pop(None, 0)
-    return {group: size for group, size in sizes.items() if size > all_rows / width / 2}
-
-
-def _slice_count(rows: DataFrame) -> int:
-    return min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(rows.sparkSession))
+    return {group: size for group, size in sizes.items() if size > all_rows / width}
 
 
 def _sampled(row_id: str, rate: float) -> Column:

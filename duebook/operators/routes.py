@@ -7,7 +7,6 @@ from duebook.functions.accounts import is_customer, is_vendor
 from duebook.operators.balances import customer_balances, debit_balances
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.ordered import Groups
-from duebook.session import fits_one_task
 from duebook.sources.books import Books
 from duebook.sources.schemas import ACCOUNT
 
@@ -62,8 +61,6 @@ def indebted_routes(
 def customer_groups(books: Books) -> Groups:
     """Documents grouped by the customers they may appear under, sized without the ledger."""
     documents = books.documents.select("transaction_id", *ACCOUNT)
-    if fits_one_task(documents):
-        return Groups(("customer_code",), "transaction_id")
     own = documents.where(is_customer()).withColumn("customer_code", F.col("account_id"))
     related = documents.join(_relations_by_account(books.relations).distinct(), list(ACCOUNT))
     return Groups.of(stack(own, related), ["customer_code"], "transaction_id")

@@ -7,28 +7,31 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these settings; they only decide how well the work is spread.
+# No result depends on these settings; they only decide how fast it comes.
 RECOMMENDED_SETTINGS = {
+    # Split hot join keys, and join partitions without sorting them where they are small enough.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Compile the same generated code only once, and build plans without recording call sites.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feed's streams remember every change id, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 TASK_ROWS_SETTING = "spark.duebook.maxRowsPerTask"
-DEFAULT_TASK_ROWS = 500_000
+DEFAULT_TASK_ROWS = 200_000
 
-# A low guess at what the few columns that a job reads of one row take up in a compressed file.
-STORED_BYTES_PER_ROW = 8
+# About what a document takes up in a compressed columnar file.
+STORED_BYTES_PER_ROW = 24
 
 
 def build_session(name: str = "duebook", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,9 +46,11 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate, which costs no job, already shows ``rows`` to be few."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+    """Whether the tables behind ``rows`` are so small that no job is needed to size them up."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    limit = rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+    return all(int(str(size)) <= limit for size in sizes)
 
 
 def shuffle_width(spark: SparkSession) -> int:

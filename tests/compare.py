@@ -44,11 +44,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: str | Path) -> None:
     """``result`` equals what the library's SQL called ``name`` gives for ``folder``."""
     expected = run_sql(folder, sql_for(name))
     assert expected.num_rows, "these books give the job nothing to find"
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(result if isinstance(result, pa.Table) else result.toArrow(), expected)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -2,13 +2,16 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook import build_session
+from duebook.catalog import JOBS
 from duebook.session import TASK_ROWS_SETTING
 from duebook.sources.stored import StoredTable
 from tests.awkward import awkward_tables
@@ -46,6 +49,25 @@ def awkward_books(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_books(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="class")
+def job_results(
+    request: pytest.FixtureRequest, spark: SparkSession, books: str
+) -> Iterator[dict[str, Future]]:
+    """The coming result on ``books`` of each job that the class's selected tests ``name``.
+
+    On small books a job is mostly planning, so several are run at once.
+    """
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, books).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def make_books(tmp_path: Path) -> Callable[..., str]:
     """Write the given tables, and all others empty, to a new folder."""

@@ -4,6 +4,7 @@ import pytest
 
 from duebook.catalog import JOBS
 from duebook.crosscheck import has_sql
+from duebook.session import TASK_ROWS_SETTING
 from tests.compare import assert_matches_sql
 
 STATED = [name for name in JOBS if has_sql(name)]
@@ -21,7 +22,9 @@ SPLITTING = [
     "invoice_amount_outliers",
     "invoice_number_gaps",
     "invoice_settlement",
+    "monetary_unit_sample",
     "month_end_aging_history",
+    "receivables_concentration",
     "refresh_open_items",
     "running_balance",
     "stream_unsettled_invoices",
@@ -31,16 +34,36 @@ SPLITTING = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_awkward_books(spark, awkward_books, name):
-    assert_matches_sql(JOBS[name](spark, awkward_books), name, awkward_books)
+class TestOnAwkwardBooks:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def books(awkward_books):
+        return awkward_books
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_job_matches_its_sql(self, job_results, books, name):
+        assert_matches_sql(job_results[name].result(), name, books)
 
-@pytest.mark.parametrize("name", SPLITTING)
-def test_splitting_large_groups_changes_no_result(spark, awkward_books, tiny_tasks, name):
-    assert_matches_sql(JOBS[name](spark, awkward_books), name, awkward_books)
 
+class TestOnRealisticBooks:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def books(sample_books):
+        return sample_books
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_realistic_books(spark, sample_books, name):
-    assert_matches_sql(JOBS[name](spark, sample_books), name, sample_books)
+    @pytest.mark.parametrize("name", STATED)
+    def test_job_matches_its_sql(self, job_results, books, name):
+        assert_matches_sql(job_results[name].result(), name, books)
+
+
+class TestWithTinyTasks:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def books(spark, awkward_books):
+        spark.conf.set(TASK_ROWS_SETTING, "12")
+        yield awkward_books
+        spark.conf.unset(TASK_ROWS_SETTING)
+
+    @pytest.mark.parametrize("name", SPLITTING)
+    def test_splitting_large_groups_changes_no_result(self, job_results, books, name):
+        assert_matches_sql(job_results[name].result(), name, books)

@@ -10,12 +10,13 @@ FIXED_ROWS = {"approx_column_profile": 30, "load_receivables_database": 17}
 
 
 @pytest.fixture(scope="module")
-def empty_books(tmp_path_factory):
+def books(tmp_path_factory):
     return write_books(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"load_csv_documents"}))
-def test_job_finds_nothing(spark, empty_books, name):
-    rows = JOBS[name](spark, empty_books).collect()
-    assert len(rows) == FIXED_ROWS.get(name, 0)
-    assert all(isinstance(value, str) or value == 0 for row in rows for value in row)
+class TestOnEmptyBooks:
+    @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"load_csv_documents"}))
+    def test_job_finds_nothing(self, job_results, name):
+        rows = job_results[name].result().to_pylist()
+        assert len(rows) == FIXED_ROWS.get(name, 0)
+        assert all(isinstance(value, str) or value == 0 for row in rows for value in row.values())

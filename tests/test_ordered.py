@@ -28,7 +28,7 @@ def rows():
     return [
         (
             number,
-            draw.choice(["hot"] * 4 + [None] * 2 + ["", f"small{number // 9}"]),
+            draw.choice(["hot", "hot", None, "", f"small{number // 9}"]),
             draw.choice([*ODD_DAYS, date(2025, 1, draw.randint(1, 4))]),
             draw.choice([None, "", 'a"\\\n\0', "😀", "￮"]),
             draw.choice([None, None, Decimal(draw.randint(-900, 900)) / 100]),
@@ -69,7 +69,7 @@ def test_sliced_totals_equal_brute_force_with_ties_and_nulls(spark, rows, tiny_t
     assert rows_of(result, "id", *measures) == list(map(expected, rows))
 
 
-def test_a_whole_table_can_be_one_group(spark, rows):
+def test_a_whole_table_can_be_one_group(spark, rows, tiny_tasks):
     frame = spark.createDataFrame(rows, SCHEMA)
     result = Groups.single(frame, "id").accumulate(frame, ["id"], most=earlier_max("value"))
     assert rows_of(result, "id", "most") == [(at, over(max, rows[:at])) for at in range(len(rows))]
