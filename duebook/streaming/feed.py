@@ -45,9 +45,7 @@ def stream_latest_document_change(
         )
         .select("transaction_id", "change_count", "change.*")
     )
-    table = job.stored(LATEST_CHANGES)
-    job.run(latest, table.upsert, "update")
-    return table.read()
+    return job.maintain(LATEST_CHANGES, latest)
 
 
 def stream_hourly_feed_control(
@@ -80,6 +78,4 @@ def stream_hourly_feed_control(
             F.count_if(is_change & F.col("is_late")).alias("late_count"),
         )
     )
-    table = job.stored(HOURLY_CONTROL)
-    job.run(counts, table.upsert, "update")
-    return table.read()
+    return job.maintain(HOURLY_CONTROL, counts)

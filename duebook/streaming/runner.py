@@ -48,6 +48,16 @@ class StreamJob:
         reader = self._spark.readStream.option("maxFilesPerTrigger", self._pace.files_per_batch)
         return reader.option("maxFileAge", "36500d").schema(table.schema).parquet(path)
 
+    def maintain(self, table: Table, aggregate: DataFrame) -> DataFrame:
+        """Upsert the changed rows of a streaming ``aggregate`` into ``table``, and return it.
+
+        A replayed batch is written again. That does no harm, and Spark commits a batch's state only
+        if its rows are read.
+        """
+        stored = self.stored(table)
+        self.run(aggregate, lambda changed, _: stored.upsert(changed), "update")
+        return stored.read()
+
     def run(
         self,
         stream: DataFrame,

@@ -1,5 +1,6 @@
 """Streams end at the batch result, however their rows arrive and wherever they are stopped."""
 
+from contextlib import contextmanager
 from random import Random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from duebook import streaming
 from duebook.sources.schemas import DOCUMENTS, FEED, HEADERS, LEDGER, PAYMENTS
+from duebook.streaming import runner
 from duebook.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.builders import account, document, payment, posting, relation, write_books
@@ -25,8 +27,16 @@ LAST_WRITES = {
 }
 
 
+@contextmanager
+def stop_after_the_batch():
+    yield
+    raise InterruptedError("stopped after all writes, with the batch not yet committed")
+
+
 @pytest.mark.parametrize("stream", LAST_WRITES)
-def test_shuffled_files_and_a_stop_change_nothing(spark, tmp_path, stop_before_writing, stream):
+def test_shuffled_files_and_stops_change_nothing(
+    spark, tmp_path, monkeypatch, stop_before_writing, stream
+):
     tables, folder = awkward_tables(), tmp_path / "books"
     for name in STREAMED:
         Random(name).shuffle(tables[name])
@@ -42,6 +52,9 @@ def test_shuffled_files_and_a_stop_change_nothing(spark, tmp_path, stop_before_w
     stop_before_writing(LAST_WRITES[stream])
     with pytest.raises(StreamingQueryException, match="stopped before"):
         catch_up()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="after"):
+        patch.setattr(runner, "scratch_scope", stop_after_the_batch)
+        catch_up()
     assert_matches_sql(catch_up(), stream.__name__, folder)
 
 
