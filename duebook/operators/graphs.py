@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import stack
-from duebook.session import rows_per_task
+from duebook.session import rows_per_task, side_by_side
 from duebook.sources.workspace import materialize
 
 # An edge is walked in both directions and in Python, so it weighs as much as this many rows.
@@ -59,20 +59,19 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``sources`` has a ``node`` and its ``origin``, a text. Among equally near ones the least wins.
     A pass is repeated only as often as a shortest chain crosses from one block to another.
     """
-    blocks = _block_count(edges)
-    edges = materialize(
-        edges.join(connected_components(edges).withColumnRenamed("node", "a"), "a")
-        .repartitionByRange(blocks, "component", "trail", "a", "b")
-        .select("a", "b", F.spark_partition_id().alias("block"))
-    )
-    members = edges.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct()
 
     def flagged(rows: DataFrame, is_news: bool) -> DataFrame:
         return rows.withColumn("is_news", F.lit(is_news))
 
-    reached = materialize(flagged(sources.withColumn("hops", F.lit(0)), True))
+    blocks = _block_count(edges)
+    blocked, reached = side_by_side(
+        edges.sparkSession,
+        lambda: _blocks_of_neighbours(edges, blocks),
+        lambda: materialize(flagged(sources.withColumn("hops", F.lit(0)), True)),
+    )
+    members = blocked.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct()
     while True:
-        found = _search_blocks(edges, members.join(reached.where("is_news"), "node"))
+        found = _search_blocks(blocked, members.join(reached.where("is_news"), "node"))
         reached = materialize(
             stack(flagged(reached, False), flagged(found, True))
             .groupBy("node")
@@ -87,6 +86,14 @@ def _block_count(edges: DataFrame) -> int:
     return ROWS_PER_EDGE * edges.count() // rows_per_task(edges.sparkSession) + 1
 
 
+def _blocks_of_neighbours(edges: DataFrame, blocks: int) -> DataFrame:
+    return materialize(
+        edges.join(connected_components(edges).withColumnRenamed("node", "a"), "a")
+        .repartitionByRange(blocks, "component", "trail", "a", "b")
+        .select("a", "b", F.spark_partition_id().alias("block"))
+    )
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
 

@@ -53,6 +53,8 @@ def indebted_routes(
     own account, also for a vendor's document; ``customer_code`` takes the related customer's.
     ``balances`` default to those of the books' ledger.
     """
+    if balance_of not in ("account_id", "customer_code"):
+        raise ValueError(f"balance_of must be account_id or customer_code, got {balance_of!r}")
     if balances is None:
         balances = customer_balances(books.ledger, books.relations)
     return skew_join(document_routes(books), debit_balances(balances, balance_of), [balance_of])

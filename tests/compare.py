@@ -22,10 +22,19 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
+    """Names and types, with times taken as UTC whether or not they say so."""
+    return [
+        (each.name, pa.timestamp("us") if pa.types.is_timestamp(each.type) else each.type)
+        for each in table.schema
+    ]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def exact_values(row: tuple) -> list[tuple]:
         return [(value is None, value) for value, is_float in zip(row, floats) if not is_float]
 
+    table = table.cast(pa.schema(_columns(table)))
     floats = [pa.types.is_floating(kind) for kind in table.schema.types]
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_values)
 
@@ -38,7 +47,7 @@ def _same_value(left: object, right: object) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert left == right or all(map(_same_value, left, right)), f"{left} != {right}"
     assert actual.num_rows == expected.num_rows

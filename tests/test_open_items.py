@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from duebook import streaming
 from duebook.plans import report
 from tests.builders import account, document, payment, posting, relation, write_books
 from tests.compare import assert_matches_sql, rows_of
@@ -30,6 +31,10 @@ CASES = {
         80,
         [(DECEMBER, "I3", 100, 80), (NOVEMBER, "P1", -50, None), (OCTOBER, "I1", 100, 30)],
     ),
+    "a credit note reopens a document of its own day": (
+        80,
+        [(DECEMBER, "I3", 100, 80), (OCTOBER, "P1", -50, None), (OCTOBER, "I1", 100, 30)],
+    ),
     "a new credit note is an item": (50, [(DECEMBER, "P", -50, -50), (OCTOBER, "I", 100, 100)]),
     "the balance exceeds all documents": (500, [(DECEMBER, "I2", 100, 100)]),
     "a settled account has no items": (0, [(DECEMBER, "P", -50, None), (OCTOBER, "I", 50, None)]),
@@ -42,8 +47,9 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def items_by_case(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[report.open_items, streaming.stream_open_items])
+def items_by_case(request, spark, tmp_path_factory):
+    """The batch job walks all documents, and the stream skips the days that must be closed."""
     tables = {
         "account_master": [account(case) for case in CASES],
         "general_ledger": [posting(case, balance) for case, (balance, _) in CASES.items()],
@@ -53,7 +59,7 @@ def items_by_case(spark, tmp_path_factory):
             for on, number, amount, _ in documents
         ],
     }
-    items = report.open_items(spark, write_books(tmp_path_factory.mktemp("cases"), tables))
+    items = request.param(spark, write_books(tmp_path_factory.mktemp("cases"), tables))
     return rows_of(items, "customer_code", "reference_number", "remaining_invoice_balance")
 
 
