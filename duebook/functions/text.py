@@ -17,7 +17,10 @@ def or_empty(text: Column | str) -> Column:
 
 def fold_code(code: Column | str) -> Column:
     """A code as a case-insensitive database sees it: ASCII capitals, no trailing spaces."""
-    return F.translate(F.rtrim(code), ascii_lowercase, ascii_uppercase)
+    trimmed = F.rtrim(code)
+    capitals = F.translate(trimmed, ascii_lowercase, ascii_uppercase)
+    # Few codes have small letters, and looking for one is far cheaper than translating.
+    return F.when(trimmed.rlike("[a-z]"), capitals).otherwise(trimmed)
 
 
 def fold_name(name: Column | str) -> Column:

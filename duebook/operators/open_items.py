@@ -17,7 +17,8 @@ from duebook.operators.balances import debit_balances
 from duebook.operators.changes import changes_between
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.ordered import Groups, running_sum
-from duebook.operators.routes import customer_groups, document_routes, indebted_routes
+from duebook.operators.routes import document_routes, indebted_routes, possible_listings
+from duebook.session import fits_one_task, side_by_side
 from duebook.sources.books import Books
 from duebook.sources.schemas import ACCOUNT, DOCUMENTS, INT, TEXT, Table
 from duebook.sources.workspace import materialize
@@ -40,7 +41,7 @@ OPEN_ITEMS = Table("open_items", {**RUNNING_COLUMNS, "remaining_invoice_balance"
 def running_balances(books: Books) -> DataFrame:
     """Each document that is weighed, with its customer's ``running_balance`` from the newest."""
     documents = books.documents.select(*WALKED_COLUMNS)
-    walked = walk_customers(documents, indebted_routes(books), customer_groups(books), _running)
+    walked = walk_customers(documents, indebted_routes(books), possible_listings(books), _running)
     return walked.select(*RUNNING_COLUMNS)
 
 
@@ -54,7 +55,7 @@ def find_open_items(
     if routes is None:
         routes = indebted_routes(books)
     documents = books.documents.select(*dict.fromkeys([*WALKED_COLUMNS, *carry]))
-    items = open_documents(documents, routes, customer_groups(books))
+    items = open_documents(documents, routes, possible_listings(books))
     return items.select(*OPEN_ITEMS.columns, *carry)
 
 
@@ -88,35 +89,40 @@ def open_item_changes(
 
     indebted = routes.where(F.col("total_balance").isNotNull())
     recent = materialize(_possibly_open(books.documents.select(*WALKED_COLUMNS), indebted))
-    current = _open(recent, Groups.of(recent, key, "transaction_id"))
+    current = _open(recent, _by_customer(recent))
     stale = skew_join(items, routes.select(*key).distinct(), key, "left_semi")
     return changes_between(stale, current.select(*OPEN_ITEMS.columns), ITEM_KEY)
 
 
-def open_documents(documents: DataFrame, routes: DataFrame, customers: Groups) -> DataFrame:
+def open_documents(documents: DataFrame, routes: DataFrame, listings: DataFrame) -> DataFrame:
     """The ``documents`` that make up the ``total_balance`` of their ``routes``."""
-    return walk_customers(documents, routes, customers, _open, skip_closed=True)
+    return walk_customers(documents, routes, listings, _open, skip_closed=True)
 
 
 def walk_customers(
     documents: DataFrame,
     routes: DataFrame,
-    customers: Groups,
+    listings: DataFrame,
     walk: Callable[[DataFrame, Groups], DataFrame],
     *,
     skip_closed: bool = False,
 ) -> DataFrame:
     """Join ``documents`` to their ``routes`` and ``walk`` them by customer.
 
-    Oversized customers go their own way. Their routes are stored, so that Spark knows if they are
-    few and then picks out their documents without a shuffle. With ``skip_closed``, the long past
-    in which such a customer can have no open item is not even sorted.
+    ``listings`` is a cheap stand-in for that join, in which oversized customers are looked for.
+    These go their own way, and with ``skip_closed`` the long past in which they can have no open
+    item is not even sorted. Routes are stored, so that Spark knows when they are few and then picks
+    out their documents without a shuffle.
     """
     account = list(ACCOUNT)
+    routes, customers = side_by_side(
+        documents.sparkSession,
+        lambda: routes if fits_one_task(documents) else materialize(routes),
+        lambda: _by_customer(listings),
+    )
     if not customers.oversized:
         return walk(documents.join(routes, account), customers)
 
-    routes = materialize(routes)
     large_routes = materialize(routes.where(customers.is_oversized()))
     if skip_closed:
         large = materialize(_possibly_open(documents, large_routes))
@@ -129,7 +135,7 @@ def walk_customers(
         documents = documents.where(~is_large_account)
     return stack(
         walk(documents.join(other_routes, account), customers.ordinary()),
-        walk(large, Groups.of(large, customers.keys, customers.row_id)),
+        walk(large, _by_customer(large)),
     )
 
 
@@ -140,6 +146,10 @@ def open_part(running: str = "running_balance", balance: str = "total_balance")
     return as_total(F.when(room > 0, F.least(room, amount)))
 
 
+def _by_customer(routed: DataFrame) -> Groups:
+    return Groups.of(routed, ["customer_code"], "transaction_id")
+
+
 def _running(routed: DataFrame, customers: Groups) -> DataFrame:
     walked = customers.accumulate(
         routed, DOCUMENT_ORDER, descending=True, running_balance=running_sum("current_balance")

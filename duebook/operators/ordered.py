@@ -28,8 +28,13 @@ from duebook.operators.joins import skew_join, stack
 from duebook.session import fits_one_task, rows_per_task, shuffle_width
 from duebook.sources.workspace import materialize
 
+# Sampled rows per task's worth when sizing groups, and per slice when cutting them.
+SAMPLES_PER_TASK = 128
 SAMPLES_PER_SLICE = 32
 
+# Up to this many mean shuffle partitions, a group costs less to wait for than to slice.
+TOLERATED_SKEW = 1.5
+
 # Slices are dealt to tasks by hash, and several per task even out the luck of the draw.
 SLICES_PER_TASK = 8
 
@@ -227,10 +232,11 @@ class Groups:
 def _oversized_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> dict[int, float]:
     """The estimated rows, by hash of the keys, of each group that would hold up its stage.
 
-    That takes more rows than a task should have, and more than a mean shuffle partition.
+    That takes more rows than a task should have, and clearly more than the other tasks get.
+    The rollup's row without a group gives the size of the whole.
     """
     limit, width = rows_per_task(rows.sparkSession), shuffle_width(rows.sparkSession)
-    rate = min(1.0, SAMPLES_PER_SLICE / limit)
+    rate = min(1.0, SAMPLES_PER_TASK / limit)
     sizes = dict(
         rows.where(_sampled(row_id, rate))
         .select(F.xxhash64(*keys).alias("group"))
@@ -241,8 +247,8 @@ def _oversized_groups(rows: DataFrame, keys: Sequence[str], row_id: str) -> dict
         .limit(min(width, MAX_SLICES))
         .collect()
     )
-    all_rows = sizes.pop(None, 0)
-    return {group: size for group, size in sizes.items() if size > all_rows / width}
+    tolerated = TOLERATED_SKEW * sizes.pop(None, 0) / width
+    return {group: size for group, size in sizes.items() if size > tolerated}
 
 
 def _sampled(row_id: str, rate: float) -> Column:

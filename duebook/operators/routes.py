@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from duebook.functions.accounts import is_customer, is_vendor
 from duebook.operators.balances import customer_balances, debit_balances
 from duebook.operators.joins import skew_join, stack
-from duebook.operators.ordered import Groups
 from duebook.sources.books import Books
 from duebook.sources.schemas import ACCOUNT
 
@@ -60,9 +59,9 @@ def indebted_routes(
     return skew_join(document_routes(books), debit_balances(balances, balance_of), [balance_of])
 
 
-def customer_groups(books: Books) -> Groups:
-    """Documents grouped by the customers they may appear under, sized without the ledger."""
+def possible_listings(books: Books) -> DataFrame:
+    """Each document under every ``customer_code`` it may appear under, found without the ledger."""
     documents = books.documents.select("transaction_id", *ACCOUNT)
     own = documents.where(is_customer()).withColumn("customer_code", F.col("account_id"))
     related = documents.join(_relations_by_account(books.relations).distinct(), list(ACCOUNT))
-    return Groups.of(stack(own, related), ["customer_code"], "transaction_id")
+    return stack(own, related)

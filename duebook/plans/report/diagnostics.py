@@ -15,7 +15,7 @@ from duebook.operators.open_items import (
     walk_customers,
 )
 from duebook.operators.ordered import Groups, running_sum
-from duebook.operators.routes import customer_groups, document_routes, indebted_routes
+from duebook.operators.routes import document_routes, indebted_routes, possible_listings
 from duebook.sources.books import Source, open_books
 
 
@@ -88,7 +88,7 @@ def balance_key_impact(spark: SparkSession, source: Source) -> DataFrame:
         return running.withColumns({side: open_part(side, f"{side}_total") for side in balance_of})
 
     documents = books.documents.select(*WALKED_COLUMNS)
-    walked = walk_customers(documents, routes, customer_groups(books), walk)
+    walked = walk_customers(documents, routes, possible_listings(books), walk)
     report, variant = F.col("report"), F.col("variant")
     return (
         walked.groupBy("customer_code")

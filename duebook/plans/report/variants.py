@@ -10,7 +10,6 @@ from duebook.functions.text import fold_code
 from duebook.operators.balances import vendor_balances
 from duebook.operators.joins import stack
 from duebook.operators.open_items import WALKED_COLUMNS, find_open_items, open_documents
-from duebook.operators.ordered import Groups
 from duebook.operators.routes import indebted_routes
 from duebook.plans.report.details import aging_report
 from duebook.sources.books import Books, Source, open_books
@@ -116,9 +115,7 @@ def vendor_open_items(
         .select(*WALKED_COLUMNS, "payment_due_date")
         .withColumn("current_balance", -F.col("current_balance"))
     )
-    by_vendor = documents.withColumn("customer_code", code)
-    vendors = Groups.of(by_vendor, ["customer_code"], "transaction_id")
-    return open_documents(documents, routes, vendors).select(
+    return open_documents(documents, routes, documents.withColumn("customer_code", code)).select(
         "transaction_id",
         code.alias("vendor_code"),
         days_overdue(day(balance_date)).alias("days_overdue"),

@@ -60,9 +60,13 @@ class TestWithTinyTasks:
     @pytest.fixture(scope="class")
     @staticmethod
     def books(spark, awkward_books):
+        """With many partitions, groups of a modest share count as oversized too."""
+        width = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
         spark.conf.set(TASK_ROWS_SETTING, "12")
         yield awkward_books
         spark.conf.unset(TASK_ROWS_SETTING)
+        spark.conf.set("spark.sql.shuffle.partitions", width)
 
     @pytest.mark.parametrize("name", SPLITTING)
     def test_splitting_large_groups_changes_no_result(self, job_results, books, name):

@@ -28,7 +28,7 @@ def rows():
     return [
         (
             number,
-            draw.choice(["hot", "hot", None, "", f"small{number // 9}"]),
+            draw.choice(["hot", None, ""] * 2 + [f"small{number // 9}"]),
             draw.choice([*ODD_DAYS, date(2025, 1, draw.randint(1, 4))]),
             draw.choice([None, "", 'a"\\\n\0', "😀", "￮"]),
             draw.choice([None, None, Decimal(draw.randint(-900, 900)) / 100]),
