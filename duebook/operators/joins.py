@@ -7,6 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.session import shuffle_width
+
+# A hot key is cut into pieces this much smaller than a partition, as several may hash to one.
+PIECES_PER_PARTITION = 8
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``."""
@@ -38,3 +43,37 @@ def skew_join(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """``skew_join`` that splits hot keys by their number of rows, however few bytes those take.
+
+    ``lookup`` has one row per key, and in the column ``size`` how many ``rows`` have that key. It
+    is read several times, so it should be stored. The rows of a hot key are dealt out by their
+    ``spread_by`` columns, and its lookup row is copied to each piece. The broadcast list of hot
+    keys has at most ``PIECES_PER_PARTITION`` entries per shuffle partition.
+    """
+    total = lookup.agg(F.sum(size)).first()[0] or 0
+    piece = total // (PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)) + 1
+    hashed = F.xxhash64(*keys)
+    hot = (
+        lookup.where(F.col(size) > piece)
+        .groupBy(hashed.alias("_hot"))
+        .agg(F.ceil(F.max(size) / piece).alias("_pieces"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), hashed == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_pieces")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return skew_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
