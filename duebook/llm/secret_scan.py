@@ -126,8 +126,9 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
     def slide(symbols: Column) -> Column:
         def step(state: Column, place: Column) -> Column:
-            counts, entering, leaving = state["counts"], symbols[place], F.get(symbols, place - window)
-            lost = F.coalesce(gain[counts[leaving] - 1], F.lit(0.0))
+            counts = state["counts"]
+            entering, leaving = symbols[place], F.get(symbols, place - window)
+            lost = F.when(place >= window, gain[counts[leaving] - 1]).otherwise(0.0)
             weight = state["weight"] + F.when(entering == leaving, 0.0).otherwise(
                 gain[counts[entering]] - lost
             )
