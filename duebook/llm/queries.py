@@ -10,7 +10,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import decontamination, exact_copies, near_copies, repeats, secret_scan
+from duebook.llm import (
+    bpe,
+    decontamination,
+    exact_copies,
+    language,
+    main_text,
+    near_copies,
+    pii,
+    repeats,
+    secret_scan,
+    toxicity,
+)
 from duebook.llm.documents import whole_text
 from duebook.sources.workspace import escape_glob
 
@@ -35,6 +46,28 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the personal data of each fixed format, and all spans with the learned ones."""
+    detector = pii.fit_detector(pii.invented_examples())
+    found = pii.find_personal_data(read_table(spark, source, "documents"), detector)
+    return _span_report(found, "personal_data", pii.CERTAIN_KINDS)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the chance that it is toxic. The labels of a fifth are ``held_out`` of the fit.
+
+    The other labels give the confirmed cases and, by their share, the prior.
+    """
+    docs = read_table(spark, source, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    labels = read_table(spark, source, "labels").where(F.col("doc_id").isNotNull() & ~held_out)
+    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("is_toxic"))
+    prior = labels.agg(F.avg(F.col("is_toxic").cast("double"))).first()[0] or 0.0
+    model = toxicity.fit_toxicity(docs, labels.where("is_toxic"), prior)
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the words and items that it shares with the benchmark in runs of 13 words."""
     marked = decontamination.mark_contamination(
@@ -63,6 +96,20 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     return _span_report(found, "secrets", secret_scan.FORMATS)
 
 
+def text_languages(spark: SparkSession, source: str) -> DataFrame:
+    """The language of every document, by ``doc_id``, and of every web page, by ``page_id``.
+
+    The text model is learned from the documents' ``lang``, which is otherwise not looked at.
+    """
+    docs, pages = read_table(spark, source, "documents"), read_table(spark, source, "pages")
+    key = F.struct(*(F.col(name).cast("long").alias(name) for name in ("doc_id", "page_id")))
+    evidence = language.document_evidence(docs.withColumn("page_id", F.lit(None)), key).unionByName(
+        language.page_evidence(pages.withColumn("doc_id", F.lit(None)), key)
+    )
+    judged = language.identify_languages(evidence, language.fit_text_model(docs))
+    return judged.select("key.*", "language", "confidence", "text_language", "accepted")
+
+
 def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the one that stays of all with the same text but for white space."""
     digest = _digest(exact_copies.without_white_space(whole_text()))
@@ -71,6 +118,24 @@ def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the number of its tokens and digests of their ids and of what they decode to."""
+    vocabulary = bpe.load_vocabulary()
+    encoded = bpe.encode_documents(read_table(spark, source, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _digest(bpe.decode("ids", vocabulary)).alias("decoded_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Per web page, its main text and the length of that in code points."""
+    extracted = main_text.extract_main_text(read_table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _span_report(docs: DataFrame, spans: str, base_kinds: Iterable[str]) -> DataFrame:
     """Counts and a digest of the spans that fixed rules found, and then all spans as text."""
 
