@@ -20,7 +20,7 @@ _SHAPES = (
 )
 
 # Any run of up to six neighbouring groups of digits is proposed as each kind that has so many.
-_GROUP = re.compile(r"\([0-9]+\)|\+?[0-9]+")
+_GROUP = re.compile(r"\([0-9]{1,5}\)|\+?[0-9]+")
 _BETWEEN_GROUPS = ("", " ", "-", ".", "/", " - ", " / ")
 _MOST_GROUPS = 6
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
@@ -45,6 +45,7 @@ _ANCHORS = re.compile(ANCHOR)
 _WORD = re.compile(r"[^\W\d_]+")
 _PART = re.compile(r"[^\W_]+")
 _DATE = re.compile(r"\b(?:(?:19|20)\d\d([-./])[01]\d\1[0-3]\d|[0-3]\d([-./])[0-3]\d\2(?:19|20)\d\d)\b")
+_MORE_DIGITS = re.compile(r"[ ()./-]{0,3}[0-9]")
 _NEIGHBOURS = ("", " \n\t", ".,;!?", ":=", "()[]<>\"'", "-/+", "#$€£%")
 
 
@@ -71,7 +72,7 @@ def describe(text: str, span: Span) -> list[int]:
     """The format and context features of a candidate, each below ``LEVELS``."""
     value = text[span.start : span.end]
     before = text[max(0, span.start - _CONTEXT_CHARS) : span.start]
-    after = text[span.end : span.end + 3]
+    after = text[span.end : span.end + 4]
     digits = digits_of(value)
     parts = [len(part) for part in _PART.findall(value)] or [0]
     checks = {"card": passes_luhn, "ip": is_ipv4, "iban": lambda v: iban_remainder(v) == 1}
@@ -99,7 +100,7 @@ def describe(text: str, span: Span) -> list[int]:
         _DATE.search(value) is not None,
         _neighbour_class(before[-1:]),
         _neighbour_class(after[:1]),
-        bool(digits_of(before[-3:])) + bool(digits_of(after)),
+        sum(_MORE_DIGITS.match(side) is not None for side in (before[::-1], after)),
         cue_distances[KINDS.index(span.kind)],
         min(cue_distances[:-1]),
         cue_distances[-1],

@@ -35,7 +35,7 @@ class Detector:
     thresholds: Mapping[str, float]
 
     def detect(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Per text, all certain spans and then, best first, accepted ones that overlap no other."""
+        """Per text, all certain spans and the best of the accepted candidates."""
         accepted: list[list[tuple[float, Span]]] = [[] for _ in texts]
         for number, margin, span in self._accepted(texts):
             accepted[number].append((-margin, span))
@@ -79,8 +79,8 @@ def fit_detector(
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """Every row of ``docs`` with the spans of its ``personal_data`` and its ``redacted`` text.
 
-    Spans are sorted by start and then by kind in the order of ``KINDS``. Only certain spans of
-    different kinds can overlap. Rows are judged one by one, repeated or not; null counts as empty.
+    Spans are sorted by start and then by kind in the order of ``KINDS``. Learned spans never
+    overlap one another. Rows are judged one by one, repeated or not; null counts as empty.
     """
     detect = text_udf(
         lambda texts: pa.array(detector.detect(strings(texts)), _SPANS),
@@ -100,13 +100,15 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
 
 
 def _selected(text: str, ranked: list[tuple[float, Span]]) -> list[Span]:
+    """A learned span is left out if a better one overlaps it, or if certain ones cover all of it."""
     spans = certain_spans(text)
-    if ranked:
-        taken = np.zeros(len(text), bool)
-        for span in spans:
-            taken[span.start : span.end] = True
-        for _, span in ranked:
-            if not taken[span.start : span.end].any():
-                taken[span.start : span.end] = True
+    is_certain, is_taken = np.zeros((2, len(text)), bool)
+    for span in spans:
+        is_certain[span.start : span.end] = True
+    for _, span in ranked:
+        covered = slice(span.start, span.end)
+        if not is_taken[covered].any():
+            is_taken[covered] = True
+            if not is_certain[covered].all():
                 spans.append(span)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))

@@ -67,7 +67,7 @@ def invented_examples(count: int = 4_000, seed: int = 0) -> Iterator[Example]:
         text, spans = "", []
         for _ in range(chance.choice((1, 1, 2))):
             kind, cue, layout = _situation(chance)
-            text += "".join(f"{_filler(chance)} " for _ in range(chance.randrange(bool(text), 6)))
+            text += "".join(f"{_filler(chance)} " for _ in range(chance.randrange(5)))
             if cue:
                 text += chance.choice((cue, cue.title(), cue.upper())) + chance.choice((" ", ": "))
                 text += "".join(f"{_filler(chance)} " for _ in range(chance.choice((0, 0, 1, 2))))

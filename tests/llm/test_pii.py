@@ -32,7 +32,9 @@ def test_the_trees_find_what_formats_miss_in_unseen_sentences(detector):
         for per_text in (truths, detector.detect(texts), map(certain_spans, texts))
     )
     assert certain <= found and len(certain & truth) < 0.4 * len(truth)
-    assert len(found & truth) > 0.93 * len(truth) and len(found & truth) > 0.95 * len(found)
+    assert len(found & truth) > 0.97 * len(truth)
+    # The fixed formats always stay, false alarms included, so precision is that of the additions.
+    assert len((found - certain) & truth) > 0.97 * len(found - certain)
 
 
 def test_context_decides_what_is_redacted(corpus, detector):

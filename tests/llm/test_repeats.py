@@ -34,7 +34,7 @@ def test_dictionary_and_parse_combine_into_the_order_of_all_suffixes(texts, leng
 
 def test_a_repeat_needs_fifty_bytes_in_one_earlier_document(corpus):
     line = "".join(map(chr, range(65, 115)))
-    rows = [(1, line[:25]), (2, line[25:]), (3, line * 2), (4, f"<{line}>"), (5, f"<{line[1:]}>")]
+    rows = [(1, line[:25]), (2, line[25:]), (3, line * 2), (4, f"<{line}>"), (5, f"({line[1:]})")]
     assert plain.rows_of(repeats.remove_repeats(corpus(rows)), "doc_id", "removed") == Counter(
         [(1, ()), (2, ()), (3, ()), (4, ((1, 51),)), (5, ())]
     )
