@@ -2,134 +2,109 @@
 
 Rules are tried from the surest to the vaguest, each on the entries that those before it left:
 
-``same_amount``   one payment equals one invoice;
-``same_total``    a payment, or one made in parts, equals documents that fall due one after the
-                  other, less the credit notes among them;
+``same_amount``   one payment equals one invoice, the nearest earlier one if there are several;
+``same_total``    a payment, or one made in parts, equals any number of documents that fall due one
+                  after the other, less the credit notes among them;
+``chosen_total``  a payment equals some documents, and passes over others among them;
 ``earliest_due``  all other payments, such as lump sums on account, pay what falls due first.
 
-Amounts meet as join keys, so no payment is ever tried against all of its account's invoices.
+Days between billing and paying rank the candidates and never rule one out. Equal amounts are paired
+along a whole account. Totals are looked for on pages of the entries that are then still open (see
+``equal_totals``), so no payment meets all invoices of a very large account.
 """
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import skew_join, stack
-from duebook.operators.ordered import Groups, running_count, running_sum
-from duebook.operators.settlement import DOCUMENT, PAYMENT, Settlement, is_document
+from duebook.operators.equal_totals import Side, equal_totals
+from duebook.operators.joins import stack
+from duebook.operators.ordered import Groups, earlier_max, running_count, running_sum
+from duebook.operators.settlement import PAYMENT, Settlement, is_document
 from duebook.sources.workspace import materialize
 
-# Equal amounts count as chance if the payment is further than this from the invoice's date.
-MAX_DAYS_AHEAD = 31
-MAX_DAYS_AFTER = 366
-
-# The most consecutive entries of each kind that same_total adds up. What a longer run owes or pays
-# is not lost: being consecutive, it is just what earliest_due allocates.
-LONGEST_RUN = {DOCUMENT: 6, PAYMENT: 2}
+PAGE_ENTRIES = 2_048
 
-# Runs are added up in pages of this many entries, so that no account's list is in one window.
-PAGE = 4096
+# On one day documents come before payments.
+TIME_ORDER = ("entry_date", "entry_kind", "entry_id")
 
-DUE_ORDER = ("due_on", "entry_id")
-SIDE = ("account_id", "entry_kind")
-MATCH = ("account_id", "match_id")
 
+def clear_by_amount(entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> Settlement:
+    """The settlement of ``debts_and_credits`` within each match, which names its ``rule``.
 
-def clear_by_amount(entries: DataFrame) -> Settlement:
-    """The settlement of ``debts_and_credits`` within each match, which names its ``rule``."""
+    An account with more than ``page_entries`` open entries is searched page by page in time order,
+    and what that leaves is searched again with the borders moved by half a page.
+    """
     due_on = F.greatest("payment_due_date", "entry_date")
     entries = entries.withColumn("due_on", due_on).drop("same_day_order")
+    is_open = F.col("match_id").isNull()
     singles = materialize(_match_same_amount(entries))
-    is_matched = F.col("match_id").isNotNull()
-    others = _match_same_total(singles.where(~is_matched).drop("match_id"))
-    matched = stack(
-        singles.where(is_matched).withColumn("rule", F.lit("same_amount")),
-        others.withColumn("rule", F.when(is_matched, "same_total").otherwise("earliest_due")),
-    )
-    by_due_date = materialize(matched.drop("entry_date").withColumnRenamed("due_on", "entry_date"))
+    totals = materialize(_match_totals(singles.where(is_open), page_entries, shift=0))
+    paged = totals.where(F.col("page") > 0).select("account_id").distinct()
+    left = totals.where(is_open)
+    matched = [singles.where(~is_open), totals.where(~is_open), left]
+    if not paged.isEmpty():
+        again = materialize(left.join(paged, "account_id", "left_semi"))
+        matched[-1] = left.join(paged, "account_id", "left_anti")
+        matched.append(_match_totals(again, page_entries, shift=page_entries // 2))
+
+    by_due_date = stack(*matched).withColumn("entry_date", F.col("due_on")).drop("due_on", "page")
+    by_due_date = materialize(by_due_date.fillna("earliest_due", "rule"))
     by_due_date = by_due_date.withColumn("same_day_order", F.col("entry_kind"))
-    return Settlement(by_due_date, (*MATCH, "rule"))
-
-
-def _is_timely(days_after: Column) -> Column:
-    return days_after.between(-MAX_DAYS_AHEAD, MAX_DAYS_AFTER)
+    return Settlement(by_due_date, ("account_id", "match_id", "rule"))
 
 
 def _match_same_amount(entries: DataFrame) -> DataFrame:
-    """Give the n-th payment and the n-th invoice of an amount the payment's id as ``match_id``."""
+    """Give a payment and the nearest earlier open invoice of its amount its id as ``match_id``.
+
+    Invoices and payments of one amount nest like opening and closing brackets. So a payment pairs
+    with the last invoice at its own depth, and an invoice that is never paid shifts no other pair.
+    """
     is_debt, is_payment = F.col("is_debt"), ~is_document()
-    counted = Groups.of(entries, ["account_id", "amount"], "entry_id").accumulate(
-        entries,
-        DUE_ORDER,
-        debts=running_sum(is_debt.cast("int")),
-        payments=running_sum(is_payment.cast("int")),
-        entries=running_count(),
+    brackets = entries.where(is_debt | is_payment)
+    amounts = Groups.of(brackets, ["account_id", "amount"], "entry_id")
+    opened = running_sum(F.when(is_debt, 1).otherwise(-1))
+    nested = amounts.staged(
+        amounts.accumulate(brackets, TIME_ORDER, depth=opened).withColumn(
+            "depth", F.col("depth") + is_payment.cast("int")
+        )
     )
-    # A credit note gets a negative turn, which it shares with nothing.
-    turn = F.coalesce(
-        F.when(is_debt, F.col("debts")), F.when(is_payment, F.col("payments")), -F.col("entries")
+    depths = Groups.of(nested, ["account_id", "amount", "depth"], "entry_id")
+    invoice = earlier_max(F.when(is_debt, F.struct(*TIME_ORDER)))
+    pairs = (
+        depths.accumulate(nested, TIME_ORDER, invoice=invoice)
+        .where(is_payment & F.col("invoice").isNotNull())
+        .select(F.col("entry_id").alias("match_id"), F.array("invoice", F.struct(*TIME_ORDER)).alias("pair"))
+        .select("match_id", F.lit("same_amount").alias("rule"), F.inline("pair"))
     )
+    return entries.join(pairs, list(TIME_ORDER), "left")
 
-    def of_partner(side: Column, name: str) -> Column:
-        same_turn = Window.partitionBy("account_id", "amount", turn)
-        return F.max(F.when(side, F.col(name))).over(same_turn)
 
-    days_after = F.datediff(of_partner(is_payment, "entry_date"), of_partner(is_debt, "entry_date"))
-    match_id = F.when(_is_timely(days_after), of_partner(is_payment, "entry_id"))
-    return counted.select(*entries.columns, match_id.alias("match_id"))
-
-
-def _match_same_total(entries: DataFrame) -> DataFrame:
-    """Give runs of payments and of documents with equal totals that total as ``match_id``.
-
-    Where such matches overlap, one stands only if none of its entries is in a better one: one with
-    fewer entries or, failing that, fewer days between billing and paying.
-    """
-    sides = Groups.of(entries, SIDE, "entry_id")
-    lined_up = materialize(sides.accumulate(entries, DUE_ORDER, place=running_count()))
-    payment_runs = _runs(lined_up, PAYMENT).groupBy(*MATCH).agg(F.min(PAYMENT).alias(PAYMENT))
-
-    billed, paid = F.col(DOCUMENT), F.col(PAYMENT)
-    days_after = F.datediff(paid["dated"], billed["dated"])
-    doubt = F.struct(billed["size"] + paid["size"], F.abs(days_after), "match_id").alias("doubt")
-    matches = (
-        skew_join(_runs(lined_up, DOCUMENT), payment_runs, MATCH)
-        .where(_is_timely(days_after))
-        .groupBy(*MATCH)
-        .agg(F.min(F.struct(doubt, billed, paid)).alias("best"))
-        .select(*MATCH, "best.*")
-    )
-    entry = [*SIDE, "place"]
-    places = F.sequence(F.col("run.last") - F.col("run.size") + 1, "run.last")
-    members = (
-        matches.unpivot([*MATCH, "doubt"], [DOCUMENT, PAYMENT], "entry_kind", "run")
-        .withColumn("place", F.explode(places))
-        .withColumn("is_best", F.col("doubt") == F.min("doubt").over(Window.partitionBy(entry)))
-        .withColumn("stands", F.every("is_best").over(Window.partitionBy(*MATCH)))
-        .where("stands")
-    )
-    return lined_up.join(members.select(*entry, "match_id"), entry, "left").drop("place")
-
-
-def _runs(lined_up: DataFrame, kind: str) -> DataFrame:
-    """Every short run of consecutive entries of one ``kind``, with its cents as ``match_id``."""
-    place, page, longest = F.col("place"), F.col("page"), LONGEST_RUN[kind]
-    cents = (F.col("amount") * 100).cast("bigint")
-    own_page, last_page = F.floor(place / PAGE), F.floor((place + longest) / PAGE)
-    on_page = Window.partitionBy("account_id", page).orderBy(place)
-    lags = {f"cents_{back}": F.lag("cents", back).over(on_page) for back in range(longest)}
-    totals = F.array(*accumulate(map(F.col, lags)))
-    run = F.struct(
-        (F.col("back") + 1).alias("size"), place.alias("last"), F.col("entry_date").alias("dated")
-    )
-    return (
-        lined_up.where(F.col("entry_kind") == kind)
-        .withColumn("cents", F.when(is_document() & ~F.col("is_debt"), -cents).otherwise(cents))
-        .withColumn("page", F.explode(F.sequence(own_page, last_page)))
-        .withColumns(lags)
-        .where(page == own_page)
-        .select("*", F.posexplode(totals).alias("back", "match_id"))
-        .where(F.col("match_id") > 0)
-        .select(*MATCH, run.alias(kind))
+def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFrame:
+    """Add each entry's ``page``, and for a match its first payment's id and its ``rule``."""
+    accounts = Groups.of(entries, ["account_id"], "entry_id")
+    paged = accounts.accumulate(entries, TIME_ORDER, page=running_count()).withColumn(
+        "page", F.floor((F.col("page") - 1 + shift) / page_entries)
     )
+
+    def match_page(page: pa.Table) -> pa.Table:
+        page = page.sort_by([("due_on", "ascending"), ("entry_id", "ascending")])
+        ids, is_debt = page["entry_id"].to_numpy(), page["is_debt"].to_numpy()
+        is_payment = pc.equal(page["entry_kind"], PAYMENT).to_numpy()
+        cents = np.array([int(100 * amount) for amount in page["amount"].to_pylist()])
+        signed = np.where(is_debt | is_payment, cents, -cents)
+        both = Side(np.arange(len(ids)), signed, page["entry_date"].cast(pa.int32()).to_numpy())
+
+        match_ids, rules = np.full(len(ids), None), np.full(len(ids), None)
+        for billed, paid, skips in equal_totals(both.without(is_payment), both.without(~is_payment)):
+            rows = np.append(billed, paid)
+            match_ids[rows] = int(ids[paid[0]])
+            rules[rows] = "chosen_total" if skips else "same_total" if len(rows) > 2 else "same_amount"
+        for name, values in (("match_id", match_ids), ("rule", rules)):
+            field, place = page.field(name), page.schema.get_field_index(name)
+            page = page.set_column(place, field, pa.array(values, field.type))
+        return page
+
+    return paged.groupBy("account_id", "page").applyInArrow(match_page, paged.schema)

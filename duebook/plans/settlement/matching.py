@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.clearing import clear_by_amount
+from duebook.operators.clearing import PAGE_ENTRIES, clear_by_amount
 from duebook.operators.joins import stack
 from duebook.operators.settlement import PAYMENT, debts_and_credits
 from duebook.sources.books import Source, open_books
 
 
-def match_payments_by_amount(spark: SparkSession, source: Source) -> DataFrame:
+def match_payments_by_amount(
+    spark: SparkSession, source: Source, *, page_entries: int = PAGE_ENTRIES
+) -> DataFrame:
     """The invoices that each customer payment was probably meant for, and by which ``rule``.
 
-    ``same_amount`` and ``same_total`` rest on amounts that agree to the cent and can be posted as
-    they are; ``earliest_due`` is a guess. Money with no invoice left to pay is listed as
+    ``same_amount``, ``same_total`` and, less surely, ``chosen_total`` rest on amounts that agree to
+    the cent; ``earliest_due`` is a guess. Money with no invoice left to pay is listed as
     ``unapplied``, so each payment's rows add up to it, and no invoice gets more than its amount.
+
+    Totals are searched among ``page_entries`` open entries of an account at a time. That is all of
+    an ordinary account; among many more, some run would equal any payment by accident.
     """
     books = open_books(spark, source)
-    settlement = clear_by_amount(debts_and_credits(books.documents, books.payments))
+    settlement = clear_by_amount(debts_and_credits(books.documents, books.payments), page_entries)
     unapplied = settlement.unused_credits().withColumn("rule", F.lit("unapplied"))
     return (
         stack(settlement.allocations(), unapplied)
