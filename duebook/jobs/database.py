@@ -103,13 +103,14 @@ class ReceivablesDatabase:
             for name in table.key
         )
         rules = {"missing or malformed key": ~F.coalesce(key_fits, F.lit(False))}
-        checked = offered
+        parents = {}
         for foreign_key in table.foreign_keys:
             parent = DATABASE[foreign_key.parent]
-            keys = self.table(parent.name).read().select(*parent.key).toDF(*foreign_key.columns)
             flag = f"not_in_{parent.name}"
-            checked = flag_orphans(checked, keys, flag)
+            keys = self.table(parent.name).read().select(*parent.key)
+            parents[flag] = keys.toDF(*foreign_key.columns)
             rules[f"{foreign_key.columns[-1]} not in {parent.name}"] = F.col(flag)
+        checked = flag_orphans(offered, parents, table.key)
         first_broken = F.coalesce(*(F.when(F.some(broken), rule) for rule, broken in rules.items()))
         findings = (
             checked.groupBy(*table.key)

@@ -25,10 +25,11 @@ def merge_transaction_changes(
     """Apply the feed's accepted updates and deletions, and return the document table as stored.
 
     A document's change with the highest id wins, and an update of an absent document adds it.
+    Only the changes that are new since the last run into ``target`` are written.
     """
     target = target or new_folder(spark, "documents")
     documents, intake = _copy_and_take_feed(spark, open_books(spark, source), target)
-    documents.merge(intake.corrections(), intake.progress())
+    documents.merge(intake.corrections(intake.news_for(documents)), intake.progress())
     return documents.read()
 
 

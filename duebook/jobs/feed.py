@@ -1,5 +1,7 @@
 """Intake of the change feed: type each change, check it, and store or quarantine it."""
 
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from duebook.functions.dates import parse_date
 from duebook.functions.money import parse_amount
 from duebook.operators.changes import DELETED, latest_per_key
 from duebook.operators.integrity import flag_orphans, parent_keys
-from duebook.operators.joins import any_of, stack
+from duebook.operators.joins import any_of, skew_join, stack
 from duebook.session import side_by_side
 from duebook.sources import schemas
 from duebook.sources.books import Books, Source, open_books
@@ -62,11 +64,12 @@ def judge_changes(changes: DataFrame, books: Books) -> DataFrame:
         .when(_any_malformed(DOCUMENT_AMOUNTS), "bad_amount")
         .when(too_long, "too_long")
     )
-    flagged = changes
+    parents = {}
     for foreign_key, orphan_verdict in ORPHAN_VERDICTS.items():
         flag = f"unknown_{foreign_key.columns[-1]}"
-        flagged = flag_orphans(flagged, parent_keys(books, foreign_key), flag)
+        parents[flag] = parent_keys(books, foreign_key)
         verdict = verdict.when(F.col(flag), orphan_verdict)
+    flagged = flag_orphans(changes, parents, FEED.key)
     return flagged.select(*changes.columns, verdict.otherwise(ACCEPTED).alias("verdict"))
 
 
@@ -81,29 +84,48 @@ class FeedIntake:
     def take(self, books: Books) -> None:
         """Check and store the changes in the books' feed that were not received before."""
         seen = stack(*(each.read().select("change_id") for each in (self.accepted, self.rejected)))
-        unseen = books.feed.distinct().join(seen, "change_id", "left_anti")
+        unseen = materialize(books.feed.distinct().join(seen, "change_id", "left_anti"))
         judged = materialize(judge_changes(unseen, books))
         has_values = F.col("change_type") != DELETE
         typed = {
             name: F.when(has_values, _typed(name)) for name in DOCUMENT_DATES + DOCUMENT_AMOUNTS
         }
         is_accepted = F.col("verdict") == ACCEPTED
-        side_by_side(
-            self._spark,
-            lambda: self.accepted.append(judged.where(is_accepted).withColumns(typed)),
-            lambda: self.rejected.append(judged.where(~is_accepted)),
-        )
-
-    def corrections(self) -> DataFrame:
-        """A change set for the document table: each document's last accepted update or deletion."""
-        changes = self.accepted.read().where(F.col("change_type") != INSERT)
-        return latest_per_key(changes, DOCUMENTS.key, "change_id").select(
-            *DOCUMENTS.columns, (F.col("change_type") == DELETE).alias(DELETED)
-        )
+
+        def accept() -> None:
+            if not judged.where(is_accepted).isEmpty():
+                tag = f"delivery{len(self.accepted.tags()) + 1}"
+                self.accepted.append(judged.where(is_accepted).withColumns(typed), tag)
+
+        side_by_side(self._spark, accept, lambda: self.rejected.append(judged.where(~is_accepted)))
 
     def progress(self) -> str:
         """A tag for writes that reflect all accepted changes; it differs once there are more."""
-        return f"changes{self.accepted.read().count()}"
+        return f"delivery{len(self.accepted.tags())}"
+
+    def news_for(self, table: StoredTable) -> DataFrame:
+        """The changes accepted since ``table`` was last written under a ``progress`` tag."""
+        done = set(table.tags())
+        newer = takewhile(lambda tag: tag not in done, reversed(self.accepted.tags()))
+        return self.accepted.written(*newer)
+
+    def history(self, documents: DataFrame | None = None) -> DataFrame:
+        """All accepted updates and deletions, or those with the ids of ``documents``."""
+        changes = self.accepted.read().where(F.col("change_type") != INSERT)
+        if documents is None:
+            return changes
+        ids = documents.select(*DOCUMENTS.key).distinct()
+        return skew_join(changes, ids, DOCUMENTS.key, "left_semi")
+
+    def corrections(self, news: DataFrame | None = None) -> DataFrame:
+        """A change set for the document table: each document's last accepted update or deletion.
+
+        With ``news``, only those among them; one that arrives after a later one is left out.
+        """
+        latest = latest_per_key(self.history(news), DOCUMENTS.key, "change_id")
+        if news is not None:
+            latest = latest.join(news, "change_id", "left_semi")
+        return latest.select(*DOCUMENTS.columns, (F.col("change_type") == DELETE).alias(DELETED))
 
 
 def load_transaction_feed(

@@ -29,7 +29,7 @@ def refresh_open_items(
 ) -> DataFrame:
     """Apply the feed's corrections to stored open items; list what opened, closed or changed.
 
-    Only the customers that a correction touches are worked out again. The movements are stored
+    Only the customers that a new correction touches are worked out again. The movements are stored
     before the items, so that a stop between the two cannot lose them.
     """
     books, target = open_books(spark, source), target or new_folder(spark, "open-items")
@@ -43,19 +43,21 @@ def refresh_open_items(
     side_by_side(spark, store_first_items, lambda: intake.take(books))
     tag = intake.progress()
     if tag not in items.tags():
-        changes = materialize(_changes_after(intake.corrections(), books, items.read()))
+        changes = materialize(_changes_after(intake, books, items))
         movements.replace(_movements(changes), tag)
         items.merge(changes, tag)
     return movements.read()
 
 
-def _changes_after(corrections: DataFrame, books: Books, items: DataFrame) -> DataFrame:
-    corrections = materialize(corrections)
-    replaced = books.documents.join(corrections, "transaction_id", "left_semi")
-    touched = stack(replaced.select("account_id"), corrections.select("account_id"))
-    corrected = apply_changes(books.documents, corrections, DOCUMENTS.key)
+def _changes_after(intake: FeedIntake, books: Books, items: StoredTable) -> DataFrame:
+    """A newly corrected document touches every account that it has ever been on."""
+    history = materialize(intake.history(intake.news_for(items)).select("transaction_id", "account_id"))
+    original = books.documents.join(history, "transaction_id", "left_semi")
+    touched = stack(original.select("account_id"), history.select("account_id"))
+    corrected = apply_changes(books.documents, intake.corrections(), DOCUMENTS.key)
     balances = customer_balances(books.ledger, books.relations)
-    return open_item_changes(books.replacing({DOCUMENTS.name: corrected}), balances, items, touched)
+    books = books.replacing({DOCUMENTS.name: corrected})
+    return open_item_changes(books, balances, items.read(), touched)
 
 
 def _movements(changes: DataFrame) -> DataFrame:

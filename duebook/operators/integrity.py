@@ -1,12 +1,13 @@
 """Foreign key checks, row by row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import all_of
+from duebook.operators.joins import PIECES_PER_PARTITION, all_of, skew_join
 from duebook.operators.lookups import code_set
+from duebook.session import shuffle_width
 from duebook.sources.books import Books
 from duebook.sources.schemas import EXTRACTS, ForeignKey
 
@@ -26,11 +27,19 @@ def parent_keys(books: Books, foreign_key: ForeignKey) -> DataFrame:
     return keys.toDF(*foreign_key.columns)
 
 
-def flag_orphans(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: true where the columns of ``keys``, all filled, hold a value that it lacks.
+def flag_orphans(
+    rows: DataFrame, parents: Mapping[str, DataFrame], row_key: Sequence[str]
+) -> DataFrame:
+    """Add a flag per parent: true where its columns, all filled, hold a value that it lacks.
 
-    ``keys`` is a parent's primary key under the child's column names, so it has no value twice.
+    Each of ``parents`` has a table's keys, repeated or not, under the child's column names. Only
+    distinct, complete values are looked up. Rows meet the missing ones under a salt drawn from
+    ``row_key``, so neither null nor a very common value draws them into one task.
     """
-    matched = rows.join(keys.withColumn("_has_parent", F.lit(True)), keys.columns, "left")
-    is_orphan = is_complete(keys.columns) & F.col("_has_parent").isNull()
-    return matched.select(*rows.columns, is_orphan.alias(flag))
+    salts = PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
+    salted = flagged = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(salts)))
+    for flag, keys in parents.items():
+        used = salted.where(is_complete(keys.columns)).select(*keys.columns, "_salt").distinct()
+        missing = used.join(keys, keys.columns, "left_anti").withColumn(flag, F.lit(True))
+        flagged = skew_join(flagged, missing, used.columns, "left").fillna(False, flag)
+    return flagged.drop("_salt")
