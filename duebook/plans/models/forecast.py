@@ -22,8 +22,8 @@ PAYING_WEEKS = 4
 # The weekly amounts whose departure from the usual week the model weighs.
 SIGNS = ("lately_paid", "lately_billed", "falling_due", "year_before")
 
-# The model learns from the forecasts that could have been made this many weeks earlier.
-TRAINING_ORIGINS = range(-6, -66, -6)
+# The model learns from the forecasts that could have been made every so many weeks in the past.
+ORIGIN_STEP = 6
 
 
 def collections_forecast(
@@ -33,7 +33,8 @@ def collections_forecast(
 
     The forecast starts from the channel's mean week of the past year. A regression that all
     channels share corrects it for recent receipts and billing, for what is falling due, and for
-    the same week a year before. It uses nothing dated ``first_week`` or later.
+    the same week a year before. It learns from the whole past of the books, and uses nothing dated
+    ``first_week`` or later.
     """
     outlooks = materialize(_outlooks(open_books(spark, source), day(first_week), weeks))
     usual = F.col("usual")
@@ -67,13 +68,12 @@ def _outlooks(books: Books, first_week: Column, weeks: int) -> DataFrame:
         return F.floor(F.datediff(date, first_week) / 7)
 
     accounts = books.master.where(is_customer()).select("account_id", "sales_channel_code")
-    first_day = F.date_add(first_week, 7 * (min(TRAINING_ORIGINS) - YEAR_WEEKS))
     entries = customer_entries(books.documents, books.payments).where(
-        F.col("entry_date").between(first_day, F.date_add(first_week, 7 * weeks - 1))
+        F.col("entry_date") < F.date_add(first_week, 7 * weeks)
     )
     amount = F.col("entry_amount")
     # An empty entry per account keeps the channels without any activity in the forecast.
-    flows = (
+    flows = materialize(
         stack(entries.join(accounts, "account_id"), accounts)
         .groupBy(
             "sales_channel_code",
@@ -93,7 +93,7 @@ def _outlooks(books: Books, first_week: Column, weeks: int) -> DataFrame:
         return or_zero(F.sum(F.when(counted, F.col(name)))) / count
 
     return (
-        flows.withColumn("origin", F.explode(F.lit([0, *TRAINING_ORIGINS])))
+        flows.withColumn("origin", F.explode(F.lit([0, *_past_origins(flows)])))
         .withColumn("target", F.explode(F.sequence(origin, origin + weeks - 1)))
         .groupBy("sales_channel_code", "origin", "target")
         .agg(
@@ -105,3 +105,11 @@ def _outlooks(books: Books, first_week: Column, weeks: int) -> DataFrame:
             known_mean("paid", week, target - YEAR_WEEKS, 1).alias("year_before"),
         )
     )
+
+
+def _past_origins(flows: DataFrame) -> list[int]:
+    """Every ``ORIGIN_STEP``-th past week at which the books were in use, and a year before too."""
+    steps = flows.select((F.floor(F.col("week") / ORIGIN_STEP) * ORIGIN_STEP).alias("origin"))
+    in_use = {row.origin for row in steps.where(F.col("origin") < 0).distinct().collect()}
+    year = -(-YEAR_WEEKS // ORIGIN_STEP) * ORIGIN_STEP
+    return sorted(origin for origin in in_use if origin - year in in_use)

@@ -13,8 +13,6 @@ from duebook.operators.settlement import Settlement
 from duebook.session import side_by_side
 from duebook.sources.books import Books, Source, open_books
 
-OBSERVED_MONTH_ENDS = 12
-
 
 def expected_credit_loss(
     spark: SparkSession,
@@ -22,16 +20,18 @@ def expected_credit_loss(
     *,
     balance_date: DateLike = DEFAULT_BALANCE_DATE,
     recovery_months: int = 12,
+    month_ends: int = 12,
 ) -> DataFrame:
     """The provision for each customer's open items in each aging bucket: amount times loss rate.
 
+    The rates are those seen at the last ``month_ends`` whose outcome is known (see ``loss_rates``).
     Credit notes lower a bucket's amount, but never make a provision negative.
     """
     books = open_books(spark, source)
     items, rates = side_by_side(
         spark,
         lambda: aged_items(books, balance_date),
-        lambda: loss_rates(books, balance_date, recovery_months),
+        lambda: loss_rates(books, balance_date, recovery_months, month_ends),
     )
     rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("bucket")]
     at_risk = F.greatest("open_amount", F.lit(0))
@@ -42,17 +42,17 @@ def expected_credit_loss(
     )
 
 
-def loss_rates(books: Books, balance_date: DateLike, recovery_months: int) -> dict[str, float]:
+def loss_rates(
+    books: Books, balance_date: DateLike, recovery_months: int, month_ends: int
+) -> dict[str, float]:
     """Per bucket, the share of past open amounts that was still unpaid ``recovery_months`` later.
 
     The books record no write-offs, so that share stands for the loss. It is taken over the last
-    month ends whose outcome was known on ``balance_date``. A bucket's rate is never below that of
-    a younger one, which also fills in those without a history.
+    ``month_ends`` whose outcome was known on ``balance_date``. A bucket's rate is never below that
+    of a younger one, which also fills in those without a history.
     """
     tomorrow = as_date(balance_date) + timedelta(days=1)
-    follow_ups = [
-        month_end(tomorrow.year, tomorrow.month - 1 - back) for back in range(OBSERVED_MONTH_ENDS)
-    ]
+    follow_ups = [month_end(tomorrow.year, tomorrow.month - 1 - back) for back in range(month_ends)]
     history = (
         Settlement.of(books, through=balance_date)
         .open_on([months_from(each, -recovery_months) for each in follow_ups], follow_ups)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_customer
 from duebook.functions.aging import DELINQUENT_DAYS, days_late
-from duebook.functions.dates import DateLike, day, months_from
+from duebook.functions.dates import DateLike, day, months_apart, months_from
 from duebook.functions.money import or_zero
 from duebook.functions.numbers import clip
-from duebook.operators.joins import skew_join
+from duebook.operators.joins import salted_join
 from duebook.operators.regression import learn_probability, learn_value
 from duebook.operators.settlement import Settlement
 from duebook.sources.books import Books, Source, open_books
@@ -30,19 +30,28 @@ MOST_DAYS_EARLY = 90
 MOST_DAYS = 365
 USUAL_TERM_DAYS = 30
 
-# The past cutoffs that a model learns from, in months before the latest one that it can use.
-TRAINING_OFFSETS = (0, 3, 6, 9)
+# The past cutoffs that a model learns from lie this many months apart.
+QUARTER = 3
+
+# A debt before this day has no quarter before it in the calendar, and so no habits to go by.
+FIRST_DATE = "00020101"
 
 
 def credit_risk_scores(
-    spark: SparkSession, source: Source, *, cutoff: DateLike = DEFAULT_CUTOFF, months: int = 6
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: DateLike = DEFAULT_CUTOFF,
+    months: int = 6,
+    snapshots: int = 4,
 ) -> DataFrame:
     """Each customer's probability, as of ``cutoff``, of being delinquent ``months`` later.
 
-    ``delinquent`` is what the books then showed; the model sees it only for earlier cutoffs.
+    ``delinquent`` is what the books then showed; the model sees it only for earlier cutoffs. It is
+    fitted on all customers at the latest ``snapshots`` quarterly cutoffs whose outcome is known.
     """
     books = open_books(spark, source)
-    past = [months_from(cutoff, -months - offset) for offset in TRAINING_OFFSETS]
+    past = [months_from(cutoff, -months - QUARTER * back) for back in range(snapshots)]
     is_past = F.col("cutoff") < day(cutoff)
     judged_on = F.when(is_past, F.least(F.add_months("cutoff", months), day(cutoff))).otherwise(
         day(months_from(cutoff, months))
@@ -81,19 +90,21 @@ def predict_days_to_settle(
 ) -> DataFrame:
     """How many days each debt of the quarter after ``cutoff`` will take to be paid in full.
 
-    The model is fitted to square roots of days, so a few very late debts cannot pull it far from
-    the typical case. ``actual_days`` is what the books show, null for a debt that is still open.
+    Every debt settled by ``cutoff`` is an example, seen from the start of its own quarter. The model
+    is fitted to square roots of days, so a few very late debts cannot pull it far from the typical
+    case. An account's quarter weighs as the square root of its debts, so no account owns the fit.
+    ``actual_days`` is what the books show, null for a debt that is still open.
     """
     books = open_books(spark, source)
-    cutoffs = [cutoff, *(months_from(cutoff, -3 - offset) for offset in TRAINING_OFFSETS)]
     debts = materialize(Settlement.of(books).debts())
     dated = F.col("entry_date")
+    cutoffs = _quarter_starts(debts, cutoff)
     last_cutoff = F.coalesce(*(F.when(dated > day(each), day(each)) for each in cutoffs))
-    cases = debts.withColumn("cutoff", last_cutoff).where(
-        (dated > day(cutoffs[-1])) & (dated <= day(months_from(cutoff, 3)))
-    )
-    cases = skew_join(cases, _habits(debts, cutoffs), ["account_id", "cutoff"], "left")
-    cases = materialize(_with_terms(cases, books))
+    cases = debts.withColumn("cutoff", last_cutoff).where(dated <= day(months_from(cutoff, QUARTER)))
+    key = ["account_id", "cutoff"]
+    quarters = cases.groupBy(*key).agg(F.count("*").alias("debts_in_quarter"))
+    quarters = materialize(_with_terms(quarters.join(_habits(debts, cutoffs), key, "left"), books))
+    cases = materialize(salted_join(cases, quarters, key, "debts_in_quarter", ["entry_id"]))
 
     granted = F.datediff("payment_due_date", dated)
     granted = F.when(granted >= 0, F.least(granted, F.lit(MOST_DAYS))).otherwise(F.col("term_days"))
@@ -116,9 +127,10 @@ def predict_days_to_settle(
     root = learn_value(
         cases.where(F.col("settled_date") <= day(cutoff)),
         features,
-        F.sqrt(actual_days),
+        F.sqrt(F.least(actual_days, F.lit(MOST_DAYS))),
         untrained=F.sqrt(granted),
         shrinkage=0.01,
+        weight=1 / F.sqrt("debts_in_quarter"),
     )
     return cases.where(dated > day(cutoff)).select(
         F.col("entry_id").alias("transaction_id"),
@@ -128,6 +140,14 @@ def predict_days_to_settle(
     )
 
 
+def _quarter_starts(debts: DataFrame, cutoff: DateLike) -> list[DateLike]:
+    """``cutoff`` and, latest first, the days whole quarters before it that a debt may follow."""
+    past = debts.where(F.col("entry_date").between(day(FIRST_DATE), day(cutoff)))
+    months = past.select(months_apart(day(cutoff), "entry_date")).distinct().collect()
+    quarters = {0} | {back // QUARTER + step for (back,) in months for step in (0, 1)}
+    return [months_from(cutoff, -QUARTER * back) for back in sorted(quarters)]
+
+
 def _habits(debts: DataFrame, cutoffs: Sequence[DateLike], *outcomes: Column) -> DataFrame:
     """How each account had paid by each ``cutoff``, from the first on which it had a debt.
 

@@ -16,8 +16,9 @@ from duebook.sources.workspace import materialize
 
 MAX_EDITS = 2
 
-# In a shorter name, two edits make another name and not a misspelling.
-MIN_MISSPELT_LENGTH = 10
+# Edits per character below which two names may be spellings of one, and up to which they surely are.
+POSSIBLE_MISSPELLING = 0.2
+SURE_MISSPELLING = 0.1
 
 # The traits that may show two accounts to be one firm's, strongest first. Two traits always do; a
 # single one does only if the accounts that share it differ in no other trait that they have.
@@ -58,6 +59,9 @@ def resolve_duplicate_accounts(
     A firm is named after its least customer account, or its least account if it is no customer.
     That account is the one to ``keep``, and further ones on its side are to ``merge`` into it. A
     vendor account is ``related`` to one of the firm's customers already, or is to ``add_relation``.
+
+    Names agree if under a fifth of their characters differ, by two edits at most. If that is over a
+    tenth, as with any slip in a short name, the tax number or the address must agree too.
     """
     books = open_books(spark, source)
     links = materialize(_links(_traits(books, language)))
@@ -97,7 +101,10 @@ def resolve_duplicate_accounts(
 
 
 def _traits(books: Books, language: str) -> DataFrame:
-    """Each account's ``TRAITS``, null where unknown. All spellings of a name become one of them."""
+    """Each account's ``TRAITS``, null where unknown.
+
+    All possible spellings become one ``name``, and all sure ones one ``sure_name``.
+    """
 
     def folded(column: str) -> Column:
         return F.nullif(fold_name(column), F.lit(""))
@@ -114,11 +121,14 @@ def _traits(books: Books, language: str) -> DataFrame:
             F.concat(or_empty("city_code"), F.lit(" "), folded("address")).alias("address"),
         )
     )
-    names = accounts.where(F.length("text") >= MIN_MISSPELT_LENGTH).select("text").distinct()
-    spellings = connected_components(close_texts(names, MAX_EDITS).select("a", "b"))
-    return accounts.join(spellings, F.col("text") == F.col("node"), "left").withColumn(
-        "name", F.coalesce("component", "text")
-    )
+    pairs = materialize(close_texts(accounts.select("text").dropna().distinct(), MAX_EDITS))
+    share = F.col("edit_distance") / F.greatest(F.length("a"), F.length("b"))
+    alike = {"name": share < POSSIBLE_MISSPELLING, "sure_name": share <= SURE_MISSPELLING}
+    for column, is_alike in alike.items():
+        spellings = connected_components(pairs.where(is_alike).select("a", "b"))
+        spelled = accounts.join(spellings, F.col("text") == F.col("node"), "left")
+        accounts = spelled.select(*accounts.columns, F.coalesce("component", "text").alias(column))
+    return accounts
 
 
 def _links(accounts: DataFrame) -> DataFrame:
@@ -128,7 +138,7 @@ def _links(accounts: DataFrame) -> DataFrame:
     """
     marks = [
         F.when(all_of(F.col(trait).isNotNull() for trait in traits), F.to_json(F.struct(*traits)))
-        for traits in EVIDENCE
+        for traits in (("sure_name",) if each == ("name",) else each for each in EVIDENCE)
     ]
     marked = accounts.select("*", F.posexplode(F.array(*marks)).alias("rank", "mark"))
     marked = marked.where(F.col("mark").isNotNull())

@@ -82,6 +82,10 @@ def test_accounts_are_linked_by_agreeing_traits_and_kept_apart_by_conflicts(spar
         "namesake2": (3, "Merkez Eczanesi", "T4", "Dut Sok. 5"),
         "no_number1": (3, "Çamlık Fırını", "0000", "Nar Sok. 6"),
         "no_number2": (3, "Yıldız Berber", "0000", "Ayva Sok. 7"),
+        "S1": (3, "Kardelen", None, "Pasaj 9"),
+        "S2": (3, "Kardelan", None, "Pasaj 9"),
+        "one_letter_off1": (3, "Akın Un", None, None),
+        "one_letter_off2": (3, "Ekin Un", None, None),
         "neighbour1": (3, "Ak Un", "", "Han 8"),
         "neighbour2": (3, "Ok Un", "", "Han 8"),
     }
@@ -109,4 +113,6 @@ def test_accounts_are_linked_by_agreeing_traits_and_kept_apart_by_conflicts(spar
         ("A4", "A1", 4, "name and address", "add_relation"),
         ("B1", "B1", 2, "name", "keep"),
         ("B2", "B1", 2, "name", "merge"),
+        ("S1", "S1", 2, "name and address", "keep"),
+        ("S2", "S1", 2, "name and address", "merge"),
     ]

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from duebook import Books
 from duebook.crosscheck import sql_for
 from duebook.functions.aging import BUCKETS
 from duebook.plans import models
+from duebook.plans.models import forecast, payers
 from tests.builders import account, document, payment, posting, read_tables
 from tests.compare import assert_matches_sql, assert_same_table, rows_of, run_sql
 
@@ -69,11 +71,40 @@ def test_days_to_settle_beat_the_median(spark, sample_books):
     assert np.abs(actual - predicted).mean() < 0.6 * np.abs(actual - np.median(actual)).mean()
 
 
+def test_days_to_settle_hold_when_one_invoice_is_a_third_of_the_books(spark, sample_books, make_books):
+    tables = read_tables(sample_books, "account_transactions", "payments", "account_master")
+    copies = len(tables["account_transactions"]) // 2
+    tables["account_transactions"] += [
+        document("slow giant", 10, "2024-08-01", payment_due_date="2024-08-08")
+        for _ in range(copies)
+    ]
+    tables["payments"].append(payment("slow giant", 10 * copies, "2025-06-01"))
+    result = models.predict_days_to_settle(spark, make_books(**tables)).dropna()
+    actual, predicted = map(np.array, zip(*rows_of(result, "actual_days", "predicted_days")))
+    assert np.abs(actual - predicted).mean() < 0.6 * np.abs(actual - np.median(actual)).mean()
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "oldest", "bound"),
+    [
+        (models.predict_days_to_settle, payers, "entry_date", date(2023, 2, 1)),
+        (models.collections_forecast, forecast, "origin", -100),
+    ],
+)
+def test_the_start_of_the_books_reaches_the_fit(
+    spark, sample_books, monkeypatch, job, module, oldest, bound
+):
+    monkeypatch.setattr(module, "learn_value", Mock(return_value=F.lit(0.0)))
+    job(spark, sample_books)
+    examples = module.learn_value.call_args.args[0]
+    assert examples.agg(F.min(oldest)).first()[0] < bound
+
+
 def test_the_forecast_keeps_up_with_the_mean_week(spark, sample_books):
     weeks = run_sql(sample_books, sql_for("weekly_receipts")).to_pylist()
     baseline_error = sum(abs(float(week["actual_amount"]) - week["usual_amount"]) for week in weeks)
-    forecast = rows_of(models.collections_forecast(spark, sample_books))
-    error = sum(abs(float(actual) - expected) for *_, actual, expected in forecast)
+    forecasts = rows_of(models.collections_forecast(spark, sample_books))
+    error = sum(abs(float(actual) - expected) for *_, actual, expected in forecasts)
     assert error < 1.1 * baseline_error
 
 
