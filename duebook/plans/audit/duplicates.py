@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import skew_join
+from duebook.operators.joins import salted_join
 from duebook.operators.ordered import Groups, earlier_max
 from duebook.sources.books import Source, open_books
 from duebook.sources.schemas import ACCOUNT, DOCUMENTS
@@ -19,12 +19,13 @@ def double_posted_documents(spark: SparkSession, source: Source) -> DataFrame:
     content = [name for name in DOCUMENTS.columns if name != "transaction_id"]
     documents = open_books(spark, source).documents.withColumn("hash", F.xxhash64(*content))
     repeated = materialize(documents.groupBy("hash").count().where(F.col("count") > 1))
-    suspects = materialize(documents.join(repeated, "hash", "left_semi"))
+    ids = DOCUMENTS.key
+    suspects = materialize(salted_join(documents, repeated, ["hash"], "count", ids, "left_semi"))
     originals = suspects.groupBy(*content).agg(
         F.min("transaction_id").alias("original_id"), F.count("*").alias("copy_count")
     )
     return (
-        skew_join(suspects, originals, content)
+        salted_join(suspects, materialize(originals), content, "copy_count", ids)
         .where(F.col("transaction_id") != F.col("original_id"))
         .select(
             "transaction_id",

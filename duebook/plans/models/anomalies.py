@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.accounts import is_invoice
 from duebook.functions.money import net_debit
 from duebook.functions.numbers import magnitude
-from duebook.operators.joins import skew_join
-from duebook.operators.lookups import with_header
+from duebook.operators.joins import salted_join, skew_join
 from duebook.operators.ordered import Groups, running_count
 from duebook.sources.books import Books, Source, open_books
-from duebook.sources.schemas import ACCOUNT
+from duebook.sources.schemas import ACCOUNT, HEADERS
 from duebook.sources.workspace import materialize
 
 SHOWN = ("transaction_id", *ACCOUNT, "transaction_date", "application_code", "current_balance")
@@ -17,6 +17,9 @@ SHOWN = ("transaction_id", *ACCOUNT, "transaction_date", "application_code", "cu
 # Control characters, emoji and other symbols, which clerks rarely type.
 ODD_CHARACTER = r"[\p{C}\p{So}]"
 
+# Up to this many distinct values of all traits, their points are broadcast.
+MAX_BROADCAST_CASES = 1_000_000
+
 
 def posting_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's ``anomaly_score``, its ``rank_no`` by it, and its ``rarest_trait``.
@@ -41,12 +44,18 @@ def posting_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     commonest = counts.groupBy("among").agg(F.max("count").alias("most"))
     rarities = materialize(
         skew_join(counts, commonest, ["among"]).select(
-            "case", F.log2(F.col("most") / F.col("count")).alias("points")
+            "case", "count", F.log2(F.col("most") / F.col("count")).alias("points")
         )
     )
+    # Most documents have a trait's commonest value, so a plain shuffle would gather them in a task.
+    are_few = rarities.count() <= MAX_BROADCAST_CASES
     for name in traits:
-        documents = documents.join(rarities, F.col(f"{name}.case") == F.col("case"))
-        documents = documents.drop(name, "case").withColumnRenamed("points", name)
+        documents = documents.withColumn("case", F.col(f"{name}.case"))
+        if are_few:
+            documents = documents.join(F.broadcast(rarities), "case")
+        else:
+            documents = salted_join(documents, rarities, ["case"], "count", ["transaction_id"])
+        documents = documents.drop(name, "case", "count").withColumnRenamed("points", name)
 
     most_points = F.greatest(*traits)
     rarest = F.lit(list(traits))[F.array_position(F.array(*traits), most_points) - 1]
@@ -87,9 +96,12 @@ def _traits() -> dict[str, tuple[Column, str]]:
 def _with_context(books: Books) -> DataFrame:
     """The documents with their header's date and their account's term and usual size."""
     known = books.master.select(*ACCOUNT, "payment_term", F.lit(True).alias("is_known"))
-    accounts = (
-        books.documents.groupBy(*ACCOUNT)
-        .agg(F.round(F.avg(F.log2(F.abs("current_balance"))), 2).alias("usual_size"))
-        .join(known, list(ACCOUNT), "left")
-    )
-    return skew_join(with_header(books.documents, books, "invoice_date"), accounts, ACCOUNT)
+    usual_size = F.round(F.avg(F.log2(F.abs("current_balance"))), 2).alias("usual_size")
+    holders, ids = F.count("*").alias("holders"), ["transaction_id"]
+    documents = books.documents.withColumn("invoice_header_id", F.when(is_invoice(), F.col("application_id")))
+    accounts = documents.groupBy(*ACCOUNT).agg(usual_size, holders).join(known, list(ACCOUNT), "left")
+    headers = documents.groupBy(*HEADERS.key).agg(holders)
+    headers = headers.join(books.headers.select(*HEADERS.key, "invoice_date"), list(HEADERS.key), "left")
+    for lookup, key in ((accounts, ACCOUNT), (headers, HEADERS.key)):
+        documents = salted_join(documents, materialize(lookup), key, "holders", ids).drop("holders")
+    return documents

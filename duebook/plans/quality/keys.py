@@ -17,35 +17,27 @@ KEY_PARTS = ("key_1", "key_2", "key_3")
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The primary keys, of all extracts, that several rows hold or that have a null column.
 
-    ``version_count`` tells harmless copies (1) from rows that contradict each other. Only keys
-    are shuffled to find the offenders; whole rows are compared just for those.
+    ``version_count`` tells harmless copies (1) from rows that contradict each other. Only typed
+    keys are shuffled to find the offenders; whole rows are compared, and text made, just for those.
     """
     books = open_books(spark, source)
-    rows = stack(*(_keyed_rows(books.read(table), table) for table in EXTRACTS.values()))
-    key = ["table_name", *KEY_PARTS]
-    offenders = materialize(
-        rows.groupBy(*key, "is_complete")
-        .count()
-        .where((F.col("count") > 1) | ~F.col("is_complete"))
-        .select(*key)
-    )
-    # At most one name per extract; it spares the clean tables a second scan.
-    affected = offenders.agg(F.collect_set("table_name")).first()[0]
-    return (
-        skew_join(rows.where(F.col("table_name").isin(affected)), offenders, key, "left_semi")
-        .groupBy(*key)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("content").alias("version_count"))
-    )
+    return stack(*(_offending_keys(books.read(table), table) for table in EXTRACTS.values()))
 
 
-def _keyed_rows(rows: DataFrame, table: Table) -> DataFrame:
+def _offending_keys(rows: DataFrame, table: Table) -> DataFrame:
+    counted = rows.groupBy(*table.key).count()
+    offenders = counted.where((F.col("count") > 1) | ~is_complete(table.key))
+    versions = skew_join(rows, offenders, table.key, "left_semi").groupBy(*table.columns).count()
     parts = [F.col(name) for name in table.key] + [F.lit(None)] * len(KEY_PARTS)
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        *(part.cast("string").alias(name) for name, part in zip(KEY_PARTS, parts)),
-        is_complete(table.key).alias("is_complete"),
-        F.to_json(F.struct(*table.columns), exact_times).alias("content"),
+    return (
+        versions.groupBy(*table.key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        .select(
+            F.lit(table.name).alias("table_name"),
+            *(part.cast("string").alias(name) for name, part in zip(KEY_PARTS, parts)),
+            "row_count",
+            "version_count",
+        )
     )
 
 

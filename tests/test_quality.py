@@ -51,3 +51,9 @@ def test_lengths_count_characters_and_not_bytes(spark, make_books):
         ("office_code", 10, 12, 2),
         ("reference_number", 50, 1, 0),
     ]
+
+
+def test_keys_are_checked_without_turning_rows_into_text(spark, sample_books, capsys):
+    quality.duplicate_keys(spark, sample_books).explain()
+    plan = capsys.readouterr().out
+    assert "json" not in plan.lower() and "hashpartitioning(transaction_id" in plan
