@@ -11,16 +11,19 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import stack
 from duebook.session import rows_per_task, side_by_side
-from duebook.sources.workspace import materialize
+from duebook.sources.workspace import materialize, materialize_result
 
 # An edge is walked in both directions and in Python, so it weighs as much as this many rows.
 ROWS_PER_EDGE = 5
 
+# After so many passes of a search their findings are stored as one table, to keep the plan small.
+PASSES_PER_FOLD = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after any one of its nodes.
@@ -59,27 +62,38 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``sources`` has a ``node`` and its ``origin``, a text. Among equally near ones the least wins.
     A pass is repeated only as often as a shortest chain crosses from one block to another.
     """
+    return materialize_result(lambda: _nearest(*_improvements(edges, sources)))
 
-    def flagged(rows: DataFrame, is_news: bool) -> DataFrame:
-        return rows.withColumn("is_news", F.lit(is_news))
 
+def _improvements(edges: DataFrame, sources: DataFrame) -> list[DataFrame]:
+    """Stored tables of ever better ways to nodes. A pass writes only the nodes that it improves."""
     blocks = _block_count(edges)
-    blocked, reached = side_by_side(
+    blocked, news = side_by_side(
         edges.sparkSession,
         lambda: _blocks_of_neighbours(edges, blocks),
-        lambda: materialize(flagged(sources.withColumn("hops", F.lit(0)), True)),
+        lambda: materialize(sources.withColumn("hops", F.lit(0))),
     )
-    members = blocked.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct()
-    while True:
-        found = _search_blocks(blocked, members.join(reached.where("is_news"), "node"))
-        reached = materialize(
-            stack(flagged(reached, False), flagged(found, True))
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "origin", "is_news")).alias("best"))
-            .select("node", "best.*")
-        )
-        if blocks == 1 or reached.where("is_news").isEmpty():
-            return reached.drop("is_news")
+    ends = F.explode(F.array("a", "b")).alias("node")
+    members, known = materialize(blocked.select(ends, "block").distinct()), [news]
+    while not news.isEmpty():
+        found = _nearest(_search_blocks(blocked, members.join(news, "node")))
+        if blocks == 1:
+            return [*known, found]
+        earlier = stack(*known).select(F.col("node").alias("known_node"), _way().alias("known_way"))
+        is_no_better = (F.col("node") == F.col("known_node")) & (F.col("known_way") <= _way())
+        news = materialize(found.join(earlier, is_no_better, "left_anti"))
+        known.append(news)
+        if len(known) > PASSES_PER_FOLD:
+            known = [materialize(_nearest(*known))]
+    return known
+
+
+def _way() -> Column:
+    return F.struct("hops", "origin")
+
+
+def _nearest(*ways: DataFrame) -> DataFrame:
+    return stack(*ways).groupBy("node").agg(F.min(_way()).alias("best")).select("node", "best.*")
 
 
 def _block_count(edges: DataFrame) -> int:

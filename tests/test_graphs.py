@@ -2,14 +2,17 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from duebook.operators import graphs
 from duebook.operators.graphs import connected_components, nearest_sources
 from duebook.session import TASK_ROWS_SETTING
+from duebook.sources.workspace import materialize
 from tests.compare import rows_of
 
 
@@ -71,3 +74,20 @@ def test_every_node_gets_its_nearest_source(spark, configure, edges, task_rows):
     found = nearest_sources(spark.createDataFrame(edges, ["a", "b"]), sources)
     expected = sorted((node, *min(ways)) for node, ways in reached.items())
     assert rows_of(found, "node", "hops", "origin") == expected
+
+
+def test_a_search_stores_only_what_improves_and_leaves_only_its_result(spark, configure):
+    configure(TASK_ROWS_SETTING, 1_000)
+    chain = spark.createDataFrame(list(pairwise(f"{n:03}" for n in range(800))), ["a", "b"])
+    sources = spark.createDataFrame([("000", "000")], ["node", "origin"])
+    written = []
+
+    def note(rows):
+        stored = materialize(rows)
+        written.append((stored.inputFiles()[0], stored.count() if "hops" in rows.columns else 0))
+        return stored
+
+    graphs.materialize.side_effect = note
+    assert nearest_sources(chain, sources).count() == 800
+    assert sum(count for _, count in written) == 800 > 2 * max(count for _, count in written)
+    assert not any(Path(urlparse(file).path).exists() for file, _ in written)
