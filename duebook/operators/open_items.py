@@ -18,6 +18,7 @@ from duebook.operators.changes import changes_between
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.ordered import Groups, running_sum
 from duebook.operators.routes import document_routes, indebted_routes, possible_listings
+from duebook.operators.skipping import since
 from duebook.session import fits_one_task, side_by_side
 from duebook.sources.books import Books
 from duebook.sources.schemas import ACCOUNT, DOCUMENTS, INT, TEXT, Table
@@ -73,13 +74,18 @@ def aged_items(books: Books, balance_date: DateLike, *carry: str) -> DataFrame:
 
 
 def open_item_changes(
-    books: Books, balances: DataFrame, items: DataFrame, touched: DataFrame
+    books: Books,
+    balances: DataFrame,
+    items: DataFrame,
+    touched: DataFrame,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """The change set that brings earlier open ``items`` up to ``books`` and their ``balances``.
 
     ``touched`` lists each ``account_id`` whose documents or balance may differ since then. Only
     the customers that these accounts appear under are worked out again, and only as far back as
-    they may have open items.
+    they may have open items. To tell how far that is, ``sums`` may stand in for the documents: each
+    adds up those of an account with one sign in one period, and is dated on its first day.
     """
     key, all_routes = ["customer_code"], document_routes(books)
     customers = all_routes.join(touched.distinct(), "account_id").select(*key).distinct()
@@ -88,7 +94,7 @@ def open_item_changes(
     routes = materialize(skew_join(routes, debits, ["account_id"], "left"))
 
     indebted = routes.where(F.col("total_balance").isNotNull())
-    recent = materialize(_possibly_open(books.documents.select(*WALKED_COLUMNS), indebted))
+    recent = materialize(_possibly_open(books.documents.select(*WALKED_COLUMNS), indebted, sums))
     current = _open(recent, _by_customer(recent))
     stale = skew_join(items, routes.select(*key).distinct(), key, "left_semi")
     return changes_between(stale, current.select(*OPEN_ITEMS.columns), ITEM_KEY)
@@ -163,7 +169,9 @@ def _open(routed: DataFrame, customers: Groups) -> DataFrame:
     return judged.where(F.col("remaining_invoice_balance").isNotNull())
 
 
-def _possibly_open(documents: DataFrame, routes: DataFrame) -> DataFrame:
+def _possibly_open(
+    documents: DataFrame, routes: DataFrame, sums: DataFrame | None = None
+) -> DataFrame:
     """Each customer's routed documents back to the oldest day that may hold an open one.
 
     Ahead of a document stand all newer days and, at the very least, its own day's credit notes.
@@ -173,7 +181,8 @@ def _possibly_open(documents: DataFrame, routes: DataFrame) -> DataFrame:
     days = Window.partitionBy("customer_code").orderBy(dated.desc())
     newer = or_zero(F.sum("net").over(days.rowsBetween(Window.unboundedPreceding, -1)))
     horizons = (
-        documents.join(routes, list(ACCOUNT))
+        (documents if sums is None else sums)
+        .join(routes, list(ACCOUNT))
         .groupBy("customer_code", dated)
         .agg(
             F.sum(amount).alias("net"),
@@ -188,5 +197,5 @@ def _possibly_open(documents: DataFrame, routes: DataFrame) -> DataFrame:
     # Joined after the routes, the horizons would draw all documents into a shuffle by customer.
     bounded_routes = materialize(skew_join(routes, horizons, ["customer_code"]))
     horizon = F.col("horizon")
-    routed = documents.join(bounded_routes, list(ACCOUNT))
+    routed = documents.where(since(bounded_routes, "horizon")).join(bounded_routes, list(ACCOUNT))
     return routed.where(horizon.isNull() | (dated >= horizon)).drop("horizon")

@@ -4,13 +4,14 @@ Every write goes to a new numbered folder and counts only once Spark has marked
 Readers therefore never see half a write, on object stores too, and nothing is ever overwritten.
 A write may carry a tag; one whose tag is already there is skipped, which makes replays harmless.
 Updates store just the changed rows and are applied when reading, until enough have piled up to
-be worth a rewrite. A table takes one writer at a time.
+be worth a rewrite. A table that only grows can have its appends folded into ever larger sorted
+folders instead. A table takes one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Sequence
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ from duebook.sources.workspace import escape_glob, find_paths
 FULL, APPEND, MERGE = "full", "append", "merge"
 MERGES_PER_REWRITE = 16
 
+# So many folders of one tier are folded into one of the next, so a row is rewritten once per tier.
+FOLDERS_PER_FOLD = 8
+TIERS = (APPEND, *(f"fold{number}" for number in range(1, 12)))
+
 
 class Version(NamedTuple):
     """One finished write; its fields, joined by dashes, name its folder."""
@@ -75,6 +80,16 @@ class StoredTable:
         """Add rows whose keys are new."""
         self._write(rows.select(*self._table.columns), APPEND, tag)
 
+    def append_and_fold(self, rows: DataFrame, tag: str, order: Sequence[str]) -> None:
+        """``append``, and keep the folders few. A folded one is sorted, so that scans skip files."""
+        self.append(rows, tag)
+        for tier, next_tier in pairwise(TIERS):
+            newest = _trailing(self._live_versions(), tier)
+            if len(newest) < FOLDERS_PER_FOLD:
+                return
+            folded = self._scan(newest).drop(DELETED).repartitionByRange(*order)
+            self._write(folded.sortWithinPartitions(*order), next_tier, "")
+
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``, in place of any rows with the same keys."""
         self.merge(rows.withColumn(DELETED, F.lit(False)), tag)
@@ -92,8 +107,7 @@ class StoredTable:
 
     def superseded_files(self) -> list[str]:
         """Globs of the data files that new readers no longer need, for a retention policy."""
-        versions = self._versions()
-        superseded = versions[: len(versions) - len(self._live_versions())]
+        superseded = sorted(set(self._versions()) - set(self._live_versions()))
         return [f"{escape_glob(self._path(version))}/part-*" for version in superseded]
 
     def _versions(self) -> list[Version]:
@@ -101,9 +115,15 @@ class StoredTable:
         return [Version(*marker.split("/")[0].split("-")) for marker in markers]
 
     def _live_versions(self) -> list[Version]:
-        versions = self._versions()
-        rewrites = [index for index, version in enumerate(versions) if version.kind == FULL]
-        return versions[max(rewrites, default=0) :]
+        live: list[Version] = []
+        for version in self._versions():
+            if version.kind == FULL:
+                live = []
+            elif version.kind in TIERS[1:]:
+                folded = _trailing(live, TIERS[TIERS.index(version.kind) - 1])
+                del live[-len(folded) :]
+            live.append(version)
+        return live
 
     def _path(self, version: Version) -> str:
         return f"{self.folder}/{'-'.join(version)}"
@@ -129,3 +149,7 @@ class StoredTable:
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(self._path(version))
         )
+
+
+def _trailing(versions: Sequence[Version], kind: str) -> list[Version]:
+    return list(takewhile(lambda version: version.kind == kind, reversed(versions)))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.money import TOTAL
+from duebook.functions.money import TOTAL, total
 from duebook.operators.balances import add_up, customer_balances
 from duebook.operators.joins import skew_join, stack
 from duebook.operators.open_items import OPEN_ITEMS, WALKED_COLUMNS, open_item_changes
+from duebook.operators.skipping import SKIPPING_ORDER
 from duebook.session import side_by_side
 from duebook.sources.books import Books
-from duebook.sources.schemas import DOCUMENTS, ID, LEDGER, TEXT, Table
+from duebook.sources.schemas import ACCOUNT, DOCUMENTS, ID, INT, LEDGER, TEXT, Table
 from duebook.sources.stored import StoredTable
 from duebook.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -26,6 +27,13 @@ BALANCES = Table(
 )
 RECEIVED_DOCUMENTS = Table("received_documents", DOCUMENTS.types_of(*WALKED_COLUMNS), DOCUMENTS.key)
 
+# An account's documents of one sign and month as one, dated on the first of that month.
+MONTHLY_SUMS = Table(
+    "monthly_sums",
+    {**DOCUMENTS.types_of(*ACCOUNT, "transaction_date"), "sign": INT, "current_balance": TOTAL},
+    key=(*ACCOUNT, "transaction_date", "sign"),
+)
+
 
 def stream_ledger_balances(
     spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
@@ -44,15 +52,19 @@ def stream_open_items(
 
     A posting can reopen a document of any age, so documents are kept in a table and not in stream
     state. Each batch works out again only the customers whose documents or balances it touched.
+    Their monthly sums tell how far back they can have open items, and older documents are not read.
     """
     job, books = StreamJob(spark, source, target, pace), Books.from_folder(spark, source)
-    documents, balances, items = map(job.stored, (RECEIVED_DOCUMENTS, BALANCES, OPEN_ITEMS))
+    documents, sums, balances, items = map(
+        job.stored, (RECEIVED_DOCUMENTS, MONTHLY_SUMS, BALANCES, OPEN_ITEMS)
+    )
 
     def handle(batch: DataFrame, tag: str) -> None:
         is_document = F.col("transaction_id").isNotNull()
         side_by_side(
             spark,
-            lambda: documents.append(batch.where(is_document), tag),
+            lambda: documents.append_and_fold(batch.where(is_document), tag, SKIPPING_ORDER),
+            lambda: _add_to_months(sums, batch.where(is_document), tag),
             lambda: _post(balances, batch.where(~is_document), books, tag),
         )
         touched = stack(
@@ -60,7 +72,8 @@ def stream_open_items(
             balances.written(tag).select(F.col("customer_code").alias("account_id")),
         )
         so_far = books.replacing({DOCUMENTS.name: documents.read()})
-        items.merge(open_item_changes(so_far, balances.read(), items.read(), touched), tag)
+        changes = open_item_changes(so_far, balances.read(), items.read(), touched, sums.read())
+        items.merge(changes, tag)
 
     job.run(stack(job.read(DOCUMENTS).select(*WALKED_COLUMNS), job.read(LEDGER)), handle)
     return items.read()
@@ -71,3 +84,12 @@ def _post(balances: StoredTable, postings: DataFrame, books: Books, tag: str) ->
     added = customer_balances(postings, books.relations)
     before = skew_join(balances.read(), added.select("customer_code"), BALANCES.key, "left_semi")
     balances.upsert(add_up(stack(before, added), "customer_code"), tag)
+
+
+def _add_to_months(sums: StoredTable, documents: DataFrame, tag: str) -> None:
+    """Add a batch of documents to the stored sums of their accounts and months."""
+    key, amount = MONTHLY_SUMS.key, total("current_balance").alias("current_balance")
+    month, sign = F.trunc("transaction_date", "month"), F.signum("current_balance").cast(INT)
+    added = documents.withColumns({"transaction_date": month, "sign": sign}).groupBy(*key).agg(amount)
+    before = skew_join(sums.read(), added.select(*key), key, "left_semi")
+    sums.upsert(stack(before, added).groupBy(*key).agg(amount), tag)

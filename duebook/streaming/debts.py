@@ -8,6 +8,7 @@ from duebook.operators.changes import changes_between
 from duebook.operators.joins import stack
 from duebook.operators.ordered import Groups, running_sum
 from duebook.operators.settlement import debts_and_credits
+from duebook.operators.skipping import SKIPPING_ORDER, since
 from duebook.session import side_by_side
 from duebook.sources.schemas import DATE, DOCUMENTS, PAYMENTS, TEXT, Table
 from duebook.sources.workspace import materialize
@@ -42,9 +43,10 @@ def stream_unsettled_invoices(
     debts, totals, unsettled = map(job.stored, (DEBTS, ACCOUNT_TOTALS, UNSETTLED))
 
     def handle(entries: DataFrame, tag: str) -> None:
+        new_debts = entries.where("is_debt").withColumnsRenamed(DEBT_COLUMNS)
         side_by_side(
             spark,
-            lambda: debts.append(entries.where("is_debt").withColumnsRenamed(DEBT_COLUMNS), tag),
+            lambda: debts.append_and_fold(new_debts, tag, SKIPPING_ORDER),
             lambda: totals.upsert(_totals_after(entries, totals.read()), tag),
         )
         unsettled.merge(_changes(unsettled.read(), debts.read(), totals.written(tag)), tag)
@@ -73,10 +75,8 @@ def _changes(unsettled: DataFrame, debts: DataFrame, touched: DataFrame) -> Data
     dated, amount = F.col("transaction_date"), F.col("current_balance")
     is_recent = F.coalesce(dated >= F.col("new_since"), F.lit(False))
     before = unsettled.join(touched, "account_id")
-    # As a literal, the bound lets the scan skip the files of earlier days.
-    (oldest_day,) = touched.agg(F.unix_date(F.min("new_since"))).first()
-    bound = F.date_from_unix_date(F.lit(oldest_day))
-    recent = debts.where(dated >= bound).join(touched, "account_id")
+    is_near = since(touched.dropna(subset="new_since"), "new_since")
+    recent = debts.where(is_near).join(touched, "account_id")
     in_doubt = materialize(stack(recent.where(is_recent), before.where(~is_recent)))
     walked = Groups.of(in_doubt, ["account_id"], "transaction_id").accumulate(
         in_doubt,

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_invoice
+from duebook.operators.changes import DELETED
 from duebook.operators.joins import stack
 from duebook.operators.lookups import with_process_text
+from duebook.operators.skipping import covering
 from duebook.sources.books import Books
 from duebook.sources.schemas import DATE, DEFAULT_LANGUAGE, DOCUMENTS, HEADERS, ID, TEXT, Table
 from duebook.sources.workspace import materialize
 from duebook.streaming.runner import CATCH_UP, Pace, StreamJob
 
+# Header ids within a stretch of this length are looked up as one range.
+IDS_PER_RANGE = 100_000
+
 RECEIVED_HEADERS = Table(
     "received_headers",
     HEADERS.types_of("invoice_header_id", "invoice_date", "process_code"),
@@ -40,6 +45,7 @@ def stream_invoice_header_match(
 
     The two may come any time apart. A stream-stream join would so keep every document in state
     for ever, and all of a header's in one task. Here only those without a header wait, in a table.
+    A batch reads only the headers near its invoices' ids, and writes only what it changes.
     """
     job, books = StreamJob(spark, source, target, pace), Books.from_folder(spark, source)
     headers, waiting, matched = map(
@@ -54,13 +60,17 @@ def stream_invoice_header_match(
 
     def handle(batch: DataFrame, tag: str) -> None:
         is_header = F.col("transaction_id").isNull()
-        headers.append(batch.where(is_header), tag)
-        arrived = batch.where(~is_header).select(*WAITING_INVOICES.columns)
+        headers.append_and_fold(batch.where(is_header), tag, HEADERS.key)
         # Stored, a small batch is known to be small, and meets the headers without their shuffle.
-        invoices = materialize(stack(waiting.read(), arrived))
-        pairs = invoices.join(headers.read(), "invoice_header_id")
-        matched.append(with_process_text(pairs, books, language), tag)
-        waiting.replace(invoices.join(matched.written(tag), "transaction_id", "left_anti"), tag)
+        arrived = materialize(batch.where(~is_header).select(*WAITING_INVOICES.columns))
+        (key,) = HEADERS.key
+        is_near = covering(arrived, F.floor(F.col(key) / IDS_PER_RANGE), {key: (key, key)})
+        freed = waiting.read().join(headers.written(tag), key)
+        pairs = stack(arrived.join(headers.read().where(is_near), key), freed)
+        matched.append_and_fold(with_process_text(pairs, books, language), tag, DOCUMENTS.key)
+        unmatched = arrived.join(matched.written(tag), "transaction_id", "left_anti")
+        changes = unmatched.withColumn(DELETED, F.lit(False)), freed.withColumn(DELETED, F.lit(True))
+        waiting.merge(stack(*changes), tag)
 
     job.run(stack(linked_invoices, job.read(HEADERS).select(*RECEIVED_HEADERS.columns)), handle)
     return matched.read()

@@ -1,14 +1,23 @@
 """Reading extracts as streams and handing their micro-batches to a job."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.session import with_setting
 from duebook.sources.schemas import Table
 from duebook.sources.stored import StoredTable
 from duebook.sources.workspace import escape_glob, find_paths, new_folder, scratch_scope
 
+# The feed's streams remember every change id, which would outgrow the heap.
+STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A stream copies the session's settings as it starts, so streams take turns at starting.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -77,11 +86,12 @@ class StreamJob:
                 handle(batch, f"batch{number}")
 
         every = self._pace.every
-        (
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self._target}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(handle_batch)
-            .start()
-            .awaitTermination()
         )
+        with _starting, with_setting(self._spark, STATE_SETTING, STATE_ON_DISK):
+            query = writer.start()
+        query.awaitTermination()

@@ -54,6 +54,15 @@ def test_a_stored_table_applies_writes_in_order_and_folds_them_in(table, pairs,
     assert rows_of(first) == [("a", 1), ("b", 1), (None, 1)]
 
 
+def test_appends_are_folded_into_few_folders(table, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDERS_PER_FOLD", 3)
+    for number in [*range(22), 21]:
+        table.append_and_fold(pairs((f"{number:02}", number)), f"batch{number}", ["key"])
+    assert rows_of(table.read(), "value") == [(number,) for number in range(22)]
+    # 22 batches are two folders of nine, one of three and a single one.
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 4
+
+
 def test_a_failed_write_leaves_no_trace_and_a_replayed_one_is_skipped(table, pairs):
     failing = pairs(("a", 1)).union(pairs(("b", 1)).withColumn("value", F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):

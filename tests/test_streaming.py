@@ -1,14 +1,17 @@
 """Streams end at the batch result, however their rows arrive and wherever they are stopped."""
 
 from contextlib import contextmanager
+from datetime import date
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook import streaming
+from duebook.operators import open_items
+from duebook.sources import stored
 from duebook.sources.schemas import DOCUMENTS, FEED, HEADERS, LEDGER, PAYMENTS
-from duebook.streaming import runner
+from duebook.streaming import balances, debts, invoices, runner
 from duebook.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.builders import account, document, payment, posting, relation, write_books
@@ -37,6 +40,7 @@ def stop_after_the_batch():
 def test_shuffled_files_and_stops_change_nothing(
     spark, tmp_path, monkeypatch, stop_before_writing, stream
 ):
+    monkeypatch.setattr(stored, "FOLDERS_PER_FOLD", 2)
     tables, folder = awkward_tables(), tmp_path / "books"
     for name in STREAMED:
         Random(name).shuffle(tables[name])
@@ -88,3 +92,37 @@ def test_a_late_older_debt_reopens_a_settled_one(spark, tmp_path):
 def test_a_stream_refuses_a_source_without_its_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="general_ledger"):
         streaming.stream_ledger_balances(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("stream", "module", "chooser", "history", "needed"),
+    [
+        (streaming.stream_open_items, open_items, "since", balances.RECEIVED_DOCUMENTS, 3),
+        (streaming.stream_unsettled_invoices, debts, "since", debts.DEBTS, 2),
+        (streaming.stream_invoice_header_match, invoices, "covering", invoices.RECEIVED_HEADERS, 2),
+    ],
+)
+def test_a_small_batch_skips_closed_history_despite_a_stray_old_row(
+    spark, tmp_path, monkeypatch, stream, module, chooser, history, needed
+):
+    def deliver(**tables):
+        stream(spark, write_books(tmp_path / "books", tables), target=f"{tmp_path}/target")
+
+    months = {n * 10**6: date(2023 + n // 12, n % 12 + 1, 9) for n in range(24)}
+    deliver(
+        account_master=map(account, "AB"),
+        account_transactions=[document("A", 9, on, application_id=n) for n, on in months.items()],
+        invoice_headers=[{"invoice_header_id": number} for number in months],
+        general_ledger=[posting("A", 10), posting("B", 1)],
+    )
+    choose, filters = getattr(module, chooser), []
+
+    def note(*arguments):
+        filters.append(choose(*arguments))
+        return filters[-1]
+
+    monkeypatch.setattr(module, chooser, note)
+    new = document("A", 9, "2025-01-09", application_id=max(months))
+    deliver(account_transactions=[new, document("B", 1, "2022-02-01", application_id=0)])
+    received = stored.StoredTable(spark, f"{tmp_path}/target", history).read()
+    assert received.where(filters[0]).count() == needed
