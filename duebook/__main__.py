@@ -31,6 +31,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if isinstance(default, Pace):
             flag = "--every"
             options = {"type": lambda text: Pace(every=text), "help": "keep running: '1 minute'"}
+        elif isinstance(default, bool):
+            options["action"] = argparse.BooleanOptionalAction
         elif isinstance(default, tuple):
             options["nargs"] = "+"
         elif isinstance(default, int | float | Decimal):

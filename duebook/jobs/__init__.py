@@ -5,20 +5,24 @@ back from what it stored. Run again with the same ``target``, it finishes what a
 open and repeats nothing.
 """
 
+from duebook.jobs.archive import archive_settled_history
 from duebook.jobs.csv_load import load_csv_documents
 from duebook.jobs.database import aging_report_from_database, load_receivables_database
 from duebook.jobs.documents import append_new_documents, merge_transaction_changes
 from duebook.jobs.feed import load_transaction_feed
+from duebook.jobs.postings import post_changes_to_ledger
 from duebook.jobs.publish import publish_aging_reports
 from duebook.jobs.refresh import refresh_average_payment_days, refresh_open_items
 
 __all__ = [
     "aging_report_from_database",
     "append_new_documents",
+    "archive_settled_history",
     "load_csv_documents",
     "load_receivables_database",
     "load_transaction_feed",
     "merge_transaction_changes",
+    "post_changes_to_ledger",
     "publish_aging_reports",
     "refresh_average_payment_days",
     "refresh_open_items",

@@ -154,6 +154,21 @@ class Settlement:
             .drop("completed_on", "credited")
         )
 
+    def remainders(self) -> DataFrame:
+        """Every debt and credit with the ``remainder`` of it that is not allocated."""
+        is_debt, amount = F.col("is_debt"), F.col("amount")
+        debt, credit = F.when(is_debt, amount), F.when(~is_debt, amount)
+        lined_up = self._accounts.accumulate(
+            self._entries,
+            ENTRY_ORDER,
+            owed=running_sum(debt),
+            received=running_sum(credit),
+            all_owed=group_sum(debt),
+            all_received=group_sum(credit),
+        ).withColumn("ends_at", F.when(is_debt, F.col("owed")).otherwise(F.col("received")))
+        other_side = F.when(is_debt, F.col("all_received")).otherwise(F.col("all_owed"))
+        return lined_up.select(*self._entries.columns, left_after(other_side).alias("remainder"))
+
     def unused_credits(self) -> DataFrame:
         """The credits that reach beyond all of their account's debts, by ``unapplied_amount``.
 

@@ -1,5 +1,6 @@
 """Audit tests on documents and payments."""
 
+from duebook.plans.audit.digits import first_digit_deviations
 from duebook.plans.audit.duplicates import double_posted_documents, suspected_duplicate_payments
 from duebook.plans.audit.invoices import (
     invoice_amount_outliers,
@@ -15,6 +16,7 @@ from duebook.plans.audit.sequences import (
 __all__ = [
     "backdated_postings",
     "double_posted_documents",
+    "first_digit_deviations",
     "invoice_amount_outliers",
     "invoice_header_mismatches",
     "invoice_number_gaps",

@@ -23,6 +23,7 @@ from duebook.plans.report.variants import (
     open_items_as_of,
     open_items_collated,
     open_items_customer_balance,
+    period_close_report,
     vendor_open_items,
 )
 
@@ -40,6 +41,7 @@ __all__ = [
     "open_items_collated",
     "open_items_customer_balance",
     "partially_closed_invoices",
+    "period_close_report",
     "related_vendor_documents",
     "running_balance",
     "tied_documents",

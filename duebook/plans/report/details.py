@@ -15,7 +15,7 @@ from duebook.operators.lookups import (
 )
 from duebook.operators.open_items import find_open_items
 from duebook.operators.routes import OWN_SECTION, indebted_routes
-from duebook.sources.books import Source, open_books
+from duebook.sources.books import Books, Source, open_books
 from duebook.sources.schemas import (
     ACCOUNT,
     CUSTOMER,
@@ -77,20 +77,27 @@ def aging_report(
     """Every open item with its open amount, days to the due date, texts and account details.
 
     ``balance_date`` (``yyyyMMdd``) only sets ``days_overdue``; to leave out later rows as well,
-    use ``aging_report_as_of``. A vendor's document is listed under the related customer's code,
+    use ``period_close_report``. A vendor's document is listed under the related customer's code,
     but with the vendor's name and details. With ``balance_of="customer_code"`` it is also measured
     against that customer's balance.
 
     Details are joined last, so that they meet only open documents and stay out of the sort.
     """
-    books = open_books(spark, source)
-    items = find_open_items(books, _DOCUMENT_DETAILS, indebted_routes(books, balance_of=balance_of))
+    return detailed_items(open_books(spark, source), balance_date, language, balance_of)
+
+
+def detailed_items(
+    books: Books, balance_date: DateLike, language: str, balance_of: str, *carry: str
+) -> DataFrame:
+    """The rows of ``aging_report``, followed by the document columns ``carry``."""
+    routes = indebted_routes(books, balance_of=balance_of)
+    items = find_open_items(books, [*_DOCUMENT_DETAILS, *carry], routes)
     described_as = F.when(F.col("section_no") == OWN_SECTION, CUSTOMER).otherwise(VENDOR)
     described = with_descriptions(items, books, language).withColumns(
         {"account_type_code": described_as, "days_overdue": days_overdue(day(balance_date))}
     )
     detailed = skew_join(described, account_details(books, language), ACCOUNT, "left")
-    return detailed.select(*REPORT.columns)
+    return detailed.select(*REPORT.columns, *carry)
 
 
 def account_enrichment(

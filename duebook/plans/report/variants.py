@@ -1,6 +1,6 @@
 """Open items under other rules than the report's own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.accounts import is_vendor
@@ -11,16 +11,26 @@ from duebook.operators.balances import vendor_balances
 from duebook.operators.joins import stack
 from duebook.operators.open_items import WALKED_COLUMNS, find_open_items, open_documents
 from duebook.operators.routes import indebted_routes
-from duebook.plans.report.details import aging_report
+from duebook.plans.report.details import aging_report, detailed_items
 from duebook.sources.books import Books, Source, open_books
 from duebook.sources.schemas import (
     ACCOUNT,
+    CODES,
     DEFAULT_LANGUAGE,
     DOCUMENTS,
+    INVOICE,
     LEDGER,
     MASTER,
+    NAMES,
     PAYMENTS,
-    RELATIONS,
+    PROFILES,
+    Table,
+)
+
+# The text columns by which rows are matched, tested or ordered.
+FOLDED_COLUMNS = frozenset(
+    """account_id vendor_code reference_number application_code debit_reason_code process_code
+    representative_id code lang_code""".split()
 )
 
 
@@ -74,24 +84,77 @@ def aging_report_as_of(
     return aging_report(spark, books, balance_date=balance_date, language=language)
 
 
+def folded_books(books: Books) -> Books:
+    """The books with every code and document number in capitals and without trailing spaces.
+
+    Where rows that describe an account or a code come to share a key, the least as stored wins.
+    """
+
+    def folded(name: str) -> Column:
+        if name not in FOLDED_COLUMNS:
+            return F.col(name)
+        # The source of invoices keeps the one spelling by which the library knows it.
+        is_source = F.col("code_set") == "source" if name == "code" else F.lit(name == "application_code")
+        is_invoice = is_source & (fold_code(name) == INVOICE.upper())
+        return F.when(is_invoice, INVOICE).otherwise(fold_code(name)).alias(name)
+
+    def open_folded(table: Table) -> DataFrame:
+        rows = books.read(table)
+        if table not in (MASTER, NAMES, PROFILES, CODES):
+            return rows.select(*map(folded, rows.columns))
+        winner = F.min_by(F.struct(*map(folded, rows.columns)), F.struct(*table.key))
+        return rows.groupBy(*map(folded, table.key)).agg(winner.alias("winner")).select("winner.*")
+
+    return Books(open_folded)
+
+
 def open_items_collated(spark: SparkSession, source: Source) -> DataFrame:
     """Open items with account codes and document numbers blind to case and trailing spaces.
 
     Many databases compare text this way, so it finds the documents posted under a mistyped id.
     """
-    books = open_books(spark, source)
+    return find_open_items(folded_books(open_books(spark, source)))
+
 
-    def folded(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.withColumns({name: fold_code(name) for name in ("account_id", *columns)})
-
-    master = folded(books.master).groupBy(*ACCOUNT).agg(F.min("payment_term").alias("payment_term"))
-    tables = {
-        DOCUMENTS.name: folded(books.documents, "reference_number"),
-        LEDGER.name: folded(books.ledger),
-        RELATIONS.name: folded(books.relations, "vendor_code"),
-        MASTER.name: master,
-    }
-    return find_open_items(books.replacing(tables))
+def period_close_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    balance_date: DateLike = DEFAULT_BALANCE_DATE,
+    language: str = DEFAULT_LANGUAGE,
+    fold_codes: bool = True,
+    as_of: bool = True,
+    customer_balance: bool = True,
+) -> DataFrame:
+    """The full report for closing a period, whose open amounts follow each customer's ledger.
+
+    With ``fold_codes``, codes match regardless of case and trailing spaces; the customer's and the
+    salesperson's are shown folded and all other text as stored. With ``as_of``, nothing dated after
+    ``balance_date`` counts. With ``customer_balance``, a related vendor's documents are measured
+    against the customer's balance. With all three off this is ``aging_report``.
+    """
+    books = open_books(spark, source)
+    if as_of:
+        books = books_as_of(books, balance_date)
+    balance_of = "customer_code" if customer_balance else "account_id"
+    if not fold_codes:
+        return detailed_items(books, balance_date, language, balance_of)
+
+    # A line of only spaces equals the empty one and so gets no separator, but it is still shown.
+    line = F.col("line_description")
+    is_blank = F.rtrim(line) == ""
+    blanks = F.when(is_blank, line).otherwise("").alias("blanks")
+    documents = books.documents.withColumns(
+        {
+            "stored": F.struct("reference_number", "application_code", blanks),
+            "line_description": F.when(is_blank, "").otherwise(line),
+        }
+    )
+    books = folded_books(books.replacing({DOCUMENTS.name: documents}))
+    items = detailed_items(books, balance_date, language.upper().rstrip(" "), balance_of, "stored")
+    as_stored = {name: F.col("stored")[name] for name in ("reference_number", "application_code")}
+    as_stored["description"] = F.concat("description", "stored.blanks")
+    return items.withColumns(as_stored).drop("stored")
 
 
 def vendor_open_items(

@@ -6,13 +6,23 @@ from datetime import date
 import pytest
 
 from duebook import Books, jobs
+from duebook.jobs.archive import KINDS
 from duebook.jobs.database import ReceivablesDatabase
 from duebook.jobs.feed import FeedIntake
 from duebook.operators.open_items import OPEN_ITEMS
 from duebook.plans import quality, report
-from duebook.sources.schemas import ATTRIBUTES, DOCUMENTS, EXTRACTS, FEED, PROFILES
+from duebook.sources.schemas import ATTRIBUTES, DOCUMENTS, EXTRACTS, FEED, LEDGER, PROFILES
 from duebook.sources.stored import StoredTable
-from tests.builders import account, change, code, document, posting, read_tables, write_books
+from tests.builders import (
+    account,
+    change,
+    code,
+    document,
+    payment,
+    posting,
+    read_tables,
+    write_books,
+)
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -160,3 +170,106 @@ def test_the_quarantine_names_the_rule_that_each_row_broke(spark, make_books, ta
         ("general_ledger", "account_id not in account_master", 1, "untyped"),
     ]
     assert rows_of(database.table("general_ledger").read(), "account_id") == [("twice",)]
+
+
+def test_a_delivery_writes_only_its_own_changes(spark, tmp_path, target):
+    def deliver(*changes):
+        books = write_books(tmp_path / "books", {"transaction_feed": changes})
+        jobs.merge_transaction_changes(spark, books, target=target)
+        stored = StoredTable(spark, target, DOCUMENTS)
+        return rows_of(stored.written(stored.tags()[-1]), "transaction_id")
+
+    assert len(deliver(*(change(100 + number, "U", number) for number in range(100)))) == 100
+    assert deliver(change(300, "D", 7), change(1, "D", 8)) == [(7,)]
+
+
+def test_open_items_follow_a_document_through_several_deliveries(spark, tmp_path, target):
+    def deliver(*changes, **tables):
+        books = write_books(tmp_path / "books", {"transaction_feed": changes, **tables})
+        moved = jobs.refresh_open_items(spark, books, target=target)
+        stored = StoredTable(spark, target, OPEN_ITEMS).read()
+        item = ("customer_code", "transaction_id")
+        return rows_of(moved, *item, "movement"), rows_of(stored, *item)
+
+    def put(change_id, transaction_id, customer):
+        return change(change_id, "U", transaction_id, **account(customer), current_balance="100")
+
+    assert deliver(
+        put(1, 1, "B"),
+        account_master=map(account, "ABC"),
+        account_transactions=[document("A", 100, transaction_id=1)],
+        general_ledger=[posting(customer, 100) for customer in "ABC"],
+    ) == ([("A", 1, "closed"), ("B", 1, "opened")], [("B", 1)])
+    assert deliver(put(2, 1, "C"), put(3, 2, "A")) == (
+        [("A", 2, "opened"), ("B", 1, "closed"), ("C", 1, "opened")],
+        [("A", 2), ("C", 1)],
+    )
+    deletions = change(4, "D", 1), change(5, "D", 2)
+    assert deliver(*deletions) == ([("A", 2, "closed"), ("C", 1, "closed")], [])
+
+
+def test_the_ledger_is_posted_each_change_once(spark, tmp_path, target, stop_before_writing):
+    def deliver(*changes, **tables):
+        books = write_books(tmp_path / "books", {"transaction_feed": changes, **tables})
+        return rows_of(jobs.post_changes_to_ledger(spark, books, target=target))
+
+    huge = 9_000_000_000_000_000
+    assert deliver(
+        change(1, "U", 1, **account("B"), amount_debit="80"),
+        change(2, "I", None, amount_credit="5"),
+        change(3, "I", None, **account("unknown"), amount_debit="1"),
+        account_master=map(account, "AB"),
+        account_transactions=[document("A", 100, transaction_id=1, amount_debit=100)],
+        general_ledger=[{**posting("A", 130), "ledger_id": 10}],
+    ) == [(3, "A", 130, -100, 30), (3, "B", 0, 80, 80), (None, None, 0, -5, -5)]
+    stop_before_writing(LEDGER.name)
+    with pytest.raises(InterruptedError):
+        deliver(change(4, "D", 1))
+    large = [change(number, "I", None, **account("A"), amount_debit=str(huge)) for number in (5, 6)]
+    expected = [(3, "A", 130, 2 * huge - 100, 2 * huge + 30), (None, None, 0, -5, -5)]
+    assert deliver(*large) == deliver() == expected
+    stored = StoredTable(spark, target, LEDGER).read()
+    assert rows_of(stored, "ledger_id") == [(number,) for number in range(10, 17)]
+
+
+def test_closing_in_steps_and_after_a_stop_stores_every_row_once(
+    spark, make_books, target, stop_before_writing
+):
+    books = make_books(
+        account_transactions=[
+            document("A", 100, "2025-01-10", transaction_id=1),
+            document("A", 100, "2025-05-10", transaction_id=2),
+            document("A", 100, "2025-12-31", transaction_id=3),
+            document("A", 0, "2025-01-01", transaction_id=4),
+            document("A", None, None, transaction_id=5),
+            document("B", -70, "2025-03-01", transaction_id=6),
+            document("B", 30, "2025-09-01", transaction_id=7),
+        ],
+        payments=[
+            payment("A", 150, "2025-06-01", payment_id=1),
+            payment("A", 60, "2025-12-31", payment_id=2),
+            payment("A", 90, "2026-01-01", payment_id=3),
+            payment("A", -5, "2025-02-01", payment_id=4),
+        ],
+    )
+
+    def close(**options):
+        live = jobs.archive_settled_history(spark, books, **options)
+        return rows_of(live, "entry_kind", "entry_id", "entry_amount", "carried_amount")
+
+    stop_before_writing("live_payments")
+    with pytest.raises(InterruptedError):
+        close(closing_date="20250630", target=target)
+    expected = [
+        ("document", 3, 100, 90),
+        ("document", 4, 0, 0),
+        ("document", 5, None, None),
+        ("document", 6, -70, -40),
+        ("payment", 3, 90, 90),
+        ("payment", 4, -5, -5),
+    ]
+    assert close(target=target) == close() == expected
+    for kind in KINDS:
+        archived, live = (StoredTable(spark, target, t).read() for t in (kind.archived, kind.live))
+        stored = archived.union(live.drop("carried_amount"))
+        assert rows_of(stored) == rows_of(Books.from_folder(spark, books).read(kind.table))

@@ -5,8 +5,10 @@ from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
-from duebook.operators import clearing
+import pytest
+
 from duebook.plans import settlement
+from duebook.session import TASK_ROWS_SETTING
 from tests.builders import document, payment, read_tables
 from tests.compare import rows_of
 
@@ -64,8 +66,7 @@ def test_an_invoice_paid_in_advance_closes_on_its_own_date(spark, make_books):
     ]
 
 
-def test_each_matching_rule_also_across_pages(spark, make_books, monkeypatch):
-    monkeypatch.setattr(clearing, "PAGE", 2)
+def test_each_matching_rule(spark, make_books):
     amounts = {1: "900.01", 2: "20.02", 3: "30.03", 4: "-5.50", 5: "70.07", 6: "11.11"}
     books = make_books(
         account_transactions=[
@@ -130,3 +131,86 @@ def test_matching_accounts_for_every_cent_once(spark, awkward_books, tiny_tasks)
     assert paid == {key: amount for key, amount in amounts.items() if amount > 0}
     for row in customer_rows(awkward_books, "account_transactions", "transaction_date"):
         assert received[row["transaction_id"]] <= max(row["current_balance"] or 0, 0)
+
+
+def habits():
+    """By customer, deliveries as the day and amounts billed, and the days and amounts paid."""
+    draw = Random(7)
+    amounts = [Decimal(draw.randint(1_000, 900_000)) / 100 for _ in range(40)]
+    months = range(0, 90, 30)
+    return {
+        "run of 7": [(0, amounts[:7], [(20, sum(amounts[:7]))])],
+        "run of 40": [(0, amounts, [(50, sum(amounts))])],
+        "three parts": [(0, ["400.10", "200.50"], [(9, "100.10"), (19, "200.20"), (29, "300.30")])],
+        "repeated total": [(day, ["10.15", "20.20"], [(day + 9, "30.35")]) for day in months],
+        "recurring amount": [(-700, ["50.55"], [])]
+        + [(day, ["50.55"], [(day + 9, "50.55")]) for day in months],
+        "400 days late": [(0, ["77.77"], [(400, "77.77")]), (1, ["1.23", "4.56"], [(401, "5.79")])],
+        "in advance": [(60, ["88.88"], [(0, "88.88")])],
+        "skipped invoice": [(0, ["11.11", "22.22"], [(20, "33.33")]), (1, ["9000.01"], [])],
+        "one of 40 disputed": [(0, amounts, [(90, sum(amounts))]), (33, ["512.34"], [])],
+        "several skipped": [(0, amounts[:4], [(30, sum(amounts[:4]))]), (1, amounts[4:7], [])],
+    }
+
+
+@pytest.mark.parametrize("task_rows", [100_000, 12])
+def test_every_habit_is_matched_past_an_old_unpaid_invoice(spark, make_books, configure, task_rows):
+    def on(day):
+        return date(2024, 1, 1) + timedelta(day)
+
+    documents, payments, meant = [], [], set()
+    for customer, deliveries in habits().items():
+        documents.append(document(customer, "999999.99", on(-800)))
+        for day, amounts, parts in deliveries:
+            billed = [document(customer, each, on(day + 2 * i)) for i, each in enumerate(amounts)]
+            paid = [payment(customer, amount, on(paid_on)) for paid_on, amount in parts]
+            meant |= {(p["payment_id"], d["transaction_id"]) for p in paid for d in billed}
+            documents, payments = documents + billed, payments + paid
+
+    configure(TASK_ROWS_SETTING, task_rows)
+    books = make_books(account_transactions=documents, payments=payments)
+    matches = settlement.match_payments_by_amount(spark, books).collect()
+    assert not [row for row in matches if (row.payment_id, row.transaction_id) not in meant]
+    assert {row.transaction_id for row in matches} == {billed for _, billed in meant}
+    assert "earliest_due" not in {row.rule for row in matches}
+
+
+def test_a_total_is_found_across_the_border_of_a_page(spark, make_books):
+    amounts = ["900.01", "800.02", "700.04", "20.08", "30.16"]
+    books = make_books(
+        account_transactions=[
+            document("A", amount, f"2025-01-0{number}", transaction_id=number)
+            for number, amount in enumerate(amounts, 1)
+        ],
+        payments=[payment("A", "50.24", "2025-02-01")],
+    )
+    matches = settlement.match_payments_by_amount(spark, books, page_entries=4)
+    assert rows_of(matches, "transaction_id", "rule") == [(4, "same_total"), (5, "same_total")]
+
+
+def test_interest_runs_from_the_later_of_due_and_document_date(spark, make_books):
+    def debt(account_id, amount, on, due):
+        return document(account_id, amount, on, payment_due_date=due)
+
+    books = make_books(
+        account_transactions=[
+            debt("A", 50, "2025-10-01", None),
+            debt("A", 3650, "2025-11-01", "2025-12-01"),
+            debt("A", 365, "2025-12-22", "1900-01-01"),
+            debt("on time", 100, "2025-11-01", "2025-12-01"),
+            debt("due today", 100, "2025-11-01", "2026-01-01"),
+            debt("just under half a cent", "15.20", "2025-11-01", "2025-12-31"),
+            debt("just over half a cent", "15.21", "2025-11-01", "2025-12-31"),
+        ],
+        payments=[
+            payment("A", 780, "2025-12-11"),
+            payment("A", 5000, "2026-01-02"),
+            payment("on time", 100, "2025-12-01"),
+        ],
+    )
+    # A: 730 for 10 days, 2920 for 31 days and 365 for 10 days, at 12% a year.
+    assert rows_of(settlement.late_payment_interest(spark, books)) == [
+        ("A", 2, 730, 3285, Decimal("33.36")),
+        ("just over half a cent", 1, 0, Decimal("15.21"), Decimal("0.01")),
+        ("just under half a cent", 1, 0, Decimal("15.20"), 0),
+    ]
