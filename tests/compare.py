@@ -30,7 +30,9 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     ]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows of ``table`` as tuples, sorted by all but their floats, with nulls last."""
+
     def exact_values(row: tuple) -> list[tuple]:
         return [(value is None, value) for value, is_float in zip(row, floats) if not is_float]
 
@@ -48,7 +50,7 @@ def _same_value(left: object, right: object) -> bool:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order."""
     assert _columns(actual) == _columns(expected)
-    for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    for left, right in zip(sorted_rows(actual), sorted_rows(expected)):
         assert left == right or all(map(_same_value, left, right)), f"{left} != {right}"
     assert actual.num_rows == expected.num_rows
 
@@ -62,4 +64,4 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, folder: str | Pa
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of ``result``, or all of them, as sorted tuples with nulls last."""
-    return _sorted_rows(result.select(*(columns or result.columns)).toArrow())
+    return sorted_rows(result.select(*(columns or result.columns)).toArrow())
