@@ -23,7 +23,7 @@ def text_udf(
     @F.arrow_udf(returns)
     def by_slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for slab in text_slabs(texts, slab_bytes):
+            for slab in slabs(pc.binary_length(texts).to_numpy(), slab_bytes):
                 yield work(texts[slab])
 
     return lambda text: by_slabs(F.coalesce(text, F.lit("")))
@@ -36,9 +36,13 @@ def slabs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(bounds))
 
 
-def text_slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[slice]:
-    """Consecutive runs of ``texts`` with about ``limit`` bytes each."""
-    return slabs(pc.binary_length(texts).to_numpy(), limit)
+def row_slabs(
+    batches: Iterator[pa.RecordBatch], column: str, limit: int = SLAB_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in consecutive runs with about ``limit`` bytes in ``column``."""
+    for batch in batches:
+        for slab in slabs(pc.binary_length(batch[column]).to_numpy(), limit):
+            yield batch[slab]
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

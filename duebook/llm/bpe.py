@@ -41,7 +41,7 @@ def load_vocabulary(folder: str | None = None, name: str = MULTILINGUAL_RANKS) -
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every row of ``docs``, repeated or not, with the token ``ids`` of its text and ``n_tokens``."""
+    """Every row of ``docs``, repeated or not, with its text's token ``ids`` and ``n_tokens``."""
     encoded = docs.withColumn("ids", encode("text", vocabulary))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

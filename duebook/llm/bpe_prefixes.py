@@ -27,7 +27,7 @@ class Vocabulary:
         self.byte_tokens = [ranks[bytes([byte])] for byte in range(BYTE_TOKENS)]
 
         # Every ending of a token, with the token that it is itself, if any.
-        self.endings = {token[cut:]: NO_TOKEN for token in ranks for cut in range(1, len(token) - 1)}
+        self.endings = {token[i:]: NO_TOKEN for token in ranks for i in range(1, len(token) - 1)}
         self.endings.update(ranks)
 
         self.merges: dict[tuple[int, int], int] = {}
@@ -92,7 +92,8 @@ class PrefixTable:
                 if token != NO_TOKEN:
                     pair = last[start] * width + token
                     if (fits := follows.get(pair)) is None:
-                        fits = follows[pair] = not start or vocabulary.may_follow(last[start], token)
+                        fits = not start or vocabulary.may_follow(last[start], token)
+                        follows[pair] = fits
                     if fits:
                         found = token
                         break

@@ -9,7 +9,7 @@ The chunks of a huge document are therefore hashed by many tasks and combined af
 fingerprints only nominate copies: the bytes of their chunks decide.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +88,7 @@ def _chunks(docs: DataFrame, chunk_bytes: int, *carried: str) -> DataFrame:
     return placed.withColumn("chunk", chunk).drop("bytes")
 
 
-def _chunk_terms(chunk_bytes: int, primes: Sequence[int]):
+def _chunk_terms(chunk_bytes: int, primes: Sequence[int]) -> Callable[[Column | str], Column]:
     """A column function that gives, per prime, a chunk's ``hash`` and the ``shift`` after it."""
     tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 

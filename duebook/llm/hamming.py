@@ -9,7 +9,7 @@ partitions, which makes that choice worth having.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -244,7 +244,7 @@ def _unsigned(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy().view(np.uint64)
 
 
-def _summed(fingerprints: DataFrame, statistic) -> np.ndarray:
+def _summed(fingerprints: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum over all batches of a ``statistic``, an integer array of fixed shape."""
     shape = statistic(np.zeros(0, np.uint64)).shape
 
@@ -280,7 +280,8 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
         is_near = np.bitwise_count(values[a] ^ values[b]) <= distance
         leaders = _united(leaders, a[is_near], b[is_near])
     led = np.flatnonzero(leaders != np.arange(len(values)))
-    yield pa.record_batch({"a": values[leaders[led]].view(np.int64), "b": values[led].view(np.int64)})
+    signed = values.view(np.int64)
+    yield pa.record_batch({"a": signed[leaders[led]], "b": signed[led]})
 
 
 def _united(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -47,7 +47,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 class Block(NamedTuple):
-    """A ``text`` in a ``zone``, with its element's ``tag`` and a number for the ``parent`` of that."""
+    """A ``text`` in a ``zone``, with its element's ``tag`` and that one's numbered ``parent``."""
 
     text: str
     link_density: float
@@ -74,7 +74,7 @@ class _Element(NamedTuple):
 def split_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page. Two line breaks in a row end a block; one is a space."""
     reader = _Reader()
-    first, *parts = _MARKUP.split(page.removeprefix("﻿"))
+    first, *parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}"))
     reader.add(first)
     for number, (_, slash, name, attributes, text) in enumerate(zip(*[iter(parts)] * 5), 1):
         if slash:
@@ -135,7 +135,8 @@ class _Reader:
             pieces = [piece for piece in pieces if piece[1].zone != FURNITURE]
         whole = " ".join("".join(text for text, _, _ in pieces).split())
         linked = sum(len(" ".join(text.split())) for text, _, is_linked in pieces if is_linked)
-        self.blocks.append(Block(whole, linked / len(whole), holder.zone, holder.tag, holder.parent))
+        density = linked / len(whole)
+        self.blocks.append(Block(whole, density, holder.zone, holder.tag, holder.parent))
 
 
 def _zone(name: str, attributes: str, outer: int) -> int:

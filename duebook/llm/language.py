@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import sums_between, text_udf
+from duebook.llm.arrays import row_slabs, sums_between, text_udf
 from duebook.llm.documents import document_key, whole_text, without_documents
-from duebook.llm.letters import letter_bytes, padded, row_slabs
+from duebook.llm.letters import letter_bytes, padded
 from duebook.llm.main_text import main_text
 from duebook.operators.joins import salted_join
 from duebook.sources.workspace import materialize
@@ -82,7 +82,7 @@ def fit_text_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> T
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64).ravel()
-        for slab in row_slabs(batches):
+        for slab in row_slabs(batches, "text"):
             cells, offsets = _trigram_cells(slab["text"])
             firsts = slab["number"].to_numpy() * shape[1]
             np.add.at(counts, np.repeat(firsts, np.diff(offsets)) + cells, 1)
@@ -104,7 +104,7 @@ def fit_text_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> T
 
 def page_evidence(pages: DataFrame, key: Column) -> DataFrame:
     """The evidence in the ``url`` and ``html`` of web pages, whose text is their main text."""
-    claims = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
+    claims = (F.nullif(F.regexp_extract("html", each, 1), F.lit("")) for each in _DECLARATIONS)
     return pages.select(
         key.alias("key"),
         main_text("html").alias("text"),
@@ -161,12 +161,13 @@ def identify_languages(
         return F.lit(list(model.languages))[F.array_position(values, F.array_max(values)) - 1]
 
     language, confidence = likeliest("posterior"), F.array_max("posterior")
+    by_text_alone = F.when(F.col("has_letters"), likeliest("by_text")).otherwise(UNKNOWN)
     is_known = (language != UNKNOWN) | F.lit(width == 1)
     return _with_softmax(joined, "fused", "posterior").select(
         "key",
         language.alias("language"),
         confidence.alias("confidence"),
-        F.when(F.col("has_letters"), likeliest("by_text")).otherwise(UNKNOWN).alias("text_language"),
+        by_text_alone.alias("text_language"),
         (F.col("has_letters") & is_known & (confidence >= min_confidence)).alias("accepted"),
     )
 
@@ -184,7 +185,7 @@ def keep_languages(
 
 
 def _trigram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of the trigram around each byte, ``CELLS`` for a non-letter, and the rows' offsets."""
+    """The cell of the trigram around each byte, ``CELLS`` for a non-letter, and the offsets."""
     letters, offsets = letter_bytes(texts)
     wide = letters.astype(np.uint32)
     codes = np.roll(wide, 1) << 16 | wide << 8 | np.roll(wide, -1)
@@ -230,7 +231,7 @@ def _corpus_rates(scored: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _host_priors(scored: DataFrame, overall: np.ndarray) -> DataFrame:
-    """Per ``host``: its ``votes``, its ``members``, and the ``prior`` from everything outside it."""
+    """Per ``host``: its ``votes``, its ``members``, and the ``prior`` from all outside it."""
 
     def groups(members: DataFrame, level: str, votes: str) -> DataFrame:
         return materialize(_summed(members, [level], votes, len(overall)))
@@ -241,7 +242,8 @@ def _host_priors(scored: DataFrame, overall: np.ndarray) -> DataFrame:
         joined = salted_join(members, parents, [level], "siblings", [name])
         return joined.select(name, "votes", "members", prior)
 
-    hosts = groups(scored, "host", "vote").withColumn("domain", F.regexp_extract("host", _DOMAIN, 1))
+    hosts = groups(scored, "host", "vote")
+    hosts = hosts.withColumn("domain", F.regexp_extract("host", _DOMAIN, 1))
     domains = groups(hosts, "domain", "votes")
     domains = domains.withColumn("suffix", F.regexp_extract("domain", _SUFFIX, 1))
     suffixes = groups(domains, "suffix", "votes").withColumn("prior", F.lit(overall.tolist()))

@@ -1,7 +1,6 @@
 """The letters of a slab of texts, as the raw material of hashed text features."""
 
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import flat_bytes, text_slabs
+from duebook.llm.arrays import flat_bytes
 
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[[code for code in range(128) if chr(code) not in string.ascii_lowercase]] = 0
@@ -30,8 +29,3 @@ def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for first, length in _SIGNS.items():
         letters[np.flatnonzero(data == first)[:, None] + np.arange(length)] = 0
     return letters, offsets
-
-
-def row_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slabs, by the size of their ``text``."""
-    return (batch[slab] for batch in batches for slab in text_slabs(batch["text"]))

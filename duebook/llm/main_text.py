@@ -43,7 +43,7 @@ _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string
 
 
 def extract_main_text(pages: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
-    """Every row of ``pages``, repeated or not, with the ``main_text`` of its ``html`` as ``text``."""
+    """Every row of ``pages``, repeated or not, with the main ``text`` of its ``html``."""
     return pages.withColumn("text", main_text("html", stop_words))
 
 

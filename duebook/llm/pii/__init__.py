@@ -1,4 +1,4 @@
-"""Personal data in text: fixed formats, and further spans that boosted trees pick from candidates."""
+"""Personal data in text: fixed formats, and further candidates that boosted trees pick."""
 
 from duebook.llm.pii.detector import Detector, find_personal_data, fit_detector
 from duebook.llm.pii.examples import invented_examples

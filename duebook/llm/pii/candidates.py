@@ -44,7 +44,8 @@ _FAR = 6
 _ANCHORS = re.compile(ANCHOR)
 _WORD = re.compile(r"[^\W\d_]+")
 _PART = re.compile(r"[^\W_]+")
-_DATE = re.compile(r"\b(?:(?:19|20)\d\d([-./])[01]\d\1[0-3]\d|[0-3]\d([-./])[0-3]\d\2(?:19|20)\d\d)\b")
+_YEAR = r"(?:19|20)\d\d"
+_DATE = re.compile(rf"\b(?:{_YEAR}([-./])[01]\d\1[0-3]\d|[0-3]\d([-./])[0-3]\d\2{_YEAR})\b")
 _MORE_DIGITS = re.compile(r"[ ()./-]{0,3}[0-9]")
 _NEIGHBOURS = ("", " \n\t", ".,;!?", ":=", "()[]<>\"'", "-/+", "#$€£%")
 

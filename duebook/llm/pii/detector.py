@@ -87,8 +87,9 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
         "array<struct<kind: string, start: int, end: int>>",
     )
     # A text without an anchor has no span, and need not leave the JVM.
-    found = docs.withColumn("personal_data", detect(F.when(whole_text().rlike(ANCHOR), whole_text())))
-    return found.withColumn("redacted", redact(whole_text(), F.col("personal_data")))
+    text = whole_text()
+    found = docs.withColumn("personal_data", detect(F.when(text.rlike(ANCHOR), text)))
+    return found.withColumn("redacted", redact(text, F.col("personal_data")))
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
@@ -100,7 +101,7 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
 
 
 def _selected(text: str, ranked: list[tuple[float, Span]]) -> list[Span]:
-    """A learned span is left out if a better one overlaps it, or if certain ones cover all of it."""
+    """A learned span is left out if a better one overlaps it or certain ones cover all of it."""
     spans = certain_spans(text)
     is_certain, is_taken = np.zeros((2, len(text)), bool)
     for span in spans:

@@ -32,7 +32,7 @@ NEAR, FAR = -2, -1
 class Phrases(NamedTuple):
     """Phrases by the place of their closing ``trigger`` and the number of their ``text``.
 
-    Each stands for the suffixes of the text that start ``near`` to ``far`` bytes before the trigger.
+    Each stands for the suffixes that start ``near`` to ``far`` bytes before the trigger.
     """
 
     trigger: np.ndarray
@@ -40,8 +40,8 @@ class Phrases(NamedTuple):
     near: np.ndarray
     far: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Phrases":
-        """The phrases selected by an index or a mask."""
+    def take(self, rows: np.ndarray | slice) -> "Phrases":
+        """The phrases selected by an index, a mask or a slice."""
         return Phrases(*(column[rows] for column in self))
 
     def split(self, chosen: np.ndarray) -> tuple["Phrases", np.ndarray]:

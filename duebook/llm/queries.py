@@ -119,7 +119,7 @@ def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, the number of its tokens and digests of their ids and of what they decode to."""
+    """Per document, its number of tokens and digests of their ids and of what they decode to."""
     vocabulary = bpe.load_vocabulary()
     encoded = bpe.encode_documents(read_table(spark, source, "documents"), vocabulary)
     return encoded.select(
@@ -133,7 +133,8 @@ def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Per web page, its main text and the length of that in code points."""
     extracted = main_text.extract_main_text(read_table(spark, source, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def _span_report(docs: DataFrame, spans: str, base_kinds: Iterable[str]) -> DataFrame:

@@ -10,27 +10,27 @@ that is frequent in ever new surroundings are dealt out one by one, by their who
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import (
     binary_array,
     flat_bytes,
     offsets_of,
+    row_slabs,
     run_flags,
     run_starts,
-    text_slabs,
 )
 from duebook.llm.documents import whole_text
-from duebook.llm.prefix_free import Parser, distinct_rows, string_hashes
+from duebook.llm.prefix_free import NEAR, Parser, Phrases, distinct_rows, string_hashes
 from duebook.operators.joins import stack
+from duebook.session import with_setting
 from duebook.sources.workspace import materialize
 
 MATCH_BYTES = 50
@@ -45,7 +45,11 @@ STRETCH_BYTES = 4 << 20
 HOT_SIGHTINGS = 32
 MAX_HOT_TRIGGERS = 1 << 20
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Prose has fewer phrases than this in a stretch, but a run of one character has one per byte.
+_PHRASES_AT_ONCE = 400_000
+
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CUT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 
 # ``tag`` tells apart texts under one id. ``opens`` marks the first occurrence of each entry.
 _OCCURRENCE = np.dtype([("doc_id", "i8"), ("tag", "i4"), ("trigger", "i4"), ("opens", "?")])
@@ -84,16 +88,14 @@ def remove_repeats(
 
     # A fixed order makes a task that is run again send the very same parcels.
     stretches = stretches.sortWithinPartitions("doc_id", "tag", "offset")
-    with _freeing_shuffles(docs.sparkSession):
+    with with_setting(docs.sparkSession, _DROP_FINISHED_SHUFFLES, "true"):
         found = [
             materialize(_Pass(parser, hot, shards, passes, number).repeated_spans(stretches))
             for number in range(passes)
         ]
-    spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    marked = texts.join(stack(*found).groupBy("doc_id", "tag").agg(spans), ["doc_id", "tag"], "left")
-    return marked.mapInArrow(
-        _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    )
+    key = ["doc_id", "tag"]
+    spans = stack(*found).groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return texts.join(spans, key, "left").mapInArrow(_cut, _CUT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -115,17 +117,19 @@ class _Pass:
         )
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in text_slabs(batch["bytes"], STRETCH_BYTES):
-                entries, occurrences, shards = self._parse(batch[slab])
-                if len(entries):
-                    parcels = self._parcels(entries, occurrences, shards)
+        for slab in row_slabs(batches, "bytes", STRETCH_BYTES):
+            data, offsets = flat_bytes(slab["bytes"])
+            parse = self.parser.phrases(data, offsets)
+            for first in range(0, len(parse.trigger), _PHRASES_AT_ONCE):
+                some = parse.take(slice(first, first + _PHRASES_AT_ONCE))
+                phrases, shards = self._due(data, some)
+                if len(shards):
+                    entries = self.parser.entries(data, phrases)
+                    parcels = self._parcels(entries, _occurrences(slab, offsets, phrases), shards)
                     yield pa.RecordBatch.from_pylist(list(parcels), _PARCEL)
 
-    def _parse(self, slab: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entry, occurrence and shard of each phrase that belongs to this pass."""
-        data, offsets = flat_bytes(slab["bytes"])
-        phrases = self.parser.phrases(data, offsets)
+    def _due(self, data: np.ndarray, phrases: Phrases) -> tuple[Phrases, np.ndarray]:
+        """The phrases that belong to this pass, and the shard of each."""
         routes = string_hashes(data, phrases.trigger, self.parser.window)
         if (is_hot := np.isin(routes, self.hot_triggers)).any():
             phrases, rows = phrases.split(is_hot)
@@ -134,14 +138,7 @@ class _Pass:
             routes[is_hot] = string_hashes(data, starts, self.parser.match_bytes)
         shards, turn = np.divmod(routes % np.uint64(self.shards * self.passes), self.passes)
         is_due = turn == self.number
-        phrases = phrases.take(is_due)
-
-        occurrences = np.zeros(len(phrases.text), _OCCURRENCE)
-        for name in ("doc_id", "tag"):
-            occurrences[name] = slab[name].to_numpy()[phrases.text]
-        shift = slab["offset"].to_numpy() - offsets[:-1]
-        occurrences["trigger"] = phrases.trigger + shift[phrases.text]
-        return self.parser.entries(data, phrases), occurrences, shards[is_due].astype(np.int64)
+        return phrases.take(is_due), shards[is_due].astype(np.int64)
 
     def _parcels(
         self, entries: np.ndarray, occurrences: np.ndarray, shards: np.ndarray
@@ -153,7 +150,7 @@ class _Pass:
         entry, distinct = distinct_rows(entries)
         is_later = occurrences["doc_id"] > _least_by(entry, occurrences["doc_id"])[entry]
         if is_later.any():
-            near, far = entries[is_later, -2:].T
+            near, far = entries[is_later, NEAR:].T
             spans = self._spans(occurrences[is_later], near, far)
             yield {"shard": int(spans["tag"][0]) % self.shards, "spans": _packed(spans)}
 
@@ -206,13 +203,26 @@ class _Pass:
         return self._spans(occurrences[found], near[owner[found]], far[owner[found]])
 
     def _spans(self, occurrences: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        spans = np.zeros(len(occurrences), _SPAN)
-        spans["doc_id"], spans["tag"] = occurrences["doc_id"], occurrences["tag"]
-        spans["start"] = occurrences["trigger"] - far
-        spans["end"] = occurrences["trigger"] - near + self.parser.match_bytes
+        """What the matches cover, as one span wherever consecutive ones continue each other."""
+        starts = occurrences["trigger"] - far
+        ends = occurrences["trigger"] - near + self.parser.match_bytes
+        opens = run_flags(occurrences["doc_id"], occurrences["tag"])
+        opens[1:] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
+        spans = np.zeros(opens.sum(), _SPAN)
+        spans["doc_id"], spans["tag"] = occurrences["doc_id"][opens], occurrences["tag"][opens]
+        spans["start"], spans["end"] = starts[opens], np.maximum.reduceat(ends, opens.nonzero()[0])
         return spans
 
 
+def _occurrences(slab: pa.RecordBatch, offsets: np.ndarray, phrases: Phrases) -> np.ndarray:
+    occurrences = np.zeros(len(phrases.text), _OCCURRENCE)
+    for name in ("doc_id", "tag"):
+        occurrences[name] = slab[name].to_numpy()[phrases.text]
+    shift = slab["offset"].to_numpy() - offsets[:-1]
+    occurrences["trigger"] = phrases.trigger + shift[phrases.text]
+    return occurrences
+
+
 def _stretches(texts: DataFrame, match_bytes: int) -> DataFrame:
     """The texts in pieces from an ``offset``, overlapping so that each match lies in just one."""
     last = F.octet_length("bytes") - match_bytes
@@ -230,12 +240,11 @@ def _hot_triggers(stretches: DataFrame, parser: Parser, shard_bytes: int) -> np.
     one_in = max(1, phrases_per_shard // (4 * HOT_SIGHTINGS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in text_slabs(batch["bytes"], STRETCH_BYTES):
-                data, offsets = flat_bytes(batch["bytes"][slab])
-                hashes = string_hashes(data, parser.phrases(data, offsets).trigger, parser.window)
-                counted = np.unique(hashes.view(np.int64), return_counts=True)
-                yield pa.record_batch(list(counted), ["trigger", "seen"])
+        for slab in row_slabs(batches, "bytes", STRETCH_BYTES):
+            data, offsets = flat_bytes(slab["bytes"])
+            hashes = string_hashes(data, parser.phrases(data, offsets).trigger, parser.window)
+            counted = np.unique(hashes.view(np.int64), return_counts=True)
+            yield pa.record_batch(list(counted), ["trigger", "seen"])
 
     sample = stretches.where(F.pmod(F.xxhash64("doc_id", "offset"), F.lit(one_in)) == 0)
     seen = sample.mapInArrow(count, "trigger long, seen long").groupBy("trigger").sum("seen")
@@ -245,22 +254,22 @@ def _hot_triggers(stretches: DataFrame, parser: Parser, shard_bytes: int) -> np.
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the ``spans`` of each row into maximal runs and take those out of its ``bytes``."""
-    for batch in batches:
-        for slab in text_slabs(batch["bytes"]):
-            rows = batch[slab]
-            data, offsets = flat_bytes(rows["bytes"])
-            row, starts, ends = _merged(rows["spans"], offsets)
-            removed = pa.StructArray.from_arrays(
-                [starts - offsets[row], ends - offsets[row]], ["start", "end"]
-            )
-            first_run = np.searchsorted(row, np.arange(len(offsets)))
-            edges = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
-            is_kept = np.repeat(np.arange(len(edges)) % 2 == 0, edges)
-            kept = binary_array(data[is_kept], offsets - offsets_of(ends - starts)[first_run])
-            yield pa.record_batch(
-                [rows["doc_id"], np.diff(offsets), pa.ListArray.from_arrays(first_run, removed), kept],
-                ["doc_id", "n_bytes", "removed", "kept"],
-            )
+    for slab in row_slabs(batches, "bytes"):
+        data, offsets = flat_bytes(slab["bytes"])
+        row, starts, ends = _merged(slab["spans"], offsets)
+        first_run = np.searchsorted(row, np.arange(len(offsets)))
+        bounds = [starts - offsets[row], ends - offsets[row]]
+        runs = pa.StructArray.from_arrays(bounds, ["start", "end"])
+        lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+        is_kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+        yield pa.record_batch(
+            {
+                "doc_id": slab["doc_id"],
+                "n_bytes": np.diff(offsets),
+                "removed": pa.ListArray.from_arrays(first_run, runs),
+                "kept": binary_array(data[is_kept], offsets - offsets_of(ends - starts)[first_run]),
+            }
+        )
 
 
 def _merged(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -286,14 +295,3 @@ def _packed(values: np.ndarray) -> bytes:
 
 def _span_batch(spans: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in _SPAN.names})
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block as soon as it is complete."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)

@@ -134,9 +134,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
             )
             recounted = F.transform(
                 counts,
-                lambda count, symbol: (
-                    count + (symbol == entering).cast("int") - symbol.eqNullSafe(leaving).cast("int")
-                ),
+                lambda n, i: n + (i == entering).cast("int") - i.eqNullSafe(leaving).cast("int"),
             )
             least = F.least(state["least"], F.when(place >= window - 1, weight))
             return F.struct(recounted.alias("counts"), weight.alias("weight"), least.alias("least"))

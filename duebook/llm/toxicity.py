@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import eight_bytes_at, mix, text_udf
+from duebook.llm.arrays import eight_bytes_at, mix, row_slabs, text_udf
 from duebook.llm.boosting import sigmoid
-from duebook.llm.letters import letter_bytes, padded, row_slabs
+from duebook.llm.letters import letter_bytes, padded
 from duebook.sources.workspace import materialize
 
 MAX_CONFIRMED = 10_000
@@ -49,7 +49,7 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Features(NamedTuple):
-    """A sparse matrix with ``count`` rows, by the ``row``, ``column`` and ``value`` of its cells."""
+    """A sparse matrix of ``count`` rows, by the ``row``, ``column`` and ``value`` of its cells."""
 
     count: int
     row: np.ndarray
@@ -104,8 +104,8 @@ def fit_toxicity(
         return pa.ListArray.from_arrays(np.searchsorted(found.row, range(found.count + 1)), cells)
 
     cells = text_udf(describe, "array<struct<column: int, value: float>>")("text")
-    rows = sample.select("is_confirmed", "is_drawn", F.xxhash64("text"), cells.alias("cells"))
-    table = rows.toArrow().sort_by(rows.columns[2])
+    described = sample.withColumns({"cells": cells, "digest": F.xxhash64("text")}).drop("text")
+    table = described.toArrow().sort_by("digest")
     cells = table["cells"].combine_chunks()
     columns = cells.value_parent_indices(), *cells.flatten().flatten()
     features = Features(len(cells), *(column.to_numpy() for column in columns))
@@ -149,12 +149,14 @@ def minimise_risk(
 def _sample(
     docs: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int
 ) -> DataFrame:
-    """Distinct padded texts, with whether each ``is_confirmed`` and ``is_drawn`` from the corpus."""
+    """Distinct padded texts, and whether each ``is_confirmed`` or ``is_drawn`` from the corpus."""
 
     def draw(rows: DataFrame, limit: int, flag: str) -> DataFrame:
         ids = rows.select("doc_id").dropna().distinct()
-        drawn = ids.orderBy(F.xxhash64("doc_id", F.lit(flag))).limit(limit)
-        return drawn.withColumn(flag, F.lit(True))
+        # Thinned out first, so that not every partition offers a full sample to the last task.
+        lot = F.xxhash64("doc_id", F.lit(flag)) / 2.0**64 + 0.5
+        thinned = ids.where(lot * ids.count() <= 2 * limit)
+        return thinned.orderBy(lot).limit(limit).withColumn(flag, F.lit(True))
 
     present = confirmed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = draw(present, max_confirmed, "is_confirmed").join(
@@ -175,7 +177,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
     """The sorted terms that confirmed texts have most clearly more often than the others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in row_slabs(batches):
+        for slab in row_slabs(batches, "text"):
             row, terms = _terms(slab["text"])
             row, term, _ = _counted(np.tile(row, len(terms)), np.concatenate(terms))
             is_confirmed = slab["is_confirmed"].to_numpy(zero_copy_only=False)[row]
@@ -196,10 +198,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
         F.coalesce(seen * F.log(seen / (texts * expected)), F.lit(0.0))
         for seen, expected in ((confirmed, share), (texts - confirmed, 1 - share))
     )
-    telling = counts.where(
-        (confirmed >= MIN_CONFIRMED_TEXTS) & (confirmed > texts * share) & (evidence >= MIN_EVIDENCE)
-    )
-    best = telling.orderBy(evidence.desc(), "term").limit(limit)
+    telling = counts.where((confirmed >= MIN_CONFIRMED_TEXTS) & (confirmed > texts * share))
+    best = telling.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "term").limit(limit)
     return np.sort(best.toArrow()["term"].to_numpy())
 
 
@@ -226,7 +226,7 @@ def _counted(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> Features:
-    """For each text and each of the ``known`` terms in it, the logarithm of one plus its density."""
+    """For each text and each ``known`` term in it, the logarithm of one plus its density."""
     row, terms = _terms(texts)
     low_bits = (1 << _FILTER_BITS) - 1
     may_be_known = np.zeros(low_bits + 1, bool)

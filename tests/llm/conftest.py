@@ -1,10 +1,8 @@
 """Small corpora for the tests of the corpus operators."""
 
 from collections.abc import Callable, Iterable
-from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +18,3 @@ def corpus(spark: SparkSession) -> Callable[[Iterable[tuple]], DataFrame]:
         return spark.createDataFrame(table).coalesce(3)
 
     return make
-
-
-@pytest.fixture(scope="session")
-def sample_rows(sample_books: str) -> Callable[[str], list[dict]]:
-    """Read a table of the sample corpus, which lies in the folder of the sample books."""
-    return lambda name: pq.read_table(Path(sample_books, f"{name}.parquet")).to_pylist()

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,7 @@ def prose(seed: int, words: int) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Null, empty and blank texts, null and repeated ids, repeated rows, and copies of all sorts."""
+    """Null, empty and blank texts, null and repeated ids, repeated rows and all sorts of copies."""
     text = prose(1, 120)
     return [
         (1, None),
@@ -153,6 +154,13 @@ def contamination(rows: list[tuple], items: list[tuple]) -> list[tuple]:
     return result
 
 
+def merging_encoder(tokens: list[bytes], pattern: str):
+    """Byte pair encoding by merging pairs in the order of their ranks."""
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
+
+
 def _luhn(digits: str) -> bool:
     doubled = (str(int(digit) * (1 + i % 2)) for i, digit in enumerate(reversed(digits)))
     return sum(map(int, "".join(doubled))) % 10 == 0

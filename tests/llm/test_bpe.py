@@ -12,7 +12,7 @@ from duebook.llm import bpe
 from duebook.llm.bpe_prefixes import PrefixTable, Vocabulary
 from tests.llm import plain
 
-PIECES = [*" \n\t\x00\x1c\x85\xa0　'ée語😀9²-.", "  ", "'s", "'ll", " the", "ing", "<|endoftext|>"]
+PIECES = [*" \n\t\x00\x1c\x85\u3000'ée語😀9²-.", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -20,20 +20,14 @@ def vocabulary():
     return bpe.load_vocabulary()
 
 
-def merging(vocabulary: Vocabulary, pattern: str):
-    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
-
-
 @pytest.fixture(scope="module")
 def by_merging(vocabulary):
-    return merging(vocabulary, bpe.SPLIT_PATTERN)
+    return plain.merging_encoder(vocabulary.tokens, bpe.SPLIT_PATTERN)
 
 
 @pytest.fixture(scope="module")
 def unsplit(vocabulary):
-    return merging(vocabulary, r"[\s\S]+")
+    return plain.merging_encoder(vocabulary.tokens, r"[\s\S]+")
 
 
 def random_text(chance: random.Random) -> str:

@@ -46,7 +46,8 @@ def test_hits_agree_with_brute_force(corpus, benchmark, broadcast_bytes):
 
 
 def test_passages_are_cut_out_and_the_rest_is_left_as_written(corpus, benchmark):
-    docs = corpus([(1, f"(Before: {QUESTION}. Between nameless, After!"), (2, " Clean. "), (3, None)])
+    text = f"(Before: {QUESTION}. Between nameless, After!"
+    docs = corpus([(1, text), (2, " Clean. "), (3, None)])
     cut = decontamination.cut_contamination(docs, benchmark)
     assert dict(cut.select("doc_id", "text").collect()) == {
         1: "(Before: Between After!",

@@ -16,7 +16,8 @@ EVIDENCE = "key string, text string, address string, declared string"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [("en", ENGLISH), ("de", GERMAN), (None, "xyz"), ("en", None), ("und", "xyz")]
-    return language.fit_text_model(spark.createDataFrame(rows, "lang string, text string").coalesce(2))
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    return language.fit_text_model(labelled.coalesce(2))
 
 
 def test_an_ambiguous_text_follows_its_company_and_a_clear_one_does_not(spark, model):

@@ -11,7 +11,7 @@ from duebook.llm import boosting, pii
 from duebook.llm.pii.formats import certain_spans
 from tests.llm import plain
 
-PIECES = ["a", "é", "@", ".", "-", " ", "+", "(", "0", "7", "255", "256", "b.org", "4111" + "1" * 12]
+PIECES = [*"aé@.- +(07", "255", "256", "1.2.", "b.org", "x@y.z", "+49 30 ", "4" + "1" * 15]
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def detector():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*PIECES, "1.2.", "+49 30 ", "x@y.z"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_certain_spans_agree_with_plain_patterns(text):
     assert sorted(certain_spans(text)) == sorted(plain.format_spans(text, plain.PERSONAL_FORMATS))
 

@@ -1,6 +1,7 @@
-"""Prefix-free parsing gives the true order of suffixes, and repeats go exactly as by brute force."""
+"""Prefix-free parsing gives the true order of suffixes, and repeats go as by brute force."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from duebook.llm.arrays import offsets_of
 from duebook.llm.prefix_free import Parser
 from tests.llm import plain
 
-PIECES = st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abcabcabc", b"a" * 15, b"the same old line"])
+PIECES = st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abcabcabc", b"a" * 15, b"a common line"])
 TEXTS = st.lists(st.lists(PIECES, max_size=20).map(b"".join), min_size=1, max_size=4)
 
 
@@ -27,7 +28,7 @@ def test_dictionary_and_parse_combine_into_the_order_of_all_suffixes(texts, leng
 
     starts = (phrases.trigger[suffixes.entry] - suffixes.distance).tolist()
     matches = [joined[start : start + length] for start in starts]
-    assert sorted(starts) == [i for a, b in zip(offsets, offsets[1:]) for i in range(a, b - length + 1)]
+    assert sorted(starts) == [i for a, b in pairwise(offsets) for i in range(a, b - length + 1)]
     assert matches == sorted(matches)
     assert suffixes.differs.tolist() == [a != b for a, b in zip([None, *matches], matches)]
 
@@ -41,7 +42,7 @@ def test_a_repeat_needs_fifty_bytes_in_one_earlier_document(corpus):
 
 
 @pytest.mark.parametrize("shard_bytes, passes", [(repeats.SHARD_BYTES, 1), (12_000, 2)])
-def test_odd_long_and_crowded_texts_agree_with_brute_force(corpus, monkeypatch, shard_bytes, passes):
+def test_odd_and_crowded_texts_agree_with_brute_force(corpus, monkeypatch, shard_bytes, passes):
     monkeypatch.setattr(repeats, "STRETCH_BYTES", 3_000)
     common = "a line that most of the documents have in common, word for word"
     crowd = [(100 + i, f"{plain.prose(i, 3)} {common} {plain.prose(-i, 3)}") for i in range(500)]

@@ -15,7 +15,7 @@ KEY = "q8Zr/T2vLx9Kb+W4nYd7Hs1GfJ"
 
 
 def test_formats_agree_with_plain_patterns(corpus):
-    pieces = ["Token", "api_key", "paſſword", "=", ": ", "'", " ", "😀", "AKIA", "A1" * 6, "0f" * 8, "x"]
+    pieces = ["Token", "api_key", "paſſword", ": ", "AKIA", "A1" * 6, "0f" * 8, *"=' 😀x"]
     chance = random.Random(0)
     rows = [(i, "".join(chance.choices(pieces, k=30))) for i in range(100, 400)]
     rows += [*plain.odd_rows(), (20, "token=1234567 token=12345678 é " * 2_000)]
@@ -37,8 +37,8 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(corpus):
     def entropy(window: str) -> float:
         return -sum(count / 8 * math.log2(count / 8) for count in Counter(window).values())
 
-    peaks = corpus(enumerate(runs)).select("text", secret_scan.peak_entropy(F.col("text"), characters))
-    for run, peak in peaks.collect():
+    peaks = secret_scan.peak_entropy(F.col("text"), characters)
+    for run, peak in corpus(enumerate(runs)).select("text", peaks).collect():
         expected = max(entropy(run[start : start + 8]) for start in range(len(run) - 7))
         assert peak == pytest.approx(expected, abs=1e-9)
 
