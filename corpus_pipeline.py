@@ -27,7 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by SimHash on 3-word shingles within 3 bits, keep one row: the first by id."""
+    """Of texts linked within 3 bits of SimHash on 3-word shingles, keep the first row by id."""
     return near_copies.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
