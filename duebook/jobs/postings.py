@@ -76,5 +76,7 @@ def _postings(owed: DataFrame, last_id: int) -> DataFrame:
         .withColumn("amount_credit", F.when(F.col("net") < 0, amount))
         .withColumn("row_id", F.xxhash64(*ACCOUNT, piece))
     )
-    numbered = Groups.single(rows, "row_id").accumulate(rows, [*ACCOUNT, "piece"], place=running_count())
+    numbered = Groups.single(rows, "row_id").accumulate(
+        rows, [*ACCOUNT, "piece"], place=running_count()
+    )
     return numbered.withColumn("ledger_id", F.col("place") + last_id)

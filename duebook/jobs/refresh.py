@@ -51,7 +51,8 @@ def refresh_open_items(
 
 def _changes_after(intake: FeedIntake, books: Books, items: StoredTable) -> DataFrame:
     """A newly corrected document touches every account that it has ever been on."""
-    history = materialize(intake.history(intake.news_for(items)).select("transaction_id", "account_id"))
+    history = intake.history(intake.news_for(items))
+    history = materialize(history.select("transaction_id", "account_id"))
     original = books.documents.join(history, "transaction_id", "left_semi")
     touched = stack(original.select("account_id"), history.select("account_id"))
     corrected = apply_changes(books.documents, intake.corrections(), DOCUMENTS.key)

@@ -76,8 +76,8 @@ def _match_same_amount(entries: DataFrame) -> DataFrame:
     pairs = (
         depths.accumulate(nested, TIME_ORDER, invoice=invoice)
         .where(is_payment & F.col("invoice").isNotNull())
-        .select(F.col("entry_id").alias("match_id"), F.array("invoice", F.struct(*TIME_ORDER)).alias("pair"))
-        .select("match_id", F.lit("same_amount").alias("rule"), F.inline("pair"))
+        .withColumns({"match_id": F.col("entry_id"), "rule": F.lit("same_amount")})
+        .select("match_id", "rule", F.inline(F.array("invoice", F.struct(*TIME_ORDER))))
     )
     return entries.join(pairs, list(TIME_ORDER), "left")
 
@@ -96,12 +96,13 @@ def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFram
         cents = np.array([int(100 * amount) for amount in page["amount"].to_pylist()])
         signed = np.where(is_debt | is_payment, cents, -cents)
         both = Side(np.arange(len(ids)), signed, page["entry_date"].cast(pa.int32()).to_numpy())
+        documents, payments = both.without(is_payment), both.without(~is_payment)
 
         match_ids, rules = np.full(len(ids), None), np.full(len(ids), None)
-        for billed, paid, skips in equal_totals(both.without(is_payment), both.without(~is_payment)):
+        for billed, paid, skips in equal_totals(documents, payments):
             rows = np.append(billed, paid)
-            match_ids[rows] = int(ids[paid[0]])
-            rules[rows] = "chosen_total" if skips else "same_total" if len(rows) > 2 else "same_amount"
+            rule = "same_total" if len(rows) > 2 else "same_amount"
+            match_ids[rows], rules[rows] = int(ids[paid[0]]), "chosen_total" if skips else rule
         for name, values in (("match_id", match_ids), ("rule", rules)):
             field, place = page.field(name), page.schema.get_field_index(name)
             page = page.set_column(place, field, pa.array(values, field.type))

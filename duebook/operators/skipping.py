@@ -1,6 +1,6 @@
 """Filters that let a scan skip the files in which a join could find nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ MAX_RANGES = 32
 SKIPPING_ORDER = ("transaction_date", "account_id")
 
 
-def covering(wanted: DataFrame, group: Column, bounds: Mapping[str, tuple[str, str | None]]) -> Column:
+def covering(
+    wanted: DataFrame, group: Column, bounds: Mapping[str, tuple[str, str | None]]
+) -> Column:
     """A filter of literals that passes at least every row which ``wanted`` asks for.
 
     ``bounds`` gives, for each filtered column, the columns of ``wanted`` that hold its least and
@@ -21,11 +23,11 @@ def covering(wanted: DataFrame, group: Column, bounds: Mapping[str, tuple[str, s
     number, share a range, so a stray row opens only its own. A join must still pick the exact rows.
     """
 
-    def extreme(aggregate, name: str) -> Column:
+    def extreme(aggregate: Callable[[str], Column], name: str) -> Column:
         return F.when(F.every(F.col(name).isNotNull()), aggregate(name)).cast("string")
 
     limits = [
-        (column, name, aggregate)
+        (F.col(column), name, aggregate)
         for column, names in bounds.items()
         for name, aggregate in zip(names, (F.min, F.max))
         if name
@@ -39,7 +41,7 @@ def covering(wanted: DataFrame, group: Column, bounds: Mapping[str, tuple[str, s
         for (column, name, aggregate), value in zip(limits, values):
             if value is not None:
                 limit = F.lit(value).cast(wanted.schema[name].dataType)
-                tests.append(F.col(column) >= limit if aggregate is F.min else F.col(column) <= limit)
+                tests.append(column >= limit if aggregate is F.min else column <= limit)
         return all_of(tests)
 
     return any_of([F.lit(False), *(within(row[1:]) for row in ranges.collect())])

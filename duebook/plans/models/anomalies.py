@@ -9,7 +9,7 @@ from duebook.functions.numbers import magnitude
 from duebook.operators.joins import salted_join, skew_join
 from duebook.operators.ordered import Groups, running_count
 from duebook.sources.books import Books, Source, open_books
-from duebook.sources.schemas import ACCOUNT, HEADERS
+from duebook.sources.schemas import ACCOUNT
 from duebook.sources.workspace import materialize
 
 SHOWN = ("transaction_id", *ACCOUNT, "transaction_date", "application_code", "current_balance")
@@ -97,11 +97,14 @@ def _with_context(books: Books) -> DataFrame:
     """The documents with their header's date and their account's term and usual size."""
     known = books.master.select(*ACCOUNT, "payment_term", F.lit(True).alias("is_known"))
     usual_size = F.round(F.avg(F.log2(F.abs("current_balance"))), 2).alias("usual_size")
-    holders, ids = F.count("*").alias("holders"), ["transaction_id"]
-    documents = books.documents.withColumn("invoice_header_id", F.when(is_invoice(), F.col("application_id")))
-    accounts = documents.groupBy(*ACCOUNT).agg(usual_size, holders).join(known, list(ACCOUNT), "left")
-    headers = documents.groupBy(*HEADERS.key).agg(holders)
-    headers = headers.join(books.headers.select(*HEADERS.key, "invoice_date"), list(HEADERS.key), "left")
-    for lookup, key in ((accounts, ACCOUNT), (headers, HEADERS.key)):
-        documents = salted_join(documents, materialize(lookup), key, "holders", ids).drop("holders")
-    return documents
+    header_id = F.when(is_invoice(), F.col("application_id"))
+    documents = books.documents.withColumn("invoice_header_id", header_id)
+
+    def with_lookup(rows: DataFrame, key: list[str], lookup: DataFrame, *more: Column) -> DataFrame:
+        used = documents.groupBy(*key).agg(F.count("*").alias("holders"), *more)
+        used = materialize(used.join(lookup, key, "left"))
+        return salted_join(rows, used, key, "holders", ["transaction_id"]).drop("holders")
+
+    dates = books.headers.select("invoice_header_id", "invoice_date")
+    dated = with_lookup(documents, ["invoice_header_id"], dates)
+    return with_lookup(dated, list(ACCOUNT), known, usual_size)

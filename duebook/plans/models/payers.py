@@ -90,17 +90,18 @@ def predict_days_to_settle(
 ) -> DataFrame:
     """How many days each debt of the quarter after ``cutoff`` will take to be paid in full.
 
-    Every debt settled by ``cutoff`` is an example, seen from the start of its own quarter. The model
-    is fitted to square roots of days, so a few very late debts cannot pull it far from the typical
-    case. An account's quarter weighs as the square root of its debts, so no account owns the fit.
-    ``actual_days`` is what the books show, null for a debt that is still open.
+    Every debt settled by ``cutoff`` is an example, seen from the start of its own quarter. The
+    model is fitted to square roots of days, so a few very late debts cannot pull it far from the
+    typical case. An account's quarter weighs as the square root of its debts, so no account owns
+    the fit. ``actual_days`` is what the books show, null for a debt that is still open.
     """
     books = open_books(spark, source)
     debts = materialize(Settlement.of(books).debts())
     dated = F.col("entry_date")
     cutoffs = _quarter_starts(debts, cutoff)
     last_cutoff = F.coalesce(*(F.when(dated > day(each), day(each)) for each in cutoffs))
-    cases = debts.withColumn("cutoff", last_cutoff).where(dated <= day(months_from(cutoff, QUARTER)))
+    cases = debts.withColumn("cutoff", last_cutoff)
+    cases = cases.where(dated <= day(months_from(cutoff, QUARTER)))
     key = ["account_id", "cutoff"]
     quarters = cases.groupBy(*key).agg(F.count("*").alias("debts_in_quarter"))
     quarters = materialize(_with_terms(quarters.join(_habits(debts, cutoffs), key, "left"), books))

@@ -16,7 +16,7 @@ from duebook.sources.workspace import materialize
 
 MAX_EDITS = 2
 
-# Edits per character below which two names may be spellings of one, and up to which they surely are.
+# Edits per character below which two names may be one, and up to which they surely are.
 POSSIBLE_MISSPELLING = 0.2
 SURE_MISSPELLING = 0.1
 

@@ -94,8 +94,8 @@ def folded_books(books: Books) -> Books:
         if name not in FOLDED_COLUMNS:
             return F.col(name)
         # The source of invoices keeps the one spelling by which the library knows it.
-        is_source = F.col("code_set") == "source" if name == "code" else F.lit(name == "application_code")
-        is_invoice = is_source & (fold_code(name) == INVOICE.upper())
+        is_source = {"application_code": F.lit(True), "code": F.col("code_set") == "source"}
+        is_invoice = is_source.get(name, F.lit(False)) & (fold_code(name) == INVOICE.upper())
         return F.when(is_invoice, INVOICE).otherwise(fold_code(name)).alias(name)
 
     def open_folded(table: Table) -> DataFrame:

@@ -81,7 +81,7 @@ class StoredTable:
         self._write(rows.select(*self._table.columns), APPEND, tag)
 
     def append_and_fold(self, rows: DataFrame, tag: str, order: Sequence[str]) -> None:
-        """``append``, and keep the folders few. A folded one is sorted, so that scans skip files."""
+        """``append``, and keep the folders few. A folded one is sorted, so scans can skip files."""
         self.append(rows, tag)
         for tier, next_tier in pairwise(TIERS):
             newest = _trailing(self._live_versions(), tier)

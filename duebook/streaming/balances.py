@@ -90,6 +90,7 @@ def _add_to_months(sums: StoredTable, documents: DataFrame, tag: str) -> None:
     """Add a batch of documents to the stored sums of their accounts and months."""
     key, amount = MONTHLY_SUMS.key, total("current_balance").alias("current_balance")
     month, sign = F.trunc("transaction_date", "month"), F.signum("current_balance").cast(INT)
-    added = documents.withColumns({"transaction_date": month, "sign": sign}).groupBy(*key).agg(amount)
+    added = documents.withColumns({"transaction_date": month, "sign": sign})
+    added = added.groupBy(*key).agg(amount)
     before = skew_join(sums.read(), added.select(*key), key, "left_semi")
     sums.upsert(stack(before, added).groupBy(*key).agg(amount), tag)

@@ -69,8 +69,8 @@ def stream_invoice_header_match(
         pairs = stack(arrived.join(headers.read().where(is_near), key), freed)
         matched.append_and_fold(with_process_text(pairs, books, language), tag, DOCUMENTS.key)
         unmatched = arrived.join(matched.written(tag), "transaction_id", "left_anti")
-        changes = unmatched.withColumn(DELETED, F.lit(False)), freed.withColumn(DELETED, F.lit(True))
-        waiting.merge(stack(*changes), tag)
+        changes = stack(unmatched, freed.withColumn(DELETED, F.lit(True)))
+        waiting.merge(changes.fillna(False, DELETED), tag)
 
     job.run(stack(linked_invoices, job.read(HEADERS).select(*RECEIVED_HEADERS.columns)), handle)
     return matched.read()

@@ -24,7 +24,8 @@ def findings(spark, make_books):
 
 def test_a_posting_is_backdated_from_31_days_behind_its_company(findings):
     days = ["2025-03-01", "2025-01-30", "2025-01-29", None]
-    documents = [*(document("A", 1, on) for on in days), document("A", 1, "2024-01-01", company_code="")]
+    documents = [document("A", 1, on) for on in days]
+    documents.append(document("A", 1, "2024-01-01", company_code=""))
     assert findings(audit.backdated_postings, documents, "transaction_id", "days_back") == [(3, 31)]
 
 

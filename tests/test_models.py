@@ -71,7 +71,7 @@ def test_days_to_settle_beat_the_median(spark, sample_books):
     assert np.abs(actual - predicted).mean() < 0.6 * np.abs(actual - np.median(actual)).mean()
 
 
-def test_days_to_settle_hold_when_one_invoice_is_a_third_of_the_books(spark, sample_books, make_books):
+def test_days_to_settle_hold_with_one_invoice_a_third_of_all(spark, sample_books, make_books):
     tables = read_tables(sample_books, "account_transactions", "payments", "account_master")
     copies = len(tables["account_transactions"]) // 2
     tables["account_transactions"] += [

@@ -49,7 +49,7 @@ class TestSharedVendorAndTies(WorkedExample):
             document("A", 100, "2025-12-01", transaction_id=1, payment_due_date="2025-12-31"),
             document("A", 100, "2025-11-01", transaction_id=2),
             document("A", 100, "2025-10-01", transaction_id=3, payment_due_date="2025-10-02"),
-            document("V", 30, "2025-12-15", "N", 1, transaction_id=4, payment_due_date="2026-01-02"),
+            document("V", 30, "2025-12-15", "", 1, transaction_id=4, payment_due_date="2026-01-02"),
             document("V", -200, "2025-09-01", "N", 1, transaction_id=5),
             document("T", 100, transaction_id=6),
             document("T", 100, transaction_id=7),
