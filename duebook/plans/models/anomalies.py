@@ -40,22 +40,24 @@ def posting_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
             ),
         )
     )
-    counts = documents.select(F.inline(F.array(*traits))).groupBy("among", "case").count()
+    cases = documents.select(F.posexplode(F.array(*traits)).alias("trait", "held"))
+    counts = cases.groupBy("trait", "held.among", "held.case").count()
     commonest = counts.groupBy("among").agg(F.max("count").alias("most"))
     rarities = materialize(
         skew_join(counts, commonest, ["among"]).select(
-            "case", "count", F.log2(F.col("most") / F.col("count")).alias("points")
+            "trait", "case", "count", F.log2(F.col("most") / F.col("count")).alias("points")
         )
     )
     # Most documents have a trait's commonest value, so a plain shuffle would gather them in a task.
     are_few = rarities.count() <= MAX_BROADCAST_CASES
-    for name in traits:
+    for number, name in enumerate(traits):
         documents = documents.withColumn("case", F.col(f"{name}.case"))
         if are_few:
             documents = documents.join(F.broadcast(rarities), "case")
         else:
-            documents = salted_join(documents, rarities, ["case"], "count", ["transaction_id"])
-        documents = documents.drop(name, "case", "count").withColumnRenamed("points", name)
+            own = rarities.where(F.col("trait") == number)
+            documents = salted_join(documents, own, ["case"], "count", ["transaction_id"])
+        documents = documents.drop(name, "trait", "case", "count").withColumnRenamed("points", name)
 
     most_points = F.greatest(*traits)
     rarest = F.lit(list(traits))[F.array_position(F.array(*traits), most_points) - 1]

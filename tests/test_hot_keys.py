@@ -24,6 +24,7 @@ source, folder = sys.argv[1:]
 spark = build_session(settings={
     "spark.master": "local[4]",
     "spark.checkpoint.dir": f"{folder}/shared",
+    "spark.duebook.maxRowsPerTask": "500",
     "spark.eventLog.enabled": "true",
     "spark.eventLog.dir": folder,
     "spark.eventLog.compress": "false",
