@@ -64,6 +64,11 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def list_sizes(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list; 0 for null."""
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item of the given ``sizes`` starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -16,7 +16,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import SLAB_BYTES, binary_array, flat_bytes, offsets_of, slabs, text_udf
+from duebook.llm.arrays import (
+    SLAB_BYTES,
+    binary_array,
+    flat_bytes,
+    list_sizes,
+    offsets_of,
+    slabs,
+    text_udf,
+)
 from duebook.llm.bpe_prefixes import PrefixTable, Vocabulary
 
 # The split pattern that belongs to the public byte-level rank files.
@@ -40,16 +48,26 @@ def load_vocabulary(folder: str | None = None, name: str = MULTILINGUAL_RANKS) -
     return Vocabulary.from_file(Path(folder, name))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Every row of ``docs``, repeated or not, with its text's token ``ids`` and ``n_tokens``."""
-    encoded = docs.withColumn("ids", encode("text", vocabulary))
+    encoded = docs.withColumn("ids", encode("text", vocabulary, verify))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
-def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of a whole text. Null and empty texts have none; invalid UTF-8 is U+FFFD."""
-    encoder = _Encoder(vocabulary)
-    return text_udf(encoder.encode, "array<int>", _ENCODED_AT_ONCE)(F.make_valid_utf8(text))
+def encode(text: Column | str, vocabulary: Vocabulary, verify: bool = False) -> Column:
+    """The token ids of a whole text. Null and empty texts have none; invalid UTF-8 is U+FFFD.
+
+    With ``verify`` the ids are decoded on the spot, and the job fails unless that gives the text.
+    """
+    encoder, tokens = _Encoder(vocabulary), pa.array(vocabulary.tokens, pa.large_binary())
+
+    def of_slab(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        if verify and not _spelled(ids, tokens).equals(texts.cast(pa.binary())):
+            raise RuntimeError("token ids do not decode to their text")
+        return ids
+
+    return text_udf(of_slab, "array<int>", _ENCODED_AT_ONCE)(F.make_valid_utf8(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -59,10 +77,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            counts = rows.value_lengths().fill_null(0).to_numpy()
-            for slab in slabs(counts, SLAB_BYTES):
-                data, offsets = flat_bytes(tokens.take(rows[slab].flatten()))
-                yield binary_array(data, offsets[offsets_of(counts[slab])])
+            for slab in slabs(list_sizes(rows), SLAB_BYTES):
+                yield _spelled(rows[slab], tokens)
 
     return decoded(ids)
 
@@ -89,6 +105,11 @@ def append(ids: Column, text: Column, vocabulary: Vocabulary) -> Column:
     return edit(ids, F.lit(None), F.lit(None), text, vocabulary)
 
 
+def _spelled(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(tokens.take(ids.flatten()))
+    return binary_array(data, offsets[offsets_of(list_sizes(ids))])
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Places at which a piece starts whatever else the text holds: spaces beside visible ASCII."""
     is_visible = (data > ord(" ")) & (data < 127)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from duebook.llm.arrays import (
     binary_array,
     flat_bytes,
+    list_sizes,
     offsets_of,
     row_slabs,
     run_flags,
@@ -274,7 +275,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merged(spans: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and end of each maximal run, as places in the rows' bytes end to end."""
-    row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
+    row = np.repeat(np.arange(len(spans)), list_sizes(spans))
     starts, ends = (column.to_numpy() + offsets[row] for column in spans.flatten().flatten())
     order = np.argsort(starts)
     starts, reach = starts[order], np.maximum.accumulate(ends[order])

@@ -47,7 +47,7 @@ def test_texts_encode_as_by_merging_and_decode_to_themselves(corpus, vocabulary,
     chance = random.Random(0)
     rows = [*plain.odd_rows(), (20, "ab" * 20_000), (21, plain.prose(0, 100_000))]
     rows += [(100 + i, random_text(chance)) for i in range(2_000)]
-    encoded = bpe.encode_documents(corpus(rows), vocabulary)
+    encoded = bpe.encode_documents(corpus(rows), vocabulary, verify=True)
     result = encoded.select("text", "ids", "n_tokens", bpe.decode("ids", vocabulary)).collect()
     assert len(result) == len(rows)
     for text, ids, n_tokens, decoded in result:
