@@ -37,8 +37,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into its ``doc_id``, its ``n_tokens`` and the token ``ids`` of its text."""
-    return bpe.encode_documents(docs, bpe.load_vocabulary()).select("doc_id", "n_tokens", "ids")
+    """Turn each row into ``doc_id``, ``n_tokens`` and token ``ids`` that decode to its text."""
+    encoded = bpe.encode_documents(docs, bpe.load_vocabulary(), verify=True)
+    return encoded.select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [
