@@ -20,6 +20,9 @@ from duebook.llm.pii.formats import KINDS, Span, certain_spans
 MAX_EXAMPLES = 50_000
 PRECISION = 0.98
 
+# What sets the kind of a learned span apart from that of a certain one.
+LEARNED = "likely_"
+
 # Of every so many examples, one is kept from the trees to calibrate their scores.
 _CALIBRATE_ONE_IN = 4
 _SCORED_AT_ONCE = 20_000
@@ -79,8 +82,9 @@ def fit_detector(
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """Every row of ``docs`` with the spans of its ``personal_data`` and its ``redacted`` text.
 
-    Spans are sorted by start and then by kind in the order of ``KINDS``. Learned spans never
-    overlap one another. Rows are judged one by one, repeated or not; null counts as empty.
+    Spans are sorted by start and then by kind: first ``CERTAIN_KINDS`` in order, then the learned
+    ones, such as ``likely_phone``, which never overlap one another. Rows are judged one by one,
+    repeated or not; null counts as empty.
     """
     detect = text_udf(
         lambda texts: pa.array(detector.detect(strings(texts)), _SPANS),
@@ -111,5 +115,5 @@ def _selected(text: str, ranked: list[tuple[float, Span]]) -> list[Span]:
         if not is_taken[covered].any():
             is_taken[covered] = True
             if not is_certain[covered].all():
-                spans.append(span)
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+                spans.append(span._replace(kind=LEARNED + span.kind))
+    return sorted(spans, key=lambda span: span.start)

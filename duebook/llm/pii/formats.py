@@ -25,7 +25,7 @@ class Span(NamedTuple):
 
 
 def certain_spans(text: str) -> list[Span]:
-    """Email addresses, IPv4 addresses, card numbers and international phone numbers.
+    """Email addresses, IPv4 addresses, card numbers and international phone numbers, in turn.
 
     Each kind takes its leftmost matches that do not overlap, and drops those that fail its check.
     """

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duebook.llm import boosting, pii
+from duebook.llm.pii.detector import LEARNED
 from duebook.llm.pii.formats import certain_spans
 from tests.llm import plain
 
@@ -28,7 +29,7 @@ def test_certain_spans_agree_with_plain_patterns(text):
 def test_the_trees_find_what_formats_miss_in_unseen_sentences(detector):
     texts, truths = zip(*pii.invented_examples(1_000, seed=99))
     truth, found, certain = (
-        {(number, span) for number, spans in enumerate(per_text) for span in spans}
+        {(i, s.kind.removeprefix(LEARNED), *s[1:]) for i, row in enumerate(per_text) for s in row}
         for per_text in (truths, detector.detect(texts), map(certain_spans, texts))
     )
     assert certain <= found and len(certain & truth) < 0.4 * len(truth)
@@ -39,12 +40,12 @@ def test_the_trees_find_what_formats_miss_in_unseen_sentences(detector):
 
 def test_context_decides_what_is_redacted(corpus, detector):
     expected = {
-        "Please call 2125550143 after six.": "Please call [phone] after six.",
+        "Please call 2125550143 after six.": "Please call [likely_phone] after six.",
         "Your order 2125550143 has shipped.": "Your order 2125550143 has shipped.",
-        "😀 Write to jo.doe [at] mailbox [dot] org today": "😀 Write to [email] today",
-        "SSN: 219-09-9999, born 1984-03-12.": "SSN: [ssn], born 1984-03-12.",
-        "Pay to DE89 3704 0044 0532 0130 00 by Friday": "Pay to [iban] by Friday",
-        "jo@example.org at 192.0.2.7, (212) 555-0143.": "[email] at [ip], [phone].",
+        "😀 Write to jo.doe [at] mailbox [dot] org today": "😀 Write to [likely_email] today",
+        "SSN: 219-09-9999, born 1984-03-12.": "SSN: [likely_ssn], born 1984-03-12.",
+        "Pay to DE89 3704 0044 0532 0130 00 by Friday": "Pay to [likely_iban] by Friday",
+        "jo@example.org at 192.0.2.7, (212) 555-0143.": "[email] at [ip], [likely_phone].",
         None: "",
     }
     found = pii.find_personal_data(corpus(enumerate(expected)), detector)

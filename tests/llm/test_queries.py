@@ -52,7 +52,12 @@ def write_source(folder: Path, **tables: list[tuple]) -> str:
 
 def awkward_tables() -> dict[str, list[tuple]]:
     long_texts = [plain.prose(6, 30_000), "a" * 30_000, "a" * 30_001, "1a-" * 3_000, " " * 30_000]
-    documents = [*plain.odd_rows(), *enumerate(long_texts, 20)]
+    # Made-up personal data and secrets, both of fixed formats and of those that are inferred.
+    private = (
+        "Call (212) 555-0143 or +49 30 1234567, mail jo [at] example [dot] org or 1.2.3.4@a.org"
+        " with the card 4111 1111 1111 1111 and token=q8Zr/T2vLx9Kb+W4nYd7Hs1GfJ"
+    )
+    documents = [*plain.odd_rows(), *enumerate([private, *long_texts], 20)]
     page = f"<article><h1>Title</h1><p>{plain.prose(1, 50)}</article>"
     return {
         "documents": [a + b for a, b in zip(documents, cycle([("en", None), (None, "source")]))],
