@@ -23,6 +23,7 @@ from duebook.llm.arrays import (
     binary_array,
     flat_bytes,
     list_sizes,
+    mix,
     offsets_of,
     row_slabs,
     run_flags,
@@ -153,7 +154,8 @@ class _Pass:
         if is_later.any():
             near, far = entries[is_later, NEAR:].T
             spans = self._spans(occurrences[is_later], near, far)
-            yield {"shard": int(spans["tag"][0]) % self.shards, "spans": _packed(spans)}
+            any_shard = int(mix(spans["doc_id"][:1], spans["start"][:1])[0]) % self.shards
+            yield {"shard": any_shard, "spans": _packed(spans)}
 
         rows = np.flatnonzero(~is_later)
         rows = rows[np.argsort((shards[rows] * len(distinct) + entry[rows]), kind="stable")]
