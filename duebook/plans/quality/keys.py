@@ -9,7 +9,6 @@ from duebook.operators.integrity import is_complete, parent_keys
 from duebook.operators.joins import skew_join, stack
 from duebook.sources.books import Source, open_books
 from duebook.sources.schemas import EXTRACTS, ForeignKey, Table
-from duebook.sources.workspace import materialize
 
 KEY_PARTS = ("key_1", "key_2", "key_3")
 
