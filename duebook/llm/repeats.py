@@ -5,17 +5,19 @@ shard of its closing trigger. A shard sorts its dictionary and its part of the p
 into the order of the corpus, and reads the repeats off neighbouring suffixes. Bytes decide every
 match; hashes only choose the shard.
 
-Skew is met twice. Identical phrases collapse before the shuffle, and the suffixes around a trigger
-that is frequent in ever new surroundings are dealt out one by one, by their whole match.
+Skew is met twice. Identical phrases collapse before and after the shuffle, and the suffixes around a
+trigger that is frequent in ever new surroundings are dealt out one by one, by their whole match.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from duebook.llm.arrays import (
 from duebook.llm.documents import whole_text
 from duebook.llm.prefix_free import NEAR, Parser, Phrases, distinct_rows, string_hashes
 from duebook.operators.joins import stack
-from duebook.session import with_setting
+from duebook.session import shuffle_width, with_setting
 from duebook.sources.workspace import materialize
 
 MATCH_BYTES = 50
@@ -48,7 +50,7 @@ HOT_SIGHTINGS = 32
 MAX_HOT_TRIGGERS = 1 << 20
 
 # Prose has fewer phrases than this in a stretch, but a run of one character has one per byte.
-_PHRASES_AT_ONCE = 400_000
+PHRASES_AT_ONCE = 400_000
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CUT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
@@ -74,7 +76,7 @@ def remove_repeats(
     character in two, so ``kept`` is binary. A null text is empty. Rows under one id do not count
     against each other, and rows without an id neither lose anything nor cause a loss.
 
-    A task sorts the suffixes of about ``shard_bytes`` of text. The shards are worked off in
+    A task sorts the suffixes of about ``shard_bytes`` of text at a time. Shards are worked off in
     ``passes``, each of which reads the corpus and needs that much less disk for its shuffle.
     """
     parser = Parser(match_bytes)
@@ -114,16 +116,16 @@ class _Pass:
         parcels = stretches.mapInArrow(
             self._send, "shard int, entries binary, occurrences binary, spans binary"
         )
-        return parcels.repartitionById(self.shards, "shard").mapInArrow(
-            self._receive, "doc_id long, tag int, start int, end int"
-        )
+        tasks = min(self.shards, shuffle_width(stretches.sparkSession))
+        dealt = parcels.repartitionById(tasks, "shard").sortWithinPartitions("shard")
+        return dealt.mapInArrow(self._receive, "doc_id long, tag int, start int, end int")
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in row_slabs(batches, "bytes", STRETCH_BYTES):
             data, offsets = flat_bytes(slab["bytes"])
             parse = self.parser.phrases(data, offsets)
-            for first in range(0, len(parse.trigger), _PHRASES_AT_ONCE):
-                some = parse.take(slice(first, first + _PHRASES_AT_ONCE))
+            for first in range(0, len(parse.trigger), PHRASES_AT_ONCE):
+                some = parse.take(slice(first, first + PHRASES_AT_ONCE))
                 phrases, shards = self._due(data, some)
                 if len(shards):
                     entries = self.parser.entries(data, phrases)
@@ -145,43 +147,53 @@ class _Pass:
     def _parcels(
         self, entries: np.ndarray, occurrences: np.ndarray, shards: np.ndarray
     ) -> Iterator[dict]:
-        """Each distinct entry for its shard, with its occurrences in the earliest document here.
-
-        Its occurrences in later documents are repeats already, and only their spans are sent on.
-        """
+        """Each distinct entry with its open occurrences for its shard, and the known repeats."""
         entry, distinct = distinct_rows(entries)
-        is_later = occurrences["doc_id"] > _least_by(entry, occurrences["doc_id"])[entry]
-        if is_later.any():
-            near, far = entries[is_later, NEAR:].T
-            spans = self._spans(occurrences[is_later], near, far)
+        spans, rows = self._thinned(entry, distinct, occurrences)
+        if len(spans):
             any_shard = int(mix(spans["doc_id"][:1], spans["start"][:1])[0]) % self.shards
             yield {"shard": any_shard, "spans": _packed(spans)}
-
+        rows = rows[np.argsort(shards[rows], kind="stable")]
+        for some in np.split(rows, run_starts(shards[rows])[1:]):
+            sent, seen = map(_packed, _listed(entry[some], distinct, occurrences[some]))
+            yield {"shard": int(shards[some[0]]), "entries": sent, "occurrences": seen}
+
+    def _thinned(
+        self, entry: np.ndarray, distinct: np.ndarray, occurrences: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The spans where an entry recurs after its earliest document; the other rows, by entry."""
+        is_later = occurrences["doc_id"] > _least_by(entry, occurrences["doc_id"])[entry]
+        near, far = distinct[entry[is_later], NEAR:].T
         rows = np.flatnonzero(~is_later)
-        rows = rows[np.argsort((shards[rows] * len(distinct) + entry[rows]), kind="stable")]
-        entry, occurrences, shards = entry[rows], occurrences[rows], shards[rows]
-        occurrences["opens"] = run_flags(shards, entry)
-        for start, end in pairwise([*run_starts(shards), len(shards)]):
-            sent = occurrences[start:end]
-            yield {
-                "shard": int(shards[start]),
-                "entries": _packed(distinct[entry[start:end][sent["opens"]]]),
-                "occurrences": _packed(sent),
-            }
+        by_entry = rows[np.argsort(entry[rows], kind="stable")]
+        return self._spans(occurrences[is_later], near, far), by_entry
 
     def _receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, occurrences = bytearray(), bytearray()
-        for batch in batches:
-            for parcel in batch.to_pylist():
-                if parcel["spans"]:
-                    yield _span_batch(np.frombuffer(zstandard.decompress(parcel["spans"]), _SPAN))
-                else:
-                    entries += zstandard.decompress(parcel["entries"])
-                    occurrences += zstandard.decompress(parcel["occurrences"])
-        if entries:
-            occurrences = np.frombuffer(occurrences, _OCCURRENCE)
-            entries = np.frombuffer(entries, np.uint8).reshape(occurrences["opens"].sum(), -1)
-            yield _span_batch(self._repeats_in_shard(entries, occurrences))
+        parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+        for _, of_shard in groupby(parcels, itemgetter("shard")):
+            yield from map(_span_batch, self._gather_shard(of_shard))
+
+    def _gather_shard(self, parcels: Iterator[dict]) -> Iterator[np.ndarray]:
+        """The spans of one shard. Copies from many senders are thinned out as they pile up."""
+        held, count, limit = [], 0, PHRASES_AT_ONCE
+        for parcel in parcels:
+            if parcel["spans"]:
+                yield _unpacked(parcel["spans"], _SPAN)
+                continue
+            occurrences = _unpacked(parcel["occurrences"], _OCCURRENCE)
+            entries = _unpacked(parcel["entries"], np.uint8).reshape(occurrences["opens"].sum(), -1)
+            held.append((entries, occurrences))
+            count += len(occurrences)
+            if count > limit:
+                entries, occurrences = map(np.concatenate, zip(*held))
+                entry, distinct = distinct_rows(entries)
+                entry = entry[np.cumsum(occurrences["opens"]) - 1]
+                spans, rows = self._thinned(entry, distinct, occurrences)
+                yield spans
+                held = [_listed(entry[rows], distinct, occurrences[rows])]
+                count, limit = len(rows), max(limit, 2 * len(rows))
+        if held:
+            yield self._repeats_in_shard(*map(np.concatenate, zip(*held)))
 
     def _repeats_in_shard(self, entries: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         doc_ids = occurrences["doc_id"][occurrences["opens"]]
@@ -226,6 +238,14 @@ def _occurrences(slab: pa.RecordBatch, offsets: np.ndarray, phrases: Phrases) ->
     return occurrences
 
 
+def _listed(
+    entry: np.ndarray, distinct: np.ndarray, occurrences: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry once, and its ``occurrences``, which come sorted by ``entry``."""
+    occurrences["opens"] = run_flags(entry)
+    return distinct[entry[occurrences["opens"]]], occurrences
+
+
 def _stretches(texts: DataFrame, match_bytes: int) -> DataFrame:
     """The texts in pieces from an ``offset``, overlapping so that each match lies in just one."""
     last = F.octet_length("bytes") - match_bytes
@@ -296,5 +316,9 @@ def _packed(values: np.ndarray) -> bytes:
     return zstandard.compress(values.tobytes(), 1)
 
 
+def _unpacked(packed: bytes, kind: DTypeLike) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
+
+
 def _span_batch(spans: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in _SPAN.names})

@@ -42,7 +42,11 @@ def test_a_repeat_needs_fifty_bytes_in_one_earlier_document(corpus):
 
 
 @pytest.mark.parametrize("shard_bytes, passes", [(repeats.SHARD_BYTES, 1), (12_000, 2)])
-def test_odd_and_crowded_texts_agree_with_brute_force(corpus, monkeypatch, shard_bytes, passes):
+def test_odd_and_crowded_texts_agree_with_brute_force(
+    corpus, configure, monkeypatch, shard_bytes, passes
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(repeats, "PHRASES_AT_ONCE", 150)
     monkeypatch.setattr(repeats, "STRETCH_BYTES", 3_000)
     common = "a line that most of the documents have in common, word for word"
     crowd = [(100 + i, f"{plain.prose(i, 3)} {common} {plain.prose(-i, 3)}") for i in range(500)]
