@@ -10,7 +10,7 @@ from duebook.functions.money import parse_amount
 from duebook.operators.changes import DELETED, latest_per_key
 from duebook.operators.integrity import flag_orphans, parent_keys
 from duebook.operators.joins import any_of, skew_join, stack
-from duebook.session import side_by_side
+from duebook.session import fits_one_task, side_by_side
 from duebook.sources import schemas
 from duebook.sources.books import Books, Source, open_books
 from duebook.sources.schemas import (
@@ -84,7 +84,8 @@ class FeedIntake:
     def take(self, books: Books) -> None:
         """Check and store the changes in the books' feed that were not received before."""
         seen = stack(*(each.read().select("change_id") for each in (self.accepted, self.rejected)))
-        unseen = materialize(books.feed.distinct().join(seen, "change_id", "left_anti"))
+        unseen = books.feed.distinct().join(seen, "change_id", "left_anti")
+        unseen = unseen if fits_one_task(unseen) else materialize(unseen)
         judged = materialize(judge_changes(unseen, books))
         has_values = F.col("change_type") != DELETE
         typed = {
@@ -103,11 +104,12 @@ class FeedIntake:
         """A tag for writes that reflect all accepted changes; it differs once there are more."""
         return f"delivery{len(self.accepted.tags())}"
 
-    def news_for(self, table: StoredTable) -> DataFrame:
-        """The changes accepted since ``table`` was last written under a ``progress`` tag."""
-        done = set(table.tags())
-        newer = takewhile(lambda tag: tag not in done, reversed(self.accepted.tags()))
-        return self.accepted.written(*newer)
+    def news_for(self, table: StoredTable) -> DataFrame | None:
+        """The changes accepted since ``table`` was written under a ``progress`` tag, if it was."""
+        done, tags = set(table.tags()), self.accepted.tags()
+        if done.isdisjoint(tags):
+            return None
+        return self.accepted.written(*takewhile(lambda tag: tag not in done, reversed(tags)))
 
     def history(self, documents: DataFrame | None = None) -> DataFrame:
         """All accepted updates and deletions, or those with the ids of ``documents``."""

@@ -1,13 +1,14 @@
 """Foreign key checks, row by row."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import PIECES_PER_PARTITION, all_of, skew_join
 from duebook.operators.lookups import code_set
-from duebook.session import shuffle_width
+from duebook.session import fits_one_task, shuffle_width
 from duebook.sources.books import Books
 from duebook.sources.schemas import EXTRACTS, ForeignKey
 
@@ -36,6 +37,8 @@ def flag_orphans(
     distinct, complete values are looked up. Rows meet the missing ones under a salt drawn from
     ``row_key``, so neither null nor a very common value draws them into one task.
     """
+    if fits_one_task(rows):
+        return reduce(_flag_by_plain_join, parents.items(), rows)
     salts = PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
     salted = flagged = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(salts)))
     for flag, keys in parents.items():
@@ -43,3 +46,10 @@ def flag_orphans(
         missing = used.join(keys, keys.columns, "left_anti").withColumn(flag, F.lit(True))
         flagged = skew_join(flagged, missing, used.columns, "left").fillna(False, flag)
     return flagged.drop("_salt")
+
+
+def _flag_by_plain_join(rows: DataFrame, parent: tuple[str, DataFrame]) -> DataFrame:
+    """For rows so few that one task may take them all."""
+    flag, keys = parent
+    matched = rows.join(keys.distinct().withColumn(flag, F.lit(False)), keys.columns, "left")
+    return matched.select(*rows.columns, F.coalesce(flag, is_complete(keys.columns)).alias(flag))

@@ -16,7 +16,9 @@ from duebook.operators.open_items import (
 )
 from duebook.operators.ordered import Groups, running_sum
 from duebook.operators.routes import document_routes, indebted_routes, possible_listings
+from duebook.session import fits_one_task
 from duebook.sources.books import Source, open_books
+from duebook.sources.workspace import materialize
 
 
 def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,6 +28,7 @@ def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     books = open_books(spark, source)
     balances = customer_balances(books.ledger, books.relations)
+    balances = balances if fits_one_task(balances) else materialize(balances)
     items = find_open_items(books, routes=indebted_routes(books, balances))
     difference = F.col("open_amount") - F.greatest("ledger_balance", F.lit(0))
     status = F.when(difference < 0, "short").when(difference > 0, "over").otherwise("matched")

@@ -1,9 +1,14 @@
 """Each declared key, foreign key and length finds a fault planted for it."""
 
+import pytest
+
+from duebook import Books
+from duebook.operators.integrity import flag_orphans, parent_keys
 from duebook.plans import quality
+from duebook.session import TASK_ROWS_SETTING
 from duebook.sources.database import DATABASE
-from duebook.sources.schemas import EXTRACTS, TEXT
-from tests.builders import account, document
+from duebook.sources.schemas import EXTRACTS, KNOWN_SOURCE, TEXT
+from tests.builders import account, code, document
 from tests.compare import rows_of
 
 
@@ -57,3 +62,17 @@ def test_keys_are_checked_without_turning_rows_into_text(spark, sample_books, ca
     quality.duplicate_keys(spark, sample_books).explain()
     plan = capsys.readouterr().out
     assert "json" not in plan.lower() and "hashpartitioning(transaction_id" in plan
+
+
+@pytest.mark.parametrize("task_rows", [100_000, 1])
+def test_a_code_in_two_languages_doubles_no_row(spark, make_books, configure, task_rows):
+    configure(TASK_ROWS_SETTING, task_rows)
+    folder = make_books(
+        account_transactions=[document("A", 1, application_code=each) for each in ("X", "Y", None)],
+        code_definitions=[code("source", "X", "text", language) for language in ("TR", "EN")],
+    )
+    books = Books.from_folder(spark, folder)
+    parents = {"is_orphan": parent_keys(books, KNOWN_SOURCE)}
+    flagged = flag_orphans(books.documents, parents, ["transaction_id"])
+    expected = [("X", False), ("Y", True), (None, False)]
+    assert rows_of(flagged, "application_code", "is_orphan") == expected
