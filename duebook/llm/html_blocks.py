@@ -61,17 +61,25 @@ class Block(NamedTuple):
         return len(self.text) * (1 - self.link_density)
 
 
+class Page(NamedTuple):
+    """The ``blocks`` of a page, and the stretch of them in each element that holds several."""
+
+    blocks: list[Block]
+    elements: list[range]
+
+
 class _Element(NamedTuple):
     """An open element, with the ``tag``, ``number`` and ``parent`` of the block that it is in."""
 
     name: str
     zone: int
+    first_block: int
     tag: str
     number: int
     parent: int
 
 
-def split_blocks(page: str) -> list[Block]:
+def split_blocks(page: str) -> Page:
     """The non-empty blocks of a page. Two line breaks in a row end a block; one is a space."""
     reader = _Reader()
     first, *parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}"))
@@ -84,13 +92,14 @@ def split_blocks(page: str) -> list[Block]:
         if text:
             reader.add(text)
     reader.end_block()
-    return reader.blocks
+    return Page(reader.blocks, reader.elements)
 
 
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.stack = [_Element("", PLAIN, "", 0, 0)]
+        self.elements: list[range] = []
+        self.stack = [_Element("", PLAIN, 0, "", 0, 0)]
         self.open_names: Counter[str] = Counter()
         self.pieces: list[tuple[str, _Element, bool]] = []
         self.after_break = False
@@ -112,8 +121,9 @@ class _Reader:
         if name in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         outer = self.stack[-1]
-        place = (name, number, outer.number) if name in _BLOCKS else outer[2:]
-        self.stack.append(_Element(name, _zone(name, attributes, outer.zone), *place))
+        place = (name, number, outer.number) if name in _BLOCKS else outer[-3:]
+        zone = _zone(name, attributes, outer.zone)
+        self.stack.append(_Element(name, zone, len(self.blocks), *place))
         self.open_names[name] += 1
 
     def close(self, name: str) -> None:
@@ -121,7 +131,10 @@ class _Reader:
             self.end_block()
         still_open = self.open_names[name]
         while still_open and self.open_names[name] == still_open:
-            self.open_names[self.stack.pop().name] -= 1
+            closed = self.stack.pop()
+            self.open_names[closed.name] -= 1
+            if len(self.blocks) > closed.first_block + 1:
+                self.elements.append(range(closed.first_block, len(self.blocks)))
 
     def end_block(self) -> None:
         if not self.pieces:

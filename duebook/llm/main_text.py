@@ -4,18 +4,19 @@ After Pomikalek, "Removing boilerplate and duplicate content from web corpora" (
 pass judges each block by its length, its share of linked text and its share of stop words. The
 second gives the blocks that this leaves open the label of their nearest decided neighbours.
 
-Where the markup names the article, that is evidence too: within it a lack of stop words leaves a
-block open instead of condemning it, and its two ends count as good neighbours.
+Where the markup names the article or sets it off under its headline, that is evidence too: within
+it a lack of stop words leaves a block open, and its two ends count as good neighbours.
 """
 
 import string
 from collections.abc import Collection, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from duebook.llm.arrays import strings, text_udf
-from duebook.llm.html_blocks import FURNITURE, HEADINGS, PLAIN, Block, split_blocks
+from duebook.llm.html_blocks import FURNITURE, HEADINGS, PLAIN, Block, Page, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -37,6 +38,9 @@ MANY_STOP_WORDS = 0.18
 MAX_LINK_DENSITY = 0.25
 MAX_LINK_DENSITY_IN_ARTICLE = 0.5
 
+# The least share of a page's unlinked text that an article has which the markup does not name.
+ARTICLE_SHARE = 0.25
+
 GOOD, LIKELY, SHORT, BAD = "good", "likely", "short", "bad"
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -55,34 +59,53 @@ def main_text(html: Column | str, stop_words: Collection[str] = STOP_WORDS) -> C
     """
     stop_words = frozenset(word.lower().encode() for word in stop_words)
 
-    def of_page(page: str) -> str:
-        blocks, in_article = _article(split_blocks(page))
-        labels = [_judge(block, in_article, stop_words) for block in blocks]
-        keeps = _settle(blocks, labels, in_article)
-        return "\n".join(block.text for block, keep in zip(blocks, keeps) if keep)
-
     def of_slab(pages: pa.Array) -> pa.Array:
-        return pa.array(map(of_page, strings(pages)), pa.string())
+        texts = (_good_text(split_blocks(markup), stop_words) for markup in strings(pages))
+        return pa.array(texts, pa.string())
 
     return text_udf(of_slab, "string")(html)
 
 
-def _article(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks of the marked article and its headline if the mark is credible, or else all.
+def _good_text(page: Page, stop_words: Collection[bytes]) -> str:
+    article = _marked_article(page.blocks) or _headed_element(page)
+    blocks, in_article = article or page.blocks, bool(article)
+    labels = [_judge(block, in_article, stop_words) for block in blocks]
+    keeps = _settle(blocks, labels, in_article)
+    return "\n".join(block.text for block, keep in zip(blocks, keeps) if keep)
+
+
+def _marked_article(blocks: list[Block]) -> list[Block]:
+    """The blocks of the marked article with its headline, or none if no mark is credible.
 
     Teasers are often marked as articles too, so it must hold a headline or most unlinked text.
     """
     zone = max((block.zone for block in blocks), default=PLAIN)
     if zone <= PLAIN:
-        return blocks, False
+        return []
     content = [block for block in blocks if block.zone != FURNITURE]
     inside = [block for block in content if block.zone == zone]
     if any(block.tag == "h1" for block in inside):
-        return inside, True
+        return inside
     if 2 * sum(b.unlinked_chars for b in inside) < sum(b.unlinked_chars for b in content):
-        return blocks, False
+        return []
     before = content[: content.index(inside[0])]
-    return [block for block in before[-1:] if block.tag == "h1"] + inside, True
+    return [block for block in before[-1:] if block.tag == "h1"] + inside
+
+
+def _headed_element(page: Page) -> list[Block]:
+    """The least part of the page that opens with a headline and has much of the text, or none."""
+    sizes = (block.unlinked_chars * (block.zone != FURNITURE) for block in page.blocks)
+    before = list(accumulate(sizes, initial=0))
+    fitting = [
+        each
+        for each in page.elements
+        if page.blocks[each.start].tag == "h1"
+        and not page.blocks[each.start].link_density
+        and before[each.stop] - before[each.start] >= ARTICLE_SHARE * before[-1]
+        and len(each) < len(page.blocks)
+    ]
+    least = (page.blocks[i] for i in min(fitting, key=len, default=()))
+    return [block for block in least if block.zone != FURNITURE]
 
 
 def _judge(block: Block, in_article: bool, stop_words: Collection[bytes]) -> str:

@@ -24,6 +24,11 @@ PAGES = {
         <div>Back to top</div><div>{KEYWORDS}</div><div>Alone</div>{LINKS}<p>&copy; {REMARK}""",
         ["Flood", PROSE, "Short.", PROSE, "End."],
     ),
+    "set off by its headline": (
+        f"""{LINKS}<div><div><div><h1>Flood</h1><p>By a reporter</p></div>
+        <div><p>{KEYWORDS}<p>{PROSE}<p>End.</div></div><div><div>{REMARK}</div></div></div>""",
+        ["Flood", "By a reporter", KEYWORDS, PROSE, "End."],
+    ),
     "teaser marked as article": (
         f"<div><p>{PROSE}</p></div>{LINKS}<article><p>Read on.</p></article>",
         [PROSE],
