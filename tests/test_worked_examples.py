@@ -1,11 +1,11 @@
 """Small books whose results were worked out by hand, on the edges of each rule."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pytest import approx
 
-from tests.builders import account, code, document, payment, posting, relation, write_books
+from tests.builders import account, change, code, document, payment, posting, relation, write_books
 from tests.compare import sorted_rows
 
 
@@ -261,3 +261,47 @@ class TestOneQuarterOfPaying(WorkedExample):
         ),
         "refresh_average_payment_days": ("", [(3, "A", 46, date(2025, 10, 31), "inserted")]),
     }
+
+
+class TestFeedAndHeaders(WorkedExample):
+    """A change for each verdict. Two come an hour late, one of them by a microsecond more."""
+
+    TABLES = {
+        "account_master": [account("A")],
+        "code_definitions": [code("process", "P", "Sale"), code("process", "Q", "English", "EN")],
+        "invoice_headers": [
+            {"invoice_header_id": 1, "process_code": "P", "process_description": "own text"},
+            {"invoice_header_id": 2, "process_code": "Q"},
+        ],
+        "account_transactions": [
+            *(document("A", 1, None, transaction_id=n, application_id=n) for n in (1, 2, 3)),
+            document("A", 1, transaction_id=4, application_id=1, application_code="invoi"),
+        ],
+        "transaction_feed": [
+            change(1, "U", 1, changed_at=datetime(2026, 2, 19, 23), office_code="x" * 10),
+            *[change(2, "D", 1, changed_at=datetime(2026, 2, 19, 22, 59, 59, 999_999))] * 2,
+            change(3, "I", 1),
+            change(4, "U", 2, transaction_date="20250229", amount_debit="x"),
+            change(5, "I", None, transaction_date="20240229", amount_debit="1.234"),
+            change(6, "I", None, office_code="x" * 11),
+            change(7, "I", None, **account("a")),
+            change(8, "I", None, **account("A"), application_id=3),
+            change(9, "I", None, application_id=2, application_code="P"),
+        ],
+    }
+    EXPECTED = {
+        "load_transaction_feed": (
+            "change_id verdict",
+            [(1, "ok"), (2, "ok"), (3, "bad_change"), (4, "bad_date"), (5, "bad_amount")]
+            + [(6, "too_long"), (7, "unknown_account"), (8, "unknown_header"), (9, "unknown_code")],
+        ),
+        "stream_hourly_feed_control": (
+            "",
+            [(datetime(2026, 2, 19, 22), "D", 2, 1, 1), (datetime(2026, 2, 19, 23), "U", 1, 1, 0)],
+        ),
+        "stream_latest_document_change": (
+            "transaction_id change_id change_count change_type",
+            [(1, 2, 2, "D"), (2, 4, 1, "U")],
+        ),
+        "stream_invoice_header_match": ("transaction_id process_text", [(1, "Sale"), (2, "")]),
+    }
