@@ -34,7 +34,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _ENCODED_AT_ONCE = 4 << 20
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
 
 
 def load_vocabulary(folder: str | None = None, name: str = MULTILINGUAL_RANKS) -> Vocabulary:
@@ -117,10 +117,11 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """The prefix table of a task, and the ids of a bounded number of the words that it has seen."""
+    """The prefix tables of a task, and the ids of a bounded number of words that it has seen."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.table = PrefixTable(vocabulary)
+        self.vocabulary = vocabulary
+        self.word_table, self.other_table = PrefixTable(vocabulary), PrefixTable(vocabulary)
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.seen: dict[bytes, bytes] = {}
 
@@ -149,7 +150,7 @@ class _Encoder:
         self, ids: list[int] | None, start: int | None, end: int | None, text: bytes | None
     ) -> list[int]:
         ids = ids or []
-        tokens = [self.table.vocabulary.tokens[number] for number in ids]
+        tokens = [self.vocabulary.tokens[number] for number in ids]
         data = b"".join(tokens)
         start, end = (len(data) if at is None else min(at, len(data)) for at in (start, end))
         if not 0 <= start <= end:
@@ -163,8 +164,10 @@ class _Encoder:
         return ids[:first] + self._ids(changed) + ids[last:]
 
     def _ids(self, data: bytes) -> list[int]:
-        ids = []
+        """Punctuation has a table of its own, so that the word before it stays for the next."""
+        ids, table = [], self.word_table
         for piece in self.pattern.findall(data.decode()):
-            self.table.rewrite(piece.encode())
-            ids += self.table.tokens()
+            table.rewrite(piece.encode())
+            ids += table.tokens()
+            table = self.other_table
         return ids

@@ -102,6 +102,8 @@ class PrefixTable:
 
     def rewrite(self, data: bytes) -> None:
         """Replace ``data``, keeping all that is known up to the first byte that differs."""
+        if data == self.data:
+            return
         same = min(len(data), len(self.data))
         different = int.from_bytes(data[:same], "big") ^ int.from_bytes(self.data[:same], "big")
         same -= (different.bit_length() + 7) // 8
