@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import row_slabs, sums_between, text_udf
 from duebook.llm.documents import document_key, whole_text, without_documents
+from duebook.llm.expressions import bind
 from duebook.llm.letters import letter_bytes, padded
 from duebook.llm.main_text import main_text
 from duebook.operators.joins import salted_join
@@ -145,9 +146,8 @@ def identify_languages(
             model.log_likelihoods("text").alias("by_text"),
         )
     )
-    scored = _with_softmax(scored, "by_text", "vote").withColumn(
-        "vote", F.when(F.col("has_letters"), F.col("vote")).otherwise(F.lit([0.0] * width))
-    )
+    vote = F.when(F.col("has_letters"), _softmax(F.col("by_text"))).otherwise(F.lit([0.0] * width))
+    scored = scored.withColumn("vote", vote)
     overall, by_claim = _corpus_rates(scored, width)
     hosts = materialize(_host_priors(scored, overall))
     prior = _smoothed(F.col("votes"), F.col("vote"), F.col("prior"))
@@ -155,7 +155,7 @@ def identify_languages(
     fused = F.zip_with(
         F.zip_with("by_text", by_markup, lambda a, b: a + b), prior, lambda a, p: a + F.log(p)
     )
-    joined = salted_join(scored, hosts, ["host"], "members", ["key"]).withColumn("fused", fused)
+    joined = salted_join(scored, hosts, ["host"], "members", ["key"])
 
     def likeliest(values: str) -> Column:
         return F.lit(list(model.languages))[F.array_position(values, F.array_max(values)) - 1]
@@ -163,7 +163,7 @@ def identify_languages(
     language, confidence = likeliest("posterior"), F.array_max("posterior")
     by_text_alone = F.when(F.col("has_letters"), likeliest("by_text")).otherwise(UNKNOWN)
     is_known = (language != UNKNOWN) | F.lit(width == 1)
-    return _with_softmax(joined, "fused", "posterior").select(
+    return joined.withColumn("posterior", _softmax(fused)).select(
         "key",
         language.alias("language"),
         confidence.alias("confidence"),
@@ -197,13 +197,19 @@ def _number_in(languages: Sequence[str], code: Column) -> Column:
     return F.pmod(F.array_position(F.lit(list(languages)), code) - 1, F.lit(len(languages)))
 
 
-def _with_softmax(rows: DataFrame, logs: str, name: str) -> DataFrame:
-    odds = rows.withColumn(name, F.transform(logs, lambda value: F.exp(value - F.array_max(logs))))
-    return odds.withColumn(name, F.transform(name, lambda value: value / _total(F.col(name))))
+def _softmax(logs: Column) -> Column:
+    def odds(values: Column) -> Column:
+        return bind(F.array_max(values), lambda top: F.transform(values, lambda v: F.exp(v - top)))
+
+    return _shares(bind(logs, odds))
+
 
+def _shares(weights: Column) -> Column:
+    def scaled(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return bind(total, lambda whole: F.transform(values, lambda value: value / whole))
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return bind(weights, scaled)
 
 
 def _summed(rows: DataFrame, keys: Sequence[Column | str], votes: str, width: int) -> DataFrame:
@@ -215,8 +221,7 @@ def _summed(rows: DataFrame, keys: Sequence[Column | str], votes: str, width: in
 def _smoothed(group: Column, member: Column, prior: Column) -> Column:
     """The shares of the languages in the rest of a ``member``'s ``group``, drawn to ``prior``."""
     rest = F.zip_with(group, member, lambda all_votes, own: F.greatest(all_votes - own, F.lit(0.0)))
-    weight = F.round(_total(group) - _total(member)) + PRIOR_TEXTS
-    return F.zip_with(rest, prior, lambda votes, share: (votes + PRIOR_TEXTS * share) / weight)
+    return _shares(F.zip_with(rest, prior, lambda votes, share: votes + PRIOR_TEXTS * share))
 
 
 def _corpus_rates(scored: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:

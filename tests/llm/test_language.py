@@ -52,6 +52,14 @@ def test_the_filter_keeps_known_languages_and_whole_rows(corpus, model):
     assert plain.rows_of(language.keep_languages(corpus(kept + dropped), model)) == Counter(kept)
 
 
+def test_one_of_many_languages_can_be_singled_out(corpus):
+    """Each invented language has three letters of its own."""
+    rows = [(n, "".join(chr(0x4E00 + 3 * n + i % 3) for i in range(30))) for n in range(60)]
+    docs = corpus(rows).withColumn("lang", F.col("doc_id").cast("string"))
+    kept = language.keep_languages(docs, language.fit_text_model(docs), ["17"])
+    assert plain.rows_of(kept, "doc_id") == Counter([(17,)])
+
+
 def test_declarations_are_read_from_the_markup(spark):
     expected = {
         '<!DOCTYPE html><HTML class="a" LANG="de-AT">': "de",
