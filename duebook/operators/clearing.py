@@ -13,6 +13,8 @@ along a whole account. Totals are looked for on pages of the entries that are th
 ``equal_totals``), so no payment meets all invoices of a very large account.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,7 @@ from duebook.operators.equal_totals import Side, equal_totals
 from duebook.operators.joins import stack
 from duebook.operators.ordered import Groups, earlier_max, running_count, running_sum
 from duebook.operators.settlement import PAYMENT, Settlement, is_document
+from duebook.session import rows_per_task, shuffle_width
 from duebook.sources.workspace import materialize
 
 PAGE_ENTRIES = 2_048
@@ -89,23 +92,37 @@ def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFram
         "page", F.floor((F.col("page") - 1 + shift) / page_entries)
     )
 
-    def match_page(page: pa.Table) -> pa.Table:
-        page = page.sort_by([("due_on", "ascending"), ("entry_id", "ascending")])
-        ids, is_debt = page["entry_id"].to_numpy(), page["is_debt"].to_numpy()
-        is_payment = pc.equal(page["entry_kind"], PAYMENT).to_numpy()
-        cents = np.array([int(100 * amount) for amount in page["amount"].to_pylist()])
-        signed = np.where(is_debt | is_payment, cents, -cents)
-        both = Side(np.arange(len(ids)), signed, page["entry_date"].cast(pa.int32()).to_numpy())
-        documents, payments = both.without(is_payment), both.without(~is_payment)
+    def match_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        owners, pages, ids, cents = (
+            table[name].to_numpy() for name in ("account_id", "page", "entry_id", "cents")
+        )
+        days = table["entry_date"].cast(pa.int32()).to_numpy()
+        is_payment = pc.equal(table["entry_kind"], PAYMENT).to_numpy()
+        borders = np.flatnonzero((owners[1:] != owners[:-1]) | (pages[1:] != pages[:-1])) + 1
 
         match_ids, rules = np.full(len(ids), None), np.full(len(ids), None)
-        for billed, paid, skips in equal_totals(documents, payments):
-            rows = np.append(billed, paid)
-            rule = "same_total" if len(rows) > 2 else "same_amount"
-            match_ids[rows], rules[rows] = int(ids[paid[0]]), "chosen_total" if skips else rule
+        for page in np.split(np.arange(len(ids)), borders):
+            sides = page[~is_payment[page]], page[is_payment[page]]
+            documents, payments = (Side(rows, cents[rows], days[rows]) for rows in sides)
+            for billed, paid, skips in equal_totals(documents, payments):
+                rows = np.append(billed, paid)
+                rule = "same_total" if len(rows) > 2 else "same_amount"
+                match_ids[rows], rules[rows] = int(ids[paid[0]]), "chosen_total" if skips else rule
         for name, values in (("match_id", match_ids), ("rule", rules)):
-            field, place = page.field(name), page.schema.get_field_index(name)
-            page = page.set_column(place, field, pa.array(values, field.type))
-        return page
-
-    return paged.groupBy("account_id", "page").applyInArrow(match_page, paged.schema)
+            field, place = table.field(name), table.schema.get_field_index(name)
+            table = table.set_column(place, field, pa.array(values, field.type))
+        yield from table.drop_columns("cents").to_batches()
+
+    # The search costs far more than its few bytes suggest, so its tasks are counted by rows.
+    spark = entries.sparkSession
+    tasks = max(shuffle_width(spark), entries.count() // max(rows_per_task(spark), page_entries))
+    sign = F.when(F.col("is_debt") | ~is_document(), 1).otherwise(-1)
+    return (
+        paged.withColumn("cents", sign * (100 * F.col("amount")).cast("long"))
+        .repartition(tasks, "account_id", "page")
+        .sortWithinPartitions("account_id", "page", "due_on", "entry_id")
+        .mapInArrow(match_pages, paged.schema)
+    )

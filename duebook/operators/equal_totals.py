@@ -13,6 +13,7 @@ The more sets a search tries, the likelier one fits by accident. The last three
 that chance would pass ``MAX_CHANCE``; the cents of an amount tell how many sets it can pick out.
 """
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -28,6 +29,8 @@ MOST_TELLING_CENTS = 5_000_000
 # Paying a day before the billing counts as far off as paying this many days after it.
 ADVANCE_PENALTY = 10
 
+_SCREENED_AT_ONCE = 8_192
+
 # Tasks carry this module with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,14 +56,11 @@ def equal_totals(documents: Side, payments: Side) -> Iterator[tuple[np.ndarray,
     def sweep(search: Search, parts: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
         nonlocal documents, payments
         first = 0
-        while first + parts <= len(payments.rows) and len(documents.rows):
+        while fit := _next_fit(search, documents, payments, first, parts):
+            first, found = fit
             paid = slice(first, first + parts)
-            found = search(documents, int(payments.cents[paid].sum()), int(payments.days[first]))
-            if found is None:
-                first += 1
-            else:
-                yield documents.rows[found], payments.rows[paid], search is not _run
-                documents, payments = documents.without(found), payments.without(paid)
+            yield documents.rows[found], payments.rows[paid], search is not _run
+            documents, payments = documents.without(found), payments.without(paid)
 
     yield from sweep(_run)
     parts = 2
@@ -73,6 +73,35 @@ def equal_totals(documents: Side, payments: Side) -> Iterator[tuple[np.ndarray,
         yield from sweep(search)
 
 
+def _next_fit(
+    search: Search, documents: Side, payments: Side, first: int, parts: int
+) -> tuple[int, np.ndarray] | None:
+    """Where, from ``first`` on, ``parts`` payments in a row fit documents, and their places."""
+    if first + parts > len(payments.rows) or not len(documents.rows):
+        return None
+    paid = _prefix_sums(payments.cents[first:])
+    totals = paid[parts:] - paid[:-parts]
+    for offset in _screened(documents, totals) if search is _run else range(len(totals)):
+        found = search(documents, int(totals[offset]), int(payments.days[first + offset]))
+        if found is not None:
+            return first + offset, found
+    return None
+
+
+def _screened(documents: Side, totals: np.ndarray) -> Iterator[int]:
+    """The places of the ``totals`` by which two prefix sums differ. No run has any other."""
+    sums = np.sort(_prefix_sums(documents.cents))
+    step = _SCREENED_AT_ONCE // len(sums) + 1
+    for first in range(0, len(totals), step):
+        ends = sums + totals[first : first + step, None]
+        is_sum = sums.take(sums.searchsorted(ends), mode="clip") == ends
+        yield from (first + is_sum.any(axis=1).nonzero()[0]).tolist()
+
+
+def _prefix_sums(cents: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], cents.cumsum()])
+
+
 def _sets_told_apart(cents: float) -> float:
     return MAX_CHANCE * min(cents, MOST_TELLING_CENTS)
 
@@ -83,7 +112,7 @@ def _distance(billed: np.ndarray, paid: int) -> np.ndarray:
 
 def _run(documents: Side, cents: int, day: int) -> np.ndarray | None:
     """The nearest, then shortest, run with this total: two prefix sums that differ by it."""
-    sums = np.append(0, documents.cents.cumsum())
+    sums = _prefix_sums(documents.cents)
     order = np.argsort(sums, kind="stable")
     ends = order[np.searchsorted(sums[order], sums + cents, "right") - 1]
     starts = np.flatnonzero((sums[ends] == sums + cents) & (ends > np.arange(len(sums))))
@@ -96,33 +125,44 @@ def _run(documents: Side, cents: int, day: int) -> np.ndarray | None:
 
 def _all_but_one(documents: Side, cents: int, day: int) -> np.ndarray | None:
     """A statement, read from either end, that was paid except for one disputed document."""
-    billed = np.flatnonzero(documents.days <= day)
-    for places in (billed, billed[::-1]):
-        amounts = documents.cents[places]
-        excess = amounts.cumsum() - cents
-        for last in np.flatnonzero(np.isin(excess, amounts)):
-            (skipped,) = np.nonzero(amounts[:last] == excess[last])
-            if len(skipped) and last <= _sets_told_apart(cents / last):
-                return np.delete(places[: last + 1], skipped[0])
+    (billed,) = (documents.days <= day).nonzero()
+    # Statements of up to n documents, each with one left out, are about n squared sets.
+    longest = math.isqrt(int(MAX_CHANCE * max(cents, 0))) + 1
+    for places in (billed[:longest], billed[::-1][:longest]):
+        excess, first_with = -cents, {}
+        for last, amount in enumerate(documents.cents[places].tolist()):
+            excess += amount
+            if excess in first_with:
+                return np.delete(places[: last + 1], first_with[excess])
+            first_with.setdefault(amount, last)
     return None
 
 
 def _choice(documents: Side, cents: int, day: int) -> np.ndarray | None:
     """Any set with this total, from a table of subset sums that takes in the nearest first."""
-    places = np.argsort(_distance(documents.days, day), kind="stable")
-    places = places[(documents.cents[places] > 0) & (documents.cents[places] < cents)]
-    sums, steps = np.zeros(1, np.int64), []
-    for place in places:
-        (extended,) = np.nonzero(sums <= cents - documents.cents[place])
-        if len(sums) + len(extended) > _sets_told_apart(cents):
+    (places,) = ((documents.cents > 0) & (documents.cents < cents)).nonzero()
+    places = places[_distance(documents.days[places], day).argsort(kind="stable")]
+    amounts, most_sets = documents.cents[places].tolist(), _sets_told_apart(cents)
+    if sum(amounts) < cents:
+        return None
+    lacking, steps = np.array([cents]), []
+    for place, amount in zip(places, amounts):
+        (extended,) = (lacking >= amount).nonzero()
+        if len(lacking) + len(extended) > most_sets:
             return None
-        steps.append((place, len(sums), extended))
-        sums = np.append(sums, sums[extended] + documents.cents[place])
-        if sums.max() == cents:
-            chosen, row = [], sums.argmax()
-            for member, first_row, earlier_rows in reversed(steps):
-                if row >= first_row:
-                    chosen.append(member)
-                    row = earlier_rows[row - first_row]
-            return np.array(chosen)
+        steps.append((place, len(lacking), extended))
+        added = lacking.take(extended) - amount
+        lacking = np.concatenate([lacking, added])
+        if np.count_nonzero(added) < len(added):
+            return _members(steps, lacking.argmin())
     return None
+
+
+def _members(steps: list[tuple[int, int, np.ndarray]], row: int) -> np.ndarray:
+    """The set in a ``row`` of the table. A step added a place to earlier rows, from a first row."""
+    chosen = []
+    for place, first_row, earlier_rows in reversed(steps):
+        if row >= first_row:
+            chosen.append(place)
+            row = earlier_rows[row - first_row]
+    return np.array(chosen)
