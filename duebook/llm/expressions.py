@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLOCK = 128
+_BLOCK_CHARS = 512
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -76,20 +77,28 @@ def match_spans(text: Column, pattern: str) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each of the ``spans``, which are sorted by start, replaced by ``[kind]``.
 
-    Overlapping spans leave one mark, that of the first.
+    Overlapping spans leave one mark, that of the first. The work is linear in the text, however
+    many spans it has.
     """
 
-    def cover(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        marked = F.concat(done["text"], between, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.when(span["start"] < done["end"], done["text"]).otherwise(marked).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
+    def marked(blocks: Column, ends: Column) -> Column:
+        # A span overlaps no earlier one exactly if as many spans have ended as have begun.
+        def piece(span: Column, i: Column) -> Column:
+            before = _stretch(blocks, ends[i], span["start"])
+            mark = F.concat(before, F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= ends[i], mark)
+
+        rest = _stretch(blocks, F.element_at(ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    sorted_ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+    redacted = bind(in_blocks, lambda blocks: bind(sorted_ends, lambda ends: marked(blocks, ends)))
+    return F.when(F.size(spans) > 0, redacted).otherwise(text)
+
 
-    return F.aggregate(
-        spans,
-        F.expr("struct('' AS text, 0 AS end)"),
-        cover,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """Part of a text that is held in ``blocks``; ``substring`` would walk it from its beginning."""
+    first = F.floor(start / _BLOCK_CHARS).cast("int")
+    touched = F.slice(blocks, first + 1, F.ceil(end / _BLOCK_CHARS).cast("int") - first)
+    return F.substring(F.array_join(touched, ""), start % _BLOCK_CHARS + 1, end - start)
