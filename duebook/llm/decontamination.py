@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.documents import document_key, whole_text, with_verdicts, without_documents
 from duebook.llm.expressions import bind
+from duebook.operators.joins import salted_join
 from duebook.sources.workspace import materialize
 
 WINDOW_WORDS = 13
@@ -24,6 +25,9 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # What an n-gram of an item takes up in a broadcast table besides its text.
 _ENTRY_BYTES = 160
 
+# The Bloom filter that stands in for a larger hash set has at most so many cells of 64 bits.
+FILTER_CELLS = 1 << 22
+
 
 def mark_contamination(
     docs: DataFrame,
@@ -40,7 +44,8 @@ def mark_contamination(
     sorted strings) and ``contaminated`` (at least ``one_word_in`` so many is hit).
 
     Null texts have no words. An item without an id hits words but is not listed, and repeated
-    items count once. A hash set over ``broadcast_bytes`` is joined by a shuffle instead.
+    items count once. Of a hash set over ``broadcast_bytes``, only a Bloom filter of bounded size is
+    broadcast, and the windows that pass it are shuffled to the set; the result is the same.
     """
     found = _contamination(docs, benchmark, window_words, one_word_in, broadcast_bytes)
     return with_verdicts(docs, found)
@@ -111,7 +116,7 @@ def _hash_set(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _looked_up(docs: DataFrame, hash_set: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Each window of each document, with the ``items`` that have those very words, or null."""
+    """Each document's first windows and its hits, with the ``items`` that have those words."""
     lengths, size = hash_set.agg(
         F.array_distinct(F.flatten(F.collect_set("lengths"))), F.sum("bytes")
     ).first()
@@ -124,11 +129,32 @@ def _looked_up(docs: DataFrame, hash_set: DataFrame, broadcast_bytes: int) -> Da
     )
     spelled, entries = F.array_join(_window(), " "), hash_set.select("hash", "ngrams")
     if (size or 0) <= broadcast_bytes:
-        entries = F.broadcast(entries)
+        joined = windows.join(F.broadcast(entries), "hash", "left")
     else:
-        windows, spelled = windows.withColumn("spelled", spelled).drop("words"), F.col("spelled")
+        suspects = _screened(windows, entries).withColumn("spelled", spelled).drop("words")
+        joined, spelled = _sent_to(entries, materialize(suspects)), F.col("spelled")
     items = F.when(F.col("ngrams").isNotNull(), F.try_element_at("ngrams", spelled))
-    return windows.join(entries, "hash", "left").withColumn("items", items)
+    looked_up = joined.withColumn("items", items)
+    return looked_up.where(F.col("items").isNotNull() | (F.col("start") == 0))
+
+
+def _screened(windows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each document's first windows, and those that pass a Bloom filter of the ``entries``.
+
+    The low 18 bits of a hash choose three bits of a cell, and the others choose the cell.
+    """
+    cell = F.pmod(F.shiftright("hash", 18), F.lit(FILTER_CELLS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in (0, 6, 12)))
+    cells = entries.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
+    probed = windows.withColumn("cell", cell).join(F.broadcast(cells), "cell", "left")
+    passes = F.col("bits").bitwiseAND(mask) == mask
+    return probed.where(passes | (F.col("start") == 0)).drop("cell", "bits")
+
+
+def _sent_to(entries: DataFrame, windows: DataFrame) -> DataFrame:
+    """Stored ``windows`` with their entry, if any. A very common passage goes to many tasks."""
+    wanted = materialize(windows.groupBy("hash").count().join(entries, "hash", "left"))
+    return salted_join(windows, wanted, ["hash"], "count", ["key", "start"])
 
 
 def _contamination(
@@ -139,8 +165,7 @@ def _contamination(
     covered = F.when(is_hit, F.sequence("start", F.col("start") + F.col("length") - 1))
     in_text = F.when(F.col("word") < F.col("n_words"), F.col("word"))
     gathered = (
-        windows.where(is_hit | (F.col("start") == 0))
-        .select("key", "n_words", "items", F.explode_outer(covered).alias("word"))
+        windows.select("key", "n_words", "items", F.explode_outer(covered).alias("word"))
         .groupBy("key", "n_words")
         .agg(
             F.sort_array(F.collect_set(in_text)).alias("hit"),

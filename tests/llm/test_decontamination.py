@@ -25,8 +25,13 @@ def benchmark(corpus):
     return corpus(ITEMS).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
-def test_hits_agree_with_brute_force(corpus, benchmark, broadcast_bytes):
+@pytest.mark.parametrize(
+    "broadcast_bytes, filter_cells",
+    [(decontamination.BROADCAST_BYTES, 1), (0, decontamination.FILTER_CELLS), (0, 1)],
+    ids=["broadcast set", "sparse filter", "crowded filter"],
+)
+def test_hits_agree_with_brute_force(corpus, benchmark, monkeypatch, broadcast_bytes, filter_cells):
+    monkeypatch.setattr(decontamination, "FILTER_CELLS", filter_cells)
     window = QUESTION.split()[:13]
     rows = [
         *plain.odd_rows(),
@@ -45,6 +50,19 @@ def test_hits_agree_with_brute_force(corpus, benchmark, broadcast_bytes):
     assert plain.rows_of(marked.drop("text")) == Counter(expected)
 
 
+def test_clean_windows_are_not_shuffled_to_a_large_hash_set(corpus, benchmark, monkeypatch):
+    join, shuffled = decontamination.salted_join, []
+
+    def note(windows, *arguments):
+        shuffled.append(windows.count())
+        return join(windows, *arguments)
+
+    monkeypatch.setattr(decontamination, "salted_join", note)
+    clean = " ".join(f"w{number}" for number in range(20_000))
+    decontamination.mark_contamination(corpus([(1, clean)]), benchmark, broadcast_bytes=0)
+    assert shuffled[0] < 10
+
+
 def test_passages_are_cut_out_and_the_rest_is_left_as_written(corpus, benchmark):
     text = f"(Before: {QUESTION}. Between nameless, After!"
     docs = corpus([(1, text), (2, " Clean. "), (3, None)])
