@@ -14,7 +14,7 @@ DOCUMENTS = 9_000
 # split automatically, so the balance is the jobs' own doing.
 JOBS = """
 import sys
-from duebook import Books, build_session
+from duebook import Books, build_session, jobs
 from duebook.operators.integrity import flag_orphans, parent_keys
 from duebook.plans import audit
 from duebook.plans.models import anomalies
@@ -40,6 +40,7 @@ for result in (
     flag_orphans(books.documents, parents, DOCUMENTS.key),
     audit.double_posted_documents(spark, books),
     anomalies.posting_anomaly_scores(spark, books),
+    jobs.load_receivables_database(spark, books),
 ):
     result.write.format("noop").mode("overwrite").save()
 spark.stop()

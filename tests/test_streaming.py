@@ -126,3 +126,37 @@ def test_a_small_batch_skips_closed_history_despite_a_stray_old_row(
     deliver(account_transactions=[new, document("B", 1, "2022-02-01", application_id=0)])
     received = stored.StoredTable(spark, f"{tmp_path}/target", history).read()
     assert received.where(filters[0]).count() == needed
+
+
+def test_after_twenty_batches_folders_are_few_and_history_is_skipped(spark, tmp_path, monkeypatch):
+    """Every invoice comes one batch before its header, but the last comes twenty after."""
+    choose, filters = invoices.covering, []
+
+    def note(*arguments):
+        filters.append(choose(*arguments))
+        return filters[-1]
+
+    def deliver(header: int, invoice_of: int) -> str:
+        return write_books(
+            tmp_path / "books",
+            {
+                DOCUMENTS.name: [document("A", 9, application_id=invoice_of * 10**6)],
+                HEADERS.name: [{"invoice_header_id": header * 10**6}],
+            },
+        )
+
+    def catch_up(books: str):
+        options = {"target": f"{tmp_path}/target", "pace": Pace(files_per_batch=1)}
+        return streaming.stream_invoice_header_match(spark, books, **options)
+
+    monkeypatch.setattr(invoices, "covering", note)
+    for number in range(20):
+        books = deliver(header=number, invoice_of=number + 1)
+    assert catch_up(books).count() == 19
+    assert catch_up(deliver(header=20, invoice_of=0)).count() == len(filters) == 21
+
+    tables = invoices.RECEIVED_HEADERS, invoices.MATCHED_INVOICES, invoices.WAITING_INVOICES
+    kept = [stored.StoredTable(spark, f"{tmp_path}/target", table).read() for table in tables]
+    for rows in kept:
+        assert len({name.rsplit("/", 1)[0] for name in rows.inputFiles()}) <= 8
+    assert kept[0].where(filters[-1]).count() == 1
