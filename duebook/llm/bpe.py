@@ -83,6 +83,21 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``ids``, as from ``encode``, and of the bytes ``decoded`` from them.
+
+    One Python worker per task does both, where ``encode`` and ``decode`` would take one each.
+    """
+    encoder, tokens = _Encoder(vocabulary), pa.array(vocabulary.tokens, pa.large_binary())
+
+    def of_slab(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, _spelled(ids, tokens)], ["ids", "decoded"])
+
+    both = text_udf(of_slab, "struct<ids: array<int>, decoded: binary>", _ENCODED_AT_ONCE)
+    return both(F.make_valid_utf8(text))
+
+
 def edit(ids: Column, start: Column, end: Column, text: Column, vocabulary: Vocabulary) -> Column:
     """The ids after the bytes from ``start`` up to ``end`` have been replaced by ``text``.
 

@@ -120,13 +120,13 @@ def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of what they decode to."""
-    vocabulary = bpe.load_vocabulary()
-    encoded = bpe.encode_documents(read_table(spark, source, "documents"), vocabulary)
+    tokens = bpe.round_trip("text", bpe.load_vocabulary()).alias("tokens")
+    encoded = read_table(spark, source, "documents").select("doc_id", tokens)
     return encoded.select(
         "doc_id",
-        "n_tokens",
-        _digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _digest(bpe.decode("ids", vocabulary)).alias("decoded_sha256"),
+        _count("tokens.ids").alias("n_tokens"),
+        _digest(F.array_join(F.col("tokens.ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _digest("tokens.decoded").alias("decoded_sha256"),
     )
 
 
