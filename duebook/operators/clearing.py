@@ -2,15 +2,17 @@
 
 Rules are tried from the surest to the vaguest, each on the entries that those before it left:
 
-``same_amount``   one payment equals one invoice, the nearest earlier one if there are several;
-``same_total``    a payment, or one made in parts, equals any number of documents that fall due one
-                  after the other, less the credit notes among them;
-``chosen_total``  a payment equals some documents, and passes over others among them;
-``earliest_due``  all other payments, such as lump sums on account, pay what falls due first.
+``same_amount``    one payment equals one invoice, the nearest earlier one if there are several;
+``same_total``     a payment, or one made in parts, equals any number of documents that fall due one
+                   after the other, less the credit notes among them;
+``chosen_total``   a payment equals some documents, and passes over others among them;
+``possible_total`` as ``same_total``, but among so many candidates that the fit may be chance;
+``earliest_due``   all other payments, such as lump sums on account, pay what falls due first.
 
 Days between billing and paying rank the candidates and never rule one out. Equal amounts are paired
 along a whole account. Totals are looked for on pages of the entries that are then still open (see
-``equal_totals``), so no payment meets all invoices of a very large account.
+``equal_totals``). Each payment that this leaves is then held against every run of the account's
+open documents, however long or far away (see ``account_runs``).
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.equal_totals import Side, equal_totals
+from duebook.operators.account_runs import match_account_runs, signed_cents
+from duebook.operators.equal_totals import Side, equal_totals, run_rule
 from duebook.operators.joins import stack
 from duebook.operators.ordered import Groups, earlier_max, running_count, running_sum
 from duebook.operators.settlement import PAYMENT, Settlement, is_document
@@ -38,7 +41,7 @@ def clear_by_amount(entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> Set
     """The settlement of ``debts_and_credits`` within each match, which names its ``rule``.
 
     An account with more than ``page_entries`` open entries is searched page by page in time order,
-    and what that leaves is searched again with the borders moved by half a page.
+    again with the borders moved by half a page, and then as a whole for the runs that are left.
     """
     due_on = F.greatest("payment_due_date", "entry_date")
     entries = entries.withColumn("due_on", due_on).drop("same_day_order")
@@ -51,7 +54,9 @@ def clear_by_amount(entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> Set
     if not paged.isEmpty():
         again = materialize(left.join(paged, "account_id", "left_semi"))
         matched[-1] = left.join(paged, "account_id", "left_anti")
-        matched.append(_match_totals(again, page_entries, shift=page_entries // 2))
+        shifted = materialize(_match_totals(again, page_entries, shift=page_entries // 2))
+        whole = match_account_runs(shifted.where(is_open), page_entries)
+        matched += [shifted.where(~is_open), whole]
 
     by_due_date = stack(*matched).withColumn("entry_date", F.col("due_on")).drop("due_on", "page")
     by_due_date = materialize(by_due_date.fillna("earliest_due", "rule"))
@@ -109,7 +114,7 @@ def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFram
             documents, payments = (Side(rows, cents[rows], days[rows]) for rows in sides)
             for billed, paid, skips in equal_totals(documents, payments):
                 rows = np.append(billed, paid)
-                rule = "same_total" if len(rows) > 2 else "same_amount"
+                rule = run_rule(len(rows))
                 match_ids[rows], rules[rows] = int(ids[paid[0]]), "chosen_total" if skips else rule
         for name, values in (("match_id", match_ids), ("rule", rules)):
             field, place = table.field(name), table.schema.get_field_index(name)
@@ -119,9 +124,8 @@ def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFram
     # The search costs far more than its few bytes suggest, so its tasks are counted by rows.
     spark = entries.sparkSession
     tasks = max(shuffle_width(spark), entries.count() // max(rows_per_task(spark), page_entries))
-    sign = F.when(F.col("is_debt") | ~is_document(), 1).otherwise(-1)
     return (
-        paged.withColumn("cents", sign * (100 * F.col("amount")).cast("long"))
+        paged.withColumn("cents", signed_cents())
         .repartition(tasks, "account_id", "page")
         .sortWithinPartitions("account_id", "page", "due_on", "entry_id")
         .mapInArrow(match_pages, paged.schema)

@@ -23,6 +23,9 @@ from pyspark import cloudpickle
 
 MAX_CHANCE = 0.02
 
+# The rule of a fit to the cent that was found among so many sets that it may well be chance.
+POSSIBLE = "possible_total"
+
 # Amounts of more cents than this are taken to be no more telling, as large ones are often round.
 MOST_TELLING_CENTS = 5_000_000
 
@@ -65,7 +68,7 @@ def equal_totals(documents: Side, payments: Side) -> Iterator[tuple[np.ndarray,
     yield from sweep(_run)
     parts = 2
     while parts <= len(payments.rows) and len(documents.rows):
-        if (parts - 1) * len(documents.rows) > _sets_told_apart(np.abs(documents.cents).mean()):
+        if (parts - 1) * len(documents.rows) > sets_told_apart(np.abs(documents.cents).mean()):
             break
         yield from sweep(_run, parts)
         parts += 1
@@ -102,11 +105,18 @@ def _prefix_sums(cents: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], cents.cumsum()])
 
 
-def _sets_told_apart(cents: float) -> float:
+def run_rule(entries: int) -> str:
+    """The rule of a match of so many documents and payments that skips no open document."""
+    return "same_total" if entries > 2 else "same_amount"
+
+
+def sets_told_apart(cents: float) -> float:
+    """How many sets may be tried on amounts of this size before a fit may well be chance."""
     return MAX_CHANCE * min(cents, MOST_TELLING_CENTS)
 
 
-def _distance(billed: np.ndarray, paid: int) -> np.ndarray:
+def distance(billed: np.ndarray, paid: int) -> np.ndarray:
+    """How far the days ``billed`` lie from the day ``paid``."""
     return np.maximum(paid - billed, ADVANCE_PENALTY * (billed - paid))
 
 
@@ -119,7 +129,7 @@ def _run(documents: Side, cents: int, day: int) -> np.ndarray | None:
     if not len(starts):
         return None
     ends = ends[starts]
-    best = np.lexsort([ends - starts, _distance(documents.days[ends - 1], day)])[0]
+    best = np.lexsort([ends - starts, distance(documents.days[ends - 1], day)])[0]
     return np.arange(starts[best], ends[best])
 
 
@@ -141,8 +151,8 @@ def _all_but_one(documents: Side, cents: int, day: int) -> np.ndarray | None:
 def _choice(documents: Side, cents: int, day: int) -> np.ndarray | None:
     """Any set with this total, from a table of subset sums that takes in the nearest first."""
     (places,) = ((documents.cents > 0) & (documents.cents < cents)).nonzero()
-    places = places[_distance(documents.days[places], day).argsort(kind="stable")]
-    amounts, most_sets = documents.cents[places].tolist(), _sets_told_apart(cents)
+    places = places[distance(documents.days[places], day).argsort(kind="stable")]
+    amounts, most_sets = documents.cents[places].tolist(), sets_told_apart(cents)
     if sum(amounts) < cents:
         return None
     lacking, steps = np.array([cents]), []

@@ -18,8 +18,9 @@ def match_payments_by_amount(
     the cent; ``earliest_due`` is a guess. Money with no invoice left to pay is listed as
     ``unapplied``, so each payment's rows add up to it, and no invoice gets more than its amount.
 
-    Totals are searched among ``page_entries`` open entries of an account at a time. That is all of
-    an ordinary account; among many more, some run would equal any payment by accident.
+    A payment meets every run of consecutive open documents on its account. Payments made in parts
+    and sets that skip documents are searched among ``page_entries`` open entries at a time, which
+    is all of an ordinary account. A fit that may well be an accident is a ``possible_total``.
     """
     books = open_books(spark, source)
     settlement = clear_by_amount(debts_and_credits(books.documents, books.payments), page_entries)

@@ -188,6 +188,45 @@ def test_a_total_is_found_across_the_border_of_a_page(spark, make_books):
     assert rows_of(matches, "transaction_id", "rule") == [(4, "same_total"), (5, "same_total")]
 
 
+def test_runs_are_found_however_far_away_or_long(spark, make_books):
+    def invoices(customer, count, on):
+        return [document(customer, 70_000 + number, on) for number in range(count)]
+
+    unpaid = [document(customer, "999999.99", "2024-01-01") for customer in ("far", "long")]
+    pair = [document("far", amount, "2025-01-01") for amount in ("20.08", "30.16")]
+    between, run = invoices("far", 4_200, "2025-01-15"), invoices("long", 4_200, "2025-01-15")
+    paid = [
+        payment("far", "50.24", "2025-02-01", payment_id=1),
+        payment("long", sum(range(70_000, 74_200)), "2025-02-01", payment_id=2),
+    ]
+    books = make_books(account_transactions=unpaid + pair + between + run, payments=paid)
+    matches = settlement.match_payments_by_amount(spark, books)
+    assert set(rows_of(matches, "payment_id", "transaction_id", "rule")) == {
+        (payment_id, each["transaction_id"], "same_total")
+        for payment_id, billed in ((1, pair), (2, run))
+        for each in billed
+    }
+
+
+def test_distant_runs_go_to_one_payment_each_and_may_enclose_one_another(spark, make_books):
+    amounts = ["10.15", "20.20", "7000", "1.01", "10.15", "20.20", "-0.50", "2.02"] + ["7000"] * 12
+    books = make_books(
+        account_transactions=[
+            document("A", amount, date(2025, 1, number), transaction_id=number)
+            for number, amount in enumerate(amounts, 1)
+        ],
+        payments=[
+            payment("A", amount, date(2025, 3, number), payment_id=number)
+            for number, amount in enumerate(["2.53", "30.35", "30.35", "30.35"], 1)
+        ],
+    )
+    matches = settlement.match_payments_by_amount(spark, books, page_entries=4)
+    assert rows_of(matches, "payment_id", "transaction_id", "rule") == [
+        *((*pair, "same_total") for pair in [(1, 4), (1, 8), (2, 5), (2, 6), (3, 1), (3, 2)]),
+        (4, 3, "earliest_due"),
+    ]
+
+
 def test_interest_runs_from_the_later_of_due_and_document_date(spark, make_books):
     def debt(account_id, amount, on, due):
         return document(account_id, amount, on, payment_due_date=due)
