@@ -5,12 +5,13 @@ pass judges each block by its length, its share of linked text and its share of
 second gives the blocks that this leaves open the label of their nearest decided neighbours.
 
 Where the markup names the article or sets it off under its headline, that is evidence too: within
-it a lack of stop words leaves a block open, and its two ends count as good neighbours.
+it a lack of stop words leaves a block open, and its two ends count as good neighbours. It may hold
+only a part of the text, or a teaser, so the blocks outside it go through both passes as well.
 """
 
 import string
 from collections.abc import Collection, Sequence
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,9 @@ MAX_LINK_DENSITY_IN_ARTICLE = 0.5
 # The least share of a page's unlinked text that an article has which the markup does not name.
 ARTICLE_SHARE = 0.25
 
+# Elements that hold parts of a layout, and are not meant for prose as a paragraph or a quote is.
+_BOXES = frozenset(["", "body", "center", "div", "html"])
+
 GOOD, LIKELY, SHORT, BAD = "good", "likely", "short", "bad"
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -68,31 +72,63 @@ def main_text(html: Column | str, stop_words: Collection[str] = STOP_WORDS) -> C
 
 def _good_text(page: Page, stop_words: Collection[bytes]) -> str:
     article = _marked_article(page.blocks) or _headed_element(page)
-    blocks, in_article = article or page.blocks, bool(article)
-    labels = [_judge(block, in_article, stop_words) for block in blocks]
-    keeps = _settle(blocks, labels, in_article)
-    return "\n".join(block.text for block, keep in zip(blocks, keeps) if keep)
+    blocks = {i: b for i, b in enumerate(page.blocks) if not article or b.zone != FURNITURE}
+    inside = set(article)
+    labels = {i: _judge(block, i in inside, stop_words) for i, block in blocks.items()}
+
+    def kept(places: list[int], in_article: bool) -> set[int]:
+        keeps = _settle([blocks[i] for i in places], [labels[i] for i in places], in_article)
+        return set(compress(places, keeps))
+
+    good = kept(article, in_article=True)
+    labels |= dict.fromkeys(_side_notes(blocks, labels, inside), BAD)
+    labels |= {i: GOOD if i in good else BAD for i in article}
+    # An opening headline is no good neighbour to what stands above it.
+    top = article[0] if article and blocks[article[0]].tag == "h1" else 0
+    for part in ([i for i in blocks if i < top], [i for i in blocks if i >= top]):
+        good |= kept(part, in_article=False)
+    return "\n".join(blocks[i].text for i in sorted(good))
+
+
+def _side_notes(blocks: dict[int, Block], labels: dict[int, str], article: set[int]) -> list[int]:
+    """The places of bare text in other boxes, beside a longer article that is set in paragraphs.
+
+    An article with no more than a lead, or with bare text of its own, may go on in such a box.
+    """
+    prose = [
+        i
+        for i, block in blocks.items()
+        if labels[i] != BAD and len(block.text) >= SHORT_CHARS and block.tag not in HEADINGS
+    ]
+    body = [blocks[i] for i in prose if i in article]
+    if len(body) < 2 or any(block.tag in _BOXES for block in body):
+        return []
+    homes = {blocks[i].parent for i in prose if blocks[i].tag not in _BOXES}
+    bare = [i for i in prose if blocks[i].tag in _BOXES and blocks[i].parent not in homes]
+    is_less = sum(blocks[i].unlinked_chars for i in bare) < sum(b.unlinked_chars for b in body)
+    return bare if is_less else []
 
 
-def _marked_article(blocks: list[Block]) -> list[Block]:
-    """The blocks of the marked article with its headline, or none if no mark is credible.
+def _marked_article(blocks: list[Block]) -> list[int]:
+    """The places of the marked article with its headline, or none if no mark is credible.
 
     Teasers are often marked as articles too, so it must hold a headline or most unlinked text.
     """
     zone = max((block.zone for block in blocks), default=PLAIN)
     if zone <= PLAIN:
         return []
-    content = [block for block in blocks if block.zone != FURNITURE]
-    inside = [block for block in content if block.zone == zone]
-    if any(block.tag == "h1" for block in inside):
+    content = [i for i, block in enumerate(blocks) if block.zone != FURNITURE]
+    inside = [i for i in content if blocks[i].zone == zone]
+    if any(blocks[i].tag == "h1" for i in inside):
         return inside
-    if 2 * sum(b.unlinked_chars for b in inside) < sum(b.unlinked_chars for b in content):
+    sizes = [block.unlinked_chars for block in blocks]
+    if 2 * sum(sizes[i] for i in inside) < sum(sizes[i] for i in content):
         return []
     before = content[: content.index(inside[0])]
-    return [block for block in before[-1:] if block.tag == "h1"] + inside
+    return [i for i in before[-1:] if blocks[i].tag == "h1"] + inside
 
 
-def _headed_element(page: Page) -> list[Block]:
+def _headed_element(page: Page) -> list[int]:
     """The least part of the page that opens with a headline and has much of the text, or none."""
     sizes = (block.unlinked_chars * (block.zone != FURNITURE) for block in page.blocks)
     before = list(accumulate(sizes, initial=0))
@@ -104,8 +140,7 @@ def _headed_element(page: Page) -> list[Block]:
         and before[each.stop] - before[each.start] >= ARTICLE_SHARE * before[-1]
         and len(each) < len(page.blocks)
     ]
-    least = (page.blocks[i] for i in min(fitting, key=len, default=()))
-    return [block for block in least if block.zone != FURNITURE]
+    return [i for i in min(fitting, key=len, default=()) if page.blocks[i].zone != FURNITURE]
 
 
 def _judge(block: Block, in_article: bool, stop_words: Collection[bytes]) -> str:

@@ -33,6 +33,26 @@ PAGES = {
         f"<div><p>{PROSE}</p></div>{LINKS}<article><p>Read on.</p></article>",
         [PROSE],
     ),
+    "lead and body in sibling boxes": (
+        f"""<h2>Site</h2><div><h1>Flood</h1><p>{PROSE}</p></div>
+        <div><p>{PROSE}<p>Short.<p>{PROSE}</div>{LINKS}<div>{KEYWORDS}</div>""",
+        ["Flood", PROSE, PROSE, "Short.", PROSE],
+    ),
+    "several sections": (
+        f"""<section><h1>Flood</h1><p>{PROSE}<p>{PROSE}</section><div class="ad">{REMARK}</div>
+        <section><h2>Night</h2><p>{PROSE}</section><section><h2>Day</h2><p>{PROSE}<p>End.</section>
+        <div>Back to top</div>""",
+        ["Flood", PROSE, PROSE, "Night", PROSE, "Day", PROSE, "End."],
+    ),
+    "only the lead marked as article": (
+        f"<article><h1>Flood</h1><p>{PROSE}</p></article><div>{PROSE}</div>{LINKS}",
+        ["Flood", PROSE, PROSE],
+    ),
+    "teaser with a headline": (
+        f"""<div><h2>Flood</h2><p>{PROSE}<p>{PROSE}</div>
+        <article><h1><a href="/next">Drought</a></h1></article>""",
+        ["Flood", PROSE, PROSE],
+    ),
     "references and white space": (
         "<main><p> a&amp;b &lt;i&gt;&#233;&#x1F600;\n\t c<i>d</i><br>e <br> <br>1 < 2</main>",
         ["a&b <i>é😀 cd e", "1 < 2"],
