@@ -6,7 +6,7 @@ Rules are tried from the surest to the vaguest, each on the entries that those b
 ``same_total``     a payment, or one made in parts, equals any number of documents that fall due one
                    after the other, less the credit notes among them;
 ``chosen_total``   a payment equals some documents, and passes over others among them;
-``possible_total`` as ``same_total``, but among so many candidates that the fit may be chance;
+``possible_total`` a total agrees too, but among so many candidates that the fit may be chance;
 ``earliest_due``   all other payments, such as lump sums on account, pay what falls due first.
 
 Days between billing and paying rank the candidates and never rule one out. Equal amounts are paired
@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.account_runs import match_account_runs, signed_cents
-from duebook.operators.equal_totals import Side, equal_totals, run_rule
+from duebook.operators.equal_totals import POSSIBLE, Side, equal_totals
 from duebook.operators.joins import stack
-from duebook.operators.ordered import Groups, earlier_max, running_count, running_sum
+from duebook.operators.ordered import Groups, earlier_max, group_sum, running_count, running_sum
 from duebook.operators.settlement import PAYMENT, Settlement, is_document
 from duebook.session import rows_per_task, shuffle_width
 from duebook.sources.workspace import materialize
@@ -42,6 +42,7 @@ def clear_by_amount(entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> Set
 
     An account with more than ``page_entries`` open entries is searched page by page in time order,
     again with the borders moved by half a page, and then as a whole for the runs that are left.
+    Only after that are its pages searched for the least certain payments in parts.
     """
     due_on = F.greatest("payment_due_date", "entry_date")
     entries = entries.withColumn("due_on", due_on).drop("same_day_order")
@@ -55,10 +56,15 @@ def clear_by_amount(entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> Set
         again = materialize(left.join(paged, "account_id", "left_semi"))
         matched[-1] = left.join(paged, "account_id", "left_anti")
         shifted = materialize(_match_totals(again, page_entries, shift=page_entries // 2))
-        whole = match_account_runs(shifted.where(is_open), page_entries)
-        matched += [shifted.where(~is_open), whole]
-
-    by_due_date = stack(*matched).withColumn("entry_date", F.col("due_on")).drop("due_on", "page")
+        matched.append(shifted.where(~is_open))
+        rest = match_account_runs(shifted.where(is_open), page_entries)
+        for shift in (0, page_entries // 2):
+            matched.append(rest.where(~is_open))
+            rest = materialize(_match_totals(rest.where(is_open), page_entries, shift, last=True))
+        matched.append(rest)
+
+    by_due_date = stack(*matched).withColumn("entry_date", F.col("due_on"))
+    by_due_date = by_due_date.drop("due_on", "page", "size")
     by_due_date = materialize(by_due_date.fillna("earliest_due", "rule"))
     by_due_date = by_due_date.withColumn("same_day_order", F.col("entry_kind"))
     return Settlement(by_due_date, ("account_id", "match_id", "rule"))
@@ -90,12 +96,17 @@ def _match_same_amount(entries: DataFrame) -> DataFrame:
     return entries.join(pairs, list(TIME_ORDER), "left")
 
 
-def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFrame:
-    """Add each entry's ``page``, and for a match its first payment's id and its ``rule``."""
+def _match_totals(
+    entries: DataFrame, page_entries: int, shift: int, last: bool = False
+) -> DataFrame:
+    """Add each entry's ``page``, and for a match its first payment's id and its ``rule``.
+
+    No surer search follows if this is the ``last`` one, or if an account fits one page. The last
+    one meets entries that have been tried many times, so whatever it finds is only ``POSSIBLE``.
+    """
     accounts = Groups.of(entries, ["account_id"], "entry_id")
-    paged = accounts.accumulate(entries, TIME_ORDER, page=running_count()).withColumn(
-        "page", F.floor((F.col("page") - 1 + shift) / page_entries)
-    )
+    sized = accounts.accumulate(entries, TIME_ORDER, page=running_count(), size=group_sum(F.lit(1)))
+    paged = sized.withColumn("page", F.floor((F.col("page") - 1 + shift) / page_entries))
 
     def match_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -105,6 +116,7 @@ def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFram
             table[name].to_numpy() for name in ("account_id", "page", "entry_id", "cents")
         )
         days = table["entry_date"].cast(pa.int32()).to_numpy()
+        is_last = last | (table["size"].to_numpy() + shift <= page_entries)
         is_payment = pc.equal(table["entry_kind"], PAYMENT).to_numpy()
         borders = np.flatnonzero((owners[1:] != owners[:-1]) | (pages[1:] != pages[:-1])) + 1
 
@@ -112,10 +124,9 @@ def _match_totals(entries: DataFrame, page_entries: int, shift: int) -> DataFram
         for page in np.split(np.arange(len(ids)), borders):
             sides = page[~is_payment[page]], page[is_payment[page]]
             documents, payments = (Side(rows, cents[rows], days[rows]) for rows in sides)
-            for billed, paid, skips in equal_totals(documents, payments):
+            for billed, paid, rule in equal_totals(documents, payments, is_last[page[0]]):
                 rows = np.append(billed, paid)
-                rule = run_rule(len(rows))
-                match_ids[rows], rules[rows] = int(ids[paid[0]]), "chosen_total" if skips else rule
+                match_ids[rows], rules[rows] = int(ids[paid[0]]), POSSIBLE if last else rule
         for name, values in (("match_id", match_ids), ("rule", rules)):
             field, place = table.field(name), table.schema.get_field_index(name)
             table = table.set_column(place, field, pa.array(values, field.type))

@@ -7,10 +7,12 @@ for all payments before the next:
 1. a run of consecutive documents, of any length;
 2. such a run, paid in several consecutive parts;
 3. all open documents from the oldest, or back from the newest, except one;
-4. any choice among the documents nearest to the payment.
+4. any choice among the documents nearest to the payment;
+5. a run paid in any number of parts that the second search did not reach.
 
-The more sets a search tries, the likelier one fits by accident. The last three therefore stop where
-that chance would pass ``MAX_CHANCE``; the cents of an amount tell how many sets it can pick out.
+The more sets a search tries, the likelier one fits by accident. Searches 2 to 4 therefore stop
+where that chance would pass ``MAX_CHANCE``; the cents of an amount tell how many sets it can pick
+out. The last never stops early, and calls a fit ``POSSIBLE`` if too many other runs lie as near.
 """
 
 import math
@@ -51,29 +53,49 @@ class Side(NamedTuple):
 
 
 Search = Callable[[Side, int, int], np.ndarray | None]
+Match = tuple[np.ndarray, np.ndarray, str]
 
 
-def equal_totals(documents: Side, payments: Side) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """The rows of the documents and payments of each match, and whether it skips open documents."""
+def equal_totals(documents: Side, payments: Side, is_last: bool = True) -> Iterator[Match]:
+    """The rows of the documents and payments of each match, and its rule.
 
-    def sweep(search: Search, parts: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    The fifth search waits for the entries' last page, so that it takes nothing from a surer one.
+    """
+
+    def is_telling(parts: int, runs: int) -> bool:
+        return (parts - 1) * runs <= sets_told_apart(np.abs(documents.cents).mean())
+
+    def rule(search: Search, found: np.ndarray, first: int, parts: int) -> str:
+        if search is not _run:
+            return "chosen_total"
+        away = distance(documents.days, int(payments.days[first]))
+        as_near = np.count_nonzero(away <= away[found[-1]])
+        return run_rule(len(found) + parts) if is_telling(parts, as_near) else POSSIBLE
+
+    def can_pay_in(parts: int) -> bool:
+        return parts <= len(payments.rows) and len(documents.rows) > 0
+
+    def sweep(search: Search, parts: int = 1) -> Iterator[Match]:
         nonlocal documents, payments
         first = 0
         while fit := _next_fit(search, documents, payments, first, parts):
             first, found = fit
             paid = slice(first, first + parts)
-            yield documents.rows[found], payments.rows[paid], search is not _run
+            yield documents.rows[found], payments.rows[paid], rule(search, found, first, parts)
             documents, payments = documents.without(found), payments.without(paid)
 
     yield from sweep(_run)
     parts = 2
-    while parts <= len(payments.rows) and len(documents.rows):
-        if (parts - 1) * len(documents.rows) > sets_told_apart(np.abs(documents.cents).mean()):
-            break
+    while can_pay_in(parts) and is_telling(parts, len(documents.rows)):
         yield from sweep(_run, parts)
         parts += 1
     for search in (_run, _all_but_one, _choice):
         yield from sweep(search)
+    if is_last and can_pay_in(parts):
+        while can_pay_in(parts):
+            yield from sweep(_run, parts)
+            parts += 1
+        yield from sweep(_run)
 
 
 def _next_fit(

@@ -227,6 +227,26 @@ def test_distant_runs_go_to_one_payment_each_and_may_enclose_one_another(spark,
     ]
 
 
+@pytest.mark.parametrize("paging", [{}, {"page_entries": 104}])
+def test_parts_are_found_among_many_small_invoices(spark, make_books, paging):
+    def invoices(customer, count, meant):
+        amounts = ["40.37" if number == meant else "40.00" for number in range(count)]
+        days = (date(2025, 1, 1) + timedelta(number + 9 * (number > 99)) for number in range(count))
+        return [document(customer, amount, on) for amount, on in zip(amounts, days)]
+
+    near, far = invoices("near", 110, meant=95), invoices("far", 110, meant=3)
+    parts = [("15.11", "2025-04-11"), ("25.26", "2025-04-12")]
+    books = make_books(
+        account_transactions=near + far,
+        payments=[payment(customer, *part) for customer in ("near", "far") for part in parts],
+    )
+    matches = settlement.match_payments_by_amount(spark, books, **paging)
+    assert Counter(rows_of(matches, "transaction_id", "rule")) == {
+        (near[95]["transaction_id"], "same_total"): 2,
+        (far[3]["transaction_id"], "possible_total"): 2,
+    }
+
+
 def test_interest_runs_from_the_later_of_due_and_document_date(spark, make_books):
     def debt(account_id, amount, on, due):
         return document(account_id, amount, on, payment_due_date=due)
