@@ -49,6 +49,11 @@ CHARACTER_CLASSES = (
     CharacterClass(string.ascii_uppercase + string.digits, window=20, bits=3.5),
     CharacterClass(string.ascii_lowercase + string.digits, window=20, bits=3.6),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, bits=3.8),
+    # Shorter keys: about 98 in 100 random windows of 16 reach these bits.
+    CharacterClass(string.hexdigits, window=16, bits=2.7),
+    CharacterClass(string.ascii_uppercase + string.digits, window=16, bits=3.2),
+    CharacterClass(string.ascii_lowercase + string.digits, window=16, bits=3.2),
+    CharacterClass(string.ascii_letters + string.digits + "+/_-", window=16, bits=3.4),
 )
 
 

@@ -61,3 +61,20 @@ def test_random_strings_are_redacted_unless_allowed(corpus):
     }
     scanned = secret_scan.find_secrets(corpus(enumerate(expected)))
     assert dict(scanned.select("text", "redacted").collect()) == expected
+
+
+def test_short_random_keys_are_found_and_short_names_are_not(corpus):
+    letters = ("abcdef", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters)
+    kinds = [(each + string.digits, length) for each in letters for length in (16, 19, 20)]
+    # The keys are made up for the test.
+    chance = random.Random(2)
+    rows = [
+        (kind, "".join(chance.choices(alphabet, k=length)))
+        for kind, (alphabet, length) in enumerate(kinds)
+        for _ in range(200)
+    ]
+    rows += [(-1, name) for name in ("responsibilities", "maxRowsPerWorker", "2025-01-31_backup")]
+    scanned = secret_scan.find_secrets(corpus(rows)).select("doc_id", "redacted").collect()
+    found = Counter(kind for kind, redacted in scanned if redacted == "[entropy]")
+    assert set(found) == set(range(len(kinds)))
+    assert min(found.values()) >= 0.95 * 200
