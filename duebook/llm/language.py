@@ -11,6 +11,7 @@ The last two are learned without labels, by summing over groups what the texts a
 texts speak for themselves; short ones are settled by their company.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,7 +29,6 @@ from duebook.operators.joins import salted_join
 from duebook.sources.workspace import materialize
 
 UNKNOWN = "und"
-MAX_LANGUAGES = 200
 MIN_CONFIDENCE = 0.5
 
 # Trigrams are counted in this many cells. Every language is mixed with this share of the even
@@ -71,14 +71,13 @@ class TextModel:
         return text_udf(of_slab, "array<double>")(padded(text))
 
 
-def fit_text_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> TextModel:
-    """Count the trigrams of every ``text`` in one of the ``max_languages`` commonest ``lang``.
+def fit_text_model(labelled: DataFrame) -> TextModel:
+    """Count the trigrams of every ``text`` by its ``lang``, however rare that is.
 
     Rows whose ``lang`` is null, empty or ``UNKNOWN`` teach nothing.
     """
     named = labelled.where(~F.col("lang").isin("", UNKNOWN))
-    commonest = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    known = sorted(row["lang"] for row in commonest.collect())
+    known = sorted(row["lang"] for row in named.select("lang").distinct().collect())
     shape = len(known) + 1, CELLS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +90,7 @@ def fit_text_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> T
         yield pa.record_batch({"cell": seen, "count": counts[seen]})
 
     number = _number_in([*known, UNKNOWN], F.col("lang")).alias("number")
-    texts = named.where(F.col("lang").isin(known)).select(number, padded("text").alias("text"))
+    texts = named.select(number, padded("text").alias("text"))
     seen = texts.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.zeros(shape)
     counts.flat[seen["cell"].to_numpy()] = seen["sum(count)"].to_numpy()
@@ -151,7 +150,9 @@ def identify_languages(
     overall, by_claim = _corpus_rates(scored, width)
     hosts = materialize(_host_priors(scored, overall))
     prior = _smoothed(F.col("votes"), F.col("vote"), F.col("prior"))
-    by_markup = F.coalesce(F.get(F.lit(np.log(by_claim).tolist()), "claim"), F.lit([0.0] * width))
+    # One literal for the whole table, which has a cell for each pair of languages.
+    claims = F.from_json(F.lit(json.dumps(np.log(by_claim).tolist())), "array<array<double>>")
+    by_markup = F.coalesce(F.get(claims, "claim"), F.lit([0.0] * width))
     fused = F.zip_with(
         F.zip_with("by_text", by_markup, lambda a, b: a + b), prior, lambda a, p: a + F.log(p)
     )

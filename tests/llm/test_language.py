@@ -60,6 +60,17 @@ def test_one_of_many_languages_can_be_singled_out(corpus):
     assert plain.rows_of(kept, "doc_id") == Counter([(17,)])
 
 
+def test_the_rarest_of_hundreds_of_languages_are_kept(corpus):
+    """Each invented language has three letters of its own, and the last ten have fewer texts."""
+    rows = [(n, "".join(chr(0x4E00 + 3 * n + i % 3) for i in range(30))) for n in range(210)]
+    docs = corpus(rows + rows[:200]).withColumn("lang", F.col("doc_id").cast("string"))
+    evidence = language.document_evidence(docs, F.col("lang"))
+    judged = language.identify_languages(evidence, language.fit_text_model(docs)).collect()
+    assert {(row.key, row.language, row.accepted) for row in judged} == {
+        (str(n), str(n), True) for n, _ in rows
+    }
+
+
 def test_declarations_are_read_from_the_markup(spark):
     expected = {
         '<!DOCTYPE html><HTML class="a" LANG="de-AT">': "de",
