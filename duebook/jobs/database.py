@@ -3,18 +3,19 @@
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import DEFAULT_BALANCE_DATE, DateLike
 from duebook.functions.money import or_zero
-from duebook.operators.integrity import flag_orphans
-from duebook.operators.joins import all_of, skew_join, stack
+from duebook.operators.integrity import flag_orphans, is_complete
+from duebook.operators.joins import all_of, any_of, skew_join, stack
+from duebook.operators.sieve import flag_passing, sieve_of
 from duebook.plans.report import aging_report
-from duebook.session import side_by_side
+from duebook.session import fits_one_task, side_by_side
 from duebook.sources.books import Books, Source, open_books
 from duebook.sources.database import DATABASE, database_books, offered_rows
-from duebook.sources.schemas import ID, TEXT, Table
+from duebook.sources.schemas import ID, TEXT, ForeignKey, Table
 from duebook.sources.stored import StoredTable
 from duebook.sources.workspace import materialize, new_folder, scratch_scope
 
@@ -81,10 +82,13 @@ class ReceivablesDatabase:
 
     def _load_table(self, books: Books, table: Table) -> DataFrame:
         """Replace one table, and return its rows for the quarantine."""
-        offered = offered_rows(books, table)
-        suspects = materialize(self._suspects(offered, table))
-        clean = skew_join(offered, suspects.select(*table.key), table.key, "left_anti")
-        self.table(table.name).replace(stack(clean, suspects.where(F.col("broken_rule").isNull())))
+        doubtful, clean = offered_rows(books, table), []
+        if not fits_one_task(doubtful):
+            doubtful, sound = self._split_off_doubtful(doubtful, table)
+            clean.append(sound)
+        suspects = materialize(self._suspects(doubtful, table))
+        clean.append(skew_join(doubtful, suspects.select(*table.key), table.key, "left_anti"))
+        self.table(table.name).replace(stack(*clean, suspects.where(F.col("broken_rule").isNull())))
         return suspects.select(
             F.lit(table.name).alias("table_name"),
             "broken_rule",
@@ -92,24 +96,43 @@ class ReceivablesDatabase:
             F.to_json(F.struct(*table.columns)).alias("offered_row"),
         )
 
+    def _split_off_doubtful(self, offered: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+        """The rows that may repeat a key or break a rule, and the others, which surely do neither.
+
+        Only keys and distinct references are shuffled, and the rows are sifted by the faulty ones
+        as they are read. All rows under one key fall on the same side.
+        """
+        faults = [offered.groupBy(*table.key).count().where(F.col("count") > 1).drop("count")]
+        for foreign_key in table.foreign_keys:
+            keys = self._parent_keys(foreign_key)
+            used = offered.where(is_complete(keys.columns)).select(keys.columns).distinct()
+            faults.append(used.join(keys, keys.columns, "left_anti"))
+        steps = (partial(materialize, sieve_of(values)) for values in faults)
+        sieves = side_by_side(self._spark, *steps)
+        flags = [f"_fault_{number}" for number in range(len(faults))]
+        for values, sieve, flag in zip(faults, sieves, flags):
+            offered = flag_passing(offered, sieve, values.columns, flag)
+        in_doubt = any_of([_is_malformed(table), *map(F.col, flags)])
+        doubtful, sound = (offered.where(side).drop(*flags) for side in (in_doubt, ~in_doubt))
+        return materialize(doubtful), sound
+
+    def _parent_keys(self, foreign_key: ForeignKey) -> DataFrame:
+        """The loaded keys that ``foreign_key`` may point to, under the names of its own columns."""
+        parent = DATABASE[foreign_key.parent]
+        return self.table(parent.name).read().select(*parent.key).toDF(*foreign_key.columns)
+
     def _suspects(self, offered: DataFrame, table: Table) -> DataFrame:
         """The distinct rows that repeat or break a rule, with their ``copies`` and ``broken_rule``.
 
         The checks shuffle only key columns. Different rows under one key are all refused, since
         nothing tells which one is right.
         """
-        key_fits = all_of(
-            F.col(name).try_cast(table.columns[name]).cast(TEXT) == F.col(name).cast(TEXT)
-            for name in table.key
-        )
-        rules = {"missing or malformed key": ~F.coalesce(key_fits, F.lit(False))}
+        rules = {"missing or malformed key": _is_malformed(table)}
         parents = {}
         for foreign_key in table.foreign_keys:
-            parent = DATABASE[foreign_key.parent]
-            flag = f"not_in_{parent.name}"
-            keys = self.table(parent.name).read().select(*parent.key)
-            parents[flag] = keys.toDF(*foreign_key.columns)
-            rules[f"{foreign_key.columns[-1]} not in {parent.name}"] = F.col(flag)
+            flag = f"not_in_{foreign_key.parent}"
+            parents[flag] = self._parent_keys(foreign_key)
+            rules[f"{foreign_key.columns[-1]} not in {foreign_key.parent}"] = F.col(flag)
         checked = flag_orphans(offered, parents, table.key)
         first_broken = F.coalesce(*(F.when(F.some(broken), rule) for rule, broken in rules.items()))
         findings = (
@@ -126,6 +149,15 @@ class ReceivablesDatabase:
         )
 
 
+def _is_malformed(table: Table) -> Column:
+    """True where a column of the key is null, or would not keep its value in the declared type."""
+    key_fits = all_of(
+        F.col(name).try_cast(table.columns[name]).cast(TEXT) == F.col(name).cast(TEXT)
+        for name in table.key
+    )
+    return ~F.coalesce(key_fits, F.lit(False))
+
+
 def load_receivables_database(
     spark: SparkSession, source: Source, *, target: str | None = None
 ) -> DataFrame:
