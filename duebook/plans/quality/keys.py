@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.integrity import is_complete, parent_keys
-from duebook.operators.joins import skew_join, stack
+from duebook.operators.joins import stack
+from duebook.operators.sieve import sift
 from duebook.sources.books import Source, open_books
 from duebook.sources.schemas import EXTRACTS, ForeignKey, Table
 
@@ -17,20 +18,22 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The primary keys, of all extracts, that several rows hold or that have a null column.
 
     ``version_count`` tells harmless copies (1) from rows that contradict each other. Only typed
-    keys are shuffled to find the offenders; whole rows are compared, and text made, just for those.
+    keys are shuffled to find the offenders. Their rows are sifted out as the table is read, so
+    whole rows are shuffled and compared for few others.
     """
     books = open_books(spark, source)
     return stack(*(_offending_keys(books.read(table), table) for table in EXTRACTS.values()))
 
 
 def _offending_keys(rows: DataFrame, table: Table) -> DataFrame:
-    counted = rows.groupBy(*table.key).count()
-    offenders = counted.where((F.col("count") > 1) | ~is_complete(table.key))
-    versions = skew_join(rows, offenders, table.key, "left_semi").groupBy(*table.columns).count()
+    offends = (F.col("row_count") > 1) | ~is_complete(table.key)
+    offenders = rows.groupBy(*table.key).agg(F.count("*").alias("row_count")).where(offends)
+    versions = sift(rows, offenders.drop("row_count")).groupBy(*table.columns).count()
     parts = [F.col(name) for name in table.key] + [F.lit(None)] * len(KEY_PARTS)
     return (
         versions.groupBy(*table.key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        .where(offends)
         .select(
             F.lit(table.name).alias("table_name"),
             *(part.cast("string").alias(name) for name, part in zip(KEY_PARTS, parts)),

@@ -3,6 +3,7 @@
 import pytest
 
 from duebook import Books
+from duebook.operators import sieve
 from duebook.operators.integrity import flag_orphans, parent_keys
 from duebook.plans import quality
 from duebook.session import TASK_ROWS_SETTING
@@ -64,6 +65,35 @@ def test_keys_are_checked_without_turning_rows_into_text(spark, sample_books, ca
     assert "json" not in plan.lower() and "hashpartitioning(transaction_id" in plan
 
 
+def shuffled_rows(plan, column):
+    """How many rows with this column the shuffles of a finished plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan(), column)
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan(), column)
+    children = plan.children()
+    count = sum(shuffled_rows(children.apply(i), column) for i in range(children.size()))
+    if plan.nodeName() == "Exchange" and column in list(plan.schema().fieldNames()):
+        count += plan.metrics().apply("shuffleRecordsWritten").value()
+    return count
+
+
+def test_rows_with_a_sound_key_are_not_shuffled_whole(spark, make_books, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    documents = [document("A", 1, transaction_id=number) for number in range(2_000)]
+    books = make_books(account_transactions=[*documents, document("A", 2, transaction_id=7)])
+    found = quality.duplicate_keys(spark, books)
+    assert found.collect() == [("account_transactions", "7", None, None, 2, 2)]
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan(), "line_description") == 2
+
+
+def test_keys_that_pass_the_sieve_by_chance_are_not_reported(spark, make_books, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_CELLS", 1)
+    accounts = [account(str(number)) for number in [*range(2_000), 7]]
+    found = quality.duplicate_keys(spark, make_books(account_master=[*accounts, account(None)]))
+    assert rows_of(found, "key_2", "row_count") == [("7", 2), (None, 1)]
+
+
 @pytest.mark.parametrize("task_rows", [100_000, 1])
 def test_a_code_in_two_languages_doubles_no_row(spark, make_books, configure, task_rows):
     configure(TASK_ROWS_SETTING, task_rows)
