@@ -2,8 +2,10 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import Books, jobs
 from duebook.jobs.archive import KINDS
@@ -13,6 +15,7 @@ from duebook.operators.open_items import OPEN_ITEMS
 from duebook.plans import quality, report
 from duebook.sources.schemas import ATTRIBUTES, DOCUMENTS, EXTRACTS, FEED, LEDGER, PROFILES
 from duebook.sources.stored import StoredTable
+from duebook.sources.workspace import StagedRows
 from tests.builders import (
     account,
     change,
@@ -273,3 +276,62 @@ def test_closing_in_steps_and_after_a_stop_stores_every_row_once(
         archived, live = (StoredTable(spark, target, t).read() for t in (kind.archived, kind.live))
         stored = archived.union(live.drop("carried_amount"))
         assert rows_of(stored) == rows_of(Books.from_folder(spark, books).read(kind.table))
+
+
+def test_closing_reads_whole_documents_once_for_both_tables(spark, make_books):
+    folder = make_books(
+        account_transactions=[document("A", 100), document("A", 100)],
+        payments=[payment("A", 150, "2025-12-20")],
+    )
+    books, reads = Books.from_folder(spark, folder), spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(text):
+        reads.add(1)
+        return text
+
+    documents = books.documents.withColumn("line_description", counted("line_description"))
+    live = jobs.archive_settled_history(spark, books.replacing({DOCUMENTS.name: documents}))
+    assert rows_of(live, "carried_amount") == [(50,)]
+    assert reads.value == 2
+
+
+def test_closing_matches_rows_by_id_even_if_ids_are_missing_or_repeat(spark, make_books, target):
+    books = make_books(
+        account_transactions=[
+            document("A", 30, "2025-01-01", transaction_id=None),
+            document("A", 100, "2025-02-01", transaction_id=1),
+            document("B", 10, "2025-02-01", transaction_id=2),
+            document("B", 10, "2026-02-01", transaction_id=2),
+            document(None, 7, transaction_id=3),
+        ],
+        payments=[payment("A", 50, "2025-06-01", payment_id=1)],
+    )
+    live = jobs.archive_settled_history(spark, books, target=target)
+    assert rows_of(live, "entry_id", "carried_amount") == [(1, 80), *[(2, 10)] * 4, (3, 7)]
+    assert [StoredTable(spark, target, kind.archived).read().count() for kind in KINDS] == [0, 1]
+    tables = [each for kind in KINDS for each in (kind.archived, kind.live)]
+    assert all(StoredTable(spark, target, each).tags() == ["20251231"] for each in tables)
+
+
+def test_files_moved_just_before_a_stop_do_not_count(spark, make_books, target, monkeypatch):
+    books = make_books(
+        account_transactions=[document("A", 100), document("A", 100)],
+        payments=[payment("A", 150, "2025-12-20")],
+    )
+
+    def move_and_stop(rows, destination):
+        Path(destination).parent.mkdir(exist_ok=True)
+        Path(rows.folder).rename(destination)
+        raise InterruptedError("stopped before the marker")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StagedRows, "publish", move_and_stop)
+        jobs.archive_settled_history(spark, books, target=target)
+    archives = [StoredTable(spark, target, kind.archived) for kind in KINDS]
+    assert not any(archive.exists() for archive in archives)
+
+    live = jobs.archive_settled_history(spark, books, target=target)
+    assert rows_of(live, "carried_amount") == [(50,)]
+    assert [archive.read().count() for archive in archives] == [1, 1]
+    assert not list(Path(target).glob("*/_staged_*"))
