late_payment_interest: share the first pass of the settlement

Symptom: Documents and payments were scanned three times and shuffled twice, and scanned nine times if one account was very large.
Evidence: Allocations and open debts each lined up the same entries. On 1.9 million documents their shuffles, 82 and 80 MB, differed by one column, so Spark could not reuse either.
Fix: Both now start from one first pass with the same columns, which also gives the open amounts. The rows of very large accounts are picked out for it once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 997 -> 845 s, shuffle 2.18 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 1.37 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3300 -> 2772 s, shuffle 13.30 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 22.09 -> 8.18 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1077 -> 911 s, shuffle 2.38 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.80 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 789 -> 789 MB.

@@ -87,6 +87,8 @@ class Settlement:
         self._entries = entries
         self._within = within
         self._accounts = Groups.of(entries, within, "entry_id")
+        # The first pass over the ordinary and the oversized accounts, for all views that ask.
+        self._lined_up: dict[bool, DataFrame] = {}
 
     @classmethod
     def of(cls, books: Books, through: DateLike | None = None) -> Settlement:
@@ -108,7 +110,7 @@ class Settlement:
         points = self._walk_back(
             debt=running_min(F.when(is_debt, F.struct(*shared, "payment_due_date"))),
             credit=running_min(F.when(~is_debt, F.struct(*shared, "entry_kind"))),
-        )
+        ).drop("open_amount")
         starts_at = F.greatest(
             F.col("debt.ends_at") - F.col("debt.amount"),
             F.col("credit.ends_at") - F.col("credit.amount"),
@@ -141,18 +143,11 @@ class Settlement:
         That is the date of the credit that completes it, or its own if it was paid in advance.
         """
         is_credit = ~F.col("is_debt")
-        points = self._walk_back(
-            completed_on=running_min(F.when(is_credit, F.col("entry_date"))),
-            credited=group_sum(F.when(is_credit, F.col("amount"))),
-        )
+        points = self._walk_back(completed_on=running_min(F.when(is_credit, F.col("entry_date"))))
         settled_date = F.when(
             F.col("completed_on").isNotNull(), F.greatest("completed_on", "entry_date")
         )
-        return (
-            points.where("is_debt")
-            .withColumns({"open_amount": left_after("credited"), "settled_date": settled_date})
-            .drop("completed_on", "credited")
-        )
+        return points.where("is_debt").withColumn("settled_date", settled_date).drop("completed_on")
 
     def remainders(self) -> DataFrame:
         """Every debt and credit with the ``remainder`` of it that is not allocated."""
@@ -241,17 +236,36 @@ class Settlement:
 
     def _walk_back(self, **measures: Measure) -> DataFrame:
         """Both sides with the points they end at, and ``measures`` from the line's far end."""
-        is_debt, amount = F.col("is_debt"), F.col("amount")
-        ends_at = F.when(is_debt, F.col("owed")).otherwise(F.col("received"))
 
         def walk(entries: DataFrame, accounts: Groups) -> DataFrame:
-            lined_up = accounts.accumulate(
-                entries,
-                ENTRY_ORDER,
-                owed=running_sum(F.when(is_debt, amount)),
-                received=running_sum(F.when(~is_debt, amount)),
-            ).withColumn("ends_at", ends_at)
-            points = accounts.staged(lined_up.drop("owed", "received", "same_day_order"))
+            oversized = bool(accounts.oversized)
+            if oversized not in self._lined_up:
+                self._lined_up[oversized] = _line_up(entries, accounts)
+            points = self._lined_up[oversized]
             return accounts.accumulate(points, ["ends_at"], descending=True, **measures)
 
         return self._accounts.apart(self._entries, walk)
+
+
+def _line_up(entries: DataFrame, accounts: Groups) -> DataFrame:
+    """The first pass: where each entry ``ends_at``, and each debt's ``open_amount``."""
+    is_debt, amount = F.col("is_debt"), F.col("amount")
+    credit = F.when(~is_debt, amount)
+    # Oversized accounts are staged, as picking out their rows takes a scan of all accounts.
+    totals = accounts.accumulate(
+        accounts.staged(entries),
+        ENTRY_ORDER,
+        owed=running_sum(F.when(is_debt, amount)),
+        received=running_sum(credit),
+        credited=group_sum(credit),
+    )
+    lined_up = totals.withColumns(
+        {
+            # A credit's order is its kind. Taking it from there leaves allocations and debts the
+            # same columns to shuffle, so a query that uses both scans and shuffles them once.
+            "entry_kind": F.when(is_debt, DOCUMENT).otherwise(F.col("same_day_order")),
+            "ends_at": F.when(is_debt, F.col("owed")).otherwise(F.col("received")),
+            "open_amount": F.when(is_debt, left_after("credited")),
+        }
+    )
+    return accounts.staged(lined_up.drop("owed", "received", "credited", "same_day_order"))

@@ -6,7 +6,9 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from duebook import Books
 from duebook.plans import settlement
 from duebook.session import TASK_ROWS_SETTING
 from tests.builders import document, payment, read_tables
@@ -273,3 +275,47 @@ def test_interest_runs_from_the_later_of_due_and_document_date(spark, make_books
         ("just over half a cent", 1, 0, Decimal("15.21"), Decimal("0.01")),
         ("just under half a cent", 1, 0, Decimal("15.20"), 0),
     ]
+
+
+@pytest.mark.parametrize("task_rows", [200_000, 12])
+def test_interest_lines_up_each_debt_once(spark, make_books, configure, task_rows):
+    configure(TASK_ROWS_SETTING, task_rows)
+    folder = make_books(
+        account_transactions=[
+            document("A", 365, "2025-12-01", payment_due_date="2025-12-22") for _ in range(30)
+        ],
+        payments=[payment("A", 3650, "2025-12-27")],
+    )
+    books, reads = Books.from_folder(spark, folder), spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(number):
+        reads.add(1)
+        return number
+
+    documents = books.documents.withColumn("reference_number", counted("reference_number"))
+    books = books.replacing({"account_transactions": documents})
+    assert rows_of(settlement.late_payment_interest(spark, books)) == [("A", 30, 3650, 7300, 30)]
+    assert reads.value == 30
+
+
+@pytest.mark.parametrize("task_rows", [200_000, 2])
+def test_interest_on_missing_and_repeated_ids(spark, make_books, configure, task_rows):
+    def debt(account_id, transaction_id, on="2025-12-01"):
+        columns = {"transaction_id": transaction_id, "payment_due_date": "2025-12-22"}
+        return document(account_id, 365, on, None, **columns)
+
+    configure(TASK_ROWS_SETTING, task_rows)
+    books = make_books(
+        account_transactions=[
+            *[debt("repeated", 1)] * 2,
+            debt("without id", None),
+            debt("undated", 2, None),
+            debt(None, 3),
+        ],
+        payments=[payment("repeated", 500, "2025-12-27"), payment("without id", None, None)],
+    )
+    assert rows_of(settlement.late_payment_interest(spark, books)) == [
+        ("repeated", 1, 135, 460, Decimal("1.73")),
+        ("without id", 0, 0, 365, Decimal("1.20")),
+    ]
