@@ -13,9 +13,17 @@ from duebook.functions.accounts import is_customer, is_invoice
 from duebook.functions.dates import day
 from duebook.functions.money import or_zero
 from duebook.functions.text import or_empty
-from duebook.operators.joins import skew_join
+from duebook.operators.joins import skew_join, stack
 from duebook.sources.books import Books
-from duebook.sources.schemas import ACCOUNT, ADDRESS_FIELDS, ATTRIBUTES, INT, PAYMENT_FIGURES, TEXT
+from duebook.sources.schemas import (
+    ACCOUNT,
+    ADDRESS_FIELDS,
+    ATTRIBUTES,
+    INT,
+    INVOICE,
+    PAYMENT_FIGURES,
+    TEXT,
+)
 
 # What the report prints for a missing date, and between the pieces of a description.
 MISSING_DATE = "19000101"
@@ -127,29 +135,50 @@ def with_process_text(rows: DataFrame, books: Books, language: str) -> DataFrame
     return _with_text(rows, _translated(books, "process", language), "process_code", "process_text")
 
 
+def _names_header() -> Column:
+    return is_invoice() & F.col("application_id").isNotNull()
+
+
 def with_header(documents: DataFrame, books: Books, *columns: str) -> DataFrame:
     """Add ``columns`` of each invoice's header, null for other documents and without a header."""
     # Only an invoice's application_id names a header. Other documents keep theirs as the join
     # key, or borrow their own id, because a null key would send them all to one partition.
-    names_header = is_invoice() & F.col("application_id").isNotNull()
     header_id = F.coalesce("application_id", "transaction_id")
     return documents.join(
         books.headers.select("invoice_header_id", *columns),
-        names_header & (header_id == F.col("invoice_header_id")),
+        _names_header() & (header_id == F.col("invoice_header_id")),
         "left",
     )
 
 
-def with_descriptions(documents: DataFrame, books: Books, language: str) -> DataFrame:
-    """Add each document's display ``description`` and its ``application_description``."""
+def with_descriptions(
+    documents: DataFrame, books: Books, language: str, *, rescan: bool = False
+) -> DataFrame:
+    """Add each document's display ``description`` and its ``application_description``.
+
+    With ``rescan`` only invoices are shuffled to meet their headers, and a second scan brings the
+    other documents. That suits a stored table, but not rows that would be computed twice.
+    """
     reasons = _translated(books, "debit_reason", language)
     sources = _translated(books, "source", language)
-    return (
-        with_header(documents, books, "process_code")
-        .transform(with_process_text, books, language)
-        .transform(_with_text, reasons, "debit_reason_code", "reason_text")
-        .transform(_with_text, sources, "application_code", "application_description")
-        .select(*documents.columns, _description().alias("description"), "application_description")
+    columns = (*documents.columns, _description().alias("description"), "application_description")
+
+    def described(rows: DataFrame) -> DataFrame:
+        return (
+            rows.transform(with_process_text, books, language)
+            .transform(_with_text, reasons, "debit_reason_code", "reason_text")
+            .transform(_with_text, sources, "application_code", "application_description")
+            .select(*columns)
+        )
+
+    if not rescan:
+        return described(with_header(documents, books, "process_code"))
+    # All invoices have the same code, which as a constant stays out of the shuffle.
+    invoices = documents.where(_names_header()).withColumn("application_code", F.lit(INVOICE))
+    others = documents.where(~_names_header().eqNullSafe(True))
+    return stack(
+        described(with_header(invoices, books, "process_code")),
+        described(others.withColumn("process_code", F.lit(None).cast(TEXT))),
     )
 
 

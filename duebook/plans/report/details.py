@@ -117,6 +117,6 @@ def document_description(
 ) -> DataFrame:
     """Each document's display text, from its invoice process, debit reason and line text."""
     books = open_books(spark, source)
-    return with_descriptions(books.documents, books, language).select(
+    return with_descriptions(books.documents, books, language, rescan=True).select(
         "transaction_id", "description", "application_description"
     )

@@ -61,6 +61,45 @@ def test_description_joins_process_reason_and_line(spark, make_books):
     assert described == [(number, case[-1]) for number, case in enumerate(DESCRIPTIONS)]
 
 
+def test_descriptions_shuffle_only_the_documents_that_name_a_header(
+    spark, make_books, configure, capsys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    books = make_books(account_transactions=[document("A", 1)])
+    report.document_description(spark, books).explain("formatted")
+    plan = capsys.readouterr().out
+    by_header = r"Exchange\nInput (.*)\nArguments: hashpartitioning\(.*application_id"
+    (shuffled,) = re.findall(by_header, plan)
+    assert "application_code" not in shuffled
+    assert "EqualTo(application_code,Invoi), IsNotNull(application_id)" in plan
+
+
+def test_descriptions_keep_documents_whose_ids_are_missing_or_repeat(spark, make_books):
+    def row(transaction_id, source, header, line="x"):
+        columns = {"application_code": source, "application_id": header, "line_description": line}
+        return document("A", 1, transaction_id=transaction_id, debit_reason_code="", **columns)
+
+    books = make_books(
+        account_transactions=[
+            *[row(1, "Invoi", 1), row(2, "Bank", 2)] * 2,
+            row(3, "Invoi", 2, None),
+            row(None, "Invoi", None),
+            row(None, None, 1, "y"),
+        ],
+        invoice_headers=[
+            {"invoice_header_id": number, "process_code": "P"} for number in (1, 2, 2, None)
+        ],
+        code_definitions=[code("process", "P", "Satış"), code("source", "Invoi", "Fatura")],
+    )
+    assert rows_of(report.document_description(spark, books)) == [
+        *[(1, "Satış - x", "Fatura")] * 2,
+        *[(2, " - x", "")] * 2,
+        *[(3, None, "Fatura")] * 2,
+        (None, " - x", "Fatura"),
+        (None, " - y", ""),
+    ]
+
+
 def test_a_vendors_document_shows_the_vendors_details_and_gaps_get_defaults(spark, books):
     details = rows_of(
         report.aging_report(spark, books),
